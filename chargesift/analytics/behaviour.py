@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chargesift.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE
+from chargesift.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, period_no
 from chargesift.functions.money import exact, exact_sum, to_cents, total_amount
 from chargesift.operators.cleaning import is_dated
 from chargesift.operators.ordered import count_earlier, over_preceding_rows
@@ -152,9 +152,16 @@ def new_device_use(cleaned: DataFrame) -> DataFrame:
     """A known user's first use of another device: who had it before, and the first hour's spend."""
     pair = ["user_id", "device_id"]
     uses = cleaned.where(is_dated() & F.col("device_id").isNotNull()).select(*pair, "timestamp", "amount")
-    first_uses = uses.groupBy(*pair).agg(F.min("timestamp").alias("first_used_at"))
+    # The first hour lies within two clock hours. Joining on those spreads a busy pair over its history.
+    first_clock_hour = period_no(F.unix_seconds("first_used_at"), HOUR)
+    first_uses = (
+        uses.groupBy(*pair)
+        .agg(F.min("timestamp").alias("first_used_at"))
+        .withColumn("clock_hour", F.explode(F.array(first_clock_hour, first_clock_hour + 1)))
+    )
+    timed_uses = uses.withColumn("clock_hour", period_no(F.unix_seconds("timestamp"), HOUR))
     first_hours = materialize(
-        attach(uses, first_uses, pair)
+        attach(timed_uses, first_uses, [*pair, "clock_hour"])
         .where(F.unix_micros("timestamp") - F.unix_micros("first_used_at") <= HOUR * MICROS_PER_SECOND)
         .groupBy(*pair, "first_used_at")
         .agg(F.count("*").alias("first_hour_txns"), total_amount().alias("first_hour_amount"))

@@ -95,19 +95,20 @@ def risk_propagation(scored: DataFrame, steps: int = 10, own_weight: float = 0.5
     for _ in range(steps):
         valued = attach(shared, state, ["user_id"])
         device_risks = valued.groupBy("link").agg(F.avg("risk").alias("device_risk"))
-        blended = attach(valued, device_risks, ["link"]).groupBy("user_id", "own_risk", "devices").agg(blend.alias("risk"))
-        state = materialize(blended.select("user_id", "risk"))
+        per_user = attach(valued, device_risks, ["link"]).groupBy("user_id", "own_risk", "devices")
+        state = materialize(per_user.agg(blend.alias("risk")).select("user_id", "risk"))
     return users.join(state, "user_id", "left").select(
         "user_id", "own_risk", F.coalesce("risk", "own_risk").alias("propagated_risk")
     )
 
 
-def ring_communities(cleaned: DataFrame, min_pull: float = 0.01, max_steps: int = 20) -> DataFrame:
+def ring_communities(cleaned: DataFrame, min_density: float = 0.04) -> DataFrame:
     """Split the rings that devices and addresses form into tight groups.
 
     One row per user, with their ring and their community in it, each named after its lowest user,
     and the community's confirmed fraud to rank the groups by. A link's weight is divided among the
     users it joins, so a public terminal or a carrier's address holds a ring together but no group.
+    At the default ``min_density``, one device alone makes a group of up to 25 users.
     """
     pairs = materialize(
         cleaned.selectExpr("user_id", _LINKS)
@@ -116,13 +117,13 @@ def ring_communities(cleaned: DataFrame, min_pull: float = 0.01, max_steps: int
         .distinct()
     )
     kind_weight = F.when(F.col("link_type") == "device", LINK_WEIGHTS["device"]).otherwise(LINK_WEIGHTS["ip"])
-    shared = materialize(graph.shared_links(pairs).withColumn("weight", kind_weight / (F.col("link_users") - 1)))
+    shared = materialize(graph.shared_links(pairs).withColumn("affinity", kind_weight / (F.col("link_users") - 1)))
     fraud = F.col("is_fraud_label")
     members = materialize(
         cleaned.groupBy("user_id")
         .agg(F.count_if(fraud).alias("frauds"), exact_sum(fraud).alias("fraud_amount"))
         .join(graph.components(shared), "user_id", "left")
-        .join(graph.communities(shared, min_pull, max_steps), "user_id", "left")
+        .join(graph.communities(shared, min_density), "user_id", "left")
         .withColumns({"ring_id": F.coalesce("component", "user_id"), "community": F.coalesce("community", "user_id")})
     )
     rings = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargesift.functions.clock import days_ahead
 from chargesift.functions.money import exact, exact_sum, to_cents, total_amount
 from chargesift.functions.parsing import parse_upload_date
 from chargesift.functions.rules import is_flagged
@@ -120,8 +121,8 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 def day_presence(cleaned: DataFrame) -> DataFrame:
     """The rows of every calendar day from the store's first through its last, gaps included."""
     counts = cleaned.where("date_partition IS NOT NULL").groupBy("date_partition").count()
-    span = counts.agg(F.sequence(F.unix_date(F.min("date_partition")), F.unix_date(F.max("date_partition"))).alias("days"))
-    calendar = span.select(F.explode("days").alias("day")).select(F.date_from_unix_date("day").alias("date_partition"))
+    span = counts.agg(F.min("date_partition").alias("first"), F.max("date_partition").alias("last"))
+    calendar = span.select(F.explode(days_ahead("first", 0, F.datediff("last", "first"))).alias("date_partition"))
     return (
         calendar.unionByName(counts, allowMissingColumns=True)
         .groupBy("date_partition")
@@ -152,11 +153,9 @@ def cross_day_duplicates(cleaned: DataFrame) -> DataFrame:
 def merge_preview(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Per day, how many rows merging a cleaned batch would add, replace or leave alone."""
     old, new = F.col("old"), F.col("new")
-    row = version(ONCE_PER_DAY)
-    pairs = (
-        stored.select(F.struct(*ONCE_PER_DAY).alias("key"), row.alias("old"))
-        .join(batch.select(F.struct(*ONCE_PER_DAY).alias("key"), row.alias("new")), "key", "full")
-    )
+    # As part of a struct, null days match each other.
+    key, row = F.struct(*ONCE_PER_DAY).alias("key"), version(ONCE_PER_DAY)
+    pairs = stored.select(key, row.alias("old")).join(batch.select(key, row.alias("new")), "key", "full")
     return pairs.groupBy("key.date_partition").agg(
         F.count_if(old.isNull()).alias("inserted"),
         F.count_if(new.isNull()).alias("untouched"),

@@ -38,6 +38,8 @@ def high_value_flagged(scored: DataFrame, above: float = HIGH_VALUE_AMOUNT) -> D
     return (
         scored.where(is_flagged() & (F.col("amount") > above))
         .select("transaction_id", "user_id", *details, "fraud_score", *FLAG_COLUMNS)
+        # A sort reads its input twice. From here on that is these few rows, not all that led to them.
+        .hint("rebalance")
         .orderBy(F.desc("amount"), "transaction_id")
     )
 

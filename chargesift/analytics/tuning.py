@@ -1,6 +1,7 @@
 """How well the rules match the ground-truth labels, and how other settings would."""
 
 from collections.abc import Sequence
+from dataclasses import fields
 from functools import reduce
 from itertools import batched
 
@@ -177,8 +178,10 @@ def backtest(cleaned: DataFrame, rule_sets: DataFrame, today: RuleSet = STANDARD
 
 
 def _backtest_pass(cleaned: DataFrame, rows: Sequence[Row], today: RuleSet) -> DataFrame:
-    settings = ({name: value for name, value in row.asDict().items() if not name.startswith("rule_set_")} for row in rows)
-    by_column = {f"alert_{number}": RuleSet.from_settings(values) for number, values in enumerate(settings)}
+    by_column = {
+        f"alert_{number}": RuleSet.from_settings({setting.name: row[setting.name] for setting in fields(RuleSet)})
+        for number, row in enumerate(rows)
+    }
     every = by_column | {"flagged_today": today}
     spans = sorted({rules.velocity_seconds for rules in every.values()})
     # No rule set tells visits apart beyond the first one over its limit.

@@ -29,7 +29,7 @@ def utc_hour(timestamp: Column | str) -> Column:
     return F.pmod(period_no(F.unix_seconds(timestamp), HOUR), F.lit(24)).cast("int")
 
 
-def days_ahead(day: Column | str, first: int, last: int) -> Column:
+def days_ahead(day: Column | str, first: int, last: Column | int) -> Column:
     """The dates from ``first`` through ``last`` days after ``day``, as an array."""
     numbers = F.sequence(F.unix_date(day) + first, F.unix_date(day) + last)
     return F.transform(numbers, F.date_from_unix_date)

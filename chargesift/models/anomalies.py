@@ -38,7 +38,8 @@ def anomaly_scores(cleaned: DataFrame, percent_anomalous: int = 2) -> DataFrame:
     binned = materialize(attach(dated, habits, ["user_id"]).selectExpr(*STORE_KEY, "user_id", "is_fraud_label", *bins))
 
     counts = {name: [0] * _BINS for name in _TRAITS}
-    for trait, bin_no, count in binned.unpivot([], list(_TRAITS), "trait", "bin").groupBy("trait", "bin").count().collect():
+    histograms = binned.unpivot([], list(_TRAITS), "trait", "bin").groupBy("trait", "bin").count()
+    for trait, bin_no, count in histograms.collect():
         counts[trait][bin_no] = count
     rows = sum(counts["hour"])
     surprises = [f"ln({rows}D / array({', '.join(map(str, counts[name]))})[{name}])" for name in _TRAITS]

@@ -7,28 +7,32 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType
 
 from chargesift.rule_set import STANDARD_RULES
-from chargesift.scratch import cached
+from chargesift.schemas import struct_of
+from chargesift.scratch import materialize
+from chargesift.sources.tables import single_row
 
 # Unlike the rules, the model sees through the case and padding of country codes.
 _COUNTRY, _HOME = "upper(trim(transaction_country))", "upper(trim(user_home_country))"
 
-# What a transaction tells on its own, and so can be computed on a stream.
+# Every feature has few levels, which keeps the number of different examples small.
+# These are what a transaction tells on its own, and so can be computed on a stream.
 ROW_FEATURES = (
-    "amount",
-    "pmod(unix_seconds(timestamp), 86400) div 3600",
+    "if(amount < 0, -1, least(floor(2 * log2(1 + amount)), 40))",
+    "pmod(unix_seconds(timestamp), 86400) div 7200",
     f"{_COUNTRY} <> {_HOME}",
     f"{_COUNTRY} <> {_HOME} AND {_COUNTRY} IN {STANDARD_RULES.risky_countries}",
-    f"ascii({_COUNTRY}) * 128 + ascii(substr({_COUNTRY}, 2))",
-    "device_id IS NULL",
+    f"if({_COUNTRY} <> {_HOME}, ascii({_COUNTRY}) % 32 * 32 + ascii(substr({_COUNTRY}, 2)) % 32, 0)",
 )
 # Those, with what scoring knows about the user's other transactions of the day.
-SCORED_FEATURES = (*ROW_FEATURES, "txn_count_10min", "merchant_repeat_count", "fraud_score")
+SCORED_FEATURES = (*ROW_FEATURES, "floor(2 * log2(txn_count_10min))", "merchant_repeat_count", "fraud_score")
 
-# What trees see in place of a null: below any real value of a feature but a refund.
-_MISSING = -1.0
-_SETTINGS = "features array<string>, base_rate double, has_forest boolean"
+# What trees see in place of a null: below any real level.
+_MISSING = -2.0
+_MIN_ROWS_PER_LEAF = 5
+_SETTINGS = struct_of(features=ArrayType(StringType()), base_rate=DoubleType(), has_forest=BooleanType())
 
 
 @dataclass(frozen=True)
@@ -57,22 +61,28 @@ class FraudModel:
 def train(rows: DataFrame, features: Sequence[str], path: str, trees: int = 20, depth: int = 7) -> None:
     """Fit a model to the labelled rows and save it, with its features, in a new folder.
 
-    All trees grow together, so the data is passed over once per level.
+    The data is read once: rows with equal features and label become one weighted example, and the
+    trees grow on those. They differ in the features that each split may choose from.
     """
-    examples = rows.where("is_fraud_label IS NOT NULL").select(
-        _feature_array(features).alias("features"), F.col("is_fraud_label").cast("double").alias("label")
-    )
-    with cached(examples):
-        base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
-        has_forest = 0 < base_rate < 1
-        if has_forest:
-            learner = RandomForestClassifier(
-                numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=10, featureSubsetStrategy="0.5", seed=0
-            )
-            learner.fit(examples.withColumn("features", array_to_vector("features"))).save(f"{path}/forest")
+    label = F.col("is_fraud_label").cast("double").alias("label")
+    counted = rows.where("is_fraud_label IS NOT NULL").groupBy(_feature_array(features).alias("levels"), label).count()
+    examples = materialize(counted).withColumn("features", array_to_vector("levels"))
+    total, frauds = examples.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    base_rate = frauds / total if total else 0.0
+    has_forest = 0 < base_rate < 1
+    if has_forest:
+        RandomForestClassifier(
+            numTrees=trees,
+            maxDepth=depth,
+            maxBins=64,
+            weightCol="count",
+            minWeightFractionPerNode=min(_MIN_ROWS_PER_LEAF / total, 0.1),
+            bootstrap=False,
+            featureSubsetStrategy="sqrt",
+            seed=0,
+        ).fit(examples).save(f"{path}/forest")
     settings = {"features": list(features), "base_rate": base_rate, "has_forest": has_forest}
-    one_row = rows.sparkSession.range(1, numPartitions=1)
-    one_row.select([F.lit(value).alias(name) for name, value in settings.items()]).write.json(f"{path}/settings")
+    single_row(rows.sparkSession, settings, _SETTINGS).write.json(f"{path}/settings")
 
 
 def ranking_quality(rows: DataFrame, rankers: Sequence[str]) -> DataFrame:

@@ -13,6 +13,14 @@ from chargesift.functions.rules import is_flagged
 from chargesift.scratch import cached, materialize
 from chargesift.sources.day_store import days_of, on_days
 
+_INPUTS = [
+    "timestamp",
+    "amount",
+    "transaction_country",
+    "user_home_country",
+    "txn_count_10min",
+    "merchant_repeat_count",
+]
 _HOUR = "hour(convert_timezone('UTC', timestamp))"
 _FIXED_CONDITIONS = [
     *(f"amount BETWEEN 0 AND {limit}" for limit in (1, 2, 3, 5)),
@@ -32,10 +40,13 @@ _SUBSETS = """
     flatten(transform(met, a -> concat(array(a),
         flatten(transform(filter(met, b -> b > a), b -> concat(array(a | b),
             transform(filter(met, c -> c > b), c -> a | b | c)))))))"""
-_RESULT = pa.schema(
-    [("rule_no", pa.int32()), ("rule", pa.string())]
-    + [(f"{part}_{count}", pa.int64()) for part in ("train", "holdout") for count in ("hits", "frauds")]
-)
+_COUNTS = {
+    "train_hits": "NOT held_out",
+    "train_frauds": "NOT held_out AND is_fraud_label",
+    "holdout_hits": "held_out",
+    "holdout_frauds": "held_out AND is_fraud_label",
+}
+_RESULT = pa.schema({"rule_no": pa.int32(), "rule": pa.string(), **dict.fromkeys(_COUNTS, pa.int64())})
 
 
 def mine_rules(scored: DataFrame, max_rules: int = 5, min_precision: float = 0.25, min_frauds: int = 5) -> DataFrame:
@@ -44,39 +55,25 @@ def mine_rules(scored: DataFrame, max_rules: int = 5, min_precision: float = 0.2
     A rule is worth the frauds it catches less ``min_precision`` for each alert it raises, less one
     per condition. ``holdout_recall`` is the share of held-out missed fraud that the rule adds.
     """
-    inputs = ["timestamp", "amount", "transaction_country", "user_home_country", "txn_count_10min", "merchant_repeat_count"]
     unflagged = scored.where(~is_flagged() & F.col("is_fraud_label").isNotNull())
-    missed = materialize(unflagged.select(*inputs, "date_partition", "is_fraud_label"))
+    missed = materialize(unflagged.select(*_INPUTS, "date_partition", "is_fraud_label"))
     days = sorted(days_of(missed))
     missed = missed.withColumn("held_out", on_days(days[len(days) - len(days) // 4 :]))
     conditions = _FIXED_CONDITIONS + _country_conditions(missed.where("NOT held_out"))
 
-    # Rows that meet the same conditions are alike to every rule. The limits above allow some ten
-    # thousand such patterns, whatever the volume, and the search runs on those.
-    mask = " | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))
-    patterns = missed.groupBy(F.expr(mask).alias("pattern")).agg(
-        F.expr("count_if(NOT held_out) AS train_hits"),
-        F.expr("count_if(NOT held_out AND is_fraud_label) AS train_frauds"),
-        F.expr("count_if(held_out) AS holdout_hits"),
-        F.expr("count_if(held_out AND is_fraud_label) AS holdout_frauds"),
-    )
-    met = f"filter(transform(sequence(0, {len(conditions) - 1}), bit -> shiftleft(1L, bit)), one -> pattern & one > 0)"
     worth = F.col("train_frauds") - min_precision * F.col("train_hits") - F.bit_count("rule")
     found = []
-    with cached(patterns.withColumn("met", F.expr(met)).withColumn("rule", F.explode(F.expr(_SUBSETS))).drop("met")) as matches:
+    with cached(_candidate_matches(missed, conditions)) as matches:
+        uncovered = matches
         while len(found) < max_rules:
-            best = (
-                matches.groupBy("rule")
-                .agg(*[F.sum(name).alias(name) for name in _RESULT.names[2:]])
-                .where((F.col("train_frauds") >= min_frauds) & (worth > 0))
-                .orderBy(worth.desc(), "rule")
-                .first()
-            )
+            candidates = uncovered.groupBy("rule").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+            useful = candidates.where((F.col("train_frauds") >= min_frauds) & (worth > 0))
+            best = useful.orderBy(worth.desc(), "rule").first()
             if best is None:
                 break
             text = " AND ".join(condition for bit, condition in enumerate(conditions) if best.rule >> bit & 1)
             found.append(best.asDict() | {"rule_no": len(found) + 1, "rule": text})
-            matches = matches.where(f"pattern & {best.rule}L <> {best.rule}L")
+            uncovered = uncovered.where(f"pattern & {best.rule}L <> {best.rule}L")
 
     held_out_frauds = missed.where("held_out AND is_fraud_label").count()
     return scored.sparkSession.createDataFrame(pa.Table.from_pylist(found, _RESULT)).selectExpr(
@@ -89,6 +86,22 @@ def mine_rules(scored: DataFrame, max_rules: int = 5, min_precision: float = 0.2
 
 def _country_conditions(missed: DataFrame) -> list[str]:
     """Conditions for the well-formed country codes that most missed fraud comes from."""
-    per_country = missed.where("is_fraud_label AND transaction_country RLIKE '^[A-Z]{2}$'").groupBy("transaction_country")
-    worst = per_country.count().orderBy(F.desc("count"), "transaction_country").take(_MAX_COUNTRIES)
-    return [f"transaction_country = '{row.transaction_country}'" for row in worst]
+    frauds = missed.where(F.col("is_fraud_label") & F.col("transaction_country").rlike(r"^[A-Z]{2}\z"))
+    worst = frauds.groupBy("transaction_country").count().orderBy(F.desc("count"), "transaction_country")
+    return [f"transaction_country = '{row.transaction_country}'" for row in worst.take(_MAX_COUNTRIES)]
+
+
+def _candidate_matches(missed: DataFrame, conditions: list[str]) -> DataFrame:
+    """The counts of each ``pattern`` of met conditions, once for each ``rule`` that it matches.
+
+    Both are bit masks over ``conditions``. Rows with one pattern are alike to every rule, and the
+    conditions allow only some ten thousand patterns, whatever the volume.
+    """
+    pattern = " | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))
+    bits = f"transform(sequence(0, {len(conditions) - 1}), bit -> shiftleft(1L, bit))"
+    return (
+        missed.groupBy(F.expr(pattern).alias("pattern"))
+        .agg(*[F.expr(f"count_if({rows}) AS {name}") for name, rows in _COUNTS.items()])
+        .selectExpr("*", f"filter({bits}, bit -> pattern & bit > 0) AS met")
+        .selectExpr("pattern", *_COUNTS, f"explode({_SUBSETS}) AS rule")
+    )

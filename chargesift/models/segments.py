@@ -38,4 +38,5 @@ def segment_users(cleaned: DataFrame, segments: int = 5, starts: int = 2) -> Dat
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
     """The size and the mean features of each segment, in the features' own units."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("users"), *[F.avg(name).alias(name) for name in FEATURES])
+    means = [F.avg(name).alias(name) for name in FEATURES]
+    return segmented.groupBy("segment").agg(F.count("*").alias("users"), *means)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargesift.functions.clock import utc_date, utc_hour
 from chargesift.functions.parsing import parse_amount, parse_label, parse_timestamp
+from chargesift.operators.shards import SHARD, DayShards
 from chargesift.schemas import CLEANED
 
 # Copies of a transaction are compared by these columns in turn, and the greatest survives: the
@@ -83,6 +84,12 @@ def clean_and_tally(raw: DataFrame, key: Sequence[str] = ONCE_OVERALL) -> DataFr
     return tallies.select(*key, "best.*", "rows_read", "rows_valid")
 
 
-def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row per day and id of either side; where both have it, the survivor order decides."""
-    return deduplicate(stored.unionByName(batch), ONCE_PER_DAY)
+def merge(stored: DataFrame, batch: DataFrame, shards: DayShards | None = None) -> DataFrame:
+    """One row per day and id of two cleaned sides; where both have it, the survivor order decides.
+
+    With ``shards``, the shuffle that merging needs anyway leaves the rows ready to be written by day.
+    """
+    both = stored.unionByName(batch)
+    if shards:
+        return deduplicate(shards.arrange(both, "transaction_id"), [*ONCE_PER_DAY, SHARD])
+    return deduplicate(both, ONCE_PER_DAY)

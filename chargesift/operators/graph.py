@@ -29,11 +29,10 @@ def components(shared: DataFrame) -> DataFrame:
     component is a star. This is the alternating algorithm of Kiveris et al., "Connected Components
     in MapReduce and Beyond"; its steps grow with the logarithm of a chain's length.
     """
-    edges, moved = materialize_counting(
-        shared.where("user_id <> first_user").selectExpr("user_id AS high", "first_user AS low"), F.lit(True)
-    )
+    spokes = shared.where("user_id <> first_user").selectExpr("user_id AS high", "first_user AS low")
+    edges, moved = materialize_counting(spokes)
     while moved:
-        edges, moved = materialize_counting(_small_star(_large_star(edges)), F.col("moved"))
+        edges, moved = materialize_counting(_small_star(_large_star(edges)), "moved")
     centres = edges.selectExpr("low AS user_id", "low AS component").distinct()
     return edges.selectExpr("high AS user_id", "low AS component").unionByName(centres)
 
@@ -66,16 +65,14 @@ def distances(shared: DataFrame, sources: DataFrame) -> DataFrame:
     A breadth-first search from all sources at once. The neighbours of a level lie on it or on the
     levels next to it, so only the last two are needed to tell which users are new.
     """
-    frontier, size = materialize_counting(
-        sources.selectExpr("user_id", "0 AS hops", "user_id AS nearest_source"), F.lit(True)
-    )
+    frontier, size = materialize_counting(sources.selectExpr("user_id", "0 AS hops", "user_id AS nearest_source"))
     levels, recent, hops = [frontier], frontier, 0
     while size:
         hops += 1
         nearest = F.min("nearest_source").alias("nearest_source")
         reached_links = attach(shared, frontier, ["user_id"]).groupBy("link").agg(nearest)
         reached = attach(shared, reached_links, ["link"]).groupBy("user_id").agg(F.lit(hops).alias("hops"), nearest)
-        level, size = materialize_counting(reached.join(recent, "user_id", "left_anti"), F.lit(True))
+        level, size = materialize_counting(reached.join(recent, "user_id", "left_anti"))
         frontier, recent = level, frontier.unionByName(level)
         levels.append(level)
         if len(levels) > _MAX_OPEN_LEVELS:
@@ -83,42 +80,46 @@ def distances(shared: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def communities(shared: DataFrame, min_pull: float, max_steps: int) -> DataFrame:
-    """A ``community`` label for each user in :func:`shared_links`, which also has a ``weight`` column.
+def communities(shared: DataFrame, min_density: float, max_steps: int = 20, tolerance: float = 0.02) -> DataFrame:
+    """A ``community`` label for each user in :func:`shared_links`, given each link's ``affinity``.
 
-    Label propagation: each link puts forward the label most of its users have, and a user takes
-    the label that pulls hardest if it beats both their own and ``min_pull``. A link pulls with its
-    weight times the share of its other users who have the label. Ties go by a hash of the label,
-    so the result is repeatable and no label sweeps along a chain of ascending ids.
+    Label propagation under the constant Potts model of Traag et al.: a user gains the affinity of
+    each link to each fellow member, and pays ``min_density`` for each fellow member. So a group
+    grows only while it stays dense, and no label can flood a loosely knit ring. In a step each link
+    puts forward its most common label, and each user takes the best of those, stays, or goes alone.
+    The steps end once at most the share ``tolerance`` of the users wants to move.
     """
-    labels = materialize(shared.selectExpr("user_id", "user_id AS community").distinct())
-    for _ in range(max_steps):
-        labels, moved = materialize_counting(_propagate_labels(shared, labels, min_pull), F.col("moved"))
-        if not moved:
+    start = shared.selectExpr("user_id", "concat('0:', user_id) AS community").distinct()
+    labels, users = materialize_counting(start)
+    for step in range(1, max_steps + 1):
+        labels, restless = materialize_counting(_propagate_labels(shared, labels, min_density, step), "restless")
+        if restless <= tolerance * users:
             break
     return labels.select("user_id", "community")
 
 
-def _propagate_labels(shared: DataFrame, labels: DataFrame, min_pull: float) -> DataFrame:
-    members = attach(shared, labels.select("user_id", "community"), ["user_id"])
-    tallies = members.groupBy("link", "community").agg(F.count("*").alias("votes"))
-    leaders = (
-        tallies.groupBy("link")
-        .agg(F.expr("max((votes, xxhash64(community), community))").alias("leader"))
-        .selectExpr("link", "leader.community AS leading", "leader.votes AS leading_votes")
-    )
-    options = "stack(2, community, votes - 1, nullif(leading, community), leading_votes) AS (option, others)"
-    pulls = (
-        attach(attach(members, tallies, ["link", "community"]), leaders, ["link"])
-        .selectExpr("user_id", "community", "weight / (link_users - 1) AS weight_per_user", options)
+def _propagate_labels(shared: DataFrame, labels: DataFrame, min_density: float, step: int) -> DataFrame:
+    """One step for all users at once. Ties go by a hash of the label, so the result is repeatable."""
+    sizes = labels.groupBy("community").agg(F.count("*").alias("size"))
+    members = attach(shared, attach(labels.select("user_id", "community"), sizes, ["community"]), ["user_id"])
+    tallies = members.groupBy("link", "community", "size").agg(F.count("*").alias("votes"))
+    leaders = tallies.groupBy("link").agg(F.expr("max((votes, size, xxhash64(community), community)) AS leader"))
+    # A move costs as much as one more fellow, so that nobody moves for next to nothing.
+    options = """stack(2, community, votes - 1, size - 1,
+                    nullif(leader.community, community), leader.votes, leader.size + 1) AS (option, linked, fellows)"""
+    gains = (
+        attach(attach(members, tallies.drop("size"), ["link", "community"]), leaders, ["link"])
+        .selectExpr("user_id", "community", "affinity", options)
         .where("option IS NOT NULL")
-        .groupBy("user_id", "community", "option")
-        # As decimals, equal pulls are equal whatever order they are added up in.
-        .agg(F.expr("sum(CAST(weight_per_user * others AS DECIMAL(18, 12)))").alias("pull"))
+        .groupBy("user_id", "community", "option", "fellows")
+        # As decimals, equal gains are equal whatever order they are added up in.
+        .agg(F.expr(f"sum(CAST(affinity * linked AS DECIMAL(18, 12))) - fellows * {min_density} AS gain"))
     )
+    # If all moved together, crowds would join and leave a group for ever; a fifth sits each step out.
+    sits_out = f"pmod(xxhash64(user_id, {step}), 5) = 0"
     return (
-        pulls.where((F.col("option") == F.col("community")) | (F.col("pull") >= min_pull))
-        .groupBy("user_id", "community")
-        .agg(F.expr("max_by(option, (pull, option = community, xxhash64(option), option))").alias("choice"))
-        .selectExpr("user_id", "choice <> community AS moved", "choice AS community")
+        gains.groupBy("user_id", "community")
+        .agg(F.expr("max((gain, option = community, xxhash64(option), option)) AS best"))
+        .selectExpr("*", f"if(best.gain < 0, concat('{step}:', user_id), best.option) AS choice")
+        .selectExpr("user_id", "choice <> community AS restless", f"if({sits_out}, community, choice) AS community")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargesift.functions.rules import rule_flags, weighted_score
 from chargesift.operators.cleaning import is_dated
 from chargesift.operators.ordered import first_rows
+from chargesift.operators.shards import SHARD, DayShards
 from chargesift.operators.skew import attach, route_by_size
 from chargesift.operators.trailing import period_by_period, trailing_sum, with_second
 from chargesift.rule_set import STANDARD_RULES, RuleSet
@@ -24,15 +25,17 @@ def score(
     *,
     across_days: bool = False,
     unknown_geo_as_false: bool = False,
+    shards: DayShards | None = None,
 ) -> DataFrame:
     """Add the four flags, the two counts, ``fraud_score`` and ``is_flagged_fraud`` to dated rows.
 
     Counts start afresh each day, so a day can be scored on its own; ``across_days`` lets them run
     over the user's whole history. A geo rule that a missing country leaves open makes the score
     null; ``unknown_geo_as_false`` counts it as no hit, and marks those rows in ``geo_unknown``.
+    With ``shards``, the shuffle that scoring needs anyway leaves the rows ready to be written by day.
     """
     look_backs = {"txn_count_10min": rules.velocity_seconds}
-    counted = with_rule_counts(cleaned, look_backs, rules.merchant_rows, across_days)
+    counted = with_rule_counts(cleaned, look_backs, rules.merchant_rows, across_days, shards)
     flags = rule_flags(rules, F.col("txn_count_10min"), F.col("merchant_repeat_count"))
     marks = {}
     if unknown_geo_as_false:
@@ -44,7 +47,11 @@ def score(
 
 
 def with_rule_counts(
-    cleaned: DataFrame, look_backs: Mapping[str, int], repeat_cap: int, across_days: bool = False
+    cleaned: DataFrame,
+    look_backs: Mapping[str, int],
+    repeat_cap: int,
+    across_days: bool = False,
+    shards: DayShards | None = None,
 ) -> DataFrame:
     """The dated rows, with ``merchant_repeat_count`` and one count per named look-back in seconds.
 
@@ -52,21 +59,25 @@ def with_rule_counts(
     The repeat count numbers the user's visits to the merchant, up to ``repeat_cap``. Ordinary
     users cost one shuffle; the rows of a hot one never meet in one task.
     """
+    if across_days and shards:
+        raise ValueError("Counts across days can't be taken in shards of a single day.")
     keys = ["user_id"] if across_days else ["user_id", "date_partition"]
 
     def by_windows(rows: DataFrame) -> DataFrame:
-        visit_no = F.row_number().over(Window.partitionBy(*keys, "merchant").orderBy(*_VISIT_ORDER))
-        return _count_by_window(rows, keys, look_backs, F.lit(1)).withColumn("visit_no", visit_no)
+        rows, group = (shards.arrange(rows, "user_id"), [*keys, SHARD]) if shards else (rows, keys)
+        visit_no = F.row_number().over(Window.partitionBy(*group, "merchant").orderBy(*_VISIT_ORDER))
+        return _count_by_window(rows, group, look_backs, F.lit(1)).withColumn("visit_no", visit_no)
 
     def by_summaries(rows: DataFrame) -> DataFrame:
         early_visits = first_rows(rows, [*keys, "merchant"], _VISIT_ORDER, repeat_cap - 1, "visit_no")
         numbered = rows.join(early_visits.select(*STORE_KEY, "visit_no"), STORE_KEY, "left")
-        return attach(numbered, _counts_per_second(rows, keys, look_backs), [*keys, "second"])
+        counted = attach(numbered, _counts_per_second(rows, keys, look_backs), [*keys, "second"])
+        return shards.arrange(counted, "transaction_id") if shards else counted
 
     counted = route_by_size(with_second(cleaned.where(is_dated())), keys, by_windows, by_summaries)
     # least() skips the null of a visit that was too late to be numbered.
     repeats = F.least("visit_no", F.lit(repeat_cap)).cast("long")
-    return counted.withColumn("merchant_repeat_count", repeats).drop("second", "visit_no")
+    return counted.withColumn("merchant_repeat_count", repeats).drop("second", "visit_no", SHARD)
 
 
 def with_velocity(dated: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:

@@ -18,6 +18,8 @@ MAX_BROADCAST_ROWS = 100_000
 # A group right at the limit leaves about this many rows in the sample that sizes the groups, so
 # one of twice that size is missed with a chance below 10^-20.
 _SAMPLED_ROWS_AT_LIMIT = 200
+# The stored size of a transaction. An input no larger than one group at the limit isn't searched.
+_BYTES_PER_ROW = 64
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -30,6 +32,8 @@ def route_by_size(rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Pla
     of the key columns, which affects only the speed. ``rows`` should be cheap to scan again.
     """
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    if _estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
+        return ordinary(rows)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     group = f"xxhash64({', '.join(keys)})"
     sizes = rows.sample(fraction, seed=0).groupBy(F.expr(group).alias("group")).count()
@@ -57,3 +61,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 def is_small(table: DataFrame) -> bool:
     """Whether a table of short rows may be broadcast."""
     return table.count() <= MAX_BROADCAST_ROWS
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``; for a scan, the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -18,7 +18,8 @@ def compact(store: DayStore, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> set[
     per_file = store.read(with_file=True).groupBy(day_text(), "file").count()
     sizes = per_file.groupBy("day").agg(F.sum("count").alias("rows"), F.max("count").alias("largest")).collect()
     needed = {row.day: ceil(row.rows / max_rows_per_file) for row in sizes}
-    untidy = {row.day for row in sizes if row.largest > max_rows_per_file or store.file_count(row.day) > needed[row.day]}
+    overfull = {row.day for row in sizes if row.largest > max_rows_per_file}
+    untidy = overfull | {day for day, files in needed.items() if store.file_count(day) > files}
 
     if small := {day for day in untidy if needed[day] == 1}:
         store.replace_days_as_arranged(store.read(small).repartition("date_partition"), max_rows_per_file)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from chargesift.operators.cleaning import ONCE_OVERALL
 from chargesift.plans.stages import Cleaning, Scoring, Stores, clean_into_store, score_into_store, upsert_scores
 from chargesift.rule_set import STANDARD_RULES, RuleSet
+from chargesift.schemas import RUN_REPORT
 from chargesift.sources.raw_zone import FORMATS, read_zone
+from chargesift.sources.tables import single_row
 
 log = logging.getLogger(__name__)
 
@@ -43,15 +45,13 @@ class RunReport:
             self.message = f"{type(error).__name__}: {error}".splitlines()[0]
             raise
 
-    def texts(self) -> dict[str, str | None]:
-        """The text columns of the report's row."""
-        return {name: getattr(self, name) for name in ("run_id", "status", "failed_stage", "message")}
-
-    def counts(self) -> dict[str, int]:
-        """The numeric columns of the report's row."""
-        figures = asdict(self.cleaning) | asdict(self.scoring)
-        del figures["days"]
-        return figures | {"days_touched": len(self.cleaning.days | self.scoring.days)}
+    def as_record(self) -> dict[str, str | int | None]:
+        """The report as a row of the run reports, ending now."""
+        outcome = {name: getattr(self, name) for name in ("run_id", "status", "failed_stage", "message")}
+        counts = asdict(self.cleaning) | asdict(self.scoring)
+        del counts["days"]
+        days_touched = len(self.cleaning.days | self.scoring.days)
+        return outcome | counts | {"days_touched": days_touched, "ended_at": datetime.now(UTC).isoformat()}
 
 
 @contextmanager
@@ -63,13 +63,9 @@ def reporting(stores: Stores, run_id: str | None = None) -> Iterator[RunReport]:
         if not (report.cleaning.days or report.scoring.days):
             report.message = "no rows to process; nothing written"
     finally:
-        log.info("run ended: %s", report.texts() | report.counts())
-        row = stores.cleaned.spark.range(1, numPartitions=1).select(
-            *[F.lit(value).cast("string").alias(name) for name, value in report.texts().items()],
-            *[F.lit(value).cast("long").alias(name) for name, value in report.counts().items()],
-            F.current_timestamp().alias("ended_at"),
-        )
-        row.write.mode("append").parquet(stores.run_reports)
+        record = report.as_record()
+        log.info("run ended: %s", record)
+        single_row(stores.cleaned.spark, record, RUN_REPORT).write.mode("append").parquet(stores.run_reports)
 
 
 def clean_and_score(

@@ -3,6 +3,7 @@
 Both replace whole days and leave all others alone, and both can be repeated without effect.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from chargesift.operators.cleaning import ONCE_OVERALL, clean_and_tally, is_dated, merge
 from chargesift.operators.scoring import score
+from chargesift.operators.shards import DayShards
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import CLEANED, SCORED, STORE_KEY
 from chargesift.scratch import cached
-from chargesift.sources.day_store import Day, DayStore, day_text
+from chargesift.sources.day_store import Day, DayStore, day_text, rows_by_day
 
 
 @dataclass(frozen=True)
@@ -79,19 +81,23 @@ def clean_into_store(
     with cached(clean_and_tally(raw, key)) as tallies:
         counts = [F.sum("rows_read").alias("read"), F.sum("rows_valid").alias("valid")]
         per_day = tallies.groupBy(day_text()).agg(*counts, F.count_if(wanted).alias("loaded")).collect()
-        days = frozenset(row.day for row in per_day if row.loaded)
-        rows, rows_existing = tallies.where(wanted).to(CLEANED), 0
-        if days & store.days():
-            existing = store.read(days)
-            rows, rows_existing = merge(existing, rows), existing.count()
-        return Cleaning(
-            days=days,
-            rows_read=sum(row.read for row in per_day),
-            rows_invalid=sum(row.read - row.valid for row in per_day),
-            rows_loaded=sum(row.loaded for row in per_day),
-            rows_existing=rows_existing,
-            rows_merged=store.replace_days(rows) if days else 0,
-        )
+        loaded = Counter({row.day: row.loaded for row in per_day if row.loaded})
+        batch, rows_existing, rows_merged = tallies.where(wanted).to(CLEANED), 0, 0
+        if store.days() & set(loaded):
+            existing = store.read(loaded)
+            stored = rows_by_day(existing)
+            rows_existing = stored.total()
+            rows_merged = store.replace_days_as_arranged(merge(existing, batch, DayShards(stored + loaded)))
+        elif loaded:
+            rows_merged = store.replace_days_as_arranged(DayShards(loaded).arrange(batch, "transaction_id"))
+    return Cleaning(
+        days=frozenset(loaded),
+        rows_read=sum(row.read for row in per_day),
+        rows_invalid=sum(row.read - row.valid for row in per_day),
+        rows_loaded=loaded.total(),
+        rows_existing=rows_existing,
+        rows_merged=rows_merged,
+    )
 
 
 def score_into_store(stores: Stores, days: Iterable[Day] | None = None, rules: RuleSet = STANDARD_RULES) -> Scoring:
@@ -106,18 +112,17 @@ def upsert_scores(cleaned: DataFrame, store: DayStore, rules: RuleSet = STANDARD
     New scores always win, since a late row changes the counts of its neighbours. Scored rows whose
     id is no longer in the cleaned day stay.
     """
-    per_day = cleaned.groupBy(F.when(is_dated(), F.col("date_partition")).alias("date_partition")).count()
-    rows_by_day = dict(per_day.select(day_text(), "count").collect())
-    undated = rows_by_day.pop(None, 0)
-    days = frozenset(rows_by_day)
-    if not days:
+    dated = rows_by_day(cleaned, F.when(is_dated(), F.col("date_partition")))
+    undated = dated.pop(None, 0)
+    if not dated:
         return Scoring(rows_undated=undated)
-    scored = score(cleaned, rules)
-    if days & store.days():
-        stored = store.read(days)
+    scored = score(cleaned, rules, shards=DayShards(dated))
+    if store.days() & set(dated):
+        stored = store.read(dated)
         # There are hardly ever any, so look at the keys before shuffling whole rows.
         left_over = stored.select(*STORE_KEY).join(cleaned.where(is_dated()), STORE_KEY, "left_anti")
         if left_over.count():
-            scored = scored.unionByName(stored.join(left_over, STORE_KEY, "left_semi"))
-    store.replace_days(scored)
-    return Scoring(days, sum(rows_by_day.values()), undated)
+            kept = stored.join(left_over, STORE_KEY, "left_semi")
+            scored = scored.unionByName(kept.hint("rebalance", "date_partition"))
+    store.replace_days_as_arranged(scored)
+    return Scoring(frozenset(dated), dated.total(), undated)

@@ -6,7 +6,8 @@ from chargesift.analytics import behaviour, casework
 from chargesift.queries.common import DATED_SQL, SECOND_SQL, scored, stored, total_sql
 from chargesift.queries.reports import FLAGS_SQL
 from chargesift.queries.scoring import SCORED_ACROSS_DAYS_SQL, SCORED_SQL
-from chargesift.scratch import scratch_folder
+from chargesift.schemas import STORE_KEY
+from chargesift.scratch import materialize, scratch_folder
 from chargesift.sources.tables import create_table
 
 _HISTORY_SQL = "PARTITION BY user_id ORDER BY timestamp, transaction_id, date_partition"
@@ -49,7 +50,8 @@ ALERT_EVIDENCE_SQL = f"""
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of twenty rows per day and score, with weights."""
-    return casework.review_sample(scored(spark, data_dir))
+    columns = [*STORE_KEY, "user_id", "timestamp", "amount", "fraud_score"]
+    return casework.review_sample(materialize(scored(spark, data_dir).select(columns)))
 
 
 def velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

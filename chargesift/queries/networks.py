@@ -15,7 +15,8 @@ _PATHS_SQL = """
         SELECT DISTINCT user_id, user_id, 0 FROM usage
         UNION ALL
         SELECT DISTINCT origin, neighbour, hops + 1 FROM paths JOIN neighbours USING (user_id)
-        WHERE NOT EXISTS (FROM recurring.paths AS known WHERE known.origin = paths.origin AND known.user_id = neighbour))"""
+        WHERE NOT EXISTS (
+            FROM recurring.paths AS known WHERE known.origin = paths.origin AND known.user_id = neighbour))"""
 
 
 def shared_devices_and_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from chargesift.streaming.arrivals import DAILY_REPORT, score_arrivals
 from chargesift.streaming.latency import read_latencies, track_latency
 from chargesift.streaming.lateness import Closing, score_open_days
 from chargesift.streaming.merchant_windows import read_merchant_windows, track_merchant_windows
-from chargesift.streaming.replay import Replay, delayed, run_replayed
+from chargesift.streaming.replay import Replay, delayed, run_replayed, upload_time
 from chargesift.streaming.runner import catch_up
 from chargesift.streaming.user_sessions import read_sessions, track_sessions
 from chargesift.streaming.velocity import read_velocity_alerts, track_velocity
@@ -171,7 +171,8 @@ def stream_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARRIVAL_LATENCY_SQL = f"""
-    SELECT *, (epoch_us(scored_at) - epoch_us(event_time)) // 1000000 AS latency_seconds, scored_at IS NULL AS is_overdue
+    SELECT *, (epoch_us(scored_at) - epoch_us(event_time)) // 1000000 AS latency_seconds,
+           scored_at IS NULL AS is_overdue
     FROM (SELECT event_id, object_key, event_time, (
               SELECT min(polled_at AT TIME ZONE 'UTC') FROM job_polls
               WHERE job_polls.event_id = notice.event_id AND job_name = 'score' AND run_state = 'SUCCEEDED'
@@ -181,12 +182,12 @@ ARRIVAL_LATENCY_SQL = f"""
 
 def _raw_replay(spark: SparkSession, data_dir: str) -> Replay:
     """The raw table in the order of its uploads."""
-    return Replay(raw(spark, data_dir), F.col("batch_id"))
+    return Replay(raw(spark, data_dir), upload_time())
 
 
 def _upload_files(spark: SparkSession, data_dir: str) -> tuple[Replay, DataFrame]:
     """The raw table as JSON files that arrive in a raw zone, and the stream of that zone."""
-    replay = Replay(raw(spark, data_dir), F.col("batch_id"), file_format="json", subfolder=TRANSACTION_FOLDER)
+    replay = Replay(raw(spark, data_dir), upload_time(), file_format="json", subfolder=TRANSACTION_FOLDER)
     return replay, read_uploads(spark.readStream, replay.inbox, "json")
 
 

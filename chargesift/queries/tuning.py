@@ -51,7 +51,8 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RULE_OVERLAP_SQL = f"""
     SELECT COLUMNS('^flag_'), fraud_score, count(*) AS total_txns, count(*) FILTER (is_fraud_label) AS labelled_fraud,
-           count(*) FILTER (NOT is_fraud_label) AS labelled_legit, {total_sql("is_fraud_label")} AS labelled_fraud_amount
+           count(*) FILTER (NOT is_fraud_label) AS labelled_legit,
+           {total_sql("is_fraud_label")} AS labelled_fraud_amount
     FROM ({SCORED_SQL}) GROUP BY ALL"""
 
 

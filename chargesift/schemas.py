@@ -61,6 +61,21 @@ SCORED = struct_of(
     fraud_score=IntegerType(),
     is_flagged_fraud=BooleanType(),
 )
+RUN_REPORT = struct_of(
+    run_id=StringType(),
+    status=StringType(),
+    failed_stage=StringType(),
+    message=StringType(),
+    rows_read=LongType(),
+    rows_invalid=LongType(),
+    rows_loaded=LongType(),
+    rows_existing=LongType(),
+    rows_merged=LongType(),
+    rows_scored=LongType(),
+    rows_undated=LongType(),
+    days_touched=LongType(),
+    ended_at=TimestampType(),
+)
 
 INPUT_TABLES = {
     "raw_transactions": struct_of(LANDED, batch_id=StringType()),

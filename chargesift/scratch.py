@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chargesift.session import session_settings
 from chargesift.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -46,17 +47,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and, in the same pass, count those that meet ``condition``."""
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and, in the same pass, count those that meet the SQL ``condition``."""
     tally = Observation()
-    table = materialize(rows.observe(tally, F.count_if(condition).alias("rows")))
+    table = materialize(rows.observe(tally, F.count_if(F.expr(condition)).alias("rows")))
     return table, tally.get["rows"]
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a ``with`` block. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Rows full of ids hardly compress, and trying costs more than all the rest of caching them.
+    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,5 +1,6 @@
 """A Parquet table that is read and replaced a day at a time."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -25,9 +26,15 @@ def day_text(column: str = "date_partition") -> Column:
     return F.col(column).cast("string").alias("day")
 
 
-def days_of(rows: DataFrame, column: str = "date_partition") -> set[Day]:
-    """The days that occur in ``rows``. The calendar bounds their number, not the volume."""
-    return {row.day for row in rows.select(column).distinct().select(day_text(column)).collect()}
+def rows_by_day(rows: DataFrame, day: Column | str = "date_partition") -> Counter[Day]:
+    """The number of rows of each day that occurs. The calendar bounds its size, not the volume."""
+    counts = rows.select(day).toDF("date_partition").groupBy("date_partition").count()
+    return Counter(dict(counts.select(day_text(), "count").collect()))
+
+
+def days_of(rows: DataFrame, day: Column | str = "date_partition") -> set[Day]:
+    """The days that occur in ``rows``."""
+    return set(rows_by_day(rows, day))
 
 
 def on_days(days: Iterable[str]) -> Column:

@@ -22,3 +22,10 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and any missing parents."""
     file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a new path on the same file system."""
+    file_system, path = locate(spark, source)
+    if not file_system.rename(path, locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")

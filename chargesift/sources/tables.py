@@ -1,6 +1,11 @@
 """Unpartitioned Parquet tables."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chargesift.schemas import INPUT_TABLES
 
@@ -20,3 +25,9 @@ def append_to_table(rows: DataFrame, path: str) -> DataFrame:
     """Add rows to a table, which is made if need be, and return the whole table."""
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def single_row(spark: SparkSession, values: Mapping[str, Any], schema: StructType) -> DataFrame:
+    """One record as a DataFrame of literals, which is written as one file and needs no Python worker."""
+    columns = [F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1, numPartitions=1).select(columns)

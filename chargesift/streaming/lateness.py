@@ -7,8 +7,10 @@ table, from which :func:`absorb_diverted` backfills them when it suits.
 """
 
 from dataclasses import dataclass
+from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType
@@ -21,7 +23,8 @@ from chargesift.plans.stages import Stores
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import RAW, struct_of
 from chargesift.scratch import cached
-from chargesift.sources.day_store import DayStore
+from chargesift.sources.day_store import DayStore, rows_by_day
+from chargesift.sources.tables import single_row
 from chargesift.streaming.arrivals import process_portion
 
 # The stream has reached a day once this share of a portion is dated on or after it. The plain
@@ -45,6 +48,16 @@ class Closing:
             DayStore(spark, f"{folder}/horizons", horizons, "first_open_day"),
         )
 
+    def first_open_day(self, portion_id: int) -> date:
+        """The earliest day open to a portion. Only earlier ones count, so a second try gets the same."""
+        earlier = self.horizons.read().where(F.col("set_by_portion") < portion_id)
+        return earlier.agg(F.max("first_open_day")).first()[0] or date.min
+
+    def close_before(self, day: date, portion_id: int) -> None:
+        """Record that a portion has closed all days before ``day``."""
+        horizon = {"set_by_portion": portion_id, "first_open_day": day.isoformat()}
+        self.horizons.replace_days_as_arranged(single_row(self.horizons.spark, horizon, self.horizons.schema))
+
 
 def score_open_days(
     uploads: DataFrame, stores: Stores, closing: Closing, allowed_delay_days: int = 1, rules: RuleSet = STANDARD_RULES
@@ -56,21 +69,14 @@ def score_open_days(
     """
 
     def process(portion: DataFrame, portion_id: int) -> None:
-        horizons = closing.horizons.in_session(portion.sparkSession)
-        # Only earlier portions count, so a portion that runs twice splits its rows the same way.
-        earlier = horizons.read().where(F.col("set_by_portion") < portion_id)
-        first_open_day = F.lit(earlier.agg(F.max("first_open_day").cast("string")).first()[0]).cast("date")
-        day = F.col("date_partition")
-        is_open = day.isNotNull() & (first_open_day.isNull() | (day >= first_open_day))
-
+        first_open_day = closing.first_open_day(portion_id)
+        is_open = (F.col("date_partition") >= first_open_day.isoformat()).eqNullSafe(True)
         with cached(portion.withColumn("date_partition", utc_date(parse_timestamp(F.col("timestamp"))))) as rows:
             closing.diverted.add_portion(rows.where(~is_open), portion_id)
             process_portion(rows.where(is_open), portion_id, stores, rules)
-            horizon = _day_reached(rows.where(is_open)).select(
-                F.lit(portion_id).alias("set_by_portion"), F.date_sub("day", allowed_delay_days).alias("first_open_day")
-            )
-            has_moved = F.col("first_open_day").isNotNull() & ~(F.col("first_open_day") <= first_open_day).eqNullSafe(True)
-            horizons.replace_days(horizon.where(has_moved))
+            reached = _day_reached(rows.where(is_open))
+        if reached and (reached - first_open_day).days > allowed_delay_days:
+            closing.close_before(reached - timedelta(days=allowed_delay_days), portion_id)
 
     return uploads.writeStream.foreachBatch(process)
 
@@ -80,15 +86,11 @@ def absorb_diverted(stores: Stores, closing: Closing, rules: RuleSet = STANDARD_
     return clean_and_score(closing.diverted.read(), stores, rules, key=ONCE_PER_DAY)
 
 
-def _day_reached(rows: DataFrame) -> DataFrame:
-    """One row with the latest ``day``, up to today, that a fair share of the rows has reached."""
-    latest_first = Window.orderBy(F.desc("date_partition"))
-    whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.where(F.col("date_partition") <= utc_date(F.current_timestamp()))
-        .groupBy("date_partition")
-        .count()
-        .withColumn("share", F.sum("count").over(latest_first) / F.sum("count").over(whole))
-        .where(F.col("share") >= _SHARE_TO_REACH_A_DAY)
-        .agg(F.max("date_partition").alias("day"))
-    )
+def _day_reached(rows: DataFrame) -> date | None:
+    """The latest day, up to today, that a fair share of the rows lies on or after."""
+    counts = rows_by_day(rows.where(F.col("date_partition") <= utc_date(F.current_timestamp())))
+    days = sorted(counts, reverse=True)
+    for day, rows_since in zip(days, accumulate(counts[day] for day in days)):
+        if rows_since >= _SHARE_TO_REACH_A_DAY * counts.total():
+            return date.fromisoformat(day)
+    return None

@@ -1,7 +1,5 @@
 """Feeding a stored table to a streaming job, as files that arrive in portions."""
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,51 +9,44 @@ from chargesift.scratch import scratch_folder
 from chargesift.sources import files
 from chargesift.streaming.runner import catch_up
 
+_QUANTILE_ERROR = 0.01
+_ROWS_PER_FILE = 50_000
+
+
+def delayed(timestamp: Column | str, row_id: str, up_to_seconds: int = DAY) -> Column:
+    """An arrival time in seconds: the timestamp, if any, plus a delay that the id decides."""
+    return F.zeroifnull(F.unix_seconds(timestamp)) + (F.hash(row_id) / 2**32 + 0.5) * up_to_seconds
 
-def delayed(timestamp: str, row_id: str, up_to_seconds: int = DAY) -> Column:
-    """An arrival time for out-of-order delivery: the event time plus a delay that the id decides."""
-    return F.unix_seconds(timestamp) + (F.hash(row_id) / 2**32 + 0.5) * up_to_seconds
+
+def upload_time() -> Column:
+    """The arrival time of a raw row: within a second of the time that names its upload."""
+    return delayed(F.try_to_timestamp("batch_id", F.lit("yyyyMMdd_HHmmss")), "transaction_id", 1)
 
 
 class Replay:
-    """All rows of a Parquet table, unchanged, in portions of about equal size that can be delivered in turn."""
+    """All rows of a table, unchanged, in portions of about equal size that are delivered in turn."""
 
     def __init__(
-        self,
-        rows: DataFrame,
-        arrival: Column,
-        portions: int = 3,
-        file_format: str = "parquet",
-        subfolder: str = "arrived",
+        self, rows: DataFrame, arrival: Column, portions: int = 3, file_format: str = "parquet", subfolder: str = "rows"
     ):
-        """Write the portions in order of ``arrival``. Once delivered, they lie in ``subfolder`` of :attr:`inbox`."""
+        """Divide the rows by their time of ``arrival``. They will land in ``subfolder`` of :attr:`inbox`."""
         self.spark = rows.sparkSession
         folder = scratch_folder(self.spark, "replay")
         self.inbox = f"{folder}/inbox"
-        self._arrived = f"{self.inbox}/{subfolder}"
-        self._waiting = f"{folder}/waiting"
-        self._schema, self._format = rows.schema, file_format
-        self._remaining = list(range(portions))
-
-        tasks = max(self.spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
-        tasks_per_portion = ceil(tasks / portions)
-        # The place in the table breaks ties, so that neither one upload nor one repeated row fills a task.
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        (
-            rows.withColumn("_place", place)
-            .repartitionByRange(portions * tasks_per_portion, arrival, "_place")
-            .drop("_place")
-            .withColumn("portion", F.floor(F.spark_partition_id() / tasks_per_portion))
-            .write.format(file_format)
-            .partitionBy("portion")
-            .save(self._waiting)
-        )
-        files.make_folder(self.spark, self._arrived)
+        self._outbox, self._target = f"{folder}/outbox", f"{self.inbox}/{subfolder}"
+        self._format, self._schema = file_format, rows.schema
+        self._waiting = list(range(portions))
+
+        shares = [number / portions for number in range(1, portions)]
+        cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, _QUANTILE_ERROR)
+        numbered = rows.withColumn("portion", sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0)))
+        numbered.write.save(self._outbox, file_format, partitionBy="portion", maxRecordsPerFile=_ROWS_PER_FILE)
+        files.make_folder(self.spark, self._target)
 
     @property
     def has_more(self) -> bool:
         """Whether a portion is still to be delivered."""
-        return bool(self._remaining)
+        return bool(self._waiting)
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream with the table's schema."""
@@ -63,18 +54,16 @@ class Replay:
         return reader.option("recursiveFileLookup", "true").load(self.inbox)
 
     def deliver(self) -> None:
-        """Let the next portion arrive."""
-        number = self._remaining.pop(0)
-        file_system, source = files.locate(self.spark, f"{self._waiting}/portion={number}")
-        _, target = files.locate(self.spark, f"{self._arrived}/portion-{number}")
-        if file_system.exists(source) and not file_system.rename(source, target):
-            raise OSError(f"Could not deliver {source} to {target}.")
+        """Let all files of the next portion arrive at once."""
+        number = self._waiting.pop(0)
+        if f"portion={number}" in files.child_names(self.spark, self._outbox):
+            files.move(self.spark, f"{self._outbox}/portion={number}", f"{self._target}/portion-{number}")
 
 
 def run_replayed(spark: SparkSession, job: DataStreamWriter, *replays: Replay) -> None:
     """Deliver portion after portion. The job stops after each and resumes from its checkpoint."""
     checkpoint = scratch_folder(spark, "progress")
-    while pending := [replay for replay in replays if replay.has_more]:
-        for replay in pending:
+    while all(replay.has_more for replay in replays):
+        for replay in replays:
             replay.deliver()
         catch_up(spark, job, checkpoint)

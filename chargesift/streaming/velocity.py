@@ -39,13 +39,12 @@ def track_velocity(cleaned: DataFrame, folder: str, rules: RuleSet = STANDARD_RU
         with cached(portion) as arrived:
             seen.add_portion(arrived, portion_id)
             dates = dates_spanned((period - 1) * length, (period + 2) * length - 1)
-            nearby_days = arrived.select(F.explode(dates).alias("event_day"))
             neighbourhood = (
                 arrived.select("user_id", F.posexplode(F.sequence(period - 1, period + 1)).alias("place", "period"))
                 .groupBy("user_id", "period")
                 .agg(F.bool_or(F.col("place") > 0).alias("may_change"))
             )
-            history = seen.read(days_of(nearby_days, "event_day")).withColumn("period", period)
+            history = seen.read(days_of(arrived, F.explode(dates))).withColumn("period", period)
             with cached(attach(history, neighbourhood, ["user_id", "period"])) as nearby:
                 counted = with_velocity(nearby, rules)
                 alerts = counted.where(F.col("may_change") & (F.col("txn_count_10min") > rules.velocity_limit))
