@@ -77,7 +77,7 @@ def assert_same_rows(actual, expected, in_order=False):
 
 def run_sql(data_dir, sql):
     """The column names and rows that DuckDB gives for SQL over a folder of input tables."""
-    with duckdb.connect(config={"TimeZone": "UTC"}) as connection:
+    with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.sql(sql)
