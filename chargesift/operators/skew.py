@@ -6,19 +6,22 @@ don't: all rows of a key meet in one task. Joins do only when adaptive execution
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: the number of rows from which a group is too large for one task.
+# Session setting: a group of more rows than this is hot, which is to say too large for one task.
 HOT_GROUP_SETTING = "spark.chargesift.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
+DEFAULT_HOT_GROUP_ROWS = 1_000_000
 MAX_LISTED_HOT_GROUPS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 
-# A group right at the limit leaves about this many rows in the sample that sizes the groups, so
-# one of twice that size is missed with a chance below 10^-20.
-_SAMPLED_ROWS_AT_LIMIT = 200
-# The stored size of a transaction. An input no larger than one group at the limit isn't searched.
+# A group with this share of all rows would hold up its stage, so it is hot from a tenth of the limit.
+_STRAGGLER_SHARE = 0.05
+_STRAGGLER_DISCOUNT = 10
+# The smallest group that can be hot leaves about this many rows in the sample that sizes the
+# groups, so one of twice that size is missed with a chance below 10^-20.
+_SAMPLED_ROWS_PER_GROUP = 200
+# The stored size of a transaction. An input too small to hold a hot group isn't searched for one.
 _BYTES_PER_ROW = 64
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -31,18 +34,13 @@ def route_by_size(rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Pla
     ``hot`` spreads it at the cost of more shuffles. The groups are sized at once, by a sampled scan
     of the key columns, which affects only the speed. ``rows`` should be cheap to scan again.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    if _estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return ordinary(rows)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    group = f"xxhash64({', '.join(keys)})"
-    sizes = rows.sample(fraction, seed=0).groupBy(F.expr(group).alias("group")).count()
-    found = sizes.where(F.col("count") > limit * fraction).orderBy("group").take(MAX_LISTED_HOT_GROUPS + 1)
-    if not found:
+    group = F.xxhash64(*keys)
+    hot_groups = _find_hot_groups(rows, group)
+    if not hot_groups:
         return ordinary(rows)
-    if len(found) > MAX_LISTED_HOT_GROUPS:
+    if len(hot_groups) > MAX_LISTED_HOT_GROUPS:
         return hot(rows)
-    is_hot = F.expr(f"{group} IN ({', '.join(f'{row.group}L' for row in found)})")
+    is_hot = group.isin(hot_groups)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
@@ -63,6 +61,20 @@ def is_small(table: DataFrame) -> bool:
     return table.count() <= MAX_BROADCAST_ROWS
 
 
+def _find_hot_groups(rows: DataFrame, group: Column) -> list[int]:
+    """The hot values of ``group``; just one too many of them where there are too many to list."""
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    smallest = max(limit // _STRAGGLER_DISCOUNT, 1)
+    if _estimated_bytes(rows) <= smallest * _BYTES_PER_ROW:
+        return []
+    fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / smallest)
+    sample = rows.sample(fraction, seed=0).select(group.alias("group"))
+    sizes = sample.rollup("group").agg((F.count("*") / fraction).alias("size")).where(F.col("size") > smallest)
+    largest = dict(sizes.orderBy(F.desc("size")).take(MAX_LISTED_HOT_GROUPS + 2))
+    all_rows = largest.pop(None, 0)
+    return sorted(value for value, size in largest.items() if size > min(limit, _STRAGGLER_SHARE * all_rows))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``; for a scan, the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
