@@ -14,12 +14,9 @@ from chargesift.operators.sessions import number_sessions, session_pieces
 from chargesift.operators.skew import attach, route_by_size
 from chargesift.operators.trailing import period_by_period, sum_through, trailing_sum, with_second
 from chargesift.rule_set import STANDARD_RULES, RuleSet
-from chargesift.schemas import STORE_KEY
+from chargesift.schemas import HISTORY_ORDER, STORE_KEY
 from chargesift.scratch import materialize
 
-# The order of a user's history. It has no ties, since the last two columns are the store's key.
-HISTORY_ORDER = ["timestamp", "transaction_id", "date_partition"]
-
 
 def velocity_bursts(cleaned: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Velocity hits, counted across midnight, merged into bursts so that each is looked at once."""

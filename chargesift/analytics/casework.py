@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from chargesift.analytics.behaviour import HISTORY_ORDER
-from chargesift.functions.money import EXACT_TYPE, to_cents
+from chargesift.functions.money import EXACT_TYPE, to_cents, total_amount
 from chargesift.functions.rules import is_flagged
 from chargesift.operators.ordered import first_rows, over_preceding_rows, running_totals
 from chargesift.operators.skew import attach, route_by_size
-from chargesift.schemas import STORE_KEY
+from chargesift.schemas import HISTORY_ORDER, STORE_KEY
+from chargesift.scratch import materialize
 
 
 def user_profiles(scored: DataFrame) -> DataFrame:
@@ -83,6 +83,38 @@ def alert_evidence(scored: DataFrame, depth: int = 5) -> DataFrame:
     )
 
 
+def detection_delays(scored: DataFrame) -> DataFrame:
+    """For each defrauded user, the time from their first confirmed fraud to the next alert on them.
+
+    ``missed_txns`` and ``missed_amount`` are the fraud before that alert, which blocking the card
+    would have come too late for; without an alert they are all of it.
+    """
+    notable = scored.where("is_fraud_label OR is_flagged_fraud")
+    rows = materialize(notable.select("user_id", "timestamp", "amount", "is_fraud_label", "is_flagged_fraud"))
+    frauds = rows.where("is_fraud_label")
+    onsets = frauds.groupBy("user_id").agg(F.min("timestamp").alias("onset"))
+    alerts = (
+        attach(rows.where("is_flagged_fraud"), onsets, ["user_id"])
+        .where("timestamp >= onset")
+        .groupBy("user_id")
+        .agg(F.min("timestamp").alias("first_alert_at"))
+    )
+    before_alert = "first_alert_at IS NULL OR timestamp < first_alert_at"
+    return (
+        attach(frauds, alerts, ["user_id"], "left")
+        .groupBy("user_id")
+        .agg(
+            F.min("timestamp").alias("first_fraud_at"),
+            F.min("first_alert_at").alias("first_alert_at"),
+            F.count("*").alias("fraud_txns"),
+            total_amount().alias("fraud_amount"),
+            F.count_if(F.expr(before_alert)).alias("missed_txns"),
+            total_amount(before_alert).alias("missed_amount"),
+        )
+        .withColumn("delay_seconds", F.unix_seconds("first_alert_at") - F.unix_seconds("first_fraud_at"))
+    )
+
+
 def review_sample(scored: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:
     """A random sample of each day and score, with weights that scale findings back up.
 

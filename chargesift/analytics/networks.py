@@ -1,11 +1,13 @@
-"""Users who are tied together by the devices and network addresses they pay from."""
+"""Users who are tied together by the devices, network addresses and merchants they use."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargesift.functions.clock import DAY
 from chargesift.functions.money import exact_sum, to_cents
 from chargesift.functions.rules import is_flagged
 from chargesift.operators import graph
+from chargesift.operators.cleaning import is_dated
 from chargesift.operators.skew import attach
 from chargesift.scratch import materialize
 
@@ -13,6 +15,11 @@ from chargesift.scratch import materialize
 LINK_WEIGHTS = {"device": 1.0, "ip": 0.5}
 
 _LINKS = "stack(2, 'device', device_id, 'ip', ip_address) AS (link_type, link_value)"
+# The steps within one plan share the shuffles of the edges; longer plans take too long to optimize.
+_STEPS_PER_PLAN = 5
+# The Poisson log-likelihood ratio of an excess of victims. Unlike their share, it takes more than
+# a single unlucky customer to make it large.
+_SURPRISE = "if(victims > expected_victims, victims * ln(victims / expected_victims) - victims + expected_victims, 0)"
 
 
 def shared_devices_and_addresses(scored: DataFrame) -> DataFrame:
@@ -75,29 +82,26 @@ def risk_propagation(scored: DataFrame, steps: int = 10, own_weight: float = 0.5
     """Spread each user's share of flagged transactions over shared devices.
 
     In a step, a device takes the mean value of its users, and a user a blend of their own risk and
-    the mean of their devices. A device with one user just hands that user's value back, and a user
-    with only such devices never changes, so the steps run over shared devices alone.
+    the mean of their devices. A user who shares no device never changes, and so sits the steps out.
     """
     usage = materialize(
         scored.groupBy("user_id", F.col("device_id").alias("link")).agg(
             F.count("*").alias("txns"), F.count_if(is_flagged()).alias("flags")
         )
     )
-    users = usage.groupBy("user_id").agg(
-        (F.sum("flags") / F.sum("txns")).alias("own_risk"), F.count("link").alias("devices")
-    )
-    pairs = graph.shared_links(usage.where("link IS NOT NULL")).select("user_id", "link")
-    shared = materialize(attach(pairs, users, ["user_id"]))
-
-    state = shared.selectExpr("user_id", "own_risk AS risk").distinct()
-    device_mean = (F.sum("device_risk") + (F.col("devices") - F.count("*")) * F.max("risk")) / F.col("devices")
-    blend = own_weight * F.col("own_risk") + (1 - own_weight) * device_mean
-    for _ in range(steps):
-        valued = attach(shared, state, ["user_id"])
-        device_risks = valued.groupBy("link").agg(F.avg("risk").alias("device_risk"))
-        per_user = attach(valued, device_risks, ["link"]).groupBy("user_id", "own_risk", "devices")
-        state = materialize(per_user.agg(blend.alias("risk")).select("user_id", "risk"))
-    return users.join(state, "user_id", "left").select(
+    users = usage.groupBy("user_id").agg((F.sum("flags") / F.sum("txns")).alias("own_risk"))
+    pairs = usage.where("link IS NOT NULL").select("user_id", "link")
+    sharers = users.join(graph.shared_links(pairs).select("user_id").distinct(), "user_id")
+    edges = materialize(attach(pairs, sharers, ["user_id"]))
+
+    risks = edges.selectExpr("user_id", "own_risk AS risk").distinct()
+    blend = own_weight * F.max("own_risk") + (1 - own_weight) * F.avg("device_risk")
+    for step in range(1, steps + 1):
+        device_risks = attach(edges, risks, ["user_id"]).groupBy("link").agg(F.avg("risk").alias("device_risk"))
+        risks = attach(edges, device_risks, ["link"]).groupBy("user_id").agg(blend.alias("risk"))
+        if step % _STEPS_PER_PLAN == 0:
+            risks = materialize(risks)
+    return users.join(risks, "user_id", "left").select(
         "user_id", "own_risk", F.coalesce("risk", "own_risk").alias("propagated_risk")
     )
 
@@ -118,10 +122,9 @@ def ring_communities(cleaned: DataFrame, min_density: float = 0.04) -> DataFrame
     )
     kind_weight = F.when(F.col("link_type") == "device", LINK_WEIGHTS["device"]).otherwise(LINK_WEIGHTS["ip"])
     shared = materialize(graph.shared_links(pairs).withColumn("affinity", kind_weight / (F.col("link_users") - 1)))
-    fraud = F.col("is_fraud_label")
     members = materialize(
         cleaned.groupBy("user_id")
-        .agg(F.count_if(fraud).alias("frauds"), exact_sum(fraud).alias("fraud_amount"))
+        .agg(F.count_if("is_fraud_label").alias("frauds"), exact_sum("is_fraud_label").alias("fraud_amount"))
         .join(graph.components(shared), "user_id", "left")
         .join(graph.communities(shared, min_density), "user_id", "left")
         .withColumns({"ring_id": F.coalesce("component", "user_id"), "community": F.coalesce("community", "user_id")})
@@ -138,6 +141,32 @@ def ring_communities(cleaned: DataFrame, min_density: float = 0.04) -> DataFrame
     return attach(in_rings, groups, ["community"]).drop("community")
 
 
+def common_points_of_purchase(cleaned: DataFrame, within_days: int = 7) -> DataFrame:
+    """Merchants ranked by how many of their customers were defrauded soon after buying there.
+
+    Where card data leaks, the victims have a merchant in common. Its ``customers`` bought there
+    before their first confirmed fraud, if they have one; its ``victims`` did so at most
+    ``within_days`` before. ``surprise`` sets them against the share of victims at all merchants.
+    """
+    dated = cleaned.where(is_dated())
+    first_frauds = dated.where("is_fraud_label").groupBy("user_id").agg(F.min("timestamp").alias("defrauded_at"))
+    soon_before = F.unix_seconds("defrauded_at") - F.unix_seconds("timestamp") <= within_days * DAY
+    merchants = materialize(
+        attach(dated.where("amount > 0 AND merchant IS NOT NULL"), first_frauds, ["user_id"], "left")
+        .where("defrauded_at IS NULL OR timestamp < defrauded_at")
+        .groupBy("merchant", "user_id")
+        .agg(F.bool_or(soon_before).alias("is_victim"))
+        .groupBy("merchant")
+        .agg(F.count("*").alias("customers"), F.count_if("is_victim").alias("victims"))
+    )
+    usual_share = merchants.agg(F.sum("victims") / F.sum("customers")).scalar()
+    return (
+        merchants.withColumn("expected_victims", F.col("customers") * usual_share)
+        .withColumn("surprise", F.expr(_SURPRISE))
+        .orderBy(F.desc("surprise"), "merchant")
+    )
+
+
 def _device_usage(cleaned: DataFrame) -> DataFrame:
     """Confirmed ``frauds`` per user and device, the latter as ``link``; rows without one have null."""
     per_pair = cleaned.groupBy("user_id", F.col("device_id").alias("link"))

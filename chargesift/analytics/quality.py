@@ -7,7 +7,7 @@ from chargesift.functions.clock import days_ahead
 from chargesift.functions.money import exact, exact_sum, to_cents, total_amount
 from chargesift.functions.parsing import parse_upload_date
 from chargesift.functions.rules import is_flagged
-from chargesift.operators.cleaning import ONCE_PER_DAY, is_valid, merge, type_fields, valid_rows, version
+from chargesift.operators.cleaning import ONCE_PER_DAY, is_valid, merge, tidy_spelling, type_fields, valid_rows, version
 from chargesift.operators.scoring import score
 from chargesift.operators.skew import attach
 from chargesift.rule_set import STANDARD_RULES, RuleSet
@@ -190,3 +190,22 @@ def score_changes(stored: DataFrame, batch: DataFrame, rules: RuleSet = STANDARD
             " AS flag_change",
         )
     )
+
+
+def spelling_effects(cleaned: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+    """Transactions whose flag would change if case and padding were evened out before scoring.
+
+    The rules compare text exactly, so a payment from ``ng`` gets past the geo rule. ``effect`` is
+    ``missed`` for an alert that is lost this way, and ``spurious`` for one that is raised by it.
+    """
+    details = ["user_id", "merchant", "transaction_country", "user_home_country", "amount", "is_fraud_label"]
+    as_sent = score(cleaned, rules).select(*STORE_KEY, *details, "fraud_score", is_flagged().alias("flagged"))
+    tidy = score(tidy_spelling(cleaned), rules).select(
+        *STORE_KEY, F.col("fraud_score").alias("tidy_score"), is_flagged().alias("flagged_if_tidy")
+    )
+    return (
+        as_sent.join(tidy, STORE_KEY)
+        .where("flagged <> flagged_if_tidy")
+        .withColumn("effect", F.when(F.col("flagged"), "spurious").otherwise("missed"))
+        .drop("flagged", "flagged_if_tidy")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargesift.functions.clock import utc_hour
-from chargesift.functions.money import exact_sum, percent, quotient, to_cents, total_amount
+from chargesift.functions.money import exact_sum, exact_sum_text, percent_text, quotient_text, to_cents, total_amount
 from chargesift.functions.rules import is_flagged
 from chargesift.operators.ordered import first_rows
 from chargesift.rule_set import FLAG_COLUMNS
@@ -77,7 +77,7 @@ def top_users_per_day(scored: DataFrame, users: int = TOP_USERS) -> DataFrame:
 
 def merchant_summary(scored: DataFrame) -> DataFrame:
     """Flags and mean amount per merchant, the most targeted first."""
-    mean_amount = quotient(exact_sum(), F.count("*")).alias("avg_txn_amount")
+    mean_amount = F.expr(quotient_text(exact_sum_text(), "count(*)")).alias("avg_txn_amount")
     return scored.groupBy("merchant").agg(*_flag_rate(), mean_amount).orderBy(F.desc("fraud_count"), "merchant")
 
 
@@ -85,7 +85,7 @@ def country_summary(scored: DataFrame) -> DataFrame:
     """Flags and flagged amount per transaction country, the highest rate first."""
     return (
         scored.groupBy("transaction_country")
-        .agg(*_flag_rate("flagged_count"), total_amount(is_flagged()).alias("at_risk_amount"))
+        .agg(*_flag_rate("flagged_count"), total_amount("is_flagged_fraud").alias("at_risk_amount"))
         .orderBy(F.desc("fraud_rate_pct"), "transaction_country")
     )
 
@@ -102,7 +102,7 @@ def risk_cube(scored: DataFrame) -> DataFrame:
     finest = scored.groupBy(*dimensions, flagged_user).agg(
         F.count("*").alias("txns"),
         F.count_if(is_flagged()).alias("flags"),
-        exact_sum(is_flagged()).alias("flagged_amount"),
+        exact_sum("is_flagged_fraud").alias("flagged_amount"),
     )
     figures = {
         "total_txns": F.sum("txns"),
@@ -118,9 +118,10 @@ def risk_cube(scored: DataFrame) -> DataFrame:
 
 
 def _flag_rate(count_name: str = "fraud_count") -> list[Column]:
-    rows, flagged = F.count("*"), F.count_if(is_flagged())
-    return [rows.alias("total_txns"), flagged.alias(count_name), percent(flagged, rows).alias("fraud_rate_pct")]
+    rows, flagged = "count(*)", "count_if(is_flagged_fraud)"
+    figures = {"total_txns": rows, count_name: flagged, "fraud_rate_pct": percent_text(flagged, rows)}
+    return [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
 
 
 def _amounts(total_name: str = "total_amount") -> list[Column]:
-    return [total_amount().alias(total_name), total_amount(is_flagged()).alias("fraud_amount")]
+    return [total_amount().alias(total_name), total_amount("is_flagged_fraud").alias("fraud_amount")]

@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chargesift.analytics.reports import HIGH_VALUE_AMOUNT, TOP_USERS
-from chargesift.functions.money import EXACT_TYPE
+from chargesift.functions.money import exact_sum_text, percent_text, quotient_text, to_cents_text
 
 _ROWS = "IDENTIFIER(:table) WHERE date_partition BETWEEN date(:first_day) AND date(:last_day)"
-_AMOUNT = f"CAST(amount AS {EXACT_TYPE})"
 _FLAGS = "count_if(is_flagged_fraud)"
-_TOTAL = f"double(round(sum({_AMOUNT}), 2))"
-_FLAGGED_TOTAL = f"double(round(sum(if(is_flagged_fraud, {_AMOUNT}, 0)), 2))"
-_RATE = f"double(round(({_FLAGS} * 100 * 1000 div count(*)) * 0.001, 2))"
-_MEAN = f"double(round((sum({_AMOUNT}) * 1000 div count(*)) * 0.001, 2))"
+_TOTAL = to_cents_text(exact_sum_text())
+_FLAGGED_TOTAL = to_cents_text(exact_sum_text("is_flagged_fraud"))
+_RATE = percent_text(_FLAGS, "count(*)")
+_MEAN = quotient_text(exact_sum_text(), "count(*)")
 
 REPORTS = {
     "daily_summary": f"""

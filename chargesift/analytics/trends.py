@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargesift.functions.clock import days_ahead
-from chargesift.functions.money import exact_sum, percent, to_cents
+from chargesift.functions.money import exact_sum, percent_text, to_cents
 from chargesift.functions.rules import is_flagged
 
 WEEK_DAYS = 7
@@ -21,18 +21,21 @@ def country_daily_trend(scored: DataFrame) -> DataFrame:
     daily = scored.groupBy("transaction_country", "date_partition").agg(
         F.count("*").alias("total_txns"),
         F.count_if(is_flagged()).alias("fraud_count"),
-        exact_sum(is_flagged()).alias("flagged_amount"),
+        exact_sum("is_flagged_fraud").alias("flagged_amount"),
     )
     calendar = Window.partitionBy("transaction_country").orderBy(F.unix_date("date_partition"))
     yesterday = calendar.rangeBetween(-1, -1)
     week = calendar.rangeBetween(1 - WEEK_DAYS, 0)
-    return daily.withColumns(
-        {
-            "fraud_count_change": F.col("fraud_count") - F.sum("fraud_count").over(yesterday),
-            "rate_7d_pct": percent(F.sum("fraud_count").over(week), F.sum("total_txns").over(week)),
-            "running_fraud_amount": to_cents(F.sum("flagged_amount").over(calendar)),
-        }
-    ).drop("flagged_amount")
+    weekly = {"week_flags": F.sum("fraud_count").over(week), "week_txns": F.sum("total_txns").over(week)}
+    return daily.withColumns(weekly).select(
+        "transaction_country",
+        "date_partition",
+        "total_txns",
+        "fraud_count",
+        (F.col("fraud_count") - F.sum("fraud_count").over(yesterday)).alias("fraud_count_change"),
+        F.expr(percent_text("week_flags", "week_txns")).alias("rate_7d_pct"),
+        to_cents(F.sum("flagged_amount").over(calendar)).alias("running_fraud_amount"),
+    )
 
 
 def merchant_spike_days(scored: DataFrame, min_flags: int = 3, factor: int = 3) -> DataFrame:

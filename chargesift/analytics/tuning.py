@@ -74,7 +74,7 @@ def rule_overlap(scored: DataFrame) -> DataFrame:
         F.count("*").alias("total_txns"),
         F.count_if(fraud).alias("labelled_fraud"),
         F.count_if(~fraud).alias("labelled_legit"),
-        total_amount(fraud).alias("labelled_fraud_amount"),
+        total_amount("is_fraud_label").alias("labelled_fraud_amount"),
     )
 
 
@@ -85,7 +85,7 @@ def score_threshold_sweep(scored: DataFrame, cut_offs: Sequence[int] = CUT_OFFS)
         F.count("*").alias("txns"),
         F.count_if(fraud).alias("frauds"),
         F.count_if(~fraud).alias("legits"),
-        exact_sum(fraud).alias("fraud_amount"),
+        exact_sum("is_fraud_label").alias("fraud_amount"),
     )
     alert = (F.col("fraud_score") >= F.col("cut_off")).eqNullSafe(True)
 

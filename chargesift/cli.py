@@ -33,9 +33,11 @@ def run_clean(spark: SparkSession, stores: Stores, options: Namespace) -> None:
 
 
 def run_score(_spark: SparkSession, stores: Stores, options: Namespace) -> None:
-    """Score one cleaned day, by default today in UTC, or all of them."""
+    """Score one cleaned day, by default today in UTC, or those that have fallen behind, or all."""
     if options.all_days:
         runs.score_table(stores.cleaned.read(), stores, options.rules)
+    elif options.stale_days:
+        runs.score_stale_days(stores, options.rules)
     else:
         runs.score_day(stores, options.day, options.rules)
 
@@ -100,7 +102,8 @@ def build_parser() -> ArgumentParser:
     command("clean", run_clean, reads_raw=True)
     days = command("score", run_score, scores=True).add_mutually_exclusive_group()
     days.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD")
-    days.add_argument("--all-days", action="store_true")
+    days.add_argument("--stale-days", action="store_true", help="days cleaned since they were last scored")
+    days.add_argument("--all-days", action="store_true", help="every cleaned day, as after a change of rules")
     command("reload", run_reload, reads_raw=True, scores=True)
     add_day_range(command("backfill", run_backfill, reads_raw=True, scores=True), required=True)
 

@@ -1,7 +1,8 @@
 """Exact sums and ratios.
 
-Amounts are stored as doubles but added up as decimals, so a total doesn't depend on the order in
-which tasks finish, and half cents always go away from zero. A total beyond 10^28 overflows.
+Amounts are stored as doubles, but a total must not depend on the order in which tasks finish, and
+half cents must always go away from zero. So totals are decimals until they are reported. The
+``*_text`` functions give Spark SQL, which the DataFrame and the SQL form of a report both use.
 """
 
 from pyspark.sql import Column
@@ -9,37 +10,56 @@ from pyspark.sql import functions as F
 
 EXACT_TYPE = "DECIMAL(38, 10)"
 
+_CENTS = "rint(amount * 100)"
+_FINER_THAN_CENTS = f"nullif(amount, {_CENTS} / 100)"
 
-def exact(amount: str = "amount") -> Column:
-    """A double column as the decimal number it stands for."""
-    return F.col(amount).cast(EXACT_TYPE)
 
+def exact_sum_text(where: str = "true") -> str:
+    """The decimal sum of ``amount`` over the rows that meet ``where``; 0 if there are none.
 
-def exact_sum(where: Column | None = None) -> Column:
-    """The decimal sum of ``amount``, over all rows or those that meet ``where``; null if none."""
-    return F.sum(exact() if where is None else F.when(where, exact()))
-
-
-def to_cents(value: Column) -> Column:
-    """A decimal as a double with two places. The null of an empty sum becomes 0."""
-    return F.coalesce(F.round(value, 2).cast("double"), F.lit(0.0))
+    Decimal arithmetic costs several times as much as reading the rows, so it is kept for the rare
+    amount with a fraction of a cent. All others are added up as whole cents, which a double does
+    without error up to 2^53, the point at which the reported double loses its cents anyway.
+    """
+    cents = f"sum({_CENTS}) FILTER (WHERE ({where}) AND {_FINER_THAN_CENTS} IS NULL)"
+    rest = f"sum({_FINER_THAN_CENTS}::{EXACT_TYPE}) FILTER (WHERE ({where}) AND {_FINER_THAN_CENTS} IS NOT NULL)"
+    return f"(zeroifnull({cents})::DECIMAL(30, 0) * 0.01 + zeroifnull({rest}))::{EXACT_TYPE}"
 
 
-def total_amount(where: Column | None = None) -> Column:
-    """The sum of ``amount`` as it is reported: two places, 0 without rows."""
-    return to_cents(exact_sum(where))
+def to_cents_text(value: str) -> str:
+    """A decimal as a double with two places."""
+    return f"double(round({value}, 2))"
 
 
-def quotient(dividend: Column, divisor: Column) -> Column:
+def quotient_text(dividend: str, divisor: str) -> str:
     """An integer or decimal divided by a count, to two places.
 
     Plain decimal division has already lost digits when the two places are taken, which can tip
     a value just short of a half. Cutting off after the third place cannot.
     """
-    thousandths = F.call_function("div", dividend * 1000, divisor)
-    return to_cents(thousandths.cast("decimal(20, 0)") / 1000)
+    return to_cents_text(f"(({dividend}) * 1000 div ({divisor})) * 0.001")
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent_text(part: str, whole: str) -> str:
     """One count as a percentage of another, to two places."""
-    return quotient(part * 100, whole)
+    return quotient_text(f"({part}) * 100", whole)
+
+
+def exact(amount: str = "amount") -> Column:
+    """A double column as the decimal number it stands for."""
+    return F.col(amount).cast(EXACT_TYPE)
+
+
+def exact_sum(where: str = "true") -> Column:
+    """:func:`exact_sum_text` as a column, for totals that are added up further."""
+    return F.expr(exact_sum_text(where))
+
+
+def total_amount(where: str = "true") -> Column:
+    """The sum of ``amount`` as it is reported: two places, 0 without rows."""
+    return F.expr(to_cents_text(exact_sum_text(where)))
+
+
+def to_cents(value: Column) -> Column:
+    """A decimal as a double with two places. The null of an empty sum becomes 0."""
+    return F.zeroifnull(F.round(value, 2).cast("double"))

@@ -12,8 +12,8 @@ _MIDNIGHT = "YYYY-MM-DDT00:00:00"
 
 def parse_amount(text: Column) -> Column:
     """A finite number. NaN and infinities are no amounts."""
-    number = text.try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder keeps a finite number and makes NaN of an infinite one, with the text parsed once.
+    return F.nanvl(text.try_cast("double") % float("inf"), F.lit(None))
 
 
 def parse_timestamp(text: Column) -> Column:

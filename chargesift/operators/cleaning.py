@@ -56,6 +56,13 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
+def tidy_spelling(cleaned: DataFrame) -> DataFrame:
+    """Even out case and padding in the fields that the rules compare. Cleaning itself keeps them."""
+    names = {name: F.lower(F.trim(name)) for name in ("user_id", "merchant")}
+    codes = {name: F.upper(F.trim(name)) for name in ("transaction_country", "user_home_country")}
+    return cleaned.withColumns(names | codes)
+
+
 def version(key: Sequence[str]) -> Column:
     """A cleaned row without its key, as one value that compares in survivor order."""
     return F.expr(f"struct({', '.join(name for name in SURVIVOR_ORDER if name not in key)})")

@@ -8,9 +8,9 @@ from datetime import UTC, date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chargesift.operators.cleaning import ONCE_OVERALL
+from chargesift.plans.audit import stale_days
 from chargesift.plans.stages import Cleaning, Scoring, Stores, clean_into_store, score_into_store, upsert_scores
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import RUN_REPORT
@@ -131,3 +131,10 @@ def score_day(stores: Stores, run_date: date | str | None = None, rules: RuleSet
     with reporting(stores) as report, report.stage("score"):
         report.scoring = score_into_store(stores, [day], rules)
     return report
+
+
+def score_stale_days(stores: Stores, rules: RuleSet = STANDARD_RULES) -> RunReport:
+    """Score the days that have fallen behind, such as past days that late rows were cleaned into."""
+    with reporting(stores) as report, report.stage("score"):
+        report.scoring = score_into_store(stores, stale_days(stores), rules)
+    return report

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargesift.analytics import behaviour, casework
-from chargesift.queries.common import DATED_SQL, SECOND_SQL, scored, stored, total_sql
+from chargesift.analytics import behaviour, casework, disputes
+from chargesift.queries.common import DATED_SQL, EXACT_AMOUNT_SQL, SECOND_SQL, cents_sql, scored, stored, total_sql
 from chargesift.queries.reports import FLAGS_SQL
 from chargesift.queries.scoring import SCORED_ACROSS_DAYS_SQL, SCORED_SQL
 from chargesift.schemas import STORE_KEY
@@ -138,3 +138,53 @@ CARD_TESTING_SQL = f"""
     WINDOW just_before AS (
         PARTITION BY user_id, card_last4 ORDER BY {SECOND_SQL} RANGE BETWEEN 600 PRECEDING AND 1 PRECEDING)
     QUALIFY amount > 500 AND probe_count >= 3"""
+
+
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges repeated within ten minutes under a new id, which de-duplication can't see."""
+    return disputes.double_charges(stored(spark, data_dir))
+
+
+DOUBLE_CHARGES_SQL = f"""
+    SELECT date_partition, transaction_id, user_id, card_last4, merchant, amount,
+           lag(transaction_id) OVER repeats AS previous_transaction_id,
+           {SECOND_SQL} - lag({SECOND_SQL}) OVER repeats AS gap_seconds
+    FROM ({DATED_SQL}) WHERE amount > 0 AND card_last4 IS NOT NULL AND merchant IS NOT NULL
+    WINDOW repeats AS (
+        PARTITION BY user_id, card_last4, merchant, amount ORDER BY timestamp, transaction_id, date_partition)
+    QUALIFY previous_transaction_id <> transaction_id AND gap_seconds <= 600"""
+
+
+def uncovered_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds of more than the user has paid that merchant."""
+    return disputes.uncovered_refunds(stored(spark, data_dir))
+
+
+UNCOVERED_REFUNDS_SQL = f"""
+    SELECT date_partition, transaction_id, user_id, merchant, amount, {cents_sql("paid")} AS prior_balance,
+           {cents_sql("refund - greatest(paid, 0)")} AS uncovered_amount
+    FROM (SELECT *, -{EXACT_AMOUNT_SQL} AS refund, coalesce(sum({EXACT_AMOUNT_SQL}) OVER earlier, 0) AS paid
+          FROM ({DATED_SQL}) WHERE merchant IS NOT NULL
+          WINDOW earlier AS (PARTITION BY user_id, merchant ORDER BY timestamp, transaction_id, date_partition
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    WHERE refund > greatest(paid, 0)"""
+
+
+def detection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each defrauded user waited for an alert, and what was lost until then."""
+    return casework.detection_delays(scored(spark, data_dir))
+
+
+DETECTION_DELAYS_SQL = f"""
+    WITH onsets AS (
+        SELECT *, min(timestamp) FILTER (is_fraud_label) OVER (PARTITION BY user_id) AS first_fraud_at
+        FROM ({SCORED_SQL})),
+    alerts AS (
+        SELECT *, min(timestamp) FILTER (is_flagged_fraud AND timestamp >= first_fraud_at)
+                      OVER (PARTITION BY user_id) AS first_alert_at,
+               (timestamp < first_alert_at) IS NOT FALSE AS is_missed
+        FROM onsets)
+    SELECT user_id, first_fraud_at, first_alert_at, count(*) AS fraud_txns, {total_sql()} AS fraud_amount,
+           count(*) FILTER (is_missed) AS missed_txns, {total_sql("is_missed")} AS missed_amount,
+           epoch(date_trunc('second', first_alert_at) - date_trunc('second', first_fraud_at))::BIGINT AS delay_seconds
+    FROM alerts WHERE is_fraud_label GROUP BY user_id, first_fraud_at, first_alert_at"""

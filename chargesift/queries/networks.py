@@ -1,9 +1,9 @@
-"""Users linked by devices and network addresses."""
+"""Users linked by devices, network addresses and merchants."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargesift.analytics import networks
-from chargesift.queries.common import scored, stored
+from chargesift.queries.common import DATED_SQL, scored, stored
 from chargesift.queries.reports import FLAGS_SQL
 from chargesift.queries.scoring import SCORED_SQL
 
@@ -85,3 +85,20 @@ PROPAGATED_RISK_SQL = f"""
 def ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large rings of users split into tight groups that an investigator can work through."""
     return networks.ring_communities(stored(spark, data_dir))
+
+
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants where unusually many users bought in the week before their first confirmed fraud."""
+    return networks.common_points_of_purchase(stored(spark, data_dir))
+
+
+COMMON_POINTS_OF_PURCHASE_SQL = f"""
+    SELECT *, customers * (sum(victims) OVER () / sum(customers) OVER ()) AS expected_victims,
+           CASE WHEN victims <= expected_victims THEN 0
+                ELSE victims * ln(victims / expected_victims) - victims + expected_victims END AS surprise
+    FROM (SELECT merchant, count(DISTINCT user_id) AS customers,
+                 count(DISTINCT user_id) FILTER (
+                     date_trunc('second', defrauded_at) <= date_trunc('second', timestamp) + INTERVAL 7 DAYS) AS victims
+          FROM (SELECT *, min(timestamp) FILTER (is_fraud_label) OVER (PARTITION BY user_id) AS defrauded_at
+                FROM ({DATED_SQL}))
+          WHERE amount > 0 AND merchant IS NOT NULL AND (timestamp < defrauded_at) IS NOT FALSE GROUP BY merchant)"""

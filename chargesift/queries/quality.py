@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargesift.analytics import quality
 from chargesift.operators.cleaning import clean
+from chargesift.plans import audit, runs
 from chargesift.queries.cleaning import CLEANED_SQL, MERGED_SQL
-from chargesift.queries.common import STORED_SQL, raw, stored, total_sql
+from chargesift.queries.common import STORED_SQL, raw, stored, stores_with_history, total_sql
 from chargesift.queries.ingest import FIELDS_SQL, IS_VALID_SQL, TYPED_ROWS_SQL, VALID_ROWS_SQL, upload_lines_sql
-from chargesift.queries.scoring import MERGED_SCORED_SQL, SCORED_SQL
+from chargesift.queries.scoring import MERGED_SCORED_SQL, SCORED_SQL, scores_sql
 from chargesift.schemas import TRANSACTION_FIELDS
 from chargesift.scratch import scratch_folder
 from chargesift.sources.tables import append_to_table, read_table
@@ -149,3 +150,38 @@ SCORE_CHANGES_SQL = f"""
     FROM ({SCORED_SQL}) AS was JOIN ({MERGED_SCORED_SQL}) AS now USING (date_partition, transaction_id)
     WHERE was.txn_count_10min <> now.txn_count_10min OR was.merchant_repeat_count <> now.merchant_repeat_count
        OR was.fraud_score IS DISTINCT FROM now.fraud_score"""
+
+
+def scored_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each scored day has fallen behind once the uploads are cleaned but not yet scored."""
+    stores = stores_with_history(spark, data_dir)
+    runs.clean_only(raw(spark, data_dir), stores)
+    return audit.compare_stores(stores)
+
+
+STORE_COMPARISON_SQL = f"""
+    SELECT id[1] AS date_partition, count(*) FILTER (cleaned IS NOT DISTINCT FROM scored) AS current_rows,
+           count(*) FILTER (scored IS NULL) AS unscored_rows,
+           count(*) FILTER (cleaned IS NOT NULL AND scored IS NOT NULL AND cleaned IS DISTINCT FROM scored)
+               AS outdated_rows,
+           count(*) FILTER (cleaned IS NULL) AS orphaned_rows, unscored_rows + outdated_rows > 0 AS is_stale
+    FROM {_keyed_sql(MERGED_SCORED_SQL, "cleaned")} FULL JOIN {_keyed_sql(SCORED_SQL, "scored")} USING (id)
+    GROUP BY id[1]"""
+
+
+def alerts_changed_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that are missed, or raised in error, only because of how a sender spelled a field."""
+    return quality.spelling_effects(stored(spark, data_dir))
+
+
+_TIDY_SQL = f"""
+    SELECT * REPLACE (lower(trim(user_id, ' ')) AS user_id, lower(trim(merchant, ' ')) AS merchant,
+                      upper(trim(transaction_country, ' ')) AS transaction_country,
+                      upper(trim(user_home_country, ' ')) AS user_home_country)
+    FROM ({STORED_SQL})"""
+SPELLING_EFFECTS_SQL = f"""
+    SELECT date_partition, transaction_id, sent.user_id, sent.merchant, sent.transaction_country,
+           sent.user_home_country, sent.amount, sent.is_fraud_label, sent.fraud_score, tidy.fraud_score AS tidy_score,
+           if(sent.is_flagged_fraud, 'spurious', 'missed') AS effect
+    FROM ({SCORED_SQL}) AS sent JOIN ({scores_sql(_TIDY_SQL)}) AS tidy USING (date_partition, transaction_id)
+    WHERE (sent.is_flagged_fraud IS TRUE) <> (tidy.is_flagged_fraud IS TRUE)"""

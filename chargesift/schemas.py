@@ -40,6 +40,8 @@ TRANSACTION_FIELDS = [
 UPLOAD_FOLDERS = ["year", "month", "day"]
 # What identifies a row of the cleaned and of the scored store.
 STORE_KEY = ["date_partition", "transaction_id"]
+# The order of a user's history. It has no ties, since it ends in the columns of that key.
+HISTORY_ORDER = ["timestamp", "transaction_id", "date_partition"]
 
 RAW = struct_of(**dict.fromkeys(TRANSACTION_FIELDS, StringType()))
 LANDED = struct_of(RAW, **dict.fromkeys(UPLOAD_FOLDERS, StringType()))

@@ -1,7 +1,10 @@
 """Append-only feeds for other teams. Spark's file sink adds each portion exactly once."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chargesift.functions.rules import high_amount
@@ -11,8 +14,6 @@ from chargesift.operators.listings import with_listed_geo_anomaly
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import CLEANED
 
-# The most tasks that the copies of one transaction are spread over.
-_SALTS = 1024
 _IDENTITY = ["batch_id", "transaction_id", "user_id", "timestamp", "amount"]
 
 
@@ -22,20 +23,20 @@ def append_to(feed: DataFrame, path: str) -> DataStreamWriter:
 
 
 def first_copies(uploads: DataFrame) -> DataFrame:
-    """Each valid transaction of a file stream once, when it first arrives, however late a retry.
+    """Each valid transaction of a stream once, when it first arrives, however late a retry.
 
-    Streaming de-duplication shuffles every copy to the task of its key. A first pass by id and a
-    salt taken from the place in the input therefore thins out a flood of retries in many tasks,
-    and the second sees each id at most once per salt. The state holds keys only.
+    Streaming de-duplication would shuffle every copy to the one task that holds its id. So each task
+    first drops the repeats within every batch of rows it reads, which thins a flood of retries out
+    some thousand times. The state holds ids only.
     """
-    salt = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.file_block_start"), F.lit(_SALTS))
-    return (
-        valid_rows(uploads.withColumn("salt", salt))
-        .select(*CLEANED.names, "salt")
-        .dropDuplicates(["transaction_id", "salt"])
-        .drop("salt")
-        .dropDuplicates(["transaction_id"])
-    )
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["transaction_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), value_set=ids))
+
+    valid = valid_rows(uploads).select(CLEANED.names)
+    return valid.mapInArrow(drop_nearby_copies, CLEANED).dropDuplicates(["transaction_id"])
 
 
 def row_rule_alerts(uploads: DataFrame, listings: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:

@@ -38,8 +38,9 @@ class Replay:
         self._waiting = list(range(portions))
 
         shares = [number / portions for number in range(1, portions)]
-        cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, _QUANTILE_ERROR)
-        numbered = rows.withColumn("portion", sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0)))
+        timed = rows.withColumn("arrival", arrival)
+        cuts_passed = [f"int(arrival > {cut}D)" for cut in timed.approxQuantile("arrival", shares, _QUANTILE_ERROR)]
+        numbered = timed.withColumn("portion", F.expr(" + ".join(cuts_passed) or "0")).drop("arrival")
         numbered.write.save(self._outbox, file_format, partitionBy="portion", maxRecordsPerFile=_ROWS_PER_FILE)
         files.make_folder(self.spark, self._target)
 

@@ -56,6 +56,8 @@ STATEMENTS = {
     quality.cross_day_duplicates: quality.CROSS_DAY_DUPLICATES_SQL,
     quality.raw_store_reconciliation: quality.MERGE_PREVIEW_SQL,
     quality.late_row_score_changes: quality.SCORE_CHANGES_SQL,
+    quality.scored_store_audit: quality.STORE_COMPARISON_SQL,
+    quality.alerts_changed_by_spelling: quality.SPELLING_EFFECTS_SQL,
     operations.route_arrival_events: operations.ROUTED_NOTICES_SQL,
     operations.run_outcomes: operations.RUN_OUTCOMES_SQL,
     operations.unprocessed_batches: operations.UNPROCESSED_UPLOADS_SQL,
@@ -75,10 +77,14 @@ STATEMENTS = {
     behaviour.country_hops: behaviour.COUNTRY_HOPS_SQL,
     behaviour.new_device_use: behaviour.NEW_DEVICE_USE_SQL,
     behaviour.card_testing: behaviour.CARD_TESTING_SQL,
+    behaviour.double_charges: behaviour.DOUBLE_CHARGES_SQL,
+    behaviour.uncovered_refunds: behaviour.UNCOVERED_REFUNDS_SQL,
+    behaviour.detection_delays: behaviour.DETECTION_DELAYS_SQL,
     networks.shared_devices_and_addresses: networks.SHARED_LINKS_SQL,
     networks.account_rings: networks.ACCOUNT_RINGS_SQL,
     networks.hops_from_fraud: networks.HOPS_FROM_FRAUD_SQL,
     networks.risk_propagation: networks.PROPAGATED_RISK_SQL,
+    networks.common_points_of_purchase: networks.COMMON_POINTS_OF_PURCHASE_SQL,
     sketches.heavy_hitter_keys: sketches.HEAVY_HITTERS_SQL,
     streams.stream_clean_and_score: streams.STREAMED_SCORES_SQL,
     streams.stream_restart_after_stop: streams.HISTORY_AND_STREAMED_SCORES_SQL,
