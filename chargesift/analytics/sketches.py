@@ -10,6 +10,8 @@ from chargesift.functions.clock import days_ahead
 _SKETCH_BITS = 14
 # A rank error of 0.02 % of a group's rows.
 _QUANTILE_ACCURACY = 5000
+# Hash buckets per field in the search for heavy hitters, which also bounds what it broadcasts.
+_BUCKETS = 8192
 
 _SKETCHED_FIELDS = {"user": "user_id", "device": "device_id", "ip": "ip_address"}
 _QUANTILES = {"amount_p50": 0.5, "amount_p90": 0.9, "amount_p99": 0.99}
@@ -53,19 +55,22 @@ def amount_quantiles(cleaned: DataFrame) -> DataFrame:
 def heavy_hitters(raw: DataFrame, share: float = 0.002) -> DataFrame:
     """The users, devices and addresses that fill more than ``share`` of all rows.
 
-    A first pass finds candidates with the frequent-items algorithm of Karp, Shenker and
-    Papadimitriou, which keeps at most 2 / ``share`` values per field and misses none that
-    qualifies. A second pass counts only those, so neither shuffles the long tail.
+    A first pass counts rows by hash bucket, as in Fang et al., "Computing Iceberg Queries
+    Efficiently". A value can be heavy only if its bucket is, so a second pass counts just the values
+    of those few buckets. Neither shuffles the long tail, and the counts come out exact.
     """
-    fields = list(_SKETCHED_FIELDS.values())
-    found = raw.stat.freqItems(fields, share / 2).toDF(*fields)
-    candidates = found.unpivot([], fields, "field_name", "values").select(
-        "field_name", F.explode("values").alias("field_value")
+    bucket = ["field_name", "bucket"]
+    values = (
+        raw.unpivot([], list(_SKETCHED_FIELDS.values()), "field_name", "field_value")
+        .where("field_value IS NOT NULL")
+        .withColumn("bucket", F.pmod(F.xxhash64("field_value"), F.lit(_BUCKETS)))
     )
+    is_heavy = F.col("count") > raw.count() * share
+    heavy_buckets = values.groupBy(bucket).count().where(is_heavy)
     return (
-        raw.unpivot([], fields, "field_name", "field_value")
-        .join(F.broadcast(candidates), ["field_name", "field_value"], "left_semi")
+        values.join(F.broadcast(heavy_buckets), bucket, "left_semi")
         .groupBy("field_name", "field_value")
-        .agg(F.count("*").alias("row_estimate"))
-        .where(F.col("row_estimate") > raw.agg(F.count("*") * share).scalar())
+        .count()
+        .where(is_heavy)
+        .withColumnRenamed("count", "row_estimate")
     )

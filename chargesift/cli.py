@@ -2,7 +2,7 @@
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -10,9 +10,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from chargesift.analytics.sql_reports import REPORTS, run_report
-from chargesift.plans import runs
+from chargesift.operators.cleaning import rejected_rows
+from chargesift.plans import audit, runs
 from chargesift.plans.compaction import compact
 from chargesift.plans.stages import Stores
+from chargesift.queries import all_queries
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.session import build_session
 from chargesift.sources.catalog import read_raw_table, register_store
@@ -27,13 +29,14 @@ log = logging.getLogger(__name__)
 _ROWS_SHOWN = 50
 
 
-def run_clean(spark: SparkSession, stores: Stores, options: Namespace) -> None:
+def run_clean(spark: SparkSession, options: Namespace) -> None:
     """Merge raw rows into the cleaned store."""
-    runs.clean_only(_raw_rows(spark, options), stores)
+    runs.clean_only(_raw_rows(spark, options), _stores(spark, options))
 
 
-def run_score(_spark: SparkSession, stores: Stores, options: Namespace) -> None:
+def run_score(spark: SparkSession, options: Namespace) -> None:
     """Score one cleaned day, by default today in UTC, or those that have fallen behind, or all."""
+    stores = _stores(spark, options)
     if options.all_days:
         runs.score_table(stores.cleaned.read(), stores, options.rules)
     elif options.stale_days:
@@ -42,82 +45,95 @@ def run_score(_spark: SparkSession, stores: Stores, options: Namespace) -> None:
         runs.score_day(stores, options.day, options.rules)
 
 
-def run_reload(spark: SparkSession, stores: Stores, options: Namespace) -> None:
+def run_reload(spark: SparkSession, options: Namespace) -> None:
     """Clean all raw rows, then score the days they fall on."""
-    runs.clean_and_score(_raw_rows(spark, options), stores, options.rules)
+    runs.clean_and_score(_raw_rows(spark, options), _stores(spark, options), options.rules)
 
 
-def run_backfill(spark: SparkSession, stores: Stores, options: Namespace) -> None:
+def run_backfill(spark: SparkSession, options: Namespace) -> None:
     """Clean and score a range of days again, and no others."""
-    runs.backfill(_raw_rows(spark, options), stores, options.first_day, options.last_day, options.rules)
+    raw, stores = _raw_rows(spark, options), _stores(spark, options)
+    runs.backfill(raw, stores, options.first_day, options.last_day, options.rules)
 
 
-def run_stream(spark: SparkSession, stores: Stores, options: Namespace) -> None:
+def run_stream(spark: SparkSession, options: Namespace) -> None:
     """Clean and score each file of the raw zone once, as it arrives."""
-    job = score_arrivals(read_zone(spark.readStream, options.zone), stores, options.rules)
-    checkpoint = f"{options.stores}/progress"
+    uploads = read_zone(spark.readStream.option("maxBytesPerTrigger", options.portion_bytes), options.zone)
+    job, checkpoint = score_arrivals(uploads, _stores(spark, options), options.rules), f"{options.stores}/progress"
     if options.every:
         start(spark, job.trigger(processingTime=options.every), checkpoint).awaitTermination()
     else:
         catch_up(spark, job, checkpoint)
 
 
-def run_compact(_spark: SparkSession, stores: Stores, options: Namespace) -> None:
+def run_compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the days of both stores that have more files than they need."""
+    stores = _stores(spark, options)
     for store in (stores.cleaned, stores.scored):
         log.info("compacted %d days of %s", len(compact(store, options.max_rows_per_file)), store.path)
 
 
-def run_reports(spark: SparkSession, stores: Stores, options: Namespace) -> None:
+def run_audit(spark: SparkSession, options: Namespace) -> None:
+    """Tell for each day whether its scores are those of the rows now in the cleaned store."""
+    _deliver(audit.compare_stores(_stores(spark, options)).orderBy("date_partition", ascending=False), options)
+
+
+def run_rejects(spark: SparkSession, options: Namespace) -> None:
+    """List the raw rows that cleaning rejects, each with its reason."""
+    _deliver(rejected_rows(_raw_rows(spark, options)), options)
+
+
+def run_standing_report(spark: SparkSession, options: Namespace) -> None:
     """Register the scored store as a table and run a report on it."""
-    register_store(stores.scored, options.table)
-    report = run_report(spark, options.name, options.table, options.first_day, options.last_day)
-    if options.output:
-        create_table(report, options.output)
-    else:
-        report.show(_ROWS_SHOWN, truncate=False)
+    register_store(_stores(spark, options).scored, options.table)
+    _deliver(run_report(spark, options.name, options.table, options.first_day, options.last_day), options)
+
+
+def run_query(spark: SparkSession, options: Namespace) -> None:
+    """Run any job or analysis over a folder of Parquet tables."""
+    _deliver(all_queries()[options.name](spark, options.data), options)
 
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands; each sets ``run`` to its function."""
-    parser = ArgumentParser(prog="chargesift", description="Clean, score and report on card transactions.")
+    parser = ArgumentParser(prog="chargesift", description="Clean, score and investigate card transactions.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, reads_raw: bool = False, scores: bool = False) -> ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared_options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        options = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=RawDescriptionHelpFormatter
+        )
         options.set_defaults(run=run)
-        options.add_argument("--stores", required=True, help="folder of the cleaned and scored stores and run reports")
-        if reads_raw:
-            source = options.add_mutually_exclusive_group(required=True)
-            source.add_argument("--zone", help="folder of JSON and CSV uploads")
-            source.add_argument("--raw-table", help="catalog table of raw rows")
-        if scores:
-            options.add_argument("--rules", type=_read_rules, default=STANDARD_RULES, help="JSON file of rule settings")
+        for add_to in shared_options:
+            add_to(options)
         return options
 
-    def add_day_range(options: ArgumentParser, required: bool) -> None:
-        for name in ("--first-day", "--last-day"):
-            options.add_argument(name, type=date.fromisoformat, required=required, help="YYYY-MM-DD, included")
-
-    command("clean", run_clean, reads_raw=True)
-    days = command("score", run_score, scores=True).add_mutually_exclusive_group()
+    command("clean", run_clean, _add_source, _add_stores)
+    days = command("score", run_score, _add_stores, _add_rules).add_mutually_exclusive_group()
     days.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD")
     days.add_argument("--stale-days", action="store_true", help="days cleaned since they were last scored")
     days.add_argument("--all-days", action="store_true", help="every cleaned day, as after a change of rules")
-    command("reload", run_reload, reads_raw=True, scores=True)
-    add_day_range(command("backfill", run_backfill, reads_raw=True, scores=True), required=True)
+    command("reload", run_reload, _add_source, _add_stores, _add_rules)
+    _add_day_range(command("backfill", run_backfill, _add_source, _add_stores, _add_rules), required=True)
 
-    stream = command("stream", run_stream, scores=True)
+    stream = command("stream", run_stream, _add_stores, _add_rules)
     stream.add_argument("--zone", required=True, help="folder of JSON and CSV uploads")
     stream.add_argument("--every", help="keep running and look for files this often, such as '30 seconds'")
+    stream.add_argument("--portion-bytes", type=int, default=2**40, help="most bytes of a format to take at once")
 
-    command("compact", run_compact).add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
+    command("compact", run_compact, _add_stores).add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
+    command("audit", run_audit, _add_stores, _add_output)
+    command("rejects", run_rejects, _add_source, _add_output)
 
-    report = command("report", run_reports)
+    report = command("report", run_standing_report, _add_stores, _add_day_range, _add_output)
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--table", default="scored_transactions", help="name to register the scored store under")
-    report.add_argument("--output", help="new folder for the whole report; without it, the first rows are shown")
-    add_day_range(report, required=False)
+
+    queries = all_queries()
+    query = command("query", run_query, _add_output)
+    query.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
+    query.add_argument("--data", required=True, help="folder of the input tables")
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in sorted(queries.items()))
     return parser
 
 
@@ -126,13 +142,46 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chargesift").setLevel(logging.INFO)
-    spark = build_session()
-    options.run(spark, Stores.under(spark, options.stores), options)
+    options.run(build_session(), options)
+
+
+def _add_source(options: ArgumentParser) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--zone", help="folder of JSON and CSV uploads")
+    source.add_argument("--raw-table", help="catalog table of raw rows")
+
+
+def _add_stores(options: ArgumentParser) -> None:
+    options.add_argument("--stores", required=True, help="folder of the cleaned and scored stores and run reports")
+
+
+def _add_rules(options: ArgumentParser) -> None:
+    options.add_argument("--rules", type=_read_rules, default=STANDARD_RULES, help="JSON file of rule settings")
+
+
+def _add_day_range(options: ArgumentParser, required: bool = False) -> None:
+    for name in ("--first-day", "--last-day"):
+        options.add_argument(name, type=date.fromisoformat, required=required, help="YYYY-MM-DD, included")
+
+
+def _add_output(options: ArgumentParser) -> None:
+    options.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
 
 
 def _raw_rows(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_raw_table(spark, options.raw_table) if options.raw_table else read_zone(spark.read, options.zone)
 
 
+def _stores(spark: SparkSession, options: Namespace) -> Stores:
+    return Stores.under(spark, options.stores)
+
+
 def _read_rules(path: str) -> RuleSet:
     return RuleSet.from_settings(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        create_table(result, options.output)
+    else:
+        result.show(_ROWS_SHOWN, truncate=False)

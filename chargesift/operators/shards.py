@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 SHARD = "_shard"
 
+# There are about as many shards as shuffle partitions, unless that takes their rows out of this range.
 _MIN_ROWS_PER_SHARD = 100_000
+_MAX_ROWS_PER_SHARD = 5_000_000
 # Stands in for the null day as a map key; no date lies that far from the epoch.
 _NULL_DAY_NUMBER = -(2**31)
 
@@ -30,7 +32,8 @@ class DayShards:
         Windows and aggregations need no further shuffle if their keys include :data:`SHARD`.
         """
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows_per_shard = max(_MIN_ROWS_PER_SHARD, sum(self.rows_by_day.values()) / tasks)
+        even_share = sum(self.rows_by_day.values()) / tasks
+        rows_per_shard = min(max(even_share, _MIN_ROWS_PER_SHARD), _MAX_ROWS_PER_SHARD)
         ranges, shards = [], 0
         for day, count in self.rows_by_day.items():
             number = f"unix_date(date('{day}'))" if day else _NULL_DAY_NUMBER

@@ -4,3 +4,24 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that wri
 scratch folder and return what they wrote, read back. The ``*_SQL`` constant beside a function
 states the same result in plain DuckDB SQL, with no regard for scale; the tests hold the two equal.
 """
+
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction, signature
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of ``(spark, data_dir)`` in this package by name, other than the shared inputs."""
+    topics = [import_module(f"{__name__}.{name}") for _, name, _ in pkgutil.iter_modules(__path__) if name != "common"]
+    return {
+        name: member
+        for topic in topics
+        for name, member in vars(topic).items()
+        if isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+        if list(signature(member).parameters) == ["spark", "data_dir"]
+    }

@@ -1,5 +1,7 @@
 """Named tables, for jobs and people that work in SQL."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,22 @@ def read_raw_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def register_store(store: DayStore, table: str) -> None:
-    """Expose a store as an external table partitioned by day. Dropping the table keeps the files."""
-    files.make_folder(store.spark, store.path)
-    store.spark.sql(
+    """Expose a store as an external table partitioned by day. Dropping the table keeps the files.
+
+    Registering a store again only brings its days up to date. A name in use for other data is an error.
+    """
+    spark, names = store.spark, {"table": table, "path": files.qualified(store.spark, store.path)}
+    files.make_folder(spark, store.path)
+    spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({store.schema.toDDL()}) "
-        "USING parquet PARTITIONED BY (date_partition) LOCATION :path",
-        args={"table": table, "path": store.path},
+        f"USING parquet PARTITIONED BY ({store.day_column}) LOCATION :path",
+        args=names,
     )
-    discover_days(store.spark, table)
+    [description] = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args=names).first()
+    location = json.loads(description).get("location")
+    if not location or files.qualified(spark, location) != names["path"]:
+        raise ValueError(f"The name {table} is taken by a table that isn't at {store.path}.")
+    discover_days(spark, table)
 
 
 def discover_days(spark: SparkSession, table: str) -> None:

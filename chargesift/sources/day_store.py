@@ -97,7 +97,8 @@ class DayStore:
         with cached(rows.to(self.schema)) as updates:
             days = days_of(updates, self.day_column)
             if days:
-                kept = attach(self.read(days), updates.select(*key), key, "left_anti")
+                identity = list(dict.fromkeys([self.day_column, *key]))
+                kept = attach(self.read(days), updates.select(identity), identity, "left_anti")
                 self.replace_days(kept.unionByName(updates))
 
     def add_portion(self, rows: DataFrame, portion_id: int) -> None:

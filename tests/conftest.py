@@ -6,6 +6,7 @@ import pytest
 
 from chargesift.operators.skew import HOT_GROUP_SETTING
 from chargesift.plans.stages import Stores
+from chargesift.scratch import SHARED_FOLDER_SETTING
 from chargesift.session import build_session, session_settings
 from tests.awkward_tables import write_awkward_tables
 
@@ -15,11 +16,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for a failed task, as on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -36,6 +39,12 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Each of the two folders of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def hot_groups(spark):
     """Treat every group of more than five rows as hot, and keep its slices apart."""
@@ -44,6 +53,13 @@ def hot_groups(spark):
         yield
 
 
+@pytest.fixture(params=["ordinary groups", "hot groups"])
+def either_group_size(request):
+    """Run a test once as it is and once with :func:`hot_groups`."""
+    if request.param == "hot groups":
+        request.getfixturevalue("hot_groups")
+
+
 @pytest.fixture
 def distant_time_zone(spark):
     """A session zone that is far from UTC and not by whole hours."""

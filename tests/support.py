@@ -95,6 +95,11 @@ def files_of_day(store, day):
     return {name: content for name, content in data_files(store).items() if f"={day}/" in name}
 
 
+def run_reports(stores, *columns):
+    """Some columns of the run reports, oldest first."""
+    return tuples(stores.cleaned.spark.read.parquet(stores.run_reports).orderBy("ended_at").select(*columns))
+
+
 def final_plan(rows):
     """The physical plan of a DataFrame as it was in the end executed."""
     rows.collect()
