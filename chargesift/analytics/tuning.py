@@ -13,6 +13,7 @@ from chargesift.functions.rules import is_flagged, rule_flags, weighted_score
 from chargesift.operators.ordered import running_totals
 from chargesift.operators.scoring import with_rule_counts
 from chargesift.rule_set import FLAG_COLUMNS, STANDARD_RULES, RuleSet
+from chargesift.sources.tables import no_rows
 
 CUT_OFFS = range(0, 101, 10)
 # As many as keep the aggregation of one pass within Spark's generated code.
@@ -173,8 +174,8 @@ def backtest(cleaned: DataFrame, rule_sets: DataFrame, today: RuleSet = STANDARD
     """
     passes = batched(rule_sets.toLocalIterator(), RULE_SETS_PER_PASS)
     counts = ", ".join(f"{name} bigint" for name in _BACKTEST_COUNTS)
-    no_rows = cleaned.sparkSession.createDataFrame([], f"rule_set_id bigint, rule_set_name string, {counts}").limit(0)
-    return reduce(DataFrame.unionByName, (_backtest_pass(cleaned, rows, today) for rows in passes), no_rows)
+    nothing = no_rows(cleaned.sparkSession, f"rule_set_id bigint, rule_set_name string, {counts}")
+    return reduce(DataFrame.unionByName, (_backtest_pass(cleaned, rows, today) for rows in passes), nothing)
 
 
 def _backtest_pass(cleaned: DataFrame, rows: Sequence[Row], today: RuleSet) -> DataFrame:

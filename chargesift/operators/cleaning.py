@@ -98,5 +98,5 @@ def merge(stored: DataFrame, batch: DataFrame, shards: DayShards | None = None)
     """
     both = stored.unionByName(batch)
     if shards:
-        return deduplicate(shards.arrange(both, "transaction_id"), [*ONCE_PER_DAY, SHARD])
+        return deduplicate(shards.arrange(both, F.hash("transaction_id")), [*ONCE_PER_DAY, SHARD])
     return deduplicate(both, ONCE_PER_DAY)

@@ -64,7 +64,7 @@ def with_rule_counts(
     keys = ["user_id"] if across_days else ["user_id", "date_partition"]
 
     def by_windows(rows: DataFrame) -> DataFrame:
-        rows, group = (shards.arrange(rows, "user_id"), [*keys, SHARD]) if shards else (rows, keys)
+        rows, group = (shards.arrange(rows, F.hash("user_id")), [*keys, SHARD]) if shards else (rows, keys)
         visit_no = F.row_number().over(Window.partitionBy(*group, "merchant").orderBy(*_VISIT_ORDER))
         return _count_by_window(rows, group, look_backs, F.lit(1)).withColumn("visit_no", visit_no)
 
@@ -72,7 +72,7 @@ def with_rule_counts(
         early_visits = first_rows(rows, [*keys, "merchant"], _VISIT_ORDER, repeat_cap - 1, "visit_no")
         numbered = rows.join(early_visits.select(*STORE_KEY, "visit_no"), STORE_KEY, "left")
         counted = attach(numbered, _counts_per_second(rows, keys, look_backs), [*keys, "second"])
-        return shards.arrange(counted, "transaction_id") if shards else counted
+        return shards.arrange(counted, F.hash("transaction_id")) if shards else counted
 
     counted = route_by_size(with_second(cleaned.where(is_dated())), keys, by_windows, by_summaries)
     # least() skips the null of a visit that was too late to be numbered.

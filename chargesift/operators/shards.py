@@ -4,12 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARD = "_shard"
 
-# There are about as many shards as shuffle partitions, unless that takes their rows out of this range.
 _MIN_ROWS_PER_SHARD = 100_000
 _MAX_ROWS_PER_SHARD = 5_000_000
 # Stands in for the null day as a map key; no date lies that far from the epoch.
@@ -18,28 +17,35 @@ _NULL_DAY_NUMBER = -(2**31)
 
 @dataclass(frozen=True)
 class DayShards:
-    """Days divided into shards of about equal size, given the rows of each day.
+    """The number of shards that each day is divided into.
 
     A shard is one task and holds one day only. So a small day ends up in a single file, and a large
     one in no more files than its size calls for, without a shuffle just for writing.
     """
 
-    rows_by_day: Mapping[str | None, int]
+    per_day: Mapping[str | None, int]
 
-    def arrange(self, rows: DataFrame, keep_together: str) -> DataFrame:
-        """Shuffle rows to their shards, those of a day with equal ``keep_together`` to the same one.
+    @classmethod
+    def of_size(cls, rows_by_day: Mapping[str | None, int], rows_per_shard: float) -> "DayShards":
+        """The fewest shards that hold each day with ``rows_per_shard`` rows apiece."""
+        return cls({day: ceil(rows / rows_per_shard) for day, rows in rows_by_day.items()})
+
+    @classmethod
+    def for_session(cls, spark: SparkSession, rows_by_day: Mapping[str | None, int]) -> "DayShards":
+        """About as many shards as shuffle partitions, unless that would make them tiny or huge."""
+        even_share = sum(rows_by_day.values()) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls.of_size(rows_by_day, min(max(even_share, _MIN_ROWS_PER_SHARD), _MAX_ROWS_PER_SHARD))
+
+    def arrange(self, rows: DataFrame, number: Column) -> DataFrame:
+        """Shuffle each row to the shard of its day that ``number`` picks, counting in a circle.
 
         Windows and aggregations need no further shuffle if their keys include :data:`SHARD`.
         """
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        even_share = sum(self.rows_by_day.values()) / tasks
-        rows_per_shard = min(max(even_share, _MIN_ROWS_PER_SHARD), _MAX_ROWS_PER_SHARD)
         ranges, shards = [], 0
-        for day, count in self.rows_by_day.items():
-            number = f"unix_date(date('{day}'))" if day else _NULL_DAY_NUMBER
-            size = ceil(count / rows_per_shard)
-            ranges.append(f"{number}, named_struct('first', {shards}, 'size', {size})")
+        for day, size in self.per_day.items():
+            day_number = f"unix_date(date('{day}'))" if day else _NULL_DAY_NUMBER
+            ranges.append(f"{day_number}, named_struct('first', {shards}, 'size', {size})")
             shards += size
         own = F.expr(f"map({', '.join(ranges)})[coalesce(unix_date(date_partition), {_NULL_DAY_NUMBER})]")
-        shard = own["first"] + F.pmod(F.hash(keep_together), own["size"])
+        shard = own["first"] + F.pmod(number, own["size"]).cast("int")
         return rows.withColumn(SHARD, shard).repartitionById(shards, SHARD)

@@ -1,33 +1,32 @@
 """Compaction: each day of a store in the fewest files that respect a limit on rows."""
 
-from math import ceil
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargesift.operators.ordered import running_totals
+from chargesift.operators.shards import DayShards
+from chargesift.operators.skew import attach
+from chargesift.scratch import materialize
 from chargesift.sources.day_store import MAX_ROWS_PER_FILE, Day, DayStore, day_text
 
 
 def compact(store: DayStore, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> set[Day]:
     """Rewrite the days that have too many or too large files, and return those days.
 
-    No task handles more of a day than the files it writes: the rows of a day that needs several
-    are numbered slice by slice, and the number decides on the file.
+    The rows of a day are numbered through its old files, from the sizes of those and each row's
+    place in its own. That number picks the new file, so there is one shuffle, no sort of a whole
+    day, and a task for every new file.
     """
-    per_file = store.read(with_file=True).groupBy(day_text(), "file").count()
-    sizes = per_file.groupBy("day").agg(F.sum("count").alias("rows"), F.max("count").alias("largest")).collect()
-    needed = {row.day: ceil(row.rows / max_rows_per_file) for row in sizes}
-    overfull = {row.day for row in sizes if row.largest > max_rows_per_file}
-    untidy = overfull | {day for day, files in needed.items() if store.file_count(day) > files}
-
-    if small := {day for day in untidy if needed[day] == 1}:
-        store.replace_days_as_arranged(store.read(small).repartition("date_partition"), max_rows_per_file)
-    if large := untidy - small:
-        numbered = running_totals(store.read(large), ["date_partition"], ["transaction_id"], {"row_no": F.lit(1)})
-        file_no = F.expr(f"(row_no - 1) div {max_rows_per_file}")
-        # Only a day's last file is short, so files that share a task are cut apart at the limit.
-        arranged = numbered.repartition(sum(needed[day] for day in large), "date_partition", file_no)
+    old_file = ["date_partition", "file"]
+    old_files = materialize(store.read(with_origin=True).groupBy(old_file).count())
+    days = old_files.groupBy(day_text()).agg(F.sum("count").alias("rows"), F.max("count").alias("largest")).collect()
+    needed = DayShards.of_size({row.day: row.rows for row in days}, max_rows_per_file).per_day
+    untidy = {row.day for row in days if row.largest > max_rows_per_file or store.file_count(row.day) > needed[row.day]}
+    if untidy:
+        rows_before = F.sum("count").over(Window.partitionBy("date_partition").orderBy("file")) - F.col("count")
+        offsets = old_files.select(*old_file, rows_before.alias("rows_before"))
+        numbered = attach(store.read(untidy, with_origin=True), offsets, old_file)
+        new_file = F.expr(f"(rows_before + row_in_file) div {max_rows_per_file}")
+        arranged = DayShards({day: needed[day] for day in untidy}).arrange(numbered, new_file)
         store.replace_days_as_arranged(arranged, max_rows_per_file)
     return untidy
 
@@ -35,7 +34,7 @@ def compact(store: DayStore, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> set[
 def layout(store: DayStore, *figures: Column) -> DataFrame:
     """Each day's ``row_count`` and the ``file_count`` they lie in, with any further aggregates."""
     return (
-        store.read(with_file=True)
+        store.read(with_origin=True)
         .groupBy("date_partition")
         .agg(F.count("*").alias("row_count"), F.count_distinct("file").alias("file_count"), *figures)
     )

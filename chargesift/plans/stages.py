@@ -82,14 +82,7 @@ def clean_into_store(
         counts = [F.sum("rows_read").alias("read"), F.sum("rows_valid").alias("valid")]
         per_day = tallies.groupBy(day_text()).agg(*counts, F.count_if(wanted).alias("loaded")).collect()
         loaded = Counter({row.day: row.loaded for row in per_day if row.loaded})
-        batch, rows_existing, rows_merged = tallies.where(wanted).to(CLEANED), 0, 0
-        if store.days() & set(loaded):
-            existing = store.read(loaded)
-            stored = rows_by_day(existing)
-            rows_existing = stored.total()
-            rows_merged = store.replace_days_as_arranged(merge(existing, batch, DayShards(stored + loaded)))
-        elif loaded:
-            rows_merged = store.replace_days_as_arranged(DayShards(loaded).arrange(batch, "transaction_id"))
+        rows_existing, rows_merged = _merge_into(store, tallies.where(wanted).to(CLEANED), loaded) if loaded else (0, 0)
     return Cleaning(
         days=frozenset(loaded),
         rows_read=sum(row.read for row in per_day),
@@ -100,6 +93,17 @@ def clean_into_store(
     )
 
 
+def _merge_into(store: DayStore, batch: DataFrame, batch_sizes: Counter[Day]) -> tuple[int, int]:
+    """Merge a cleaned batch into its days, and return the rows of those days before and after."""
+    if not store.days() & set(batch_sizes):
+        shards = DayShards.for_session(store.spark, batch_sizes)
+        return 0, store.replace_days_as_arranged(shards.arrange(batch, F.hash("transaction_id")))
+    existing = store.read(batch_sizes)
+    existing_sizes = rows_by_day(existing)
+    merged = merge(existing, batch, DayShards.for_session(store.spark, existing_sizes + batch_sizes))
+    return existing_sizes.total(), store.replace_days_as_arranged(merged)
+
+
 def score_into_store(stores: Stores, days: Iterable[Day] | None = None, rules: RuleSet = STANDARD_RULES) -> Scoring:
     """Score the given cleaned days, or all, and upsert them. Days without rows are passed over."""
     present = stores.cleaned.days() if days is None else stores.cleaned.days() & set(days)
@@ -116,7 +120,7 @@ def upsert_scores(cleaned: DataFrame, store: DayStore, rules: RuleSet = STANDARD
     undated = dated.pop(None, 0)
     if not dated:
         return Scoring(rows_undated=undated)
-    scored = score(cleaned, rules, shards=DayShards(dated))
+    scored = score(cleaned, rules, shards=DayShards.for_session(store.spark, dated))
     if store.days() & set(dated):
         stored = store.read(dated)
         # There are hardly ever any, so look at the keys before shuffling whole rows.

@@ -6,11 +6,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from chargesift.operators.skew import attach
+from chargesift.schemas import struct_of
 from chargesift.scratch import cached
 from chargesift.sources import files
+from chargesift.sources.tables import no_rows
 
 # A day is its ISO date as text, since uploads can hold dates that Python can't. None is the one
 # day of all rows without a date.
@@ -60,18 +62,18 @@ class DayStore:
         pairs = (name.partition("=") for name in files.child_names(self.spark, self.path))
         return {None if day == _NULL_DAY_NAME else day for column, _, day in pairs if column == self.day_column}
 
-    def read(self, days: Iterable[Day] | None = None, with_file: bool = False) -> DataFrame:
+    def read(self, days: Iterable[Day] | None = None, with_origin: bool = False) -> DataFrame:
         """The rows of the given days, or of all. The files of other days aren't even listed.
 
-        ``with_file`` adds the name of each row's file as ``file``.
+        ``with_origin`` adds the name of each row's ``file`` and its ``row_in_file``, from 0.
         """
         present = self.days() if days is None else self.days() & set(days)
-        if present:
-            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-            rows, file = reader.parquet(*sorted(map(self._folder, present))), "_metadata.file_name"
-        else:
-            rows, file = self.spark.createDataFrame([], self.schema).limit(0), "''"
-        return rows.selectExpr(*self.schema.names, *([f"{file} AS file"] if with_file else []))
+        if not present:
+            schema = struct_of(self.schema, file=StringType(), row_in_file=LongType()) if with_origin else self.schema
+            return no_rows(self.spark, schema)
+        origin = ["_metadata.file_name AS file", "_metadata.row_index AS row_in_file"] if with_origin else []
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*sorted(map(self._folder, present))).selectExpr(*self.schema.names, *origin)
 
     def file_count(self, day: Day) -> int:
         """The number of data files in a day's folder, empty ones included."""

@@ -27,6 +27,11 @@ def append_to_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, and so drops from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def single_row(spark: SparkSession, values: Mapping[str, Any], schema: StructType) -> DataFrame:
     """One record as a DataFrame of literals, which is written as one file and needs no Python worker."""
     columns = [F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in schema]

@@ -1,8 +1,8 @@
 """Spending sessions per user, kept in a table that a late row can still change.
 
 Spark's session windows either drop late rows or rewrite all sessions for every portion. Here the
-table is the state, in folders by the day a session ends: new rows can only touch sessions that end
-no earlier than a gap before them, so older folders are left alone.
+table is the state, in folders by the day a session ends, and a portion rewrites only the folders
+with sessions that its rows could touch.
 
 Each row names the portion that made it. A session that a portion extends or joins to another stays
 behind, marked as replaced, until its folder is next written. So the state before a portion can be
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from chargesift.functions.clock import MICROS_PER_SECOND, MINUTE, date_of_second, utc_date
+from chargesift.functions.clock import MICROS_PER_SECOND, MINUTE, dates_spanned, utc_date
 from chargesift.functions.money import EXACT_TYPE, exact_sum, to_cents
 from chargesift.operators.cleaning import is_dated
 from chargesift.operators.sessions import number_sessions, session_pieces
 from chargesift.scratch import cached
-from chargesift.sources.day_store import DayStore
+from chargesift.sources.day_store import Day, DayStore, days_of, on_days
 
 _COLUMNS = f"""
     user_id string, first_at timestamp, last_at timestamp, txn_count bigint, max_amount double,
@@ -34,13 +34,10 @@ def track_sessions(cleaned: DataFrame, path: str, gap_seconds: int = 10 * MINUTE
         this_portion = F.lit(portion_id).cast("long")
         figures = F.count("*").alias("txn_count"), F.max("amount").alias("max_amount"), exact_sum().alias("spent")
         with cached(session_pieces(portion, gap_seconds, *figures).withColumn("made_by", this_portion)) as pieces:
-            first_day = date_of_second(F.unix_seconds(F.min("first_at")) - gap_seconds)
-            [reach] = pieces.agg(first_day.cast("string")).first()
-            if reach is None:
-                return
-            stood_before = f"made_by < {portion_id} AND coalesce(replaced_by >= {portion_id}, true)"
-            before = store.read().where(F.col("last_day") >= reach).where(stood_before).select(pieces.columns)
-            store.replace_days(_chain(before.unionByName(pieces), gap_seconds))
+            if days := _touched_days(store, pieces, gap_seconds):
+                stood_before = f"made_by < {portion_id} AND coalesce(replaced_by >= {portion_id}, true)"
+                before = store.read(days).where(stood_before).select(pieces.columns)
+                store.replace_days(_chain(before.unionByName(pieces), gap_seconds))
 
     return cleaned.where(is_dated()).select("user_id", "timestamp", "amount").writeStream.foreachBatch(process)
 
@@ -62,6 +59,17 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _touched_days(store: DayStore, pieces: DataFrame, gap_seconds: int) -> set[Day]:
+    """The days within a gap of the new pieces, and those on which a session through one of them ends."""
+    first, last = F.unix_seconds("first_at"), F.unix_seconds("last_at")
+    near = days_of(pieces, F.explode(dates_spanned(first - gap_seconds, last + gap_seconds)))
+    later = {day for day in store.days() - near if near and day > min(near)}
+    if not later:
+        return near
+    days_spanned = store.read(later).withColumn("date_partition", F.explode(dates_spanned(first, last)))
+    return near | days_of(days_spanned.where(on_days(near)), "last_day")
+
+
 def _chain(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     """Join old sessions and new pieces into sessions, and mark the old ones that this replaces."""
     gap = gap_seconds * MICROS_PER_SECOND

@@ -82,8 +82,8 @@ def test_a_join_with_an_aggregate_of_a_hot_key_is_split(lopsided):
 
 def test_a_large_day_is_divided_and_a_small_one_is_not(spark):
     day = "CASE WHEN id < 10 THEN date '2026-03-14' WHEN id >= 20 THEN date '2026-03-15' END AS date_partition"
-    shards = DayShards({"2026-03-14": 10, None: 10, "2026-03-15": 300_000})
-    arranged = shards.arrange(spark.range(300_020).selectExpr("id", day), "id")
+    shards = DayShards.for_session(spark, {"2026-03-14": 10, None: 10, "2026-03-15": 300_000})
+    arranged = shards.arrange(spark.range(300_020).selectExpr("id", day), F.hash("id"))
     tasks = tuples(arranged.selectExpr("spark_partition_id() AS task", "string(date_partition)").distinct())
     assert len(tasks) == len(dict(tasks))
     assert Counter(day for _, day in tasks) == {"2026-03-14": 1, None: 1, "2026-03-15": 3}

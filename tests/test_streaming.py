@@ -173,6 +173,21 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert sessions() == [(4, 40.0), (1, 10.0)]
 
 
+def test_a_very_late_row_rewrites_only_the_days_of_its_session(spark, tmp_path):
+    inbox, path = Inbox(spark, tmp_path, CLEANED), tmp_path / "sessions"
+    job = track_sessions(inbox.stream, str(path))
+    three_days = [at(minute) for minute in range(30, 3 * 24 * 60, 10)]
+    inbox.deliver(cleaned_frame(spark, [*three_days, upload("apart", "2026-03-25")]))
+    inbox.run(job)
+    untouched = set(path.glob("last_day=2026-03-25/*"))
+    inbox.deliver(cleaned_frame(spark, [at(20), upload("ancient", "1970-01-01")]))
+    inbox.run_with_crash(job)
+
+    sizes = read_sessions(spark, str(path)).orderBy("session_start").select("txn_count")
+    assert tuples(sizes) == [(1,), (len(three_days) + 1,), (1,)]
+    assert untouched and set(path.glob("last_day=2026-03-25/*")) == untouched
+
+
 @pytest.mark.parametrize(("allowed_lateness", "counts"), [(None, [2, 2, 1, 1]), ("1 hour", [1, 1, 1, 1])])
 def test_a_late_row_updates_its_windows_unless_they_have_closed(spark, tmp_path, allowed_lateness, counts):
     inbox, path = Inbox(spark, tmp_path, CLEANED), str(tmp_path / "windows")
