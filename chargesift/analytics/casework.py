@@ -13,13 +13,50 @@ from chargesift.scratch import materialize
 
 def user_profiles(scored: DataFrame) -> DataFrame:
     """One row per user with their usual behaviour and their record of flags."""
-    record = scored.groupBy("user_id").agg(
+    return route_by_size(scored, ["user_id"], ordinary=_profiles_in_memory, hot=_profiles_from_counts)
+
+
+def _record(active_days: Column) -> list[Column]:
+    return [
         F.count("*").alias("total_txns"),
         F.count_if(is_flagged()).alias("fraud_count"),
-        F.count_distinct("date_partition").alias("active_days"),
+        active_days.alias("active_days"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
         F.max(F.when(is_flagged(), F.col("timestamp"))).alias("last_flagged_at"),
+    ]
+
+
+def _profiles_in_memory(scored: DataFrame) -> DataFrame:
+    """Profiles in one shuffle, by aggregates that hold all of a user's values."""
+
+    def variety(name: str) -> Column:
+        return F.size(F.collect_set(name)).cast("long")
+
+    return (
+        scored.repartition("user_id")
+        .groupBy("user_id")
+        .agg(
+            *_record(variety("date_partition")),
+            F.median("amount").alias("median_amount"),
+            variety("device_id").alias("device_count"),
+            variety("transaction_country").alias("country_count"),
+            F.mode("merchant", deterministic=True).alias("usual_merchant"),
+        )
+    )
+
+
+def _profiles_from_counts(scored: DataFrame) -> DataFrame:
+    """The same profiles from counts per user and value, which any number of tasks can share."""
+    record = scored.groupBy("user_id").agg(*_record(F.count_distinct("date_partition")))
+    per_amount = scored.groupBy("user_id", "amount").agg(F.count("*").alias("txns"))
+    placed = running_totals(per_amount, ["user_id"], ["amount"], {"through": F.col("txns")})
+    # One amount spans the middle, or one ends and the next begins exactly there.
+    medians = (
+        attach(placed, scored.groupBy("user_id").agg(F.count("*").alias("total")), ["user_id"])
+        .where("total BETWEEN 2 * (through - txns) AND 2 * through")
+        .groupBy("user_id")
+        .agg(F.avg("amount").alias("median_amount"))
     )
     facets = ["device_id", "transaction_country", "merchant"]
     habits = (
@@ -32,27 +69,7 @@ def user_profiles(scored: DataFrame) -> DataFrame:
             F.expr("min_by(merchant, (-txns, merchant)) FILTER (WHERE merchant IS NOT NULL)").alias("usual_merchant"),
         )
     )
-    return record.join(median_amounts(scored), "user_id").join(habits, "user_id")
-
-
-def median_amounts(rows: DataFrame) -> DataFrame:
-    """The exact ``median_amount`` of each user."""
-
-    def in_memory(group: DataFrame) -> DataFrame:
-        return group.groupBy("user_id").agg(F.median("amount").alias("median_amount"))
-
-    def by_position(group: DataFrame) -> DataFrame:
-        per_amount = group.groupBy("user_id", "amount").agg(F.count("*").alias("txns"))
-        placed = running_totals(per_amount, ["user_id"], ["amount"], {"through": F.col("txns")})
-        # One amount spans the middle, or one ends and the next begins exactly there.
-        return (
-            attach(placed, group.groupBy("user_id").agg(F.count("*").alias("total")), ["user_id"])
-            .where("total BETWEEN 2 * (through - txns) AND 2 * through")
-            .groupBy("user_id")
-            .agg(F.avg("amount").alias("median_amount"))
-        )
-
-    return route_by_size(rows.select("user_id", "amount"), ["user_id"], in_memory, by_position)
+    return record.join(medians, "user_id").join(habits, "user_id")
 
 
 def alert_evidence(scored: DataFrame, depth: int = 5) -> DataFrame:

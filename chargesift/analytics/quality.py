@@ -4,10 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargesift.functions.clock import days_ahead
-from chargesift.functions.money import exact, exact_sum, to_cents, total_amount
+from chargesift.functions.money import exact, exact_sum, to_cents
 from chargesift.functions.parsing import parse_upload_date
 from chargesift.functions.rules import is_flagged
-from chargesift.operators.cleaning import ONCE_PER_DAY, is_valid, merge, tidy_spelling, type_fields, valid_rows, version
+from chargesift.operators.cleaning import (
+    ONCE_PER_DAY,
+    clean,
+    is_valid,
+    merge,
+    tidy_spelling,
+    type_fields,
+    valid_rows,
+    version,
+)
 from chargesift.operators.scoring import score
 from chargesift.operators.skew import attach
 from chargesift.rule_set import STANDARD_RULES, RuleSet
@@ -21,6 +30,14 @@ _JSON_TYPE = """
         WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number'
     END"""
+# What a merge does with a day and id, given its stored and its newly cleaned version.
+_MERGE_FATES = {
+    "inserted": "old IS NULL",
+    "untouched": "new IS NULL",
+    "identical": "new = old",
+    "replaced": "new > old",
+    "outdated": "new < old",
+}
 
 
 def json_fields(lines: DataFrame) -> DataFrame:
@@ -150,27 +167,32 @@ def cross_day_duplicates(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def merge_preview(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per day, how many rows merging a cleaned batch would add, replace or leave alone."""
-    old, new = F.col("old"), F.col("new")
+def merge_preview(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per day, how many rows cleaning ``raw`` into the store would add, replace or leave alone.
+
+    Stored days that no raw row falls on are only counted, so a long history costs next to nothing.
+    """
+    is_touched = on_days(days_of(type_fields(raw)))
     # As part of a struct, null days match each other.
     key, row = F.struct(*ONCE_PER_DAY).alias("key"), version(ONCE_PER_DAY)
-    pairs = stored.select(key, row.alias("old")).join(batch.select(key, row.alias("new")), "key", "full")
-    return pairs.groupBy("key.date_partition").agg(
-        F.count_if(old.isNull()).alias("inserted"),
-        F.count_if(new.isNull()).alias("untouched"),
-        F.count_if(new == old).alias("identical"),
-        F.count_if(new > old).alias("replaced"),
-        F.count_if(new < old).alias("outdated"),
+    old, new = stored.where(is_touched).select(key, row.alias("old")), clean(raw).select(key, row.alias("new"))
+    compared = old.join(new, "key", "full").selectExpr(
+        "key.date_partition", *[f"{test} AS {fate}" for fate, test in _MERGE_FATES.items()]
+    )
+    passed_over = stored.where(~is_touched).selectExpr("date_partition", "true AS untouched")
+    return (
+        compared.unionByName(passed_over, allowMissingColumns=True)
+        .groupBy("date_partition")
+        .agg(*[F.count_if(fate).alias(fate) for fate in _MERGE_FATES])
     )
 
 
-def score_changes(stored: DataFrame, batch: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
-    """Stored transactions whose counts or score would change if a cleaned batch were merged.
+def score_changes(stored: DataFrame, raw: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+    """Stored transactions whose counts or score would change if ``raw`` were cleaned into the store.
 
     Only days that both sides have can change, so only those are scored.
     """
-    late = materialize(batch.where(on_days(days_of(stored) - {None})))
+    late = materialize(clean(raw).where(on_days(days_of(stored) - {None})))
     before = stored.where(on_days(days_of(late)))
     after = materialize(merge(before, late))
     figures = ["txn_count_10min", "merchant_repeat_count", "fraud_score"]

@@ -121,7 +121,8 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running and look for files this often, such as '30 seconds'")
     stream.add_argument("--portion-bytes", type=int, default=2**40, help="most bytes of a format to take at once")
 
-    command("compact", run_compact, _add_stores).add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
+    compaction = command("compact", run_compact, _add_stores)
+    compaction.add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
     command("audit", run_audit, _add_stores, _add_output)
     command("rejects", run_rejects, _add_source, _add_output)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chargesift.analytics import quality
-from chargesift.operators.cleaning import clean
 from chargesift.plans import audit, runs
 from chargesift.queries.cleaning import CLEANED_SQL, MERGED_SQL
 from chargesift.queries.common import STORED_SQL, raw, stored, stores_with_history, total_sql
@@ -115,7 +114,7 @@ CROSS_DAY_DUPLICATES_SQL = f"""
 
 def raw_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the merge: per day, the rows it would add, replace or leave alone."""
-    return quality.merge_preview(stored(spark, data_dir), clean(raw(spark, data_dir)))
+    return quality.merge_preview(stored(spark, data_dir), raw(spark, data_dir))
 
 
 def _keyed_sql(source: str, name: str) -> str:
@@ -135,7 +134,7 @@ MERGE_PREVIEW_SQL = f"""
 
 def late_row_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Already scored transactions whose counts, score or flag change once the uploads are merged."""
-    return quality.score_changes(stored(spark, data_dir), clean(raw(spark, data_dir)))
+    return quality.score_changes(stored(spark, data_dir), raw(spark, data_dir))
 
 
 SCORE_CHANGES_SQL = f"""

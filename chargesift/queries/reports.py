@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chargesift.analytics import reports, trends
 from chargesift.analytics.sql_reports import run_report
-from chargesift.operators.scoring import score
 from chargesift.plans import runs
+from chargesift.plans.stages import upsert_scores
 from chargesift.queries.cleaning import survivors_sql
 from chargesift.queries.common import EXACT_AMOUNT_SQL, cents_sql, empty_stores, quotient_sql, scored, stored, total_sql
 from chargesift.queries.ingest import CSV_ROWS_SQL, IS_VALID_SQL, JSON_ROWS_SQL, restored_zone
@@ -85,9 +85,9 @@ def registered_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the scored store, add its latest day afterwards, and report on the last week in SQL."""
     history, store = stored(spark, data_dir).where("timestamp IS NOT NULL"), empty_stores(spark).scored
     first_day, last_day = around_latest_day(history, 1 - trends.WEEK_DAYS, 0)
-    store.replace_days(score(history.where(F.col("date_partition") < last_day)))
+    upsert_scores(history.where(F.col("date_partition") < last_day), store)
     table = _register(store)
-    store.replace_days(score(history.where(F.col("date_partition") == last_day)))
+    upsert_scores(history.where(F.col("date_partition") == last_day), store)
     discover_days(spark, table)
     return run_report(spark, "daily_summary", table, first_day, last_day)
 

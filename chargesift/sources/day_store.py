@@ -1,7 +1,7 @@
 """A Parquet table that is read and replaced a day at a time."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,9 +39,11 @@ def days_of(rows: DataFrame, day: Column | str = "date_partition") -> set[Day]:
     return set(rows_by_day(rows, day))
 
 
-def on_days(days: Iterable[str]) -> Column:
-    """Whether ``date_partition`` is one of the dates, as a filter that partitions can be pruned by."""
-    return F.col("date_partition").isin([F.lit(day).cast("date") for day in sorted(days)])
+def on_days(days: Collection[Day]) -> Column:
+    """Whether ``date_partition`` is one of the days: never null, and partitions can be pruned by it."""
+    dates = ", ".join(f"date('{day}')" for day in sorted(filter(None, days)))
+    on_a_date = f"date_partition IS NOT NULL AND date_partition IN ({dates})" if dates else "false"
+    return F.expr(f"{on_a_date} OR date_partition IS NULL" if None in days else on_a_date)
 
 
 @dataclass(frozen=True)

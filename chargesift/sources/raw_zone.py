@@ -41,13 +41,8 @@ def upload_key() -> Column:
 
 def land(uploads: DataFrame, zone: str) -> None:
     """Add raw rows to the zone as JSON, in folders by upload date. Earlier files stay as they are."""
-    (
-        uploads.select(LANDED.names)
-        .hint("rebalance", *UPLOAD_FOLDERS)
-        .write.mode("append")
-        .partitionBy(*UPLOAD_FOLDERS)
-        .json(f"{zone}/{TRANSACTION_FOLDER}", ignoreNullFields=False)
-    )
+    writer = uploads.select(LANDED.names).write.mode("append").partitionBy(*UPLOAD_FOLDERS)
+    writer.json(f"{zone}/{TRANSACTION_FOLDER}", ignoreNullFields=False)
 
 
 def read_landed(reader: DataFrameReader, zone: str) -> DataFrame:

@@ -111,8 +111,8 @@ def _raw(random, stored):
     rows = []
     for row in [_transaction(random) for _ in range(300)] + random.choices(stored[:80], k=200):
         year, month, day = random.choice(uploads)
-        folder = {"year": year, "month": month, "day": day, "batch_id": f"{year}{month}{day}_1{random.randrange(4)}0000"}
-        rows.append(_as_text(random, row) | folder)
+        batch_id = f"{year}{month}{day}_1{random.randrange(4)}0000"
+        rows.append(_as_text(random, row) | {"year": year, "month": month, "day": day, "batch_id": batch_id})
     return rows + random.choices(rows[:5], k=100)
 
 
@@ -143,7 +143,8 @@ def _lines(random):
 
 
 def _events(random, raw):
-    keys = sorted({"raw/transactions/year={year}/month={month}/day={day}/batch_{batch_id}.json".format(**r) for r in raw})
+    layout = "raw/transactions/year={year}/month={month}/day={day}/batch_{batch_id}.json"
+    keys = sorted({layout.format(**row) for row in raw})
     rows = []
     for event_id in range(60):
         key = random.choice(keys if random.random() < 0.8 else [f"{folder}/a.json" for folder in FOLDERS])

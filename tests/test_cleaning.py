@@ -90,8 +90,8 @@ def test_the_same_whole_copy_survives_in_any_order(spark, seed):
         upload("VALID", amount="4"),
     ] * 2
     Random(seed).shuffle(copies)
-    survivors = clean(frame(spark, copies)).select("transaction_id", "user_id", "amount")
-    assert sorted(tuples(survivors)) == [("VALID", "u1", 4), ("latest", "u1", 1), ("tied", "u2", 10), ("valid", "u1", 3)]
+    survivors = tuples(clean(frame(spark, copies)).select("transaction_id", "user_id", "amount"))
+    assert sorted(survivors) == [("VALID", "u1", 4), ("latest", "u1", 1), ("tied", "u2", 10), ("valid", "u1", 3)]
 
 
 def test_an_id_can_survive_once_per_day(spark):

@@ -15,11 +15,13 @@ from tests.support import assert_same_rows, records, tuples
 
 
 def assert_close_to_distinct_counts(estimates, rows):
+    dated = [row for row in rows if row["date_partition"]]
+
     def distinct(field, day, days):
-        values = {row[field] for row in rows if row["date_partition"] and 0 <= (day - row["date_partition"]).days < days}
+        values = {row[field] for row in dated if 0 <= (day - row["date_partition"]).days < days}
         return pytest.approx(len(values - {None}), rel=0.05, abs=2)
 
-    sizes = Counter(row["date_partition"] for row in rows if row["date_partition"])
+    sizes = Counter(row["date_partition"] for row in dated)
     assert sorted(tuples(estimates)) == [
         (
             day,
