@@ -18,11 +18,14 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs end before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # These only lower the fixed cost of thousands of tiny jobs and files.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    # Four cores, and a second attempt for a failed task, as on a cluster.
-    session = build_session("local[4,2]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -19,7 +19,7 @@ MONDAY, TUESDAY, FRIDAY = date(2026, 3, 16), date(2026, 3, 17), date(2026, 3, 20
 @pytest.fixture
 def store(spark, tmp_path):
     schema = StructType.fromDDL("transaction_id string, amount double, date_partition date")
-    return DayStore(spark, str(tmp_path / "store"), schema)
+    return DayStore(spark, str(tmp_path / "100% a store"), schema)
 
 
 def rows_for(store, *rows):
