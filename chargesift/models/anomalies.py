@@ -56,5 +56,5 @@ def _mark_highest(scored: DataFrame, rows: int, wanted: int) -> DataFrame:
     [floor] = scored.approxQuantile("anomaly_score", [safe_quantile], _QUANTILE_ERROR)
     contenders = scored.where(F.col("anomaly_score") >= floor).select(*STORE_KEY, "anomaly_score")
     highest = first_rows(contenders, [], [F.desc("anomaly_score"), *STORE_KEY], wanted, "place")
-    marked = scored.join(highest.select(*STORE_KEY, "place"), STORE_KEY, "left")
-    return marked.withColumn("is_anomaly", F.col("place").isNotNull()).drop("place")
+    standing = F.struct((-F.col("anomaly_score")).alias("usualness"), *STORE_KEY)
+    return scored.withColumn("is_anomaly", standing <= highest.agg(F.max(standing)).scalar())

@@ -79,7 +79,7 @@ class DayStore:
 
     def file_count(self, day: Day) -> int:
         """The number of data files in a day's folder, empty ones included."""
-        return sum(not name.startswith(("_", ".")) for name in files.child_names(self.spark, self._folder(day)))
+        return files.count_data_files(self.spark, self._folder(day))
 
     def replace_days(self, rows: DataFrame) -> int:
         """Make ``rows`` the content of the days they fall on, and return their number.

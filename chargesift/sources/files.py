@@ -24,6 +24,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder that Spark doesn't treat as hidden."""
+    file_system, pattern = locate(spark, f"{folder}/[^_.]*")
+    return len(file_system.globStatus(pattern))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and any missing parents."""
     file_system, path = locate(spark, folder)

@@ -6,6 +6,7 @@ again, and nothing about it is kept in memory. Rows that come for it all the sam
 table, from which :func:`absorb_diverted` backfills them when it suits.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import accumulate
@@ -23,7 +24,7 @@ from chargesift.plans.stages import Stores
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import RAW, struct_of
 from chargesift.scratch import cached
-from chargesift.sources.day_store import DayStore, rows_by_day
+from chargesift.sources.day_store import Day, DayStore, rows_by_day
 from chargesift.sources.tables import single_row
 from chargesift.streaming.arrivals import process_portion
 
@@ -50,7 +51,8 @@ class Closing:
 
     def first_open_day(self, portion_id: int) -> date:
         """The earliest day open to a portion. Only earlier ones count, so a second try gets the same."""
-        earlier = self.horizons.read().where(F.col("set_by_portion") < portion_id)
+        # Horizons only advance, and at most the latest one can be this portion's own.
+        earlier = self.horizons.read(sorted(self.horizons.days())[-2:]).where(F.col("set_by_portion") < portion_id)
         return earlier.agg(F.max("first_open_day")).first()[0] or date.min
 
     def close_before(self, day: date, portion_id: int) -> None:
@@ -81,9 +83,14 @@ def score_open_days(
     return uploads.writeStream.foreachBatch(process)
 
 
-def absorb_diverted(stores: Stores, closing: Closing, rules: RuleSet = STANDARD_RULES) -> RunReport:
-    """Backfill the diverted rows while the stream rests. The stores end as if no row had been late."""
-    return clean_and_score(closing.diverted.read(), stores, rules, key=ONCE_PER_DAY)
+def absorb_diverted(
+    stores: Stores, closing: Closing, days: Iterable[Day] | None = None, rules: RuleSet = STANDARD_RULES
+) -> RunReport:
+    """Backfill the diverted rows of some days, or of all, while the stream rests.
+
+    Those days then stand in the stores as if no row had been late.
+    """
+    return clean_and_score(closing.diverted.read(days), stores, rules, key=ONCE_PER_DAY)
 
 
 def _day_reached(rows: DataFrame) -> date | None:
