@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargesift.operators.components import connected_components
 from chargesift.operators.skew import attach
 from chargesift.scratch import materialize, materialize_counting
 
@@ -23,40 +24,9 @@ def shared_links(links: DataFrame) -> DataFrame:
 
 
 def components(shared: DataFrame) -> DataFrame:
-    """For each user in :func:`shared_links`, the lowest user they are connected to, as ``component``.
-
-    Edges point from a higher user to a lower one and are moved to ever lower users until each
-    component is a star. This is the alternating algorithm of Kiveris et al., "Connected Components
-    in MapReduce and Beyond"; its steps grow with the logarithm of a chain's length.
-    """
+    """For each user in :func:`shared_links`, the lowest user they are connected to, as ``component``."""
     spokes = shared.where("user_id <> first_user").selectExpr("user_id AS high", "first_user AS low")
-    edges, moved = materialize_counting(spokes)
-    while moved:
-        edges, moved = materialize_counting(_small_star(_large_star(edges)), "moved")
-    centres = edges.selectExpr("low AS user_id", "low AS component").distinct()
-    return edges.selectExpr("high AS user_id", "low AS component").unionByName(centres)
-
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand the higher neighbours of each user on to its lowest neighbour."""
-    onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return attach(edges, onward, ["low"], "left").selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each user and all its lower neighbours to the lowest of them."""
-    return (
-        attach(edges, _lowest_neighbours(edges), ["high"])
-        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved")
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
+    return connected_components(spokes).withColumnRenamed("node", "user_id")
 
 
 def distances(shared: DataFrame, sources: DataFrame) -> DataFrame:

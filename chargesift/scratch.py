@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ from chargesift.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_SETTINGS = {
+    # Nothing reads a step's shuffle files once its table is written, so they needn't await garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -35,7 +43,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Besides cutting the lineage, a Parquet table gives later plans column pruning and a true size,
@@ -43,8 +51,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with session_settings(spark, _STEP_SETTINGS):
+        rows.write.mode("append").parquet(folder, compression=compression)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of_table[table] = folder
+    return table
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -54,6 +65,15 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return table, tally.get["rows"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Free tables from :func:`materialize` that no plan will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _folder_of_table.pop(table, None):
+            file_system, path = files.locate(table.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a ``with`` block. The lineage stays, so lost blocks are recomputed."""

@@ -41,3 +41,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = locate(spark, source)
     if not file_system.rename(path, locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file. An existing one is an error and stays as it is."""
+    file_system, path = locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
