@@ -15,8 +15,8 @@ from tests.support import frame, records, tuples
 
 
 def sprinkled(seed, intruders, share, words=150):
-    chance = random.Random(seed)
-    return " ".join(chance.choice(intruders) if chance.random() < share else word for word in prose(words, seed).split())
+    chance, plain = random.Random(seed), prose(words, seed).split()
+    return " ".join(chance.choice(intruders) if chance.random() < share else word for word in plain)
 
 
 def held_out_rows(result, data_dir):

@@ -74,5 +74,6 @@ def test_a_pinned_phrase_is_reported_at_every_place(spark):
 def test_the_phrases_of_a_whole_corpus(spark, corpus_dir):
     result = queries.license_notices(spark, corpus_dir)
     assert_matches_sql(result, corpus_dir, queries.LICENSE_PHRASES_SQL)
-    pairs = [[set(labels.split(",")) - {""} for labels in row] for row in tuples(result.select("base_labels", "labels"))]
+    rows = tuples(result.select("base_labels", "labels"))
+    pairs = [[set(labels.split(",")) - {""} for labels in row] for row in rows]
     assert all(base <= labels for base, labels in pairs) and any(base < labels for base, labels in pairs)
