@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargesift.functions.rules import is_flagged
-from chargesift.scratch import cached, materialize
+from chargesift.scratch import materialize
 from chargesift.sources.day_store import days_of, on_days
 
 _INPUTS = [
@@ -22,7 +22,7 @@ _INPUTS = [
     "merchant_repeat_count",
 ]
 _HOUR = "hour(convert_timezone('UTC', timestamp))"
-_FIXED_CONDITIONS = [
+_CONDITIONS = [
     *(f"amount BETWEEN 0 AND {limit}" for limit in (1, 2, 3, 5)),
     *(f"amount > {limit}" for limit in (100, 250, 500, 1000, 2000, 3000, 5000, 10000)),
     "amount < 0",
@@ -33,10 +33,12 @@ _FIXED_CONDITIONS = [
     *(f"merchant_repeat_count >= {count}" for count in (2, 3, 4)),
     "merchant_repeat_count = 1",
 ]
-_MAX_COUNTRIES = 8
+# Each country is a condition too, however it is spelt.
+_COUNTRY = "upper(trim(transaction_country))"
 
-# Every choice of one, two or three of the conditions that a pattern meets, as a bit mask.
-_SUBSETS = """
+# Every choice of up to two, or of one to three, of the conditions that a pattern meets, as a bit mask.
+_UP_TO_TWO = "array_prepend(flatten(transform(met, a -> transform(filter(met, b -> b >= a), b -> a | b))), 0L)"
+_ONE_TO_THREE = """
     flatten(transform(met, a -> concat(array(a),
         flatten(transform(filter(met, b -> b > a), b -> concat(array(a | b),
             transform(filter(met, c -> c > b), c -> a | b | c)))))))"""
@@ -59,21 +61,19 @@ def mine_rules(scored: DataFrame, max_rules: int = 5, min_precision: float = 0.2
     missed = materialize(unflagged.select(*_INPUTS, "date_partition", "is_fraud_label"))
     days = sorted(days_of(missed))
     missed = missed.withColumn("held_out", on_days(days[len(days) - len(days) // 4 :]))
-    conditions = _FIXED_CONDITIONS + _country_conditions(missed.where("NOT held_out"))
+    uncovered = materialize(_patterns(missed))
 
-    worth = F.col("train_frauds") - min_precision * F.col("train_hits") - F.bit_count("rule")
+    length = F.bit_count("rule") + F.col("country").isNotNull().cast("int")
+    worth = F.col("train_frauds") - min_precision * F.col("train_hits") - length
     found = []
-    with cached(_candidate_matches(missed, conditions)) as matches:
-        uncovered = matches
-        while len(found) < max_rules:
-            candidates = uncovered.groupBy("rule").agg(*[F.sum(name).alias(name) for name in _COUNTS])
-            useful = candidates.where((F.col("train_frauds") >= min_frauds) & (worth > 0))
-            best = useful.orderBy(worth.desc(), "rule").first()
-            if best is None:
-                break
-            text = " AND ".join(condition for bit, condition in enumerate(conditions) if best.rule >> bit & 1)
-            found.append(best.asDict() | {"rule_no": len(found) + 1, "rule": text})
-            uncovered = uncovered.where(f"pattern & {best.rule}L <> {best.rule}L")
+    while len(found) < max_rules:
+        useful = _candidates(uncovered).where((F.col("train_frauds") >= min_frauds) & (worth > 0))
+        best = useful.orderBy(worth.desc(), "rule", "country").first()
+        if best is None:
+            break
+        found.append(best.asDict() | {"rule_no": len(found) + 1, "rule": _rule_text(best.rule, best.country)})
+        in_country = F.col("country").eqNullSafe(best.country) | (best.country is None)
+        uncovered = uncovered.where(~(F.expr(f"pattern & {best.rule}L = {best.rule}L") & in_country))
 
     held_out_frauds = missed.where("held_out AND is_fraud_label").count()
     return scored.sparkSession.createDataFrame(pa.Table.from_pylist(found, _RESULT)).selectExpr(
@@ -84,24 +84,33 @@ def mine_rules(scored: DataFrame, max_rules: int = 5, min_precision: float = 0.2
     )
 
 
-def _country_conditions(missed: DataFrame) -> list[str]:
-    """Conditions for the well-formed country codes that most missed fraud comes from."""
-    frauds = missed.where(F.col("is_fraud_label") & F.col("transaction_country").rlike(r"^[A-Z]{2}\z"))
-    worst = frauds.groupBy("transaction_country").count().orderBy(F.desc("count"), "transaction_country")
-    return [f"transaction_country = '{row.transaction_country}'" for row in worst.take(_MAX_COUNTRIES)]
+def _patterns(missed: DataFrame) -> DataFrame:
+    """The counts of each ``country`` and ``pattern``, a bit mask of the conditions that are ``met``.
 
-
-def _candidate_matches(missed: DataFrame, conditions: list[str]) -> DataFrame:
-    """The counts of each ``pattern`` of met conditions, once for each ``rule`` that it matches.
-
-    Both are bit masks over ``conditions``. Rows with one pattern are alike to every rule, and the
-    conditions allow only some ten thousand patterns, whatever the volume.
+    Rows that agree in both are alike to every rule, and the conditions allow only some ten thousand
+    patterns, whatever the volume.
     """
-    pattern = " | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))
-    bits = f"transform(sequence(0, {len(conditions) - 1}), bit -> shiftleft(1L, bit))"
+    pattern = " | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(_CONDITIONS))
+    bits = f"transform(sequence(0, {len(_CONDITIONS) - 1}), bit -> shiftleft(1L, bit))"
     return (
-        missed.groupBy(F.expr(pattern).alias("pattern"))
+        missed.groupBy(F.expr(_COUNTRY).alias("country"), F.expr(pattern).alias("pattern"))
         .agg(*[F.expr(f"count_if({rows}) AS {name}") for name, rows in _COUNTS.items()])
         .selectExpr("*", f"filter({bits}, bit -> pattern & bit > 0) AS met")
-        .selectExpr("pattern", *_COUNTS, f"explode({_SUBSETS}) AS rule")
     )
+
+
+def _candidates(patterns: DataFrame) -> DataFrame:
+    """The counts of every possible rule: a bit mask in ``rule``, and a ``country`` or else null."""
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    anywhere = patterns.groupBy("met").agg(*sums).selectExpr(*_COUNTS, f"explode({_ONE_TO_THREE}) AS rule")
+    local = patterns.where("country IS NOT NULL").selectExpr("country", *_COUNTS, f"explode({_UP_TO_TWO}) AS rule")
+    return local.unionByName(anywhere, allowMissingColumns=True).groupBy("rule", "country").agg(*sums)
+
+
+def _rule_text(mask: int, country: str | None) -> str:
+    conditions = [condition for bit, condition in enumerate(_CONDITIONS) if mask >> bit & 1]
+    if country is not None:
+        # A country is whatever a sender wrote, so all but letters and digits are escaped.
+        spelt = "".join(letter if letter.isalnum() else f"\\U{ord(letter):08X}" for letter in country)
+        conditions.append(f"{_COUNTRY} = '{spelt}'")
+    return " AND ".join(conditions)
