@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargesift.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, period_no
-from chargesift.functions.money import exact, exact_sum, to_cents, total_amount
+from chargesift.functions.money import add_up, exact, exact_sum, to_cents, total_amount
 from chargesift.operators.cleaning import is_dated
 from chargesift.operators.ordered import count_earlier, over_preceding_rows
 from chargesift.operators.scoring import with_velocity
@@ -32,7 +32,7 @@ def velocity_bursts(cleaned: DataFrame, rules: RuleSet = STANDARD_RULES) -> Data
             F.max("last_at").alias("burst_end"),
             F.sum("txns").alias("txn_count"),
             F.max("peak").alias("peak_count"),
-            to_cents(F.sum("spent")).alias("total_amount"),
+            to_cents(add_up("spent")).alias("total_amount"),
         )
         .drop("session_no")
     )
@@ -49,7 +49,8 @@ def long_horizon_velocity(cleaned: DataFrame) -> DataFrame:
         return _with_horizons(_mark_stays(ticks, keys), keys).select(output)
 
     def within_period(ticks: DataFrame, period_keys: list[str]) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("txns", "spent", "stays_begun", "stays_ended")]
+        sums = [F.sum(name).alias(name) for name in ("txns", "stays_begun", "stays_ended")]
+        sums.append(add_up("spent").alias("spent"))
         return _with_horizons(_mark_stays(ticks, period_keys).groupBy(*period_keys, "second").agg(*sums), period_keys)
 
     def by_summaries(rows: DataFrame) -> DataFrame:
@@ -84,10 +85,10 @@ def _with_horizons(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ticks.withColumns(
         {
             "txn_count_1h": trailing_sum(F.col("txns"), keys, HOUR),
-            "amount_1h": to_cents(trailing_sum(F.col("spent"), keys, HOUR)),
+            "amount_1h": to_cents(add_up("spent", lambda term: trailing_sum(term, keys, HOUR))),
             "merchants_1h": begun - over,
             "txn_count_24h": trailing_sum(F.col("txns"), keys, DAY),
-            "amount_24h": to_cents(trailing_sum(F.col("spent"), keys, DAY)),
+            "amount_24h": to_cents(add_up("spent", lambda term: trailing_sum(term, keys, DAY))),
         }
     )
 

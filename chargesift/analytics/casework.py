@@ -3,17 +3,21 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from chargesift.functions.money import EXACT_TYPE, to_cents, total_amount
+from chargesift.functions.money import exact, plus, to_cents, total_amount
 from chargesift.functions.rules import is_flagged
 from chargesift.operators.ordered import first_rows, over_preceding_rows, running_totals
 from chargesift.operators.skew import attach, route_by_size
 from chargesift.schemas import HISTORY_ORDER, STORE_KEY
 from chargesift.scratch import materialize
 
+_FACETS = ["device_id", "transaction_country", "merchant"]
+
 
 def user_profiles(scored: DataFrame) -> DataFrame:
     """One row per user with their usual behaviour and their record of flags."""
-    return route_by_size(scored, ["user_id"], ordinary=_profiles_in_memory, hot=_profiles_from_counts)
+    facts = ["date_partition", "timestamp", "amount", "is_flagged_fraud", *_FACETS]
+    rows = materialize(scored.select("user_id", *facts))
+    return route_by_size(rows, ["user_id"], _profiles_in_memory, lambda hot: _profiles_from_counts(materialize(hot)))
 
 
 def _record(active_days: Column) -> list[Column]:
@@ -58,9 +62,8 @@ def _profiles_from_counts(scored: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.avg("amount").alias("median_amount"))
     )
-    facets = ["device_id", "transaction_country", "merchant"]
     habits = (
-        scored.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets)
+        scored.groupingSets([["user_id", facet] for facet in _FACETS], "user_id", *_FACETS)
         .agg(F.count("*").alias("txns"))
         .groupBy("user_id")
         .agg(
@@ -79,12 +82,8 @@ def alert_evidence(scored: DataFrame, depth: int = 5) -> DataFrame:
         previous = F.collect_list(F.struct("transaction_id", "amount", "timestamp"))
         return {"previous": previous.over(history.rowsBetween(-depth, -1))}
 
-    rows = scored.select(*STORE_KEY, "user_id", "timestamp", "amount", "fraud_score", "is_flagged_fraud")
-    spent = F.reduce(
-        "previous.amount",
-        F.lit(0).cast(EXACT_TYPE),
-        lambda total, amount: (total + amount.cast(EXACT_TYPE)).cast(EXACT_TYPE),
-    )
+    rows = materialize(scored.select(*STORE_KEY, "user_id", "timestamp", "amount", "fraud_score", "is_flagged_fraud"))
+    spent = F.reduce("previous.amount", exact(F.lit(0.0)), plus)
     return (
         over_preceding_rows(rows, ["user_id"], HISTORY_ORDER, depth, preceding)
         .where(is_flagged())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from chargesift.functions.clock import MINUTE
-from chargesift.functions.money import exact, to_cents
+from chargesift.functions.money import TERMS, exact, plus, to_cents
 from chargesift.operators.cleaning import is_dated
 from chargesift.operators.ordered import over_preceding_rows, running_totals
 from chargesift.operators.skew import attach
@@ -36,20 +36,26 @@ def uncovered_refunds(cleaned: DataFrame) -> DataFrame:
     """Refunds of more than the user has paid the merchant so far, net of earlier refunds.
 
     ``prior_balance`` is that net payment, and ``uncovered_amount`` the part of the refund beyond it.
+    The purchase may simply be older than the store. That is likely where there are no
+    ``earlier_purchases`` and few ``history_days`` lie between the store's first day and the refund.
     """
     account = ["user_id", "merchant"]
-    bookings = cleaned.where(is_dated() & F.col("merchant").isNotNull())
+    dated = cleaned.where(is_dated())
+    bookings = dated.where(F.col("merchant").isNotNull())
     refunded = bookings.where("amount < 0").select(account).distinct()
     ledgers = attach(bookings.select(*STORE_KEY, *account, "timestamp", "amount"), refunded, account, "left_semi")
-    balance = F.col("balance")
+    totals = {term: exact()[term] for term in TERMS} | {"earlier_purchases": (F.col("amount") > 0).cast("int")}
+    balance = F.struct(*TERMS)
     return (
-        running_totals(ledgers, account, HISTORY_ORDER, {"balance": exact()})
-        .where("amount < 0 AND balance < 0")
+        running_totals(ledgers, account, HISTORY_ORDER, totals)
+        .where((F.col("amount") < 0) & (F.col("decimal") + F.col("vast") < 0))
         .select(
             *STORE_KEY,
             *account,
             "amount",
-            to_cents(balance - exact()).alias("prior_balance"),
-            to_cents(-F.greatest(balance, exact())).alias("uncovered_amount"),
+            to_cents(plus(balance, -F.col("amount"))).alias("prior_balance"),
+            F.abs(F.greatest(to_cents(balance), to_cents(exact()))).alias("uncovered_amount"),
+            "earlier_purchases",
+            F.datediff("date_partition", dated.agg(F.min("date_partition")).scalar()).alias("history_days"),
         )
     )

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargesift.functions.clock import DAY
-from chargesift.functions.money import exact_sum, to_cents
+from chargesift.functions.money import add_up, exact_sum, to_cents
 from chargesift.functions.rules import is_flagged
 from chargesift.operators import graph
 from chargesift.operators.cleaning import is_dated
+from chargesift.operators.communities import communities
 from chargesift.operators.skew import attach
-from chargesift.scratch import materialize
+from chargesift.scratch import materialize, release
 
 # What sharing says about two users. Strangers are given the same address far more often.
 LINK_WEIGHTS = {"device": 1.0, "ip": 0.5}
@@ -73,7 +74,7 @@ def account_rings(cleaned: DataFrame) -> DataFrame:
 def hops_from_fraud(cleaned: DataFrame) -> DataFrame:
     """For each user, the shared devices between them and the nearest user with confirmed fraud."""
     usage = _device_usage(cleaned)
-    shared = materialize(graph.shared_links(usage.where("link IS NOT NULL")).select("user_id", "link"))
+    shared = graph.shared_links(usage.where("link IS NOT NULL"))
     sources = usage.where("frauds > 0").select("user_id").distinct()
     return usage.select("user_id").distinct().join(graph.distances(shared, sources), "user_id", "left")
 
@@ -94,13 +95,15 @@ def risk_propagation(scored: DataFrame, steps: int = 10, own_weight: float = 0.5
     sharers = users.join(graph.shared_links(pairs).select("user_id").distinct(), "user_id")
     edges = materialize(attach(pairs, sharers, ["user_id"]))
 
-    risks = edges.selectExpr("user_id", "own_risk AS risk").distinct()
+    risks = written = edges.selectExpr("user_id", "own_risk AS risk").distinct()
     blend = own_weight * F.max("own_risk") + (1 - own_weight) * F.avg("device_risk")
     for step in range(1, steps + 1):
         device_risks = attach(edges, risks, ["user_id"]).groupBy("link").agg(F.avg("risk").alias("device_risk"))
         risks = attach(edges, device_risks, ["link"]).groupBy("user_id").agg(blend.alias("risk"))
         if step % _STEPS_PER_PLAN == 0:
             risks = materialize(risks)
+            release(written)
+            written = risks
     return users.join(risks, "user_id", "left").select(
         "user_id", "own_risk", F.coalesce("risk", "own_risk").alias("propagated_risk")
     )
@@ -126,7 +129,7 @@ def ring_communities(cleaned: DataFrame, min_density: float = 0.04) -> DataFrame
         cleaned.groupBy("user_id")
         .agg(F.count_if("is_fraud_label").alias("frauds"), exact_sum("is_fraud_label").alias("fraud_amount"))
         .join(graph.components(shared), "user_id", "left")
-        .join(graph.communities(shared, min_density), "user_id", "left")
+        .join(communities(shared, min_density), "user_id", "left")
         .withColumns({"ring_id": F.coalesce("component", "user_id"), "community": F.coalesce("community", "user_id")})
     )
     rings = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
@@ -135,7 +138,7 @@ def ring_communities(cleaned: DataFrame, min_density: float = 0.04) -> DataFrame
         F.count("*").alias("community_size"),
         F.count_if(F.col("frauds") > 0).alias("community_fraud_users"),
         F.sum("frauds").alias("community_fraud_txns"),
-        to_cents(F.sum("fraud_amount")).alias("community_fraud_amount"),
+        to_cents(add_up("fraud_amount")).alias("community_fraud_amount"),
     )
     in_rings = attach(members.select("user_id", "ring_id", "community"), rings, ["ring_id"])
     return attach(in_rings, groups, ["community"]).drop("community")

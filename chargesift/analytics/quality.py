@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargesift.functions.clock import days_ahead
-from chargesift.functions.money import exact, exact_sum, to_cents
+from chargesift.functions.money import add_up, exact_sum, plus, to_cents
 from chargesift.functions.parsing import parse_upload_date
 from chargesift.functions.rules import is_flagged
 from chargesift.operators.cleaning import (
     ONCE_PER_DAY,
     clean,
+    is_dated,
     is_valid,
     merge,
     tidy_spelling,
@@ -130,7 +131,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
         .groupBy(*UPLOAD_FOLDERS, "date_partition")
         .agg(F.count("*").alias("txns"), exact_sum().alias("amount"))
         .groupBy(upload_date.alias("upload_date"), days_late.alias("days_late"))
-        .agg(F.sum("txns").alias("row_count"), to_cents(F.sum("amount")).alias("total_amount"))
+        .agg(F.sum("txns").alias("row_count"), to_cents(add_up("amount")).alias("total_amount"))
         .withColumn("share_of_upload", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("upload_date")))
     )
 
@@ -162,7 +163,7 @@ def cross_day_duplicates(cleaned: DataFrame) -> DataFrame:
             exact_sum().alias("all_days"),
         )
         .where("day_count > 1")
-        .withColumn("excess_amount", to_cents(F.col("all_days") - exact("latest_amount")))
+        .withColumn("excess_amount", to_cents(plus("all_days", -F.col("latest_amount"))))
         .drop("all_days")
     )
 
@@ -219,10 +220,17 @@ def spelling_effects(cleaned: DataFrame, rules: RuleSet = STANDARD_RULES) -> Dat
 
     The rules compare text exactly, so a payment from ``ng`` gets past the geo rule. ``effect`` is
     ``missed`` for an alert that is lost this way, and ``spurious`` for one that is raised by it.
+    Only the days of users on which some row is spelt unevenly are scored, since no other can change.
     """
-    details = ["user_id", "merchant", "transaction_country", "user_home_country", "amount", "is_fraud_label"]
-    as_sent = score(cleaned, rules).select(*STORE_KEY, *details, "fraud_score", is_flagged().alias("flagged"))
-    tidy = score(tidy_spelling(cleaned), rules).select(
+    spelt = ["user_id", "merchant", "transaction_country", "user_home_country"]
+    details, user_day = [*spelt, "amount", "is_fraud_label"], ["user_id", "date_partition"]
+    rows = cleaned.where(is_dated()).select(*STORE_KEY, "timestamp", *details)
+    both = tidy_spelling(rows.withColumn("sent", F.struct(*spelt)))
+    uneven = both.where(F.col("sent") != F.struct(*spelt)).select(user_day).distinct()
+    affected = attach(both, uneven, user_day, "left_semi").withColumns({name: F.col("sent")[name] for name in spelt})
+    affected = materialize(affected.drop("sent"))
+    as_sent = score(affected, rules).select(*STORE_KEY, *details, "fraud_score", is_flagged().alias("flagged"))
+    tidy = score(tidy_spelling(affected), rules).select(
         *STORE_KEY, F.col("fraud_score").alias("tidy_score"), is_flagged().alias("flagged_if_tidy")
     )
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargesift.functions.clock import utc_hour
-from chargesift.functions.money import exact_sum, exact_sum_text, percent_text, quotient_text, to_cents, total_amount
+from chargesift.functions.money import add_up, exact_sum, mean_text, percent_text, to_cents, total_amount
 from chargesift.functions.rules import is_flagged
 from chargesift.operators.ordered import first_rows
 from chargesift.rule_set import FLAG_COLUMNS
@@ -77,7 +77,7 @@ def top_users_per_day(scored: DataFrame, users: int = TOP_USERS) -> DataFrame:
 
 def merchant_summary(scored: DataFrame) -> DataFrame:
     """Flags and mean amount per merchant, the most targeted first."""
-    mean_amount = F.expr(quotient_text(exact_sum_text(), "count(*)")).alias("avg_txn_amount")
+    mean_amount = F.expr(mean_text()).alias("avg_txn_amount")
     return scored.groupBy("merchant").agg(*_flag_rate(), mean_amount).orderBy(F.desc("fraud_count"), "merchant")
 
 
@@ -108,7 +108,7 @@ def risk_cube(scored: DataFrame) -> DataFrame:
         "total_txns": F.sum("txns"),
         "fraud_count": F.sum("flags"),
         "flagged_users": F.count_distinct("flagged_user"),
-        "fraud_amount": to_cents(F.sum("flagged_amount")),
+        "fraud_amount": to_cents(add_up("flagged_amount")),
     }
     return (
         finest.cube(*dimensions)

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chargesift.analytics.reports import HIGH_VALUE_AMOUNT, TOP_USERS
-from chargesift.functions.money import exact_sum_text, percent_text, quotient_text, to_cents_text
+from chargesift.functions.money import mean_text, percent_text, total_text
 
 _ROWS = "IDENTIFIER(:table) WHERE date_partition BETWEEN date(:first_day) AND date(:last_day)"
 _FLAGS = "count_if(is_flagged_fraud)"
-_TOTAL = to_cents_text(exact_sum_text())
-_FLAGGED_TOTAL = to_cents_text(exact_sum_text("is_flagged_fraud"))
+_TOTAL = total_text()
+_FLAGGED_TOTAL = total_text("is_flagged_fraud")
 _RATE = percent_text(_FLAGS, "count(*)")
-_MEAN = quotient_text(exact_sum_text(), "count(*)")
+_MEAN = mean_text()
 
 REPORTS = {
     "daily_summary": f"""

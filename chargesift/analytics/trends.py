@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargesift.functions.clock import days_ahead
-from chargesift.functions.money import exact_sum, percent_text, to_cents
+from chargesift.functions.money import add_up, exact_sum, percent_text, to_cents
 from chargesift.functions.rules import is_flagged
 
 WEEK_DAYS = 7
@@ -34,7 +34,7 @@ def country_daily_trend(scored: DataFrame) -> DataFrame:
         "fraud_count",
         (F.col("fraud_count") - F.sum("fraud_count").over(yesterday)).alias("fraud_count_change"),
         F.expr(percent_text("week_flags", "week_txns")).alias("rate_7d_pct"),
-        to_cents(F.sum("flagged_amount").over(calendar)).alias("running_fraud_amount"),
+        to_cents(add_up("flagged_amount", lambda term: F.sum(term).over(calendar))).alias("running_fraud_amount"),
     )
 
 

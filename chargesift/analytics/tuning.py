@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from chargesift.functions.money import exact_sum, to_cents, total_amount
+from chargesift.functions.money import add_up, exact_sum, to_cents, total_amount
 from chargesift.functions.rules import is_flagged, rule_flags, weighted_score
 from chargesift.operators.ordered import running_totals
 from chargesift.operators.scoring import with_rule_counts
@@ -105,7 +105,7 @@ def score_threshold_sweep(scored: DataFrame, cut_offs: Sequence[int] = CUT_OFFS)
             wrong.alias("false_positives"),
             F.try_divide(right, right + wrong).alias("flag_precision"),
             F.try_divide(right, F.sum("frauds")).alias("flag_recall"),
-            to_cents(F.sum(F.when(~alert, F.col("fraud_amount")))).alias("missed_amount"),
+            to_cents(add_up(F.when(~alert, F.col("fraud_amount")))).alias("missed_amount"),
         )
     )
 

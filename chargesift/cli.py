@@ -10,9 +10,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from chargesift.analytics.sql_reports import REPORTS, run_report
-from chargesift.operators.cleaning import rejected_rows
-from chargesift.plans import audit, runs
+from chargesift.operators.cleaning import ONCE_OVERALL, ONCE_PER_DAY, rejected_rows
+from chargesift.plans import audit, labelling, runs, withdrawal
 from chargesift.plans.compaction import compact
+from chargesift.plans.run_files import file_outcomes
 from chargesift.plans.stages import Stores
 from chargesift.queries import all_queries
 from chargesift.rule_set import STANDARD_RULES, RuleSet
@@ -58,7 +59,8 @@ def run_backfill(spark: SparkSession, options: Namespace) -> None:
 
 def run_stream(spark: SparkSession, options: Namespace) -> None:
     """Clean and score each file of the raw zone once, as it arrives."""
-    uploads = read_zone(spark.readStream.option("maxBytesPerTrigger", options.portion_bytes), options.zone)
+    reader = spark.readStream.option("maxBytesPerTrigger", options.portion_bytes)
+    uploads = read_zone(reader, options.zone, with_origin=True)
     job, checkpoint = score_arrivals(uploads, _stores(spark, options), options.rules), f"{options.stores}/progress"
     if options.every:
         start(spark, job.trigger(processingTime=options.every), checkpoint).awaitTermination()
@@ -71,6 +73,24 @@ def run_compact(spark: SparkSession, options: Namespace) -> None:
     stores = _stores(spark, options)
     for store in (stores.cleaned, stores.scored):
         log.info("compacted %d days of %s", len(compact(store, options.max_rows_per_file)), store.path)
+    stores.refresh_tables()
+
+
+def run_label(spark: SparkSession, options: Namespace) -> None:
+    """Merge fraud verdicts into the labels of both stores."""
+    labelling.apply_reports(spark.read.parquet(options.reports), _stores(spark, options))
+
+
+def run_withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take uploads back out of both stores."""
+    key = ONCE_PER_DAY if options.streamed else ONCE_OVERALL
+    raw = read_raw_table(spark, options.raw_table, "batch_id")
+    withdrawal.withdraw(raw, _stores(spark, options), options.batch_ids, options.rules, key)
+
+
+def run_files(spark: SparkSession, options: Namespace) -> None:
+    """List each file that a run has read, with its bucket, its row counts and how the run ended."""
+    _deliver(file_outcomes(_stores(spark, options)).orderBy("status", "object_key"), options)
 
 
 def run_audit(spark: SparkSession, options: Namespace) -> None:
@@ -123,6 +143,13 @@ def build_parser() -> ArgumentParser:
 
     compaction = command("compact", run_compact, _add_stores)
     compaction.add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
+    label = command("label", run_label, _add_stores)
+    label.add_argument("--reports", required=True, help="Parquet table of fraud reports")
+    withdraw = command("withdraw", run_withdraw, _add_stores, _add_rules)
+    withdraw.add_argument("batch_ids", nargs="+", metavar="batch_id")
+    withdraw.add_argument("--raw-table", required=True, help="catalog table of all raw rows, with their batch_id")
+    withdraw.add_argument("--streamed", action="store_true", help="the stores were filled by the stream")
+    command("files", run_files, _add_stores, _add_output)
     command("audit", run_audit, _add_stores, _add_output)
     command("rejects", run_rejects, _add_source, _add_output)
 
@@ -154,6 +181,8 @@ def _add_source(options: ArgumentParser) -> None:
 
 def _add_stores(options: ArgumentParser) -> None:
     options.add_argument("--stores", required=True, help="folder of the cleaned and scored stores and run reports")
+    options.add_argument("--with-hour", action="store_true", help="the stores keep each row's hour; say so every time")
+    options.add_argument("--publish", nargs=2, metavar=("CLEANED", "SCORED"), help="table names to keep current")
 
 
 def _add_rules(options: ArgumentParser) -> None:
@@ -170,11 +199,14 @@ def _add_output(options: ArgumentParser) -> None:
 
 
 def _raw_rows(spark: SparkSession, options: Namespace) -> DataFrame:
-    return read_raw_table(spark, options.raw_table) if options.raw_table else read_zone(spark.read, options.zone)
+    if options.raw_table:
+        return read_raw_table(spark, options.raw_table)
+    return read_zone(spark.read, options.zone, with_origin=True)
 
 
 def _stores(spark: SparkSession, options: Namespace) -> Stores:
-    return Stores.under(spark, options.stores)
+    stores = Stores.under(spark, options.stores, options.with_hour)
+    return stores.published_as(*options.publish) if options.publish else stores
 
 
 def _read_rules(path: str) -> RuleSet:

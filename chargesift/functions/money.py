@@ -1,34 +1,36 @@
-"""Exact sums and ratios.
+"""Exact sums and ratios that no amount can make fail.
 
 Amounts are stored as doubles, but a total must not depend on the order in which tasks finish, and
-half cents must always go away from zero. So totals are decimals until they are reported. The
-``*_text`` functions give Spark SQL, which the DataFrame and the SQL form of a report both use.
+half cents must always go away from zero. So until it is reported, a total is a struct of two terms:
+``decimal``, the exact sum of all amounts below 10^15, and ``vast``, a double for any beyond, which have
+no cents and could overflow a decimal. The ``*_text`` functions give Spark SQL, which the DataFrame and
+the SQL form of a report both use.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "DECIMAL(38, 10)"
-
-_CENTS = "rint(amount * 100)"
-_FINER_THAN_CENTS = f"nullif(amount, {_CENTS} / 100)"
+TERMS = ("decimal", "vast")
+_DECIMAL = "DECIMAL(38, 10)"
+EXACT_TYPE = f"STRUCT<decimal: {_DECIMAL}, vast: DOUBLE>"
 
+_VAST_FROM = 1e15
+_IN_WHOLE_CENTS = "(abs(amount) < 1e10 AND amount = rint(amount * 100) / 100)"
+_CENTS = "try_cast(rint(amount * 100) AS BIGINT)"
 
-def exact_sum_text(where: str = "true") -> str:
-    """The decimal sum of ``amount`` over the rows that meet ``where``; 0 if there are none.
 
-    Decimal arithmetic costs several times as much as reading the rows, so it is kept for the rare
-    amount with a fraction of a cent. All others are added up as whole cents, which a double does
-    without error up to 2^53, the point at which the reported double loses its cents anyway.
-    """
-    cents = f"sum({_CENTS}) FILTER (WHERE ({where}) AND {_FINER_THAN_CENTS} IS NULL)"
-    rest = f"sum({_FINER_THAN_CENTS}::{EXACT_TYPE}) FILTER (WHERE ({where}) AND {_FINER_THAN_CENTS} IS NOT NULL)"
-    return f"(zeroifnull({cents})::DECIMAL(30, 0) * 0.01 + zeroifnull({rest}))::{EXACT_TYPE}"
+def total_text(where: str = "true") -> str:
+    """The sum of ``amount`` over the rows that meet ``where``, to two places; 0 if there are none."""
+    decimal, vast = _sum_texts(where)
+    return f"(double(round({decimal}, 2)) + {vast})"
 
 
-def to_cents_text(value: str) -> str:
-    """A decimal as a double with two places."""
-    return f"double(round({value}, 2))"
+def mean_text() -> str:
+    """The mean ``amount`` to two places."""
+    decimal, vast = _sum_texts("true")
+    return f"if({vast} = 0, {quotient_text(decimal, 'count(*)')}, round((double({decimal}) + {vast}) / count(*), 2))"
 
 
 def quotient_text(dividend: str, divisor: str) -> str:
@@ -37,7 +39,7 @@ def quotient_text(dividend: str, divisor: str) -> str:
     Plain decimal division has already lost digits when the two places are taken, which can tip
     a value just short of a half. Cutting off after the third place cannot.
     """
-    return to_cents_text(f"(({dividend}) * 1000 div ({divisor})) * 0.001")
+    return f"double(round((({dividend}) * 1000 div ({divisor})) * 0.001, 2))"
 
 
 def percent_text(part: str, whole: str) -> str:
@@ -45,21 +47,56 @@ def percent_text(part: str, whole: str) -> str:
     return quotient_text(f"({part}) * 100", whole)
 
 
-def exact(amount: str = "amount") -> Column:
-    """A double column as the decimal number it stands for."""
-    return F.col(amount).cast(EXACT_TYPE)
+def total_amount(where: str = "true") -> Column:
+    """:func:`total_text` as a column."""
+    return F.expr(total_text(where))
+
+
+def exact(amount: Column | str = "amount") -> Column:
+    """A double as the total of itself alone."""
+    is_vast = F.abs(amount) >= _VAST_FROM
+    terms = F.when(~is_vast, _column(amount)).try_cast(_DECIMAL), F.when(is_vast, _column(amount))
+    return _total(*map(F.zeroifnull, terms))
 
 
 def exact_sum(where: str = "true") -> Column:
-    """:func:`exact_sum_text` as a column, for totals that are added up further."""
-    return F.expr(exact_sum_text(where))
+    """The total of ``amount`` over the rows that meet ``where``, for totals that are added up further."""
+    return _total(*map(F.expr, _sum_texts(where)))
 
 
-def total_amount(where: str = "true") -> Column:
-    """The sum of ``amount`` as it is reported: two places, 0 without rows."""
-    return F.expr(to_cents_text(exact_sum_text(where)))
+def add_up(totals: Column | str, summing: Callable[[Column], Column] = F.sum) -> Column:
+    """The sum of totals. ``summing`` adds up one term: as an aggregate or, say, over a window."""
+    return _total(*(summing(_column(totals)[term]) for term in TERMS))
+
+
+def plus(total: Column | str, amount: Column) -> Column:
+    """A total with one more amount."""
+    return _total(*(_column(total)[term] + exact(amount)[term] for term in TERMS))
+
+
+def to_cents(total: Column | str) -> Column:
+    """A total as a double with two places. The null of an empty sum becomes 0."""
+    return F.zeroifnull(F.round(_column(total)["decimal"], 2).cast("double") + _column(total)["vast"])
+
+
+def _sum_texts(where: str) -> tuple[str, str]:
+    """Decimal arithmetic costs several times as much as reading the rows, so it is kept for rare amounts.
+
+    All others are added up as integers. Their cents come in two halves of six digits, either of which
+    can be summed over nine trillion rows.
+    """
+
+    def summed(value: str, rows: str) -> str:
+        return f"zeroifnull(sum({value}) FILTER (WHERE ({where}) AND {rows}))"
+
+    high, low = (f"{summed(f'{_CENTS} {half} 1000000', _IN_WHOLE_CENTS)}::DECIMAL(19, 0)" for half in ("div", "%"))
+    rest = summed(f"try_cast(amount AS {_DECIMAL})", f"NOT {_IN_WHOLE_CENTS} AND abs(amount) < {_VAST_FROM}D")
+    return f"({high} * 10000 + {low} * 0.01 + {rest})::{_DECIMAL}", summed("amount", f"abs(amount) >= {_VAST_FROM}D")
+
+
+def _total(decimal: Column, vast: Column) -> Column:
+    return F.struct(decimal.cast(_DECIMAL).alias("decimal"), vast.alias("vast"))
 
 
-def to_cents(value: Column) -> Column:
-    """A decimal as a double with two places. The null of an empty sum becomes 0."""
-    return F.zeroifnull(F.round(value, 2).cast("double"))
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType
 
+from chargesift.operators.ordered import running_totals
 from chargesift.rule_set import STANDARD_RULES
 from chargesift.schemas import struct_of
 from chargesift.scratch import materialize
@@ -18,16 +19,20 @@ from chargesift.sources.tables import single_row
 _COUNTRY, _HOME = "upper(trim(transaction_country))", "upper(trim(user_home_country))"
 
 # Every feature has few levels, which keeps the number of different examples small.
-# These are what a transaction tells on its own, and so can be computed on a stream.
+AMOUNT_LEVEL = "if(amount < 0, -1, least(floor(2 * log2(1 + amount)), 40))"
+TIME_OF_DAY = "pmod(unix_seconds(timestamp), 86400) div 7200"
+FOREIGN_COUNTRY = f"if({_COUNTRY} <> {_HOME}, ascii({_COUNTRY}) % 32 * 32 + ascii(substr({_COUNTRY}, 2)) % 32, 0)"
+VELOCITY_LEVEL = "floor(2 * log2(txn_count_10min))"
+# What a transaction tells on its own, and so can be computed on a stream.
 ROW_FEATURES = (
-    "if(amount < 0, -1, least(floor(2 * log2(1 + amount)), 40))",
-    "pmod(unix_seconds(timestamp), 86400) div 7200",
+    AMOUNT_LEVEL,
+    TIME_OF_DAY,
     f"{_COUNTRY} <> {_HOME}",
     f"{_COUNTRY} <> {_HOME} AND {_COUNTRY} IN {STANDARD_RULES.risky_countries}",
-    f"if({_COUNTRY} <> {_HOME}, ascii({_COUNTRY}) % 32 * 32 + ascii(substr({_COUNTRY}, 2)) % 32, 0)",
+    FOREIGN_COUNTRY,
 )
 # Those, with what scoring knows about the user's other transactions of the day.
-SCORED_FEATURES = (*ROW_FEATURES, "floor(2 * log2(txn_count_10min))", "merchant_repeat_count", "fraud_score")
+SCORED_FEATURES = (*ROW_FEATURES, VELOCITY_LEVEL, "merchant_repeat_count", "fraud_score")
 
 # What trees see in place of a null: below any real level.
 _MISSING = -2.0
@@ -85,24 +90,25 @@ def train(rows: DataFrame, features: Sequence[str], path: str, trees: int = 20,
     single_row(rows.sparkSession, settings, _SETTINGS).write.json(f"{path}/settings")
 
 
-def ranking_quality(rows: DataFrame, rankers: Sequence[str]) -> DataFrame:
-    """For each of the columns ``rankers``, its mean and AUC on the labelled rows; null ranks as 0.
+def ranking_quality(
+    rows: DataFrame, rankers: Sequence[str], label: str = "is_fraud_label", keys: Sequence[str] = ()
+) -> DataFrame:
+    """For each of the columns ``rankers``, its mean and AUC on the labelled rows of each group; null ranks as 0.
 
-    The AUC is the chance that a fraud outranks a legitimate row, with ties counting half. Values
-    are compared to four places, so the window runs over some thousand levels, not over the rows.
+    The AUC is the chance that a fraud outranks a legitimate row, with ties counting half.
     """
-    fraud = F.col("is_fraud_label")
+    fraud, group = F.col(label), [*keys, "ranker"]
     levels = (
         rows.where(fraud.isNotNull())
-        .select(fraud, *[F.round(F.zeroifnull(name).cast("double"), 4).alias(name) for name in rankers])
-        .unpivot("is_fraud_label", list(rankers), "ranker", "level")
-        .groupBy("ranker", "level")
+        .select(*keys, fraud, *[F.zeroifnull(name).cast("double").alias(name) for name in rankers])
+        .unpivot([*keys, label], list(rankers), "ranker", "level")
+        .groupBy(*group, "level")
         .agg(F.count_if(fraud).alias("frauds"), F.count_if(~fraud).alias("legits"))
     )
-    outranked = F.sum("legits").over(Window.partitionBy("ranker").orderBy("level")) - F.col("legits") / 2
     return (
-        levels.withColumn("outranked", outranked)
-        .groupBy("ranker")
+        running_totals(levels, group, ["level"], {"through": F.col("legits")})
+        .withColumn("outranked", F.col("through") - F.col("legits") / 2)
+        .groupBy(group)
         .agg(
             F.sum("frauds").alias("labelled_fraud"),
             F.sum("legits").alias("labelled_legit"),

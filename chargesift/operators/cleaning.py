@@ -14,6 +14,8 @@ from chargesift.schemas import CLEANED
 # latest one, and among equally late ones always the same, whichever came first. Nulls rank lowest.
 SURVIVOR_ORDER = ["timestamp", *(name for name in CLEANED.names if name not in ("transaction_id", "timestamp"))]
 
+HOUR_COLUMN = "hour_partition"
+
 ONCE_OVERALL = ("transaction_id",)
 ONCE_PER_DAY = ("transaction_id", "date_partition")
 
@@ -27,7 +29,12 @@ def type_fields(raw: DataFrame, with_hour: bool = False) -> DataFrame:
             "is_fraud_label": parse_label(F.col("is_fraud_label")),
         }
     ).withColumn("date_partition", utc_date("timestamp"))
-    return typed.withColumn("hour_partition", utc_hour("timestamp")) if with_hour else typed
+    return add_hour(typed) if with_hour else typed
+
+
+def add_hour(typed: DataFrame) -> DataFrame:
+    """Add the UTC hour of the timestamp, 0 to 23."""
+    return typed.withColumn(HOUR_COLUMN, utc_hour("timestamp"))
 
 
 def is_valid() -> Column:

@@ -2,19 +2,23 @@
 
 Two users are neighbours if they have a link in common. Neighbours are never listed pair by pair:
 values travel from users to links and back by aggregation, so a link with a million users costs a
-million rows. Every step of a loop is written to the shared scratch folder.
+million rows. Every step of a loop is written to the shared scratch folder, and freed once superseded.
 """
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargesift.operators.components import connected_components
-from chargesift.operators.skew import attach
-from chargesift.scratch import materialize, materialize_counting
+from chargesift.operators.skew import attach, hot_group_rows
+from chargesift.scratch import materialize, materialize_counting, release
 
-_MAX_OPEN_LEVELS = 32
+# Real networks are small worlds: what is left after so many hops is mostly chains.
+_HOPS_PER_STAGE = 8
+_PAIRS_PER_TASK = 100_000
+_DISTANCES = "user_id string, hops int, nearest_source string"
 
 
 def shared_links(links: DataFrame) -> DataFrame:
@@ -32,64 +36,61 @@ def components(shared: DataFrame) -> DataFrame:
 def distances(shared: DataFrame, sources: DataFrame) -> DataFrame:
     """``hops`` to the nearest of ``sources`` for each user who can reach one; ties go to the lowest.
 
-    A breadth-first search from all sources at once. The neighbours of a level lie on it or on the
-    levels next to it, so only the last two are needed to tell which users are new.
+    A breadth-first search from all sources at once, without a limit. Each hop drops the links it has
+    spent, and with them the users it has left, so the graph shrinks as the search goes. Every few hops,
+    the parts of the rest that fit a task are searched to their ends there, all in one step, so a chain
+    of thousands of users doesn't cost thousands of steps.
     """
     frontier, size = materialize_counting(sources.selectExpr("user_id", "0 AS hops", "user_id AS nearest_source"))
-    levels, recent, hops = [frontier], frontier, 0
+    found, unspent, hops = [frontier], shared.select("user_id", "link"), 0
+    marked = unspent
     while size:
+        before, marked = marked, materialize(attach(unspent, frontier.drop("hops"), ["user_id"], "left"))
+        release(before)
+        if hops and hops % _HOPS_PER_STAGE == 0:
+            finished, rest = _finish_small_parts(marked, hops)
+            superseded = [*found, marked]
+            found, marked = [materialize(reduce(DataFrame.unionByName, found, finished))], materialize(rest)
+            release(*superseded)
         hops += 1
         nearest = F.min("nearest_source").alias("nearest_source")
-        reached_links = attach(shared, frontier, ["user_id"]).groupBy("link").agg(nearest)
-        reached = attach(shared, reached_links, ["link"]).groupBy("user_id").agg(F.lit(hops).alias("hops"), nearest)
-        level, size = materialize_counting(reached.join(recent, "user_id", "left_anti"))
-        frontier, recent = level, frontier.unionByName(level)
-        levels.append(level)
-        if len(levels) > _MAX_OPEN_LEVELS:
-            levels = [materialize(reduce(DataFrame.unionByName, levels))]
-    return reduce(DataFrame.unionByName, levels)
-
-
-def communities(shared: DataFrame, min_density: float, max_steps: int = 20, tolerance: float = 0.02) -> DataFrame:
-    """A ``community`` label for each user in :func:`shared_links`, given each link's ``affinity``.
-
-    Label propagation under the constant Potts model of Traag et al.: a user gains the affinity of
-    each link to each fellow member, and pays ``min_density`` for each fellow member. So a group
-    grows only while it stays dense, and no label can flood a loosely knit ring. In a step each link
-    puts forward its most common label, and each user takes the best of those, stays, or goes alone.
-    The steps end once at most the share ``tolerance`` of the users wants to move.
+        spent = marked.where("nearest_source IS NOT NULL").groupBy("link").agg(nearest)
+        waiting = marked.where("nearest_source IS NULL").drop("nearest_source")
+        reached = attach(waiting, spent, ["link"]).groupBy("user_id").agg(F.lit(hops).alias("hops"), nearest)
+        frontier, size = materialize_counting(reached)
+        found.append(frontier)
+        unspent = attach(waiting, spent.select("link"), ["link"], "left_anti")
+    release(marked)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _finish_small_parts(marked: DataFrame, hops_so_far: int) -> tuple[DataFrame, DataFrame]:
+    """The distances in the connected parts that fit a task, and the pairs of those that don't.
+
+    Parts that hold no user of the frontier can't be reached, and are dropped.
     """
-    start = shared.selectExpr("user_id", "concat('0:', user_id) AS community").distinct()
-    labels, users = materialize_counting(start)
-    for step in range(1, max_steps + 1):
-        labels, restless = materialize_counting(_propagate_labels(shared, labels, min_density, step), "restless")
-        if restless <= tolerance * users:
-            break
-    return labels.select("user_id", "community")
-
-
-def _propagate_labels(shared: DataFrame, labels: DataFrame, min_density: float, step: int) -> DataFrame:
-    """One step for all users at once. Ties go by a hash of the label, so the result is repeatable."""
-    sizes = labels.groupBy("community").agg(F.count("*").alias("size"))
-    members = attach(shared, attach(labels.select("user_id", "community"), sizes, ["community"]), ["user_id"])
-    tallies = members.groupBy("link", "community", "size").agg(F.count("*").alias("votes"))
-    leaders = tallies.groupBy("link").agg(F.expr("max((votes, size, xxhash64(community), community)) AS leader"))
-    # A move costs as much as one more fellow, so that nobody moves for next to nothing.
-    options = """stack(2, community, votes - 1, size - 1,
-                    nullif(leader.community, community), leader.votes, leader.size + 1) AS (option, linked, fellows)"""
-    gains = (
-        attach(attach(members, tallies.drop("size"), ["link", "community"]), leaders, ["link"])
-        .selectExpr("user_id", "community", "affinity", options)
-        .where("option IS NOT NULL")
-        .groupBy("user_id", "community", "option", "fellows")
-        # As decimals, equal gains are equal whatever order they are added up in.
-        .agg(F.expr(f"sum(CAST(affinity * linked AS DECIMAL(18, 12))) - fellows * {min_density} AS gain"))
-    )
-    # If all moved together, crowds would join and leave a group for ever; a fifth sits each step out.
-    sits_out = f"pmod(xxhash64(user_id, {step}), 5) = 0"
-    return (
-        gains.groupBy("user_id", "community")
-        .agg(F.expr("max((gain, option = community, xxhash64(option), option)) AS best"))
-        .selectExpr("*", f"if(best.gain < 0, concat('{step}:', user_id), best.option) AS choice")
-        .selectExpr("user_id", "choice <> community AS restless", f"if({sits_out}, community, choice) AS community")
-    )
+
+    def search(pairs: pa.Table) -> pa.Table:
+        links_of, users_of, frontier, rows, hops = {}, {}, {}, [], hops_so_far
+        for user, link, source in zip(*(pairs[name].to_pylist() for name in ("user_id", "link", "nearest_source"))):
+            links_of.setdefault(user, []).append(link)
+            users_of.setdefault(link, []).append(user)
+            if source is not None:
+                frontier[user] = source
+        while frontier:
+            offers = sorted((source, link) for user, source in frontier.items() for link in links_of.pop(user))
+            frontier, hops = {}, hops + 1
+            for source, link in offers:
+                for user in filter(links_of.__contains__, users_of.pop(link, [])):
+                    frontier.setdefault(user, source)
+            rows += [{"user_id": user, "hops": hops, "nearest_source": source} for user, source in frontier.items()]
+        columns = {"user_id": pa.string(), "hops": pa.int32(), "nearest_source": pa.string()}
+        return pa.Table.from_pylist(rows, pa.schema(columns))
+
+    placed, pairs = materialize_counting(attach(marked, components(shared_links(marked)), ["user_id"]))
+    parts = placed.groupBy("component").agg(F.count("*").alias("pairs"), F.count("nearest_source").alias("entries"))
+    reachable = attach(placed, parts.where("entries > 0"), ["component"])
+    fits = F.col("pairs") <= hot_group_rows(marked.sparkSession)
+    task = F.pmod(F.xxhash64("component"), F.lit(pairs // _PAIRS_PER_TASK + 1))
+    finished = reachable.where(fits).withColumn("task", task).groupBy("task").applyInArrow(search, _DISTANCES)
+    return finished, reachable.where(~fits).select(marked.columns)

@@ -13,6 +13,7 @@ from chargesift.operators.skew import attach, route_by_size
 from chargesift.operators.trailing import period_by_period, trailing_sum, with_second
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import CLEANED, SCORED, STORE_KEY
+from chargesift.scratch import materialize
 
 SCORE_COLUMNS = SCORED.names[len(CLEANED) :]
 
@@ -69,9 +70,11 @@ def with_rule_counts(
         return _count_by_window(rows, group, look_backs, F.lit(1)).withColumn("visit_no", visit_no)
 
     def by_summaries(rows: DataFrame) -> DataFrame:
-        early_visits = first_rows(rows, [*keys, "merchant"], _VISIT_ORDER, repeat_cap - 1, "visit_no")
+        # Both summaries come from one narrow table. The rows themselves stay a scan, so unused columns are pruned.
+        visits = materialize(rows.select("user_id", "merchant", *_VISIT_ORDER))
+        early_visits = first_rows(visits, [*keys, "merchant"], _VISIT_ORDER, repeat_cap - 1, "visit_no")
         numbered = rows.join(early_visits.select(*STORE_KEY, "visit_no"), STORE_KEY, "left")
-        counted = attach(numbered, _counts_per_second(rows, keys, look_backs), [*keys, "second"])
+        counted = attach(numbered, _counts_per_second(visits, keys, look_backs), [*keys, "second"])
         return shards.arrange(counted, F.hash("transaction_id")) if shards else counted
 
     counted = route_by_size(with_second(cleaned.where(is_dated())), keys, by_windows, by_summaries)

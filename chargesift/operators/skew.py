@@ -6,7 +6,7 @@ don't: all rows of a key meet in one task. Joins do only when adaptive execution
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a group of more rows than this is hot, which is to say too large for one task.
@@ -56,6 +56,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The most rows of one key that this session puts in one task."""
+    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a table of short rows may be broadcast."""
     return table.count() <= MAX_BROADCAST_ROWS
@@ -63,7 +68,7 @@ def is_small(table: DataFrame) -> bool:
 
 def _find_hot_groups(rows: DataFrame, group: Column) -> list[int]:
     """The hot values of ``group``; just one too many of them where there are too many to list."""
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    limit = hot_group_rows(rows.sparkSession)
     smallest = max(limit // _STRAGGLER_DISCOUNT, 1)
     if _estimated_bytes(rows) <= smallest * _BYTES_PER_ROW:
         return []

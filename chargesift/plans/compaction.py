@@ -20,14 +20,15 @@ def compact(store: DayStore, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> set[
     old_files = materialize(store.read(with_origin=True).groupBy(old_file).count())
     days = old_files.groupBy(day_text()).agg(F.sum("count").alias("rows"), F.max("count").alias("largest")).collect()
     needed = DayShards.of_size({row.day: row.rows for row in days}, max_rows_per_file).per_day
-    untidy = {row.day for row in days if row.largest > max_rows_per_file or store.file_count(row.day) > needed[row.day]}
+    present = store.file_counts(needed)
+    untidy = {row.day for row in days if row.largest > max_rows_per_file or present[row.day] > needed[row.day]}
     if untidy:
         rows_before = F.sum("count").over(Window.partitionBy("date_partition").orderBy("file")) - F.col("count")
         offsets = old_files.select(*old_file, rows_before.alias("rows_before"))
         numbered = attach(store.read(untidy, with_origin=True), offsets, old_file)
         new_file = F.expr(f"(rows_before + row_in_file) div {max_rows_per_file}")
         arranged = DayShards({day: needed[day] for day in untidy}).arrange(numbered, new_file)
-        store.replace_days_as_arranged(arranged, max_rows_per_file)
+        store.replace_days_as_arranged(arranged, untidy, max_rows_per_file)
     return untidy
 
 

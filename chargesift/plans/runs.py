@@ -3,17 +3,27 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from chargesift.operators.cleaning import ONCE_OVERALL
+from chargesift.plans import run_files
 from chargesift.plans.audit import stale_days
-from chargesift.plans.stages import Cleaning, Scoring, Stores, clean_into_store, score_into_store, upsert_scores
+from chargesift.plans.stages import (
+    Cleaning,
+    Scoring,
+    Stores,
+    clean_into_store,
+    score_after,
+    score_into_store,
+    upsert_scores,
+)
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import RUN_REPORT
+from chargesift.scratch import materialize, releasing
 from chargesift.sources.raw_zone import FORMATS, read_zone
 from chargesift.sources.tables import single_row
 
@@ -34,6 +44,16 @@ class RunReport:
     message: str | None = None
     cleaning: Cleaning = Cleaning()
     scoring: Scoring = Scoring()
+    files_read: DataFrame | None = None
+
+    def note(self, **figures: int) -> None:
+        """Put figures that only this kind of run has into the message."""
+        self.message = ", ".join(f"{name}={value}" for name, value in figures.items())
+
+    def trace(self, raw: DataFrame, notices: DataFrame | None = None) -> None:
+        """If the raw rows name their files, have those recorded with the outcome."""
+        if "object_key" in raw.columns:
+            self.files_read = materialize(run_files.tally_files(raw, notices))
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
@@ -48,24 +68,34 @@ class RunReport:
     def as_record(self) -> dict[str, str | int | None]:
         """The report as a row of the run reports, ending now."""
         outcome = {name: getattr(self, name) for name in ("run_id", "status", "failed_stage", "message")}
-        counts = asdict(self.cleaning) | asdict(self.scoring)
-        del counts["days"]
+        figures = vars(self.cleaning) | vars(self.scoring)
+        counts = {name: value for name, value in figures.items() if name in RUN_REPORT.names}
         days_touched = len(self.cleaning.days | self.scoring.days)
         return outcome | counts | {"days_touched": days_touched, "ended_at": datetime.now(UTC).isoformat()}
 
 
 @contextmanager
 def reporting(stores: Stores, run_id: str | None = None) -> Iterator[RunReport]:
-    """Append the block's report to the run reports, whether it succeeds or not."""
-    report = RunReport(run_id) if run_id else RunReport()
-    try:
-        yield report
-        if not (report.cleaning.days or report.scoring.days):
-            report.message = "no rows to process; nothing written"
-    finally:
-        record = report.as_record()
-        log.info("run ended: %s", record)
-        single_row(stores.cleaned.spark, record, RUN_REPORT).write.mode("append").parquet(stores.run_reports)
+    """Frame a run: complete the swaps that an earlier one left open, and afterwards, whether it succeeds
+    or not, record its report and its files, refresh the named tables and free its scratch tables.
+    """
+    spark, report = stores.cleaned.spark, RunReport(run_id) if run_id else RunReport()
+    with releasing(spark):
+        try:
+            with report.stage("recover"):
+                stores.cleaned.complete_swap()
+                stores.scored.complete_swap()
+            yield report
+            if not (report.message or report.cleaning.days or report.scoring.days):
+                report.message = "no rows to process; nothing written"
+        finally:
+            record = report.as_record()
+            log.info("run ended: %s", record)
+            single_row(spark, record, RUN_REPORT).write.mode("append").parquet(stores.run_reports)
+            if report.files_read is not None:
+                run_files.record_attempt(stores, report.files_read, record)
+                report.files_read = None
+            stores.refresh_tables()
 
 
 def clean_and_score(
@@ -76,25 +106,28 @@ def clean_and_score(
     key: Sequence[str] = ONCE_OVERALL,
     run_id: str | None = None,
     stop_requested: Callable[[], bool] | None = None,
+    notices: DataFrame | None = None,
 ) -> RunReport:
     """Merge raw rows into the cleaned store and, if that succeeds, score the days they touched.
 
     ``stop_requested`` is asked between the stages, so that a cluster about to be taken away
-    doesn't start on the second.
+    doesn't start on the second. Arrival ``notices`` supply the buckets of files that don't tell theirs.
     """
     with reporting(stores, run_id) as report:
         with report.stage("clean"):
+            report.trace(raw, notices)
             report.cleaning = clean_into_store(raw, stores.cleaned, key)
         with report.stage("score"):
             if stop_requested and stop_requested():
                 raise RunStopped("stopped after cleaning and before scoring")
-            report.scoring = score_into_store(stores, report.cleaning.days, rules)
+            report.scoring = score_after(report.cleaning, stores, rules)
     return report
 
 
 def clean_only(raw: DataFrame, stores: Stores) -> RunReport:
     """Merge raw rows into the cleaned store, and leave scoring to a later run."""
     with reporting(stores) as report, report.stage("clean"):
+        report.trace(raw)
         report.cleaning = clean_into_store(raw, stores.cleaned)
     return report
 
@@ -118,6 +151,7 @@ def backfill(
     date_range = str(first_day), str(last_day)
     with reporting(stores) as report:
         with report.stage("clean"):
+            report.trace(raw)
             report.cleaning = clean_into_store(raw, stores.cleaned, date_range=date_range)
         with report.stage("score"):
             days = [day for day in stores.cleaned.days() if day and date_range[0] <= day <= date_range[1]]

@@ -4,42 +4,61 @@ Both replace whole days and leave all others alone, and both can be repeated wit
 """
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from chargesift.operators.cleaning import ONCE_OVERALL, clean_and_tally, is_dated, merge
+from chargesift.operators.cleaning import HOUR_COLUMN, ONCE_OVERALL, add_hour, clean_and_tally, is_dated, merge
 from chargesift.operators.scoring import score
 from chargesift.operators.shards import DayShards
 from chargesift.rule_set import STANDARD_RULES, RuleSet
-from chargesift.schemas import CLEANED, SCORED, STORE_KEY
-from chargesift.scratch import cached
-from chargesift.sources.day_store import Day, DayStore, day_text, rows_by_day
+from chargesift.schemas import CLEANED, SCORED, STORE_KEY, struct_of
+from chargesift.scratch import materialize, release
+from chargesift.sources.catalog import NamedTable, register_store
+from chargesift.sources.day_store import Day, DayStore, day_text, on_days, rows_by_day
 
 
 @dataclass(frozen=True)
 class Stores:
-    """Where the jobs keep their results."""
+    """Where the jobs keep their results. ``records`` is the folder of their reports and bookkeeping."""
 
     cleaned: DayStore
     scored: DayStore
-    run_reports: str
+    records: str
+    named_tables: tuple[NamedTable, ...] = ()
 
     @classmethod
-    def at(cls, spark: SparkSession, cleaned: str, scored: str, run_reports: str) -> "Stores":
-        """Stores in three separate locations."""
-        return cls(DayStore(spark, cleaned, CLEANED), DayStore(spark, scored, SCORED), run_reports)
+    def at(cls, spark: SparkSession, cleaned: str, scored: str, records: str, with_hour: bool = False) -> "Stores":
+        """Stores in three separate locations. ``with_hour`` keeps each row's UTC hour in both."""
+        hour = {HOUR_COLUMN: IntegerType()} if with_hour else {}
+        schemas = struct_of(CLEANED, **hour), struct_of(SCORED, **hour)
+        return cls(DayStore(spark, cleaned, schemas[0]), DayStore(spark, scored, schemas[1]), records)
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str) -> "Stores":
-        """Stores side by side in one folder."""
-        return cls.at(spark, f"{folder}/cleaned", f"{folder}/scored", f"{folder}/run_reports")
+    def under(cls, spark: SparkSession, folder: str, with_hour: bool = False) -> "Stores":
+        """Stores and records side by side in one folder."""
+        return cls.at(spark, f"{folder}/cleaned", f"{folder}/scored", folder, with_hour)
+
+    @property
+    def run_reports(self) -> str:
+        return f"{self.records}/run_reports"
 
     def in_session(self, spark: SparkSession) -> "Stores":
         """The same stores for another session, such as the one a stream runs its portions in."""
-        return self.at(spark, self.cleaned.path, self.scored.path, self.run_reports)
+        return replace(self, cleaned=self.cleaned.in_session(spark), scored=self.scored.in_session(spark))
+
+    def published_as(self, cleaned_table: str, scored_table: str) -> "Stores":
+        """Register both stores as named tables, which every run on the result keeps current."""
+        tables = register_store(self.cleaned, cleaned_table), register_store(self.scored, scored_table)
+        return replace(self, named_tables=tables)
+
+    def refresh_tables(self) -> None:
+        """Bring the named tables, if any, up to date."""
+        for table in self.named_tables:
+            table.refresh()
 
 
 @dataclass(frozen=True)
@@ -53,6 +72,9 @@ class Cleaning:
     rows_loaded: int = 0
     rows_existing: int = 0
     rows_merged: int = 0
+    # What scoring needn't find out again: the most rows each day can have now, and a checksum of its earlier ids.
+    day_sizes: Mapping[Day, int] = field(default_factory=dict)
+    earlier_ids: Mapping[Day, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -78,55 +100,90 @@ def clean_into_store(
     wanted = F.col("rows_valid") > 0
     if date_range:
         wanted &= F.col("date_partition").between(*date_range)
-    with cached(clean_and_tally(raw, key)) as tallies:
-        counts = [F.sum("rows_read").alias("read"), F.sum("rows_valid").alias("valid")]
-        per_day = tallies.groupBy(day_text()).agg(*counts, F.count_if(wanted).alias("loaded")).collect()
-        loaded = Counter({row.day: row.loaded for row in per_day if row.loaded})
-        rows_existing, rows_merged = _merge_into(store, tallies.where(wanted).to(CLEANED), loaded) if loaded else (0, 0)
+    tallies = materialize(clean_and_tally(raw, key))
+    counts = [F.sum("rows_read").alias("read"), F.sum("rows_valid").alias("valid")]
+    per_day = tallies.groupBy(day_text()).agg(*counts, F.count_if(wanted).alias("loaded")).collect()
+    loaded = Counter({row.day: row.loaded for row in per_day if row.loaded})
+    merged = _merge_into(store, tallies.where(wanted).to(CLEANED), loaded) if loaded else Cleaning()
+    release(tallies)
+    rows_read = sum(row.read for row in per_day)
+    return replace(merged, rows_read=rows_read, rows_invalid=rows_read - sum(row.valid for row in per_day))
+
+
+def _merge_into(store: DayStore, batch: DataFrame, batch_sizes: Counter[Day]) -> Cleaning:
+    if store.days() & set(batch_sizes):
+        existing = store.read(batch_sizes).select(CLEANED.names)
+        existing_sizes, earlier_ids = _census(existing)
+        merged = merge(existing, batch, DayShards.for_session(store.spark, existing_sizes + batch_sizes))
+    else:
+        existing_sizes, earlier_ids = Counter(), {}
+        merged = DayShards.for_session(store.spark, batch_sizes).arrange(batch, F.hash("transaction_id"))
     return Cleaning(
-        days=frozenset(loaded),
-        rows_read=sum(row.read for row in per_day),
-        rows_invalid=sum(row.read - row.valid for row in per_day),
-        rows_loaded=loaded.total(),
-        rows_existing=rows_existing,
-        rows_merged=rows_merged,
+        days=frozenset(batch_sizes),
+        rows_loaded=batch_sizes.total(),
+        rows_existing=existing_sizes.total(),
+        rows_merged=store.replace_days_as_arranged(as_kept_in(store, merged), batch_sizes),
+        day_sizes=existing_sizes + batch_sizes,
+        earlier_ids=earlier_ids,
     )
 
 
-def _merge_into(store: DayStore, batch: DataFrame, batch_sizes: Counter[Day]) -> tuple[int, int]:
-    """Merge a cleaned batch into its days, and return the rows of those days before and after."""
-    if not store.days() & set(batch_sizes):
-        shards = DayShards.for_session(store.spark, batch_sizes)
-        return 0, store.replace_days_as_arranged(shards.arrange(batch, F.hash("transaction_id")))
-    existing = store.read(batch_sizes)
-    existing_sizes = rows_by_day(existing)
-    merged = merge(existing, batch, DayShards.for_session(store.spark, existing_sizes + batch_sizes))
-    return existing_sizes.total(), store.replace_days_as_arranged(merged)
-
-
 def score_into_store(stores: Stores, days: Iterable[Day] | None = None, rules: RuleSet = STANDARD_RULES) -> Scoring:
     """Score the given cleaned days, or all, and upsert them. Days without rows are passed over."""
     present = stores.cleaned.days() if days is None else stores.cleaned.days() & set(days)
     return upsert_scores(stores.cleaned.read(present), stores.scored, rules) if present else Scoring()
 
 
+def score_after(cleaning: Cleaning, stores: Stores, rules: RuleSet = STANDARD_RULES) -> Scoring:
+    """:func:`score_into_store` for the days just cleaned, with fewer passes over them.
+
+    A merge never takes an id away. So a scored day with just the ids that its cleaned day had before
+    can hold no row without a new version, and isn't searched for any.
+    """
+    sizes = {day: size for day, size in cleaning.day_sizes.items() if day}
+    if not sizes:
+        return Scoring(rows_undated=cleaning.rows_merged)
+    scored_ids = _census(stores.scored.read(sizes))[1] if stores.scored.days() & set(sizes) else {}
+    in_doubt = {day for day, ids in scored_ids.items() if ids != cleaning.earlier_ids.get(day)}
+    scored = _write_scores(stores.cleaned.read(sizes), stores.scored, rules, sizes, in_doubt)
+    return Scoring(frozenset(sizes), scored, cleaning.rows_merged - scored)
+
+
 def upsert_scores(cleaned: DataFrame, store: DayStore, rules: RuleSet = STANDARD_RULES) -> Scoring:
     """Score whole cleaned days into a scored store.
 
     New scores always win, since a late row changes the counts of its neighbours. Scored rows whose
     id is no longer in the cleaned day stay.
     """
-    dated = rows_by_day(cleaned, F.when(is_dated(), F.col("date_partition")))
-    undated = dated.pop(None, 0)
-    if not dated:
+    sizes = rows_by_day(cleaned, F.when(is_dated(), F.col("date_partition")))
+    undated = sizes.pop(None, 0)
+    if not sizes:
         return Scoring(rows_undated=undated)
-    scored = score(cleaned, rules, shards=DayShards.for_session(store.spark, dated))
-    if store.days() & set(dated):
-        stored = store.read(dated)
+    return Scoring(frozenset(sizes), _write_scores(cleaned, store, rules, sizes, store.days() & set(sizes)), undated)
+
+
+def as_kept_in(store: DayStore, rows: DataFrame) -> DataFrame:
+    """The rows with their hour, if the store keeps it."""
+    return add_hour(rows) if HOUR_COLUMN in store.schema.names else rows
+
+
+def _write_scores(
+    cleaned: DataFrame, store: DayStore, rules: RuleSet, sizes: Mapping[Day, int], in_doubt: Collection[Day]
+) -> int:
+    """Replace the scored days, keeping the rows without a new version on the days ``in_doubt``."""
+    scored = as_kept_in(store, score(cleaned, rules, shards=DayShards.for_session(store.spark, sizes)))
+    rows_kept = 0
+    if in_doubt:
+        stored = store.read(in_doubt)
         # There are hardly ever any, so look at the keys before shuffling whole rows.
-        left_over = stored.select(*STORE_KEY).join(cleaned.where(is_dated()), STORE_KEY, "left_anti")
-        if left_over.count():
+        left_over = stored.select(STORE_KEY).join(cleaned.where(is_dated() & on_days(in_doubt)), STORE_KEY, "left_anti")
+        if rows_kept := left_over.count():
             kept = stored.join(left_over, STORE_KEY, "left_semi")
-            scored = scored.unionByName(kept.hint("rebalance", "date_partition"))
-    store.replace_days_as_arranged(scored)
-    return Scoring(frozenset(dated), dated.total(), undated)
+            scored = scored.select(store.schema.names).unionByName(kept.hint("rebalance", "date_partition"))
+    return store.replace_days_as_arranged(scored, sizes) - rows_kept
+
+
+def _census(rows: DataFrame) -> tuple[Counter[Day], dict[Day, int]]:
+    """Each day's number of rows, and a checksum of its ids that doesn't depend on their order."""
+    days = rows.groupBy(day_text()).agg(F.count("*"), F.bit_xor(F.xxhash64("transaction_id"))).collect()
+    return Counter({day: size for day, size, _ in days}), {day: checksum for day, _, checksum in days}

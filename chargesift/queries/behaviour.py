@@ -162,8 +162,10 @@ def uncovered_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNCOVERED_REFUNDS_SQL = f"""
     SELECT date_partition, transaction_id, user_id, merchant, amount, {cents_sql("paid")} AS prior_balance,
-           {cents_sql("refund - greatest(paid, 0)")} AS uncovered_amount
-    FROM (SELECT *, -{EXACT_AMOUNT_SQL} AS refund, coalesce(sum({EXACT_AMOUNT_SQL}) OVER earlier, 0) AS paid
+           {cents_sql("refund - greatest(paid, 0)")} AS uncovered_amount, earlier_purchases,
+           date_partition - (SELECT min(date_partition) FROM ({DATED_SQL})) AS history_days
+    FROM (SELECT *, -{EXACT_AMOUNT_SQL} AS refund, coalesce(sum({EXACT_AMOUNT_SQL}) OVER earlier, 0) AS paid,
+                 count(*) FILTER (amount > 0) OVER earlier AS earlier_purchases
           FROM ({DATED_SQL}) WHERE merchant IS NOT NULL
           WINDOW earlier AS (PARTITION BY user_id, merchant ORDER BY timestamp, transaction_id, date_partition
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))

@@ -1,10 +1,15 @@
 """Inputs and starting states that several runs share, and SQL for the same."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chargesift.operators.scoring import score
 from chargesift.plans.stages import Stores, score_into_store
 from chargesift.scratch import scratch_folder
+from chargesift.sources.catalog import NamedTable
 from chargesift.sources.tables import read_table
 
 
@@ -23,9 +28,9 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(stored(spark, data_dir))
 
 
-def empty_stores(spark: SparkSession) -> Stores:
+def empty_stores(spark: SparkSession, with_hour: bool = False) -> Stores:
     """Stores in a new scratch folder."""
-    return Stores.under(spark, scratch_folder(spark, "stores"))
+    return Stores.under(spark, scratch_folder(spark, "stores"), with_hour)
 
 
 def stores_with_history(spark: SparkSession, data_dir: str, with_scores: bool = True) -> Stores:
@@ -37,6 +42,21 @@ def stores_with_history(spark: SparkSession, data_dir: str, with_scores: bool =
     return stores
 
 
+def unused_table_name(store_name: str) -> str:
+    """A name for a scratch store that no other run has."""
+    return f"{store_name}_transactions_{uuid4().hex}"
+
+
+@contextmanager
+def unregistering(*tables: NamedTable) -> Iterator[None]:
+    """Give up the names of scratch stores when the block ends, since their files won't last."""
+    try:
+        yield
+    finally:
+        for table in tables:
+            table.unregister()
+
+
 STORED_SQL = "SELECT * REPLACE (timestamp AT TIME ZONE 'UTC' AS timestamp) FROM stored_transactions"
 DATED_SQL = f"SELECT * FROM ({STORED_SQL}) WHERE timestamp IS NOT NULL AND date_partition IS NOT NULL"
 SECOND_SQL = "epoch(date_trunc('second', timestamp))::BIGINT"

@@ -64,9 +64,9 @@ def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _JSON_RECORDS_SQL = f"""(
     SELECT {", ".join(f"record ->> '{name}' AS {name}" for name in TRANSACTION_FIELDS)},
-           CASE WHEN record IS NULL THEN line_text END AS bad_line
-    FROM (SELECT line_text, TRY_CAST(line_text AS JSON) AS record FROM ({upload_lines_sql("json")})))"""
-JSON_ROWS_SQL = f"SELECT * EXCLUDE (date_partition) FROM ({typed_sql(_JSON_RECORDS_SQL)})"
+           CASE WHEN record IS NULL THEN line_text END AS bad_line, object_key
+    FROM (SELECT object_key, line_text, TRY_CAST(line_text AS JSON) AS record FROM ({upload_lines_sql("json")})))"""
+JSON_ROWS_SQL = f"SELECT * EXCLUDE (date_partition, object_key) FROM ({typed_sql(_JSON_RECORDS_SQL)})"
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +77,13 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CSV_RECORDS_SQL = f"""(
     SELECT {", ".join(f"if(len(cells) = 13, cells[{n}], NULL) AS {f}" for n, f in enumerate(TRANSACTION_FIELDS, 1))},
-           CASE WHEN len(cells) <> 13 THEN line_text END AS bad_line
-    FROM (SELECT line_text,
+           CASE WHEN len(cells) <> 13 THEN line_text END AS bad_line, object_key
+    FROM (SELECT object_key, line_text,
                  [nullif(if(prefix(cell, '"'), replace(cell[2:-2], '""', '"'), cell), '')
                   FOR cell IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS cells
           FROM ({upload_lines_sql("csv")}) WHERE line_no <> 1))"""
-CSV_ROWS_SQL = f"SELECT * EXCLUDE (date_partition) FROM ({typed_sql(_CSV_RECORDS_SQL)})"
+CSV_ROWS_SQL = f"SELECT * EXCLUDE (date_partition, object_key) FROM ({typed_sql(_CSV_RECORDS_SQL)})"
+FILE_ROWS_SQL = typed_sql(f"(FROM {_JSON_RECORDS_SQL} UNION ALL FROM {_CSV_RECORDS_SQL})")
 
 
 def type_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Reports and trends over the scored transactions."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +8,21 @@ from chargesift.analytics.sql_reports import run_report
 from chargesift.plans import runs
 from chargesift.plans.stages import upsert_scores
 from chargesift.queries.cleaning import survivors_sql
-from chargesift.queries.common import EXACT_AMOUNT_SQL, cents_sql, empty_stores, quotient_sql, scored, stored, total_sql
+from chargesift.queries.common import (
+    EXACT_AMOUNT_SQL,
+    cents_sql,
+    empty_stores,
+    quotient_sql,
+    scored,
+    stored,
+    total_sql,
+    unregistering,
+    unused_table_name,
+)
 from chargesift.queries.ingest import CSV_ROWS_SQL, IS_VALID_SQL, JSON_ROWS_SQL, restored_zone
 from chargesift.queries.scoring import SCORED_SQL, around_latest_day, scores_sql
-from chargesift.scratch import scratch_folder
-from chargesift.sources.catalog import discover_days, register_store
-from chargesift.sources.day_store import DayStore
+from chargesift.scratch import materialize, scratch_folder
+from chargesift.sources.catalog import register_store
 from chargesift.sources.tables import create_table
 
 FLAGS_SQL = "count(*) FILTER (is_flagged_fraud)"
@@ -86,10 +93,12 @@ def registered_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     history, store = stored(spark, data_dir).where("timestamp IS NOT NULL"), empty_stores(spark).scored
     first_day, last_day = around_latest_day(history, 1 - trends.WEEK_DAYS, 0)
     upsert_scores(history.where(F.col("date_partition") < last_day), store)
-    table = _register(store)
-    upsert_scores(history.where(F.col("date_partition") == last_day), store)
-    discover_days(spark, table)
-    return run_report(spark, "daily_summary", table, first_day, last_day)
+    table = register_store(store, unused_table_name("scored"))
+    with unregistering(table):
+        upsert_scores(history.where(F.col("date_partition") == last_day), store)
+        table.refresh()
+        report = materialize(run_report(spark, "daily_summary", table.name, first_day, last_day))
+    return report.orderBy(F.desc("date_partition"))
 
 
 LAST_WEEK_SUMMARY_SQL = f"""
@@ -101,7 +110,9 @@ def files_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole path: JSON and CSV files through both stores to the daily report on a named table."""
     stores = empty_stores(spark)
     runs.reload(restored_zone(spark, data_dir, "json", "csv"), stores)
-    return run_report(spark, "daily_summary", _register(stores.scored))
+    table = register_store(stores.scored, unused_table_name("scored"))
+    with unregistering(table):
+        return materialize(run_report(spark, "daily_summary", table.name)).orderBy(F.desc("date_partition"))
 
 
 _VALID_FILE_ROWS_SQL = f"""
@@ -197,10 +208,3 @@ SCORE_DRIFT_SQL = f"""
     SELECT date_partition, total_txns, baseline_txns,
            CASE WHEN baseline_txns > 0 THEN sum((p - q) * ln(p / q)) END AS stability_index
     FROM bins GROUP BY date_partition, total_txns, baseline_txns"""
-
-
-def _register(store: DayStore) -> str:
-    """Register a scratch store under a name that no other run has, and return the name."""
-    table = f"scored_transactions_{uuid4().hex}"
-    register_store(store, table)
-    return table

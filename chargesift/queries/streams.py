@@ -3,27 +3,40 @@
 Every job is stopped after each portion and resumed from its checkpoint for the next.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargesift.models.classifier import ROW_FEATURES, train
-from chargesift.operators.cleaning import ONCE_PER_DAY, clean
+from chargesift.operators.cleaning import HOUR_COLUMN, ONCE_PER_DAY, clean
 from chargesift.operators.scoring import SCORE_COLUMNS
+from chargesift.plans.run_files import file_outcomes
 from chargesift.plans.runs import RunStopped
 from chargesift.queries.behaviour import sessions_sql
 from chargesift.queries.cleaning import merged_sql
-from chargesift.queries.common import DATED_SQL, STORED_SQL, empty_stores, raw, stored, stores_with_history, total_sql
-from chargesift.queries.ingest import VALID_ROWS_SQL
+from chargesift.queries.common import (
+    DATED_SQL,
+    STORED_SQL,
+    empty_stores,
+    raw,
+    stored,
+    stores_with_history,
+    total_sql,
+    unregistering,
+    unused_table_name,
+)
+from chargesift.queries.ingest import FILE_ROWS_SQL, IS_VALID_SQL, VALID_ROWS_SQL
 from chargesift.queries.operations import ROUTED_NOTICES_SQL
-from chargesift.queries.reports import per_day_sql
+from chargesift.queries.reports import FLAGS_SQL, per_day_sql
 from chargesift.queries.scoring import SCORED_ACROSS_DAYS_SQL, listed_sql, scores_sql
 from chargesift.schemas import STORE_KEY
-from chargesift.scratch import scratch_folder
+from chargesift.scratch import materialize, scratch_folder
 from chargesift.sources.day_store import DayStore
-from chargesift.sources.raw_zone import TRANSACTION_FOLDER, read_uploads
+from chargesift.sources.raw_zone import TRANSACTION_FOLDER, parse_lines, read_uploads
 from chargesift.sources.tables import read_table
 from chargesift.streaming import feeds
 from chargesift.streaming.arrivals import DAILY_REPORT, score_arrivals
@@ -53,13 +66,10 @@ def stream_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, uploads = _upload_files(spark, data_dir)
     portions_cleaned = count(1)
     stopping_job = score_arrivals(uploads, stores, stop_requested=lambda: next(portions_cleaned) == 2)
-    try:
+    with _expecting_stop():
         for _ in range(2):
             replay.deliver()
             catch_up(spark, stopping_job, checkpoint)
-    except StreamingQueryException as error:
-        if RunStopped.__name__ not in str(error):
-            raise
     while replay.has_more:
         replay.deliver()
     catch_up(spark, score_arrivals(uploads, stores), checkpoint)
@@ -69,6 +79,57 @@ def stream_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTORY_AND_STREAMED_SCORES_SQL = scores_sql(merged_sql(STORED_SQL, VALID_ROWS_SQL))
 
 
+def stream_file_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded file with its bucket, its run and its row counts, after a drill in which one run fails once."""
+    lines, stores = read_table(spark, data_dir, "landed_lines"), empty_stores(spark)
+    [first_file] = parse_lines(lines).agg(F.min("object_key")).first()
+    portion = F.when(F.col("object_key") == first_file, 0).otherwise(F.pmod(F.xxhash64("object_key"), F.lit(3)))
+    replay, checkpoint = Replay(lines, portion, numbered=True), scratch_folder(spark, "progress")
+    attempts, notices = count(1), read_table(spark, data_dir, "arrival_events")
+    uploads = parse_lines(replay.stream())
+    job = score_arrivals(uploads, stores, notices=notices, stop_requested=lambda: next(attempts) == 1)
+    while replay.has_more:
+        replay.deliver()
+        with _expecting_stop():
+            catch_up(spark, job, checkpoint)
+    catch_up(spark, job, checkpoint)
+    return file_outcomes(stores)
+
+
+FILE_COUNTS_SQL = f"""
+    SELECT object_key, (SELECT min(detail.bucket.name) FROM arrival_events WHERE detail.object.key = object_key)
+           AS bucket_name, count(*) AS rows_read, count(bad_line) AS rows_broken,
+           count(*) FILTER ({IS_VALID_SQL}) AS rows_valid
+    FROM ({FILE_ROWS_SQL}) GROUP BY object_key"""
+
+
+def stream_publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep both stores, with each row's hour, current as named tables, and count their hours through the names."""
+    names = {store: unused_table_name(store) for store in ("cleaned", "scored")}
+    stores = empty_stores(spark, with_hour=True).published_as(*names.values())
+
+    def hours_of(store: str, fraud_count: Column) -> DataFrame:
+        by_hour = spark.table(names[store]).groupBy(F.lit(store).alias("store_name"), "date_partition", HOUR_COLUMN)
+        figures = {"row_count": F.count("*"), "latest_at": F.max("timestamp"), "fraud_count": fraud_count}
+        return by_hour.agg(*(figure.alias(name) for name, figure in figures.items()))
+
+    with unregistering(*stores.named_tables):
+        replay, uploads = _upload_files(spark, data_dir)
+        run_replayed(spark, score_arrivals(uploads, stores), replay)
+        cleaned = hours_of("cleaned", F.lit(None).cast("long"))
+        return materialize(cleaned.unionByName(hours_of("scored", F.count_if("is_flagged_fraud"))))
+
+
+HOURS_OF_STORES_SQL = " UNION ALL ".join(
+    f"""SELECT '{store}' AS store_name, date_partition, hour(timestamp) AS hour_partition, count(*) AS row_count,
+               max(timestamp) AS latest_at, {fraud_count} AS fraud_count FROM ({rows}) GROUP BY 1, 2, 3"""
+    for store, rows, fraud_count in [
+        ("cleaned", merged_sql(VALID_ROWS_SQL), "NULL"),
+        ("scored", STREAMED_SCORES_SQL, FLAGS_SQL),
+    ]
+)
+
+
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report, kept current as files arrive and corrected when late rows come."""
     report = DayStore(spark, scratch_folder(spark, "daily-report"), DAILY_REPORT)
@@ -81,14 +142,14 @@ STREAMED_DAILY_SUMMARY_SQL = per_day_sql(STREAMED_SCORES_SQL)
 
 
 def stream_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score only days that are still open, and divert later rows to a backfill.
+    """Score only the days that are still open for each user, and divert later rows to a backfill.
 
     One row per ``route``, day and transaction: ``scored`` with its scores, or ``backfill`` without,
     if it came after its day was closed or has no date. A late copy of a scored row has both.
     """
     stores, closing = empty_stores(spark), Closing.under(spark, scratch_folder(spark, "closing"))
-    replay, uploads = _upload_files(spark, data_dir)
-    run_replayed(spark, score_open_days(uploads, stores, closing), replay)
+    replay = _raw_replay(spark, data_dir)
+    run_replayed(spark, score_open_days(replay.stream(), stores, closing), replay)
     on_time = stores.scored.read().withColumn("route", F.lit("scored"))
     diverted = clean(closing.diverted.read(), ONCE_PER_DAY).withColumn("route", F.lit("backfill"))
     rows = on_time.unionByName(diverted, allowMissingColumns=True)
@@ -180,6 +241,16 @@ ARRIVAL_LATENCY_SQL = f"""
           FROM ({ROUTED_NOTICES_SQL}) AS notice WHERE action = 'process')"""
 
 
+@contextmanager
+def _expecting_stop() -> Iterator[None]:
+    """Let the stop of a drill end the block. Any other failure is raised."""
+    try:
+        yield
+    except StreamingQueryException as error:
+        if RunStopped.__name__ not in str(error):
+            raise
+
+
 def _raw_replay(spark: SparkSession, data_dir: str) -> Replay:
     """The raw table in the order of its uploads."""
     return Replay(raw(spark, data_dir), upload_time())

@@ -98,6 +98,9 @@ INPUT_TABLES = {
         polled_at=TimestampType(),
         run_state=StringType(),
     ),
+    "fraud_reports": struct_of(
+        report_id=LongType(), transaction_id=StringType(), reported_at=TimestampType(), is_fraud=BooleanType()
+    ),
     "risk_listings": struct_of(country=StringType(), listed_from=DateType(), listed_until=DateType()),
     "rule_sets": struct_of(
         rule_set_id=LongType(),

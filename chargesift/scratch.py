@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -21,6 +22,7 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 _folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +53,7 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
+    _made_in_block.get([]).append(folder)
     with session_settings(spark, _STEP_SETTINGS):
         rows.write.mode("append").parquet(folder, compression=compression)
     table = spark.read.schema(rows.schema).parquet(folder)
@@ -69,9 +72,19 @@ def release(*tables: DataFrame) -> None:
     """Free tables from :func:`materialize` that no plan will read again. Other DataFrames are left alone."""
     for table in tables:
         if folder := _folder_of_table.pop(table, None):
-            file_system, path = files.locate(table.sparkSession, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            files.discard(table.sparkSession, folder)
+
+
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Free, when the block ends, all that this thread has materialized within it. An endless job needs that."""
+    token = _made_in_block.set(folders := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            files.discard(spark, folder)
 
 
 @contextmanager

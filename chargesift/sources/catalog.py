@@ -1,6 +1,7 @@
 """Named tables, for jobs and people that work in SQL."""
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,28 @@ from chargesift.sources import files
 from chargesift.sources.day_store import DayStore
 
 
-def read_raw_table(spark: SparkSession, table: str) -> DataFrame:
-    """The transaction fields of a named table as text, whatever order and types it gives them."""
-    return spark.table(table).select([F.col(name).cast("string") for name in TRANSACTION_FIELDS])
+@dataclass(frozen=True)
+class NamedTable:
+    """The name of a registered store, and the session in which it is queried."""
 
+    spark: SparkSession
+    name: str
 
-def register_store(store: DayStore, table: str) -> None:
+    def refresh(self) -> None:
+        """Show the days as they are now, after some were added, replaced or emptied."""
+        self.spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", args={"table": self.name})
+
+    def unregister(self) -> None:
+        """Give up the name. The files stay."""
+        self.spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": self.name})
+
+
+def read_raw_table(spark: SparkSession, table: str, *more: str) -> DataFrame:
+    """The transaction fields of a named table, and any ``more``, as text, whatever order and types it gives them."""
+    return spark.table(table).select([F.col(name).cast("string") for name in (*TRANSACTION_FIELDS, *more)])
+
+
+def register_store(store: DayStore, table: str) -> NamedTable:
     """Expose a store as an external table partitioned by day. Dropping the table keeps the files.
 
     Registering a store again only brings its days up to date. A name in use for other data is an error.
@@ -31,9 +48,6 @@ def register_store(store: DayStore, table: str) -> None:
     location = json.loads(description).get("location")
     if not location or files.qualified(spark, location) != names["path"]:
         raise ValueError(f"The name {table} is taken by a table that isn't at {store.path}.")
-    discover_days(spark, table)
-
-
-def discover_days(spark: SparkSession, table: str) -> None:
-    """Make days that were added or replaced since registration visible in the table."""
-    spark.catalog.recoverPartitions(table)
+    named = NamedTable(spark, table)
+    named.refresh()
+    return named

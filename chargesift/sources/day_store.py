@@ -1,8 +1,17 @@
-"""A Parquet table that is read and replaced a day at a time."""
+"""A Parquet table that is read and replaced a day at a time.
+
+Spark overwrites a day by deleting its folder and then renaming the new one, and a stop in between would
+lose the day. So days that exist are replaced by a *swap*: the new rows are staged in a hidden folder, a
+marker file opens the swap, the days are overwritten from the staged rows, and the marker is closed. While
+a swap is open, reads take its days from the staged rows, and the next writer completes it. So a store
+shows all of a replacement or none, wherever a stop falls.
+"""
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from chargesift.operators.skew import attach
 from chargesift.schemas import struct_of
 from chargesift.scratch import cached
+from chargesift.session import session_settings
 from chargesift.sources import files
 from chargesift.sources.tables import no_rows
 
@@ -21,6 +31,10 @@ Day = str | None
 MAX_ROWS_PER_FILE = 500_000
 
 _NULL_DAY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_SWAP_PREFIX, _OPEN, _CLOSED = "_swap-", ".open", ".closed"
+_MAX_LOOSE_FILES = 8
+# Copying staged days with these keeps their files as they were arranged.
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 
 def day_text(column: str = "date_partition") -> Column:
@@ -61,41 +75,77 @@ class DayStore:
 
     def days(self) -> set[Day]:
         """The days that have a folder. A store that doesn't exist yet has none."""
-        pairs = (name.partition("=") for name in files.child_names(self.spark, self.path))
-        return {None if day == _NULL_DAY_NAME else day for column, _, day in pairs if column == self.day_column}
+        return set(self._roots())
 
     def read(self, days: Iterable[Day] | None = None, with_origin: bool = False) -> DataFrame:
         """The rows of the given days, or of all. The files of other days aren't even listed.
 
         ``with_origin`` adds the name of each row's ``file`` and its ``row_in_file``, from 0.
         """
-        present = self.days() if days is None else self.days() & set(days)
+        roots = self._roots()
+        present = set(roots) if days is None else set(roots) & set(days)
         if not present:
             schema = struct_of(self.schema, file=StringType(), row_in_file=LongType()) if with_origin else self.schema
             return no_rows(self.spark, schema)
         origin = ["_metadata.file_name AS file", "_metadata.row_index AS row_in_file"] if with_origin else []
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*sorted(map(self._folder, present))).selectExpr(*self.schema.names, *origin)
 
-    def file_count(self, day: Day) -> int:
-        """The number of data files in a day's folder, empty ones included."""
-        return files.count_data_files(self.spark, self._folder(day))
+        def read_under(root: str) -> DataFrame:
+            folders = sorted(self._folder(root, day) for day in present if roots[day] == root)
+            reader = self.spark.read.schema(self.schema).option("basePath", root)
+            return reader.parquet(*folders).selectExpr(*self.schema.names, *origin)
+
+        return reduce(DataFrame.unionByName, map(read_under, {roots[day] for day in present}))
 
-    def replace_days(self, rows: DataFrame) -> int:
-        """Make ``rows`` the content of the days they fall on, and return their number.
+    def file_counts(self, days: Iterable[Day]) -> dict[Day, int]:
+        """The number of data files in each of these days' folders, empty files included."""
+        roots = self._roots()
+        return {day: files.count_data_files(self.spark, self._folder(roots[day], day)) for day in days}
 
-        A small day becomes one file, and a large one is spread over as many tasks as it needs.
-        ``rows`` may come from this store: the old files go only after all tasks have succeeded.
+    def replace_days(self, rows: DataFrame, days: Collection[Day] | None = None) -> int:
+        """Make ``rows`` the content of the days they fall on, all at once, and return their number.
+
+        A small day becomes one file, and a large one is spread over as many tasks as it needs. ``rows``
+        may come from this store. ``days``, if given, must include all their days; any other in it is
+        left without rows and disappears. Knowing that all days are new saves the swap.
         """
-        return self.replace_days_as_arranged(rows.to(self.schema).hint("rebalance", self.day_column))
+        return self.replace_days_as_arranged(rows.to(self.schema).hint("rebalance", self.day_column), days)
 
-    def replace_days_as_arranged(self, rows: DataFrame, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
+    def replace_days_as_arranged(
+        self, rows: DataFrame, days: Collection[Day] | None = None, max_rows_per_file: int = MAX_ROWS_PER_FILE
+    ) -> int:
         """Like :meth:`replace_days` without the shuffle: each task writes the rows it holds."""
+        self.complete_swap()
         written = Observation()
         counted = rows.to(self.schema).observe(written, F.count("*").alias("rows"))
-        self._replace_folders(counted, [self.day_column], max_rows_per_file)
+        at_risk = self.days() if days is None else self.days() & set(days)
+        if at_risk:
+            staged = f"{self.path}/{_SWAP_PREFIX}{uuid4().hex}"
+            self._write(counted, staged, "append", max_rows_per_file)
+            for day in at_risk & set(days or ()) - self._days_under(staged):
+                files.make_folder(self.spark, self._folder(staged, day))
+            files.write_bytes(self.spark, staged + _OPEN, b"")
+            self.complete_swap()
+            files.discard(self.spark, staged)
+            files.discard(self.spark, staged + _CLOSED)
+        else:
+            self._write(counted, self.path, "overwrite", max_rows_per_file)
         return written.get["rows"]
 
+    def complete_swap(self) -> None:
+        """Carry out the open swap, if there is one. Doing so twice does no harm.
+
+        The old files of a day that is left without rows are kept in a hidden folder.
+        """
+        if staged := self._open_swap(files.child_names(self.spark, self.path)):
+            source = replace(self, path=staged)
+            filled = {day for day, count in source.file_counts(source.days()).items() if count}
+            with session_settings(self.spark, _ONE_TASK_PER_FILE):
+                self._write(source.read(filled), self.path, "overwrite", max_rows_per_file=0)
+            for day in self._days_under(self.path) & source.days() - filled:
+                files.make_folder(self.spark, f"{staged}.emptied")
+                files.move(self.spark, self._folder(self.path, day), self._folder(f"{staged}.emptied", day))
+            files.move(self.spark, staged + _OPEN, staged + _CLOSED)
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, each in place of the stored row of its day with the same key."""
         with cached(rows.to(self.schema)) as updates:
@@ -103,19 +153,55 @@ class DayStore:
             if days:
                 identity = list(dict.fromkeys([self.day_column, *key]))
                 kept = attach(self.read(days), updates.select(identity), identity, "left_anti")
-                self.replace_days(kept.unionByName(updates))
+                self.replace_days(kept.unionByName(updates), days)
+
+    def add_to_set(self, rows: DataFrame) -> None:
+        """Append to a store in which a row counts once however often it stands there, so readers use ``distinct``.
+
+        That makes it harmless to add a stream's portion twice. A day that has gathered many small files is
+        folded together. ``rows`` should be cheap to scan twice.
+        """
+        self.complete_swap()
+        growing = self.days() & days_of(rows, self.day_column)
+        self._write(rows.to(self.schema).hint("rebalance", self.day_column), self.path, "append")
+        if counts := {day: count for day, count in self.file_counts(growing).items() if count > _MAX_LOOSE_FILES}:
+            sizes = rows_by_day(self.read(counts), self.day_column)
+            if loose := {day for day in counts if counts[day] > _MAX_LOOSE_FILES + 2 * sizes[day] / MAX_ROWS_PER_FILE}:
+                self.replace_days(self.read(loose).distinct(), loose)
 
     def add_portion(self, rows: DataFrame, portion_id: int) -> None:
         """Add a stream's portion in subfolders of its own, so that adding it again replaces it.
 
-        A store is filled either only this way or never.
+        A store is filled either only this way or never. Its schema may end in the ``portion`` number.
         """
         arranged = rows.to(self.schema).hint("rebalance", self.day_column).withColumn("portion", F.lit(portion_id))
-        self._replace_folders(arranged, [self.day_column, "portion"], MAX_ROWS_PER_FILE)
+        self._write(arranged, self.path, "overwrite", levels=["portion"])
 
-    def _replace_folders(self, rows: DataFrame, levels: Sequence[str], max_rows_per_file: int) -> None:
+    def _write(
+        self, rows: DataFrame, root: str, mode: str, max_rows_per_file: int = MAX_ROWS_PER_FILE, levels: Sequence = ()
+    ) -> None:
         writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file)
-        writer.mode("overwrite").partitionBy(*levels).parquet(self.path)
+        writer.mode(mode).partitionBy(self.day_column, *levels).parquet(root)
+
+    def _roots(self) -> dict[Day, str]:
+        """For each day, the folder under which its rows are: the store's own, or that of the open swap."""
+        names = files.child_names(self.spark, self.path)
+        roots = dict.fromkeys(self._days_named(names), self.path)
+        if staged := self._open_swap(names):
+            for day in self._days_under(staged):
+                roots[day] = staged if files.count_data_files(self.spark, self._folder(staged, day)) else None
+        return {day: root for day, root in roots.items() if root}
+
+    def _open_swap(self, names: Iterable[str]) -> str | None:
+        markers = (name for name in names if name.startswith(_SWAP_PREFIX) and name.endswith(_OPEN))
+        return next((f"{self.path}/{name.removesuffix(_OPEN)}" for name in markers), None)
+
+    def _days_under(self, root: str) -> set[Day]:
+        return self._days_named(files.child_names(self.spark, root))
+
+    def _days_named(self, names: Iterable[str]) -> set[Day]:
+        pairs = (name.partition("=") for name in names)
+        return {None if day == _NULL_DAY_NAME else day for column, _, day in pairs if column == self.day_column}
 
-    def _folder(self, day: Day) -> str:
-        return f"{self.path}/{self.day_column}={day or _NULL_DAY_NAME}"
+    def _folder(self, root: str, day: Day) -> str:
+        return f"{root}/{self.day_column}={day or _NULL_DAY_NAME}"

@@ -43,6 +43,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def discard(spark: SparkSession, made: str) -> None:
+    """Remove a file or folder that the caller has made itself, under a fresh name, in this run."""
+    file_system, path = locate(spark, made)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small new file. An existing one is an error and stays as it is."""
     file_system, path = locate(spark, location)

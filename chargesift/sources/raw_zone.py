@@ -19,6 +19,9 @@ TRANSACTION_FOLDER = "raw/transactions"
 FORMATS = ("json", "csv")
 
 _BROKEN_LINE = "_broken_line"
+_PARSED = struct_of(RAW, **{_BROKEN_LINE: StringType()})
+_LENIENT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BROKEN_LINE}
+_URI = "^[^:/]+:(?://([^/]*))?/(.*)$"
 _FORMAT_OPTIONS = {
     "json": {},
     # Quotes are escaped by doubling. Pruning is off since it hides records of the wrong length.
@@ -50,35 +53,60 @@ def read_landed(reader: DataFrameReader, zone: str) -> DataFrame:
     return reader.schema(LANDED).json(f"{zone}/{TRANSACTION_FOLDER}")
 
 
-def read_uploads(reader: DataFrameReader | DataStreamReader, zone: str, file_format: str) -> DataFrame:
+def read_uploads(
+    reader: DataFrameReader | DataStreamReader, zone: str, file_format: str, with_origin: bool = False
+) -> DataFrame:
     """One row per non-blank line of the zone's transaction uploads in one format.
 
     Pass ``spark.read`` for all files, or ``spark.readStream`` for each file once as it arrives.
     Other files are dropped from the listing and never opened. A line that can't be parsed gives
-    null fields and its text in ``bad_line``.
+    null fields and its text in ``bad_line``. ``with_origin`` adds the file's ``object_key`` and
+    ``bucket_name``, by which a run reports the files it has read.
     """
     path = F.col("_metadata.file_path")
     has_format = path.endswith(f".{file_format}") | path.contains(f".{file_format}/part-")
     lines = (
         reader.format(file_format)
-        .schema(struct_of(RAW, **{_BROKEN_LINE: StringType()}))
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_BROKEN_LINE, recursiveFileLookup="true")
-        .options(**_FORMAT_OPTIONS[file_format])
+        .schema(_PARSED)
+        .options(**_LENIENT, **_FORMAT_OPTIONS[file_format], recursiveFileLookup="true")
         .load(zone)
         .where(is_transaction_upload(path) & has_format)
     )
-    is_whole = F.col(_BROKEN_LINE).isNull()
-    # Spark refuses a scan of the broken lines alone, so bad_line is made to depend on a field too.
-    bad_line = F.when(~is_whole | F.col("transaction_id").isNull(), F.col(_BROKEN_LINE))
-    fields = [F.when(is_whole, F.col(name)).alias(name) for name in TRANSACTION_FIELDS]
-    return lines.select(*fields, bad_line.alias("bad_line"))
+    # File paths are URIs, in which a plus sign stands for itself.
+    key = F.url_decode(F.replace(F.regexp_extract(path, _URI, 2), F.lit("+"), F.lit("%2B")))
+    origin = [key.alias("object_key"), F.nullif(F.regexp_extract(path, _URI, 1), F.lit("")).alias("bucket_name")]
+    return lines.select(*_fields_or_bad_line(), *(origin if with_origin else []))
 
 
 def read_zone(
-    reader: DataFrameReader | DataStreamReader, zone: str, formats: Sequence[str] = FORMATS
+    reader: DataFrameReader | DataStreamReader, zone: str, formats: Sequence[str] = FORMATS, with_origin: bool = False
 ) -> DataFrame:
     """:func:`read_uploads` for several formats at once."""
-    return reduce(DataFrame.unionByName, (read_uploads(reader, zone, name) for name in formats))
+    return reduce(DataFrame.unionByName, (read_uploads(reader, zone, name, with_origin) for name in formats))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """:func:`read_zone` with origin, for a table or stream of ``object_key``, ``line_no`` and ``line_text``.
+
+    Lines don't tell their bucket, so it is null.
+    """
+    key, text = F.col("object_key"), F.col("line_text")
+    is_json = key.endswith(".json")
+    is_record = (is_json | key.endswith(".csv") & (F.col("line_no") != 1)) & text.rlike(r"\S")
+    as_csv = F.from_csv(text, _PARSED.toDDL(), _LENIENT | _FORMAT_OPTIONS["csv"])
+    parsed = F.when(is_json, F.from_json(text, _PARSED, _LENIENT)).otherwise(as_csv)
+    return (
+        lines.where(is_transaction_upload(key) & is_record)
+        .select("object_key", F.inline(F.array(parsed)))
+        .select(*_fields_or_bad_line(), "object_key", F.lit(None).cast("string").alias("bucket_name"))
+    )
+
+
+def _fields_or_bad_line() -> list[Column]:
+    is_whole = F.col(_BROKEN_LINE).isNull()
+    # Spark refuses a scan of the broken lines alone, so bad_line is made to depend on a field too.
+    bad_line = F.when(~is_whole | F.col("transaction_id").isNull(), F.col(_BROKEN_LINE))
+    return [*(F.when(is_whole, F.col(name)).alias(name) for name in TRANSACTION_FIELDS), bad_line.alias("bad_line")]
 
 
 def restore_uploads(lines: DataFrame, zone: str, formats: Sequence[str] = FORMATS) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargesift.schemas import INPUT_TABLES
+from chargesift.sources import files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +28,11 @@ def append_to_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_growing_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table of :func:`append_to_table`. Until the first rows are added, it is empty."""
+    return spark.read.schema(schema).parquet(path) if files.child_names(spark, path) else no_rows(spark, schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and so drops from any plan."""
     return spark.createDataFrame([], schema).limit(0)

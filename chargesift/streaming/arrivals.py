@@ -31,15 +31,17 @@ def score_arrivals(
     *,
     daily_report: DayStore | None = None,
     stop_requested: Callable[[], bool] | None = None,
+    notices: DataFrame | None = None,
 ) -> DataStreamWriter:
     """Keep both stores, and ``daily_report`` if given, current with a stream of raw rows.
 
     The stores are the only state, so no row is ever too late. Portions run one after the other,
-    so uploads that arrive together can't overwrite each other's days.
+    so uploads that arrive together can't overwrite each other's days. Where the rows name their
+    files, :mod:`chargesift.plans.run_files` records those, with buckets from the table ``notices``.
     """
 
     def process(portion: DataFrame, portion_id: int) -> None:
-        report = process_portion(portion, portion_id, stores, rules, stop_requested)
+        report = process_portion(portion, portion_id, stores, rules, stop_requested, notices)
         if daily_report and report.scoring.days:
             rescored = stores.scored.in_session(portion.sparkSession).read(report.scoring.days)
             daily_report.replace_days(daily_summary(rescored))
@@ -53,6 +55,7 @@ def process_portion(
     stores: Stores,
     rules: RuleSet = STANDARD_RULES,
     stop_requested: Callable[[], bool] | None = None,
+    notices: DataFrame | None = None,
 ) -> RunReport:
     """Take one portion through both stores.
 
@@ -66,4 +69,5 @@ def process_portion(
         key=ONCE_PER_DAY,
         run_id=f"portion-{portion_id}",
         stop_requested=stop_requested,
+        notices=notices,
     )

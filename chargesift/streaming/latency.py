@@ -42,14 +42,14 @@ def track_latency(
     successes = polls.where(is_scoring_success()).select("event_id", "polled_at", possible_days)
     in_time = _micros_until("polled_at").between(0, deadline_seconds * MICROS_PER_SECOND)
 
-    def process(portion: DataFrame, portion_id: int) -> None:
+    def process(portion: DataFrame, _portion_id: int) -> None:
         latencies = _latency_store(portion.sparkSession, folder)
         success_log = DayStore(portion.sparkSession, f"{folder}/successes", _SUCCESSES)
         with cached(portion) as news:
             days = days_of(news)
             if not days:
                 return
-            success_log.add_portion(news.where("polled_at IS NOT NULL").distinct(), portion_id)
+            success_log.add_to_set(news.where("polled_at IS NOT NULL"))
             known = latencies.read(days).unionByName(news.where("polled_at IS NULL"), allowMissingColumns=True)
             latencies.replace_days(
                 attach(success_log.read(days), known.select(notices.columns).distinct(), ["event_id", "date_partition"])

@@ -1,103 +1,126 @@
 """Scoring an endless stream at a cost per portion that doesn't grow with its age.
 
-Each user's past is closed a day at a time, once the stream has moved on by an allowed delay. The
-rules never count across days, so the scores of a closed day are final: it isn't read or written
-again, and nothing about it is kept in memory. Rows that come for it all the same are diverted to a
-table, from which :func:`absorb_diverted` backfills them when it suits.
+Each user's past is closed a day at a time, once that user's own rows have moved on by an allowed delay.
+The rules never count across users or days, so the scores of a closed day are final, and nothing about it
+is kept in memory. Rows that come for it all the same are diverted to a table, from which
+:func:`absorb_diverted` backfills them when it suits.
+
+The route of a row depends only on the row and on its user's rows in earlier portions: not on other users,
+the size of a portion or the clock. So a replay routes every row as the first run did.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import DateType, LongType, StringType
 
 from chargesift.functions.clock import utc_date
-from chargesift.functions.parsing import parse_timestamp
-from chargesift.operators.cleaning import ONCE_PER_DAY
+from chargesift.functions.parsing import parse_timestamp, parse_upload_date
+from chargesift.operators.cleaning import ONCE_PER_DAY, valid_rows
+from chargesift.operators.skew import attach
 from chargesift.plans.runs import RunReport, clean_and_score
 from chargesift.plans.stages import Stores
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import RAW, struct_of
-from chargesift.scratch import cached
-from chargesift.sources.day_store import Day, DayStore, rows_by_day
-from chargesift.sources.tables import single_row
+from chargesift.scratch import materialize
+from chargesift.sources.day_store import Day, DayStore, day_text, days_of
+from chargesift.sources.tables import append_to_table, read_growing_table
 from chargesift.streaming.arrivals import process_portion
+from chargesift.streaming.runner import for_each_portion
 
-# The stream has reached a day once this share of a portion is dated on or after it. The plain
-# maximum would let a single row with a wrong date close days that are still filling.
-_SHARE_TO_REACH_A_DAY = 0.01
+_DIVERTED = struct_of(RAW, date_partition=DateType(), portion=LongType())
+_PROGRESS = struct_of(user_id=StringType(), portion=LongType(), reached=DateType())
+_ABSORBED = struct_of(date_partition=DateType(), portion=LongType())
 
 
 @dataclass(frozen=True)
 class Closing:
-    """The records of the job: diverted raw rows by day, and which portion closed which days."""
+    """The records of the job.
+
+    ``diverted`` holds raw rows by day and portion, and the table at ``absorbed`` the last portion of each
+    day that has been backfilled. ``progress`` tells for each day which users reached it, and in which portion.
+    """
 
     diverted: DayStore
-    horizons: DayStore
+    progress: DayStore
+    absorbed: str
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "Closing":
-        """Both records in one folder."""
-        horizons = struct_of(set_by_portion=LongType(), first_open_day=DateType())
+        """All records in one folder."""
         return cls(
-            DayStore(spark, f"{folder}/diverted", struct_of(RAW, date_partition=DateType())),
-            DayStore(spark, f"{folder}/horizons", horizons, "first_open_day"),
+            DayStore(spark, f"{folder}/diverted", _DIVERTED),
+            DayStore(spark, f"{folder}/progress", _PROGRESS, "reached"),
+            f"{folder}/absorbed",
         )
 
-    def first_open_day(self, portion_id: int) -> date:
-        """The earliest day open to a portion. Only earlier ones count, so a second try gets the same."""
-        # Horizons only advance, and at most the latest one can be this portion's own.
-        earlier = self.horizons.read(sorted(self.horizons.days())[-2:]).where(F.col("set_by_portion") < portion_id)
-        return earlier.agg(F.max("first_open_day")).first()[0] or date.min
-
-    def close_before(self, day: date, portion_id: int) -> None:
-        """Record that a portion has closed all days before ``day``."""
-        horizon = {"set_by_portion": portion_id, "first_open_day": day.isoformat()}
-        self.horizons.replace_days_as_arranged(single_row(self.horizons.spark, horizon, self.horizons.schema))
+    def waiting(self, days: Iterable[Day] | None = None) -> DataFrame:
+        """The diverted rows that haven't been backfilled. The files of the others aren't opened."""
+        marks = read_growing_table(self.diverted.spark, self.absorbed, _ABSORBED).groupBy(day_text()).max("portion")
+        through = F.create_map(*(F.lit(value) for day, portion in marks.collect() for value in (day or "", portion)))
+        last_absorbed = through.cast("map<string, bigint>")[F.coalesce(day_text(), F.lit(""))]
+        return self.diverted.read(days).where(F.col("portion") > F.coalesce(last_absorbed, F.lit(-1)))
 
 
 def score_open_days(
-    uploads: DataFrame, stores: Stores, closing: Closing, allowed_delay_days: int = 1, rules: RuleSet = STANDARD_RULES
+    uploads: DataFrame,
+    stores: Stores,
+    closing: Closing,
+    allowed_delay_days: int = 1,
+    max_age_days: int = 7,
+    rules: RuleSet = STANDARD_RULES,
 ) -> DataStreamWriter:
-    """Clean and score the raw rows of open days, and divert all others.
+    """Clean and score the raw rows of days that are open for their user, and divert all others.
 
-    The day that the stream has reached and the ``allowed_delay_days`` before it are open, as is
-    every later one. Rows without a date are diverted too, since their day would never close.
+    Rows need their upload folder in ``year``, ``month`` and ``day``. A user has reached the latest day of
+    their valid rows, but never a day after a row's upload, so a date far ahead closes nothing early. That
+    day and the ``allowed_delay_days`` before it are open, as is every later one. A user who falls silent
+    moves on no further, so any row over ``max_age_days`` older than its upload is diverted too, as is one
+    without either date.
     """
 
     def process(portion: DataFrame, portion_id: int) -> None:
-        first_open_day = closing.first_open_day(portion_id)
-        is_open = (F.col("date_partition") >= first_open_day.isoformat()).eqNullSafe(True)
-        with cached(portion.withColumn("date_partition", utc_date(parse_timestamp(F.col("timestamp"))))) as rows:
-            closing.diverted.add_portion(rows.where(~is_open), portion_id)
-            process_portion(rows.where(is_open), portion_id, stores, rules)
-            reached = _day_reached(rows.where(is_open))
-        if reached and (reached - first_open_day).days > allowed_delay_days:
-            closing.close_before(reached - timedelta(days=allowed_delay_days), portion_id)
+        progress = closing.progress.in_session(portion.sparkSession)
+        dates = {"date_partition": utc_date(parse_timestamp(F.col("timestamp"))), "uploaded_on": parse_upload_date()}
+        rows = materialize(portion.withColumns(dates))
+        is_recent = F.datediff("uploaded_on", "date_partition") <= max_age_days
+        horizons = _horizons(progress, days_of(rows.where(is_recent)), portion_id)
+        is_passed = (F.datediff("reached", "date_partition") > allowed_delay_days).eqNullSafe(True)
+        is_open = is_recent.eqNullSafe(True) & ~is_passed
+        routed = materialize(attach(rows, horizons, ["user_id"], "left").withColumn("is_open", is_open))
 
-    return uploads.writeStream.foreachBatch(process)
+        closing.diverted.add_portion(routed.where("NOT is_open"), portion_id)
+        process_portion(routed.where("is_open"), portion_id, stores, rules)
+        _advance(progress, valid_rows(routed.where("is_open")), portion_id)
+
+    return for_each_portion(uploads, process)
 
 
 def absorb_diverted(
     stores: Stores, closing: Closing, days: Iterable[Day] | None = None, rules: RuleSet = STANDARD_RULES
 ) -> RunReport:
-    """Backfill the diverted rows of some days, or of all, while the stream rests.
+    """Backfill the waiting rows of some days, or of all, while the stream rests, and mark them as done.
 
     Those days then stand in the stores as if no row had been late.
     """
-    return clean_and_score(closing.diverted.read(days), stores, rules, key=ONCE_PER_DAY)
+    waiting = closing.waiting(days)
+    report = clean_and_score(waiting, stores, rules, key=ONCE_PER_DAY)
+    append_to_table(waiting.groupBy("date_partition").agg(F.max("portion").alias("portion")), closing.absorbed)
+    return report
+
+
+def _horizons(progress: DayStore, days: set[Day], portion_id: int) -> DataFrame:
+    """The day each user had ``reached`` before this portion. Only a day after one of ``days`` can close any."""
+    later = progress.read(day for day in progress.days() if days and day > min(days))
+    return later.where(F.col("portion") < portion_id).groupBy("user_id").agg(F.max("reached").alias("reached"))
 
 
-def _day_reached(rows: DataFrame) -> date | None:
-    """The latest day, up to today, that a fair share of the rows lies on or after."""
-    counts = rows_by_day(rows.where(F.col("date_partition") <= utc_date(F.current_timestamp())))
-    days = sorted(counts, reverse=True)
-    for day, rows_since in zip(days, accumulate(counts[day] for day in days)):
-        if rows_since >= _SHARE_TO_REACH_A_DAY * counts.total():
-            return date.fromisoformat(day)
-    return None
+def _advance(progress: DayStore, scored: DataFrame, portion_id: int) -> None:
+    """Record the users who have moved on. Earlier records stay, so that a second try finds what the first did."""
+    now = F.max(F.least("date_partition", "uploaded_on"))
+    moved = scored.groupBy("user_id").agg(now.alias("now"), F.max("reached").alias("before"))
+    moved = moved.where("before IS NULL OR now > before")
+    progress.add_to_set(materialize(moved.selectExpr("user_id", f"{portion_id}L AS portion", "now AS reached")))

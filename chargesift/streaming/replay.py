@@ -27,9 +27,18 @@ class Replay:
     """All rows of a table, unchanged, in portions of about equal size that are delivered in turn."""
 
     def __init__(
-        self, rows: DataFrame, arrival: Column, portions: int = 3, file_format: str = "parquet", subfolder: str = "rows"
+        self,
+        rows: DataFrame,
+        arrival: Column,
+        portions: int = 3,
+        file_format: str = "parquet",
+        subfolder: str = "rows",
+        numbered: bool = False,
     ):
-        """Divide the rows by their time of ``arrival``. They will land in ``subfolder`` of :attr:`inbox`."""
+        """Divide the rows by their time of ``arrival``, which if ``numbered`` is their portion itself, from 0.
+
+        They will land in ``subfolder`` of :attr:`inbox`.
+        """
         self.spark = rows.sparkSession
         folder = scratch_folder(self.spark, "replay")
         self.inbox = f"{folder}/inbox"
@@ -39,9 +48,10 @@ class Replay:
 
         shares = [number / portions for number in range(1, portions)]
         timed = rows.withColumn("arrival", arrival)
-        cuts_passed = [f"int(arrival > {cut}D)" for cut in timed.approxQuantile("arrival", shares, _QUANTILE_ERROR)]
-        numbered = timed.withColumn("portion", F.expr(" + ".join(cuts_passed) or "0")).drop("arrival")
-        numbered.write.save(self._outbox, file_format, partitionBy="portion", maxRecordsPerFile=_ROWS_PER_FILE)
+        cuts = range(portions - 1) if numbered else timed.approxQuantile("arrival", shares, _QUANTILE_ERROR)
+        cuts_passed = F.expr(" + ".join(f"int(arrival > {cut}D)" for cut in cuts) or "0")
+        divided = timed.withColumn("portion", cuts_passed).drop("arrival")
+        divided.write.save(self._outbox, file_format, partitionBy="portion", maxRecordsPerFile=_ROWS_PER_FILE)
         files.make_folder(self.spark, self._target)
 
     @property

@@ -1,8 +1,11 @@
 """Starting streaming jobs. Their progress lies in a checkpoint folder and outlives any run."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chargesift.scratch import releasing
 from chargesift.session import session_settings
 
 # Jobs for which no row is too late keep their state for good, so it belongs on disk, not the heap.
@@ -16,6 +19,16 @@ _STATE_ON_DISK = {
 }
 
 
+def for_each_portion(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """The job that hands each portion and its number to ``process``, and then frees its scratch tables."""
+
+    def tidily(portion: DataFrame, portion_id: int) -> None:
+        with releasing(portion.sparkSession):
+            process(portion, portion_id)
+
+    return rows.writeStream.foreachBatch(tidily)
+
+
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a job where its checkpoint left off."""
     with session_settings(spark, _STATE_ON_DISK):

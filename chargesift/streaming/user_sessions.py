@@ -2,7 +2,8 @@
 
 Spark's session windows either drop late rows or rewrite all sessions for every portion. Here the
 table is the state, in folders by the day a session ends, and a portion rewrites only the folders
-with sessions that its rows could touch.
+with sessions that its rows could touch. A small index tells which those are, and only the sessions
+of the portion's own users are chained again.
 
 Each row names the portion that made it. A session that a portion extends or joins to another stays
 behind, marked as replaced, until its folder is next written. So the state before a portion can be
@@ -15,15 +16,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from chargesift.functions.clock import MICROS_PER_SECOND, MINUTE, dates_spanned, utc_date
-from chargesift.functions.money import EXACT_TYPE, exact_sum, to_cents
+from chargesift.functions.money import EXACT_TYPE, add_up, exact_sum, to_cents
 from chargesift.operators.cleaning import is_dated
 from chargesift.operators.sessions import number_sessions, session_pieces
-from chargesift.scratch import cached
-from chargesift.sources.day_store import Day, DayStore, days_of, on_days
+from chargesift.operators.skew import attach
+from chargesift.scratch import cached, materialize
+from chargesift.sources.day_store import Day, DayStore, days_of
+from chargesift.sources.tables import append_to_table, read_growing_table
+from chargesift.streaming.runner import for_each_portion
 
 _COLUMNS = f"""
     user_id string, first_at timestamp, last_at timestamp, txn_count bigint, max_amount double,
     spent {EXACT_TYPE}, made_by bigint, replaced_by bigint, last_day date"""
+_INDEX = "_index/first_days"
 
 
 def track_sessions(cleaned: DataFrame, path: str, gap_seconds: int = 10 * MINUTE) -> DataStreamWriter:
@@ -34,12 +39,18 @@ def track_sessions(cleaned: DataFrame, path: str, gap_seconds: int = 10 * MINUTE
         this_portion = F.lit(portion_id).cast("long")
         figures = F.count("*").alias("txn_count"), F.max("amount").alias("max_amount"), exact_sum().alias("spent")
         with cached(session_pieces(portion, gap_seconds, *figures).withColumn("made_by", this_portion)) as pieces:
-            if days := _touched_days(store, pieces, gap_seconds):
+            first_days = _first_days(store)
+            if days := _touched_days(pieces, first_days, gap_seconds):
                 stood_before = f"made_by < {portion_id} AND coalesce(replaced_by >= {portion_id}, true)"
                 before = store.read(days).where(stood_before).select(pieces.columns)
-                store.replace_days(_chain(before.unionByName(pieces), gap_seconds))
+                users = pieces.select("user_id").distinct()
+                theirs = attach(before, users, ["user_id"], "left_semi")
+                chained = materialize(_chain(theirs.unionByName(pieces), gap_seconds))
+                _extend_index(store, chained, first_days)
+                rows = chained.unionByName(attach(before, users, ["user_id"], "left_anti"), allowMissingColumns=True)
+                store.replace_days(rows.withColumn("last_day", utc_date("last_at")))
 
-    return cleaned.where(is_dated()).select("user_id", "timestamp", "amount").writeStream.foreachBatch(process)
+    return for_each_portion(cleaned.where(is_dated()).select("user_id", "timestamp", "amount"), process)
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
@@ -59,15 +70,25 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _touched_days(store: DayStore, pieces: DataFrame, gap_seconds: int) -> set[Day]:
+def _first_days(store: DayStore) -> dict[Day, Day]:
+    """The index: for each folder with sessions from before its own day, the day on which the earliest began."""
+    index = read_growing_table(store.spark, f"{store.path}/{_INDEX}", "last_day string, first_day string")
+    return dict(index.groupBy("last_day").agg(F.min("first_day")).collect())
+
+
+def _extend_index(store: DayStore, sessions: DataFrame, first_days: dict[Day, Day]) -> None:
+    """This comes before the sessions are written, since an index that reaches too far does no harm."""
+    first, last = (utc_date(name).cast("string") for name in ("first_at", "last_at"))
+    reach = sessions.groupBy(last.alias("last_day")).agg(F.min(first).alias("first_day"))
+    if any(first_day < first_days.get(last_day, last_day) for last_day, first_day in reach.collect()):
+        append_to_table(reach, f"{store.path}/{_INDEX}")
+
+
+def _touched_days(pieces: DataFrame, first_days: dict[Day, Day], gap_seconds: int) -> set[Day]:
     """The days within a gap of the new pieces, and those on which a session through one of them ends."""
-    first, last = F.unix_seconds("first_at"), F.unix_seconds("last_at")
-    near = days_of(pieces, F.explode(dates_spanned(first - gap_seconds, last + gap_seconds)))
-    later = {day for day in store.days() - near if near and day > min(near)}
-    if not later:
-        return near
-    days_spanned = store.read(later).withColumn("date_partition", F.explode(dates_spanned(first, last)))
-    return near | days_of(days_spanned.where(on_days(near)), "last_day")
+    spanned = dates_spanned(F.unix_seconds("first_at") - gap_seconds, F.unix_seconds("last_at") + gap_seconds)
+    near = days_of(pieces, F.explode(spanned))
+    return near | {last for last, first in first_days.items() if any(first <= day <= last for day in near)}
 
 
 def _chain(pieces: DataFrame, gap_seconds: int) -> DataFrame:
@@ -77,11 +98,12 @@ def _chain(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     sessions = numbered.groupBy("user_id", "session_no").agg(
         F.min("first_at").alias("first_at"),
         *[F.max(name).alias(name) for name in ("last_at", "max_amount", "made_by")],
-        *[F.sum(name).alias(name) for name in ("txn_count", "spent")],
+        F.sum("txn_count").alias("txn_count"),
+        add_up("spent").alias("spent"),
     )
     latest_portion = F.max("made_by").over(Window.partitionBy("user_id", "session_no"))
     replaced = numbered.withColumn("replaced_by", latest_portion).where("replaced_by > made_by")
-    return replaced.unionByName(sessions, allowMissingColumns=True).withColumn("last_day", utc_date("last_at"))
+    return replaced.unionByName(sessions, allowMissingColumns=True)
 
 
 def _store(spark: SparkSession, path: str) -> DayStore:

@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
-from chargesift.functions.clock import dates_spanned, period_no, utc_date
+from chargesift.functions.clock import HOUR, period_no
 from chargesift.operators.cleaning import is_dated
 from chargesift.operators.scoring import with_velocity
 from chargesift.operators.skew import attach
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import STORE_KEY, struct_of
-from chargesift.scratch import cached
+from chargesift.scratch import cached, materialize
 from chargesift.sources.day_store import DayStore, days_of
+from chargesift.streaming.runner import for_each_portion
 
+# Both tables have a folder per hour since the epoch where other stores have one per day.
 _SEEN = struct_of(
     date_partition=DateType(),
     transaction_id=StringType(),
     user_id=StringType(),
     timestamp=TimestampType(),
-    event_day=DateType(),
+    event_hour=LongType(),
 )
 
 
@@ -27,37 +29,38 @@ def track_velocity(cleaned: DataFrame, folder: str, rules: RuleSet = STANDARD_RU
     """Keep a table of all transactions over the velocity limit, and a log of all seen, in ``folder``.
 
     Time is cut into periods as long as the look-back. A new row changes the counts of its user in
-    its own period and the next, and those reach back one period more. Only that neighbourhood is
-    counted again. Counts never fall, so alerts are added or raised but never withdrawn.
+    its own period and the next, and those reach back one period more. Only the hours of that
+    neighbourhood are read, and only it is counted again. Counts never fall, so alerts are added or
+    raised but never withdrawn. A row that is delivered twice counts once.
     """
     length = max(rules.velocity_seconds, 1)
     period = period_no(F.unix_seconds("timestamp"), length)
+    hours = F.sequence(period_no((period - 1) * length, HOUR), period_no((period + 2) * length - 1, HOUR))
 
-    def process(portion: DataFrame, portion_id: int) -> None:
+    def process(portion: DataFrame, _portion_id: int) -> None:
         spark = portion.sparkSession
-        seen = DayStore(spark, f"{folder}/seen", _SEEN, "event_day")
+        seen = DayStore(spark, f"{folder}/seen", _SEEN, "event_hour")
         with cached(portion) as arrived:
-            seen.add_portion(arrived, portion_id)
-            dates = dates_spanned((period - 1) * length, (period + 2) * length - 1)
             neighbourhood = (
                 arrived.select("user_id", F.posexplode(F.sequence(period - 1, period + 1)).alias("place", "period"))
                 .groupBy("user_id", "period")
                 .agg(F.bool_or(F.col("place") > 0).alias("may_change"))
             )
-            history = seen.read(days_of(arrived, F.explode(dates))).withColumn("period", period)
-            with cached(attach(history, neighbourhood, ["user_id", "period"])) as nearby:
-                counted = with_velocity(nearby, rules)
-                alerts = counted.where(F.col("may_change") & (F.col("txn_count_10min") > rules.velocity_limit))
-                _alert_store(spark, folder).upsert(alerts, STORE_KEY)
+            history = seen.read(days_of(arrived, F.explode(hours))).unionByName(arrived).withColumn("period", period)
+            nearby = materialize(attach(history, neighbourhood, ["user_id", "period"]).distinct())
+            counted = with_velocity(nearby, rules)
+            alerts = counted.where(F.col("may_change") & (F.col("txn_count_10min") > rules.velocity_limit))
+            _alert_store(spark, folder).upsert(alerts, STORE_KEY)
+            seen.add_to_set(arrived)
 
-    rows = cleaned.where(is_dated()).withColumn("event_day", utc_date("timestamp")).select(_SEEN.names)
-    return rows.writeStream.foreachBatch(process)
+    rows = cleaned.where(is_dated()).withColumn("event_hour", period_no(F.unix_seconds("timestamp"), HOUR))
+    return for_each_portion(rows.select(_SEEN.names), process)
 
 
 def read_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that :func:`track_velocity` keeps in ``folder``."""
-    return _alert_store(spark, folder).read().drop("event_day")
+    return _alert_store(spark, folder).read().drop("event_hour")
 
 
 def _alert_store(spark: SparkSession, folder: str) -> DayStore:
-    return DayStore(spark, f"{folder}/alerts", struct_of(_SEEN, txn_count_10min=LongType()), "event_day")
+    return DayStore(spark, f"{folder}/alerts", struct_of(_SEEN, txn_count_10min=LongType()), "event_hour")
