@@ -57,6 +57,7 @@ def write_awkward_tables(folder, seed=0):
         "job_polls": _polls(random, events),
         "risk_listings": _listings(),
         "rule_sets": [_rule_set(random, number) for number in range(18)],
+        "fraud_reports": _reports(random),
     }
     return write_tables(folder, tables)
 
@@ -166,6 +167,15 @@ def _polls(random, events):
     return [*polls.values(), *list(polls.values())[:20]]
 
 
+def _reports(random):
+    def report(number):
+        about = {"report_id": number, "transaction_id": f"t{random.choice([1, 2, *range(0, 600, 5)])}"}
+        return about | {"reported_at": _moment(random), "is_fraud": random.choice([True, True, False, None])}
+
+    rows = [report(number) for number in range(400)]
+    return rows + rows[:30]
+
+
 def _listings():
     periods = [("NG", None, None), ("RU", -7, 0), ("RU", -1, 1), ("RU", -1, 1), ("XA", 1, None), ("", None, 0)]
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chargesift.operators.skew import HOT_GROUP_SETTING
 from chargesift.plans.stages import Stores
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Sample tables with ten thousand uploaded transactions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -73,3 +76,17 @@ def distant_time_zone(spark):
 @pytest.fixture
 def stores(spark, tmp_path):
     return Stores.under(spark, str(tmp_path / "stores"))
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans, with full paths, of all Parquet tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield plans

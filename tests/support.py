@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -75,6 +76,12 @@ def assert_same_rows(actual, expected, in_order=False):
             assert got == tuple(close)
 
 
+def auc(rows, column, label="is_fraud_label"):
+    """The chance that a fraud outranks a legitimate row, from all pairs of the two."""
+    frauds, legits = ([row[column] or 0 for row in rows if row[label] is kind] for kind in (True, False))
+    return (np.sign(np.subtract.outer(frauds, legits)).mean() + 1) / 2
+
+
 def run_sql(data_dir, sql):
     """The column names and rows that DuckDB gives for SQL over a folder of input tables."""
     with duckdb.connect() as connection:

@@ -1,11 +1,13 @@
 """The commands, from upload files to a report."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from chargesift.cli import main
-from tests.support import by_id, run_reports, tuples, upload, write_lines
+from chargesift.schemas import INPUT_TABLES
+from tests.support import by_id, frame, run_reports, tuples, upload, write_lines
 
 
 @pytest.fixture
@@ -53,6 +55,31 @@ def test_the_stream_reads_each_file_once(run, stores, zone):
     assert run_reports(stores, "rows_read") == [(2,), (1,)]
 
 
+def test_files_are_traced_to_their_runs(spark, run, zone, tmp_path):
+    write_lines(zone / "raw/transactions/a+b 100%.json", [upload("c"), upload(None), "cut off {"])
+    run("stream", "--zone", zone)
+    run("files", "--output", tmp_path / "files")
+    rows = spark.read.parquet(str(tmp_path / "files"))
+    assert sorted((f"/{key}".removeprefix(f"{zone}/raw/transactions/"), *rest) for key, *rest in tuples(rows)) == [
+        ("a+b 100%.json", None, "portion-0", "success", None, 3, 1, 1),
+        ("first.json", None, "portion-0", "success", None, 2, 0, 2),
+    ]
+
+
+def test_labels_and_withdrawals_reach_the_published_tables(spark, run, tmp_path):
+    uploads = [upload("a") | {"batch_id": "good"}, upload("b") | {"batch_id": "bad"}]
+    frame(spark, uploads, INPUT_TABLES["raw_transactions"]).createOrReplaceTempView("all_uploads")
+    verdicts = frame(spark, [(1, "a", datetime(2026, 4, 1), True)], INPUT_TABLES["fraud_reports"])
+    verdicts.write.parquet(str(tmp_path / "verdicts"))
+    shared = "--with-hour", "--publish", "published_cleaned", "published_scored"
+    run("reload", "--raw-table", "all_uploads", *shared)
+    run("label", "--reports", tmp_path / "verdicts", *shared)
+    run("withdraw", "bad", "--raw-table", "all_uploads", *shared)
+    for table in shared[-2:]:
+        rows = spark.table(table).select("transaction_id", "is_fraud_label", "hour_partition")
+        assert tuples(rows) == [("a", True, 10)]
+
+
 def test_a_backlog_can_be_taken_in_portions(run, stores, zone):
     write_lines(zone / "raw/transactions/second.json", [upload("c", "2026-03-16")])
     run("stream", "--zone", zone, "--portion-bytes", 1)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargesift.plans.compaction import compact, layout
-from chargesift.sources.catalog import discover_days, read_raw_table, register_store
+from chargesift.sources import files
+from chargesift.sources.catalog import read_raw_table, register_store
 from chargesift.sources.day_store import DayStore
 from tests.support import assert_same_rows, by_id, data_files, files_of_day, frame, records, tuples, upload
 
@@ -58,6 +59,47 @@ def test_a_failed_write_leaves_the_days_as_they_were(store):
     assert data_files(store) == before
 
 
+@pytest.mark.parametrize("step", ["opening", "overwriting", "midway", "setting aside", "closing", "tidying"])
+def test_a_stop_at_any_step_of_a_swap_shows_all_of_it_or_none(store, monkeypatch, tmp_path, step):
+    old = [("a", 1.0, MONDAY), ("b", 1.0, TUESDAY), ("c", 1.0, None), ("d", 1.0, FRIDAY)]
+    new = [("a", 2.0, MONDAY), ("c", 2.0, None)]
+    store.replace_days(rows_for(store, *old))
+    write, move = DayStore._write, files.move
+
+    def stop(*_):
+        raise InterruptedError
+
+    def write_or_stop(self, rows, root, mode, *more, **options):
+        if mode == "overwrite" and step == "midway":
+            # As Spark leaves it between deleting a day and renaming its successor.
+            Path(root, f"date_partition={MONDAY}").rename(tmp_path / "lost")
+        stops = mode == "overwrite" and step in ("overwriting", "midway")
+        return stop() if stops else write(self, rows, root, mode, *more, **options)
+
+    def move_or_stop(spark, source, target):
+        stops = step == ("closing" if source.endswith(".open") else "setting aside")
+        return stop() if stops else move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DayStore, "_write", write_or_stop)
+        patch.setattr(files, "move", move_or_stop)
+        patch.setattr(files, "write_bytes" if step == "opening" else "discard", stop)
+        store.replace_days(rows_for(store, *new), [str(MONDAY), str(TUESDAY), None])
+
+    expected = old if step == "opening" else [*new, old[-1]]
+    assert_same_rows(tuples(store.read()), expected)
+    store.upsert(rows_for(store, ("e", 3.0, MONDAY)), ["transaction_id"])
+    for rows in (store.read(), store.spark.read.parquet(store.path)):
+        assert_same_rows(tuples(rows), [*expected, ("e", 3.0, MONDAY)])
+
+
+def test_a_set_keeps_few_files_over_many_additions(store):
+    for number in range(12):
+        store.add_to_set(rows_for(store, (f"t{number // 2}", 1, MONDAY)))
+    assert len(data_files(store)) <= 4
+    assert set(by_id(store.read().distinct(), "amount")) == {f"t{number}" for number in range(6)}
+
+
 def test_an_upsert_keeps_the_other_rows_of_a_day(store):
     store.replace_days(rows_for(store, ("a", 1, MONDAY), ("b", 1, MONDAY), (None, 1, MONDAY)))
     store.upsert(rows_for(store, ("b", 2, MONDAY), (None, 2, MONDAY), ("c", 2, TUESDAY)), ["transaction_id"])
@@ -93,11 +135,14 @@ def test_compaction_leaves_the_fewest_files_within_the_limit(store):
 
 
 def test_a_registered_store_shows_days_written_later(spark, store):
-    register_store(store, "growing_store")
+    table = register_store(store, "growing_store")
     for rows in ([("a", 1, MONDAY)], [("a", 2, MONDAY), ("b", 2, TUESDAY)]):
         store.replace_days(rows_for(store, *rows))
-        discover_days(spark, "growing_store")
+        table.refresh()
         assert sorted(tuples(spark.table("growing_store"))) == rows
+    store.replace_days(rows_for(store), [str(MONDAY)])
+    table.refresh()
+    assert tuples(spark.table("growing_store")) == [("b", 2, TUESDAY)]
 
 
 def test_a_name_that_is_taken_by_another_store_is_refused(spark, store, tmp_path):

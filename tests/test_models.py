@@ -16,13 +16,7 @@ from chargesift.queries.common import scored, stored
 from chargesift.queries.ingest import VALID_ROWS_SQL
 from chargesift.queries.scoring import RELOADED_SQL
 from chargesift.rule_set import FLAG_COLUMNS
-from tests.support import assert_same_rows, cleaned_frame, frame, records, run_sql, tuples, upload
-
-
-def auc(rows, column):
-    """The chance that a fraud outranks a legitimate row, from all pairs of the two."""
-    frauds, legits = ([row[column] or 0 for row in rows if row["is_fraud_label"] is label] for label in (True, False))
-    return (np.sign(np.subtract.outer(frauds, legits)).mean() + 1) / 2
+from tests.support import assert_same_rows, auc, cleaned_frame, frame, records, run_sql, tuples, upload
 
 
 def test_learned_weights_are_at_the_minimum_of_the_loss(spark, data_dir):
@@ -134,7 +128,7 @@ def test_a_planted_pattern_of_missed_fraud_is_found(spark):
         rows.append(upload(f"t{number}", moment, str(amount), f"u{number}", transaction_country=country))
         rows[-1]["is_fraud_label"] = label
     [found] = records(rule_mining.mine_rules(score(cleaned_frame(spark, rows))))
-    assert found["rule"] == "amount > 1000 AND transaction_country = 'XA'"
+    assert found["rule"] == "amount > 1000 AND upper(trim(transaction_country)) = 'XA'"
     assert (found["holdout_precision"], found["holdout_recall"]) == (1.0, 1.0)
 
 
@@ -147,3 +141,16 @@ def test_mined_rules_run_as_sql_and_catch_what_they_claim(spark, data_dir):
         assert len(labels) == rule["train_hits"] + rule["holdout_hits"]
         assert sum(labels) == rule["train_frauds"] + rule["holdout_frauds"]
         missed = missed.where(f"({rule['rule']}) IS NOT TRUE")
+
+
+def test_a_small_bad_country_is_found_among_many_large_ones_in_any_spelling(spark):
+    payments = [(f"C{country}", number < 10) for country in range(50) for number in range(200)]
+    payments += [(spelling, True) for spelling in ("xq", " XQ", "xq", "Xq") * 2] + [("d'${x}\\", True)] * 6
+    rows = [
+        upload(str(number), user_id=str(number), transaction_country=country, is_fraud_label=str(is_fraud))
+        for number, (country, is_fraud) in enumerate(payments)
+    ]
+    history = score(cleaned_frame(spark, rows))
+    rules = tuples(rule_mining.mine_rules(history).select("rule", "train_hits", "train_frauds"))
+    assert rules[0] == ("upper(trim(transaction_country)) = 'XQ'", 8, 8)
+    assert [history.where(rule).count() for rule, *_ in rules] == [8, 6]

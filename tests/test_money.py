@@ -1,12 +1,15 @@
 """Sums and ratios against decimal arithmetic."""
 
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 from random import Random
 
 from pyspark.sql import functions as F
 
-from chargesift.functions.money import exact_sum_text, percent_text, quotient_text, total_amount
-from tests.support import frame, tuples
+from chargesift import score
+from chargesift.analytics import behaviour, casework, disputes, reports
+from chargesift.functions.money import mean_text, percent_text, total_amount
+from tests.support import by_id, cleaned_frame, frame, tuples, upload
 
 
 def to_cents(value):
@@ -17,16 +20,28 @@ def test_totals_and_means_are_exact(spark):
     random = Random(0)
     groups = [[1.005], [-1.005], [0.1] * 1000, [0.0025, 0.0025], [0.004999], [1e12, 0.01, -1e12], [0.01, 0.02]]
     groups += [[round(random.uniform(-9e6, 9e6), random.choice([2, 2, 3])) for _ in range(8)] for _ in range(200)]
+    groups += [*permutations([1e14, 0.01, -1e14]), *permutations([1e30, 0.01, -1e30]), [9_999_999_999.99] * 10_000]
     rows = [(number, amount) for number, amounts in enumerate(groups) for amount in amounts]
-    mean = F.expr(quotient_text(exact_sum_text(), "count(*)"))
+    mean = F.expr(mean_text())
     result = frame(spark, rows, "number int, amount double").groupBy("number").agg(total_amount(), mean)
 
-    totals = [sum(Decimal(str(amount)) for amount in amounts) for amounts in groups]
+    totals = [sum(sorted(map(Decimal, map(str, amounts)), key=abs, reverse=True)) for amounts in groups]
     assert sorted(tuples(result)) == [
         (number, to_cents(total), to_cents(total / len(groups[number]))) for number, total in enumerate(totals)
     ]
 
 
+def test_a_vast_amount_fails_no_report_and_blurs_no_other_total(spark):
+    amounts = {"2026-03-10": "1e30", "2026-03-12": "0.01", "2026-03-14": "-2e30"}
+    rows = cleaned_frame(spark, [upload(day, day, amounts[day], transaction_country="NG") for day in amounts])
+    daily = reports.daily_summary(score(rows)).select("total_amount")
+    assert tuples(daily) == [(-2e30,), (0.01,), (1e30,)]
+    assert tuples(reports.merchant_summary(score(rows)).select("avg_txn_amount")) == [(-1e30 / 3,)]
+    assert by_id(behaviour.long_horizon_velocity(rows), "amount_24h") == {day: float(amounts[day]) for day in amounts}
+    assert sorted(by_id(casework.alert_evidence(score(rows)), "previous_amount").values()) == [0, 1e30, 1e30]
+    assert by_id(disputes.uncovered_refunds(rows), "uncovered_amount") == {"2026-03-14": 1e30}
+
+
 def test_a_total_of_no_rows_is_zero(spark):
     rows = frame(spark, [(5.0, False), (7.125, None)], "amount double, wanted boolean")
     assert tuples(rows.agg(total_amount("wanted"))) == [(0.0,)]

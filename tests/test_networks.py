@@ -1,7 +1,7 @@
 """Rings, distances, communities and common merchants, on networks whose shape is known."""
 
-from collections import defaultdict
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import pairwise, permutations
 from random import Random
 
 from chargesift.analytics import networks
@@ -40,6 +40,15 @@ def test_hops_run_to_the_nearest_source_and_ties_to_the_lowest(spark):
     assert set(tuples(result)) == expected | {("far", None, None), ("off", None, None)}
 
 
+def test_a_long_chain_takes_far_fewer_written_steps_than_hops(spark, written_plans):
+    users = Random(0).sample([f"u{number:03}" for number in range(401)], 401)
+    ends = users[0], users[-1]
+    rows = chain(users) + sharing(ends, is_fraud_label="true") + chain(["far", "off"])
+    expected = {(user, *min((place, ends[0]), (400 - place, ends[1]))) for place, user in enumerate(users)}
+    assert set(tuples(networks.hops_from_fraud(cleaned_frame(spark, rows)).dropna())) == expected
+    assert len(written_plans) < 45
+
+
 def test_a_public_terminal_makes_one_ring_but_no_community(spark):
     gangs = [[f"g{gang:02}-{member}" for member in range(5)] for gang in range(12)]
     rows = sharing([user for gang in gangs for user in gang], device_id="terminal")
@@ -52,7 +61,7 @@ def test_a_public_terminal_makes_one_ring_but_no_community(spark):
     assert groups(result, "community_fraud_amount")[20.0] == set(gangs[3])
 
 
-def test_communities_divide_the_rings_into_connected_groups(spark, sample_dir):
+def test_communities_are_connected_and_no_user_can_gain_by_a_move(spark, sample_dir):
     history = stored(spark, sample_dir)
     result, payments = records(networks.ring_communities(history)), records(history)
     rings, communities = groups(result, "ring_id"), groups(result, "community_id")
@@ -70,6 +79,15 @@ def test_communities_divide_the_rings_into_connected_groups(spark, sample_dir):
             reached |= {user for users in crowds if users & reached for user in users & members}
         assert reached == members
 
+    community_of, pulls = {row["user_id"]: row["community_id"] for row in result}, defaultdict(Counter)
+    for link, weight in (("device_id", 1.0), ("ip_address", 0.5)):
+        for users in (users for value, users in groups(payments, link).items() if value is not None):
+            for user, other in permutations(users, 2):
+                pulls[user][community_of[other]] += weight / (len(users) - 1)
+    for user, own in community_of.items():
+        worth = {label: pulls[user][label] - 0.04 * len(communities[label] - {user}) for label in {own, *pulls[user]}}
+        assert worth[own] >= max(0, *worth.values()) - 1e-6
+
 
 def test_the_merchant_that_all_victims_visited_ranks_first(spark):
     rows = []

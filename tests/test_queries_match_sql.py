@@ -5,6 +5,7 @@ import pytest
 from chargesift.queries import (
     behaviour,
     cleaning,
+    corrections,
     ingest,
     networks,
     operations,
@@ -94,6 +95,10 @@ STATEMENTS = {
     streams.stream_merchant_windows: streams.MERCHANT_WINDOWS_SQL,
     streams.stream_user_sessions: streams.USER_SESSIONS_SQL,
     streams.stream_arrival_latency: streams.ARRIVAL_LATENCY_SQL,
+    streams.stream_publish_tables: streams.HOURS_OF_STORES_SQL,
+    corrections.apply_fraud_reports: corrections.LABELLED_SQL,
+    corrections.withdraw_uploads: corrections.SCORED_WITHOUT_LARGEST_UPLOAD_SQL,
+    corrections.blocklist_backtest: corrections.BLOCKLIST_HITS_SQL,
 }
 ORDERED = {
     reports.daily_summary,

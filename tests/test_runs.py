@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chargesift import RuleSet
 from chargesift.plans import audit, runs
+from chargesift.plans.stages import Stores
 from chargesift.schemas import RAW
 from tests.support import by_id, cleaned_frame, data_files, files_of_day, frame, run_reports, tuples, upload
 
@@ -89,6 +90,22 @@ def test_new_scores_win_and_scored_rows_without_a_new_version_stay(filled):
     assert sorted(tuples(audit.compare_stores(filled).select("orphaned_rows", "is_stale"))) == [(0, False), (1, False)]
 
 
+def test_a_run_keeps_scored_rows_without_a_new_version_too(spark, filled):
+    filled.cleaned.replace_days(filled.cleaned.read([SATURDAY]).replace("a", "x", "transaction_id"))
+    report = runs.clean_and_score(frame(spark, [upload("y", SATURDAY)]), filled)
+    assert (set(by_id(filled.scored.read(), "amount")), report.scoring.rows_scored) == ({*"abcxy"}, 3)
+
+
+def test_batch_runs_keep_named_tables_with_hours_current(spark, tmp_path):
+    stores = Stores.under(spark, str(tmp_path), with_hour=True).published_as("hourly_cleaned", "hourly_scored")
+    assert spark.table("hourly_scored").isEmpty()
+    runs.clean_and_score(frame(spark, [upload("a", f"{SUNDAY}T23:59:59"), upload("n", None)]), stores)
+    assert by_id(spark.table("hourly_cleaned"), "hour_partition") == {"a": 23, "n": None}
+    assert by_id(spark.table("hourly_scored"), "hour_partition") == {"a": 23}
+    runs.backfill(frame(spark, [upload("b", SUNDAY), upload("c", f"{MONDAY}T01:00:00")]), stores, SUNDAY, MONDAY)
+    assert by_id(spark.table("hourly_scored"), "hour_partition") == {"a": 23, "b": 0, "c": 1}
+
+
 def test_a_backfill_changes_only_its_range(spark, filled):
     saturday = [files_of_day(store, SATURDAY) for store in (filled.cleaned, filled.scored)]
     raw = [upload("early", SATURDAY), upload("d", SUNDAY), upload("moved", SUNDAY), upload("moved", MONDAY)]

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from chargesift import clean, score
 from chargesift.operators.shards import DayShards
 from chargesift.operators.skew import HOT_GROUP_SETTING, attach, route_by_size
+from chargesift.queries.behaviour import user_risk_profiles
 from chargesift.queries.common import raw, scored
+from chargesift.queries.quality import alerts_changed_by_spelling
 from chargesift.queries.reports import daily_summary
-from chargesift.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from chargesift.scratch import SHARED_FOLDER_SETTING, materialize, release, releasing, shared_folder
 from chargesift.session import session_settings
 from tests.support import final_plan, tuples
 
@@ -61,6 +64,16 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):
     assert not re.search("merchant_category|device_id|ip_address|card_last4|currency|is_fraud_label", columns)
 
 
+@pytest.mark.usefixtures("hot_groups")
+@pytest.mark.parametrize(
+    ("query", "scans"), [(daily_summary, 3), (user_risk_profiles, 3), (alerts_changed_by_spelling, 2)]
+)
+def test_hot_groups_cost_few_scans_of_the_history(spark, sample_dir, written_plans, query, scans):
+    result = query(spark, sample_dir)
+    plans = [*written_plans, result._jdf.queryExecution().executedPlan().toString()]
+    assert sum(plan.count("stored_transactions") for plan in plans) == scans
+
+
 def test_only_the_hot_group_takes_the_costly_path(lopsided):
     def marked(path):
         return lambda rows: rows.select(F.col("user_id") == "hot", F.lit(path).alias("path"))
@@ -94,6 +107,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get(SHARED_FOLDER_SETTING) in file
 
 
+def test_scratch_tables_are_freed_on_request_or_with_their_block(spark):
+    def file_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file:"))
+
+    kept, freed = materialize(spark.range(1)), materialize(spark.range(1))
+    with releasing(spark):
+        paths = [file_of(table) for table in (kept, freed, materialize(spark.range(1)))]
+        release(freed, kept.select("id"))
+    assert [path.exists() for path in paths] == [True, False, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,17 @@ from pyspark.errors import StreamingQueryException
 from chargesift import clean, score
 from chargesift.operators.cleaning import ONCE_PER_DAY
 from chargesift.queries.ingest import FIELDS_SQL, VALID_ROWS_SQL
-from chargesift.queries.streams import STREAMED_SCORES_SQL, stream_bounded_lateness, stream_deduplicate
-from chargesift.schemas import CLEANED, INPUT_TABLES, RAW
+from chargesift.queries.streams import (
+    FILE_COUNTS_SQL,
+    STREAMED_SCORES_SQL,
+    stream_bounded_lateness,
+    stream_deduplicate,
+    stream_file_run_report,
+)
+from chargesift.schemas import CLEANED, INPUT_TABLES, LANDED, RAW
+from chargesift.sources.day_store import DayStore
 from chargesift.streaming import feeds
-from chargesift.streaming.arrivals import score_arrivals
+from chargesift.streaming.arrivals import DAILY_REPORT, score_arrivals
 from chargesift.streaming.latency import read_latencies, track_latency
 from chargesift.streaming.lateness import Closing, absorb_diverted, score_open_days
 from chargesift.streaming.merchant_windows import read_merchant_windows, track_merchant_windows
@@ -97,35 +105,105 @@ def test_a_stop_between_the_stages_loses_and_doubles_nothing(spark, stores, tmp_
     ]
 
 
+def test_a_stop_within_the_swap_of_a_day_loses_nothing(spark, stores, tmp_path, monkeypatch):
+    inbox, write = Inbox(spark, tmp_path, RAW), DayStore._write
+    job = score_arrivals(inbox.stream, stores)
+    inbox.deliver(frame(spark, [at(1)]))
+    inbox.run(job)
+
+    def lose_the_day(store, rows, root, mode, *more, **options):
+        if mode == "overwrite":
+            Path(root, "date_partition=2026-03-15").rename(tmp_path / "lost")
+            raise InterruptedError
+        write(store, rows, root, mode, *more, **options)
+
+    inbox.deliver(frame(spark, [at(2)]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(DayStore, "_write", lose_the_day)
+        inbox.run(job)
+    inbox.run(job)
+    assert by_id(spark.read.parquet(stores.scored.path), "txn_count_10min") == {"1:00": 1, "2:00": 2}
+
+
+def test_a_vast_amount_does_not_hold_up_the_next_portion(spark, stores, tmp_path):
+    inbox, report = Inbox(spark, tmp_path, RAW), DayStore(spark, str(tmp_path / "report"), DAILY_REPORT)
+    for portion in ([at(-1, amount="1e30"), at(1, amount="1e14")], [at(2, amount="0.01"), at(3, amount="-1e14")]):
+        inbox.deliver(frame(spark, portion))
+        inbox.run(score_arrivals(inbox.stream, stores, daily_report=report))
+    assert sorted(tuples(report.read().select("total_amount"))) == [(0.01,), (1e30,)]
+
+
+def test_named_tables_show_new_and_rewritten_days_after_each_portion(spark, stores, tmp_path):
+    inbox, expected = Inbox(spark, tmp_path, RAW), set()
+    job = score_arrivals(inbox.stream, stores.published_as("live_cleaned", "live_scored"))
+    for portion in ([at(-1)], [at(-2), at(1)]):
+        inbox.deliver(frame(spark, portion))
+        inbox.run(job)
+        expected |= {row["transaction_id"] for row in portion}
+        assert [set(by_id(spark.table(name), "amount")) for name in ("live_cleaned", "live_scored")] == [expected] * 2
+
+
+def test_every_file_is_traced_to_its_run_and_the_failed_run_to_its_files(spark, data_dir):
+    result = stream_file_run_report(spark, data_dir)
+    columns, expected = run_sql(data_dir, FILE_COUNTS_SQL)
+    assert_same_rows(tuples(result.select(columns)), expected)
+    files = sorted(tuples(result.select("object_key", "run_id", "status", "failed_stage")))
+    repeated = files[0][1]
+    assert all(outcome == ["success", "score" if run_id == repeated else None] for _, run_id, *outcome in files)
+    assert len({run_id for _, run_id, *_ in files}) > 1
+
+
+def sent(name, day, uploaded, user_id="u1"):
+    """A row of some day, or none, in an upload of a day of March."""
+    return upload(name, day, user_id=user_id) | {"year": "2026", "month": "03", "day": str(uploaded)}
+
+
+@pytest.mark.parametrize("size", [10, 100, 1000])
+def test_one_users_misdated_row_diverts_nobody_elses(spark, stores, tmp_path, size):
+    inbox, closing = Inbox(spark, tmp_path, LANDED), Closing.under(spark, str(tmp_path / "closing"))
+    first = [sent(f"a{number}", "2026-03-10", 14, f"v{number}") for number in range(size - 1)]
+    second = [sent(f"b{number}", "2026-03-10", 14, f"v{number}") for number in range(size - 2)]
+    first.append(sent("misdated", "2026-09-10", 14))
+    second += [sent("in time", "2026-03-13", 14), sent("too late", "2026-03-12", 14)]
+    for portion in (first, second):
+        inbox.deliver(frame(spark, portion, LANDED))
+        inbox.run(score_open_days(inbox.stream, stores, closing))
+    assert set(by_id(closing.waiting(), "amount")) == {"too late"}
+    assert stores.scored.read().count() == 2 * size - 1
+
+
 def test_closed_days_stay_as_they_are_until_the_backfill(spark, stores, tmp_path):
-    inbox, closing = Inbox(spark, tmp_path, RAW), Closing.under(spark, str(tmp_path / "closing"))
+    inbox, closing = Inbox(spark, tmp_path, LANDED), Closing.under(spark, str(tmp_path / "closing"))
     job = score_open_days(inbox.stream, stores, closing)
-    first = [upload("a", "2026-03-10"), upload("b", "2026-03-13"), upload("wrong year", "2999-01-01")]
-    second = [upload("too late", "2026-03-10"), upload("in time", "2026-03-12"), upload("undated", None)]
-    inbox.deliver(frame(spark, first))
+    first = [sent("a", "2026-03-10", 13), sent("b", "2026-03-13", 13), sent("wrong year", "2999-01-01", 13)]
+    second = [sent("too late", "2026-03-10", 14), sent("in time", "2026-03-12", 14), sent("undated", None, 14)]
+    second += [sent("a week old", "2026-03-07", 14, "u2"), sent("older", "2026-03-06", 14, "u2")]
+    inbox.deliver(frame(spark, first, LANDED))
     inbox.run_with_crash(job)
     closed_day = files_of_day(stores.scored, "2026-03-10")
-    inbox.deliver(frame(spark, second))
+    inbox.deliver(frame(spark, second, LANDED))
     inbox.run_with_crash(job)
 
-    assert set(by_id(stores.scored.read(), "amount")) == {"a", "b", "wrong year", "in time"}
-    assert set(by_id(closing.diverted.read(), "amount")) == {"too late", "undated"}
+    assert set(by_id(stores.scored.read(), "amount")) == {"a", "b", "wrong year", "in time", "a week old"}
+    assert set(by_id(closing.waiting(), "amount")) == {"too late", "undated", "older"}
     assert files_of_day(stores.scored, "2026-03-10") == closed_day
-    absorb_diverted(stores, closing)
+    absorbed = [absorb_diverted(stores, closing, days).cleaning.rows_read for days in (["2026-03-10"], None, None)]
+    assert absorbed == [1, 2, 0]
     assert_same_rows(tuples(stores.scored.read()), tuples(score(clean(frame(spark, first + second)))))
 
 
 def test_with_bounded_lateness_every_row_is_scored_or_diverted(spark, data_dir):
     rows = records(stream_bounded_lateness(spark, data_dir))
-    _, keys = run_sql(data_dir, f"SELECT date_partition, transaction_id FROM ({VALID_ROWS_SQL})")
-    assert {(row["date_partition"], row["transaction_id"]) for row in rows} == set(keys)
+    _, copies = run_sql(data_dir, f"SELECT date_partition, transaction_id, user_id FROM ({VALID_ROWS_SQL})")
+    assert {(row["date_partition"], row["transaction_id"]) for row in rows} == {copy[:2] for copy in copies}
 
     columns = list(rows[0])[1:]
     _, unbounded = run_sql(data_dir, f"SELECT {', '.join(columns)} FROM ({STREAMED_SCORES_SQL})")
-    incomplete = {row["date_partition"] for row in rows if row["route"] == "backfill"}
-    complete = [tuple(row.values())[1:] for row in rows if row["date_partition"] not in incomplete]
+    diverted = {(row["date_partition"], row["transaction_id"]) for row in rows if row["route"] == "backfill"}
+    incomplete = {(day, user_id) for day, transaction_id, user_id in copies if (day, transaction_id) in diverted}
+    complete = [tuple(row.values())[1:] for row in rows if (row["date_partition"], row["user_id"]) not in incomplete]
     assert complete and incomplete
-    assert_same_rows(complete, [row for row in unbounded if row[0] not in incomplete])
+    assert_same_rows(complete, [row for row in unbounded if (row[0], row[2]) not in incomplete])
 
 
 def test_the_first_valid_copy_is_fed_once_and_never_changed(spark, tmp_path):
@@ -188,6 +266,21 @@ def test_a_very_late_row_rewrites_only_the_days_of_its_session(spark, tmp_path):
     assert untouched and set(path.glob("last_day=2026-03-25/*")) == untouched
 
 
+@pytest.mark.parametrize(("track", "unrelated"), [(track_sessions, "last_day=2026-03-20"), (track_velocity, "seen/*2")])
+def test_a_portion_opens_no_unrelated_day_or_hour(spark, tmp_path, track, unrelated):
+    inbox, folder = Inbox(spark, tmp_path, CLEANED), tmp_path / "state"
+    job = track(inbox.stream, str(folder))
+    inbox.deliver(cleaned_frame(spark, [at(30), at(270), upload("later", "2026-03-20T04:30:00")]))
+    inbox.run(job)
+    damaged = list(folder.glob(f"{unrelated}/*.parquet"))
+    # These files are damaged on purpose, so that opening any of them would fail the job.
+    for file in damaged:
+        file.write_bytes(b"not a Parquet file")
+    inbox.deliver(cleaned_frame(spark, [at(31), upload("ancient", "1970-01-01")]))
+    inbox.run(job)
+    assert damaged and all(file.exists() for file in damaged)
+
+
 @pytest.mark.parametrize(("allowed_lateness", "counts"), [(None, [2, 2, 1, 1]), ("1 hour", [1, 1, 1, 1])])
 def test_a_late_row_updates_its_windows_unless_they_have_closed(spark, tmp_path, allowed_lateness, counts):
     inbox, path = Inbox(spark, tmp_path, CLEANED), str(tmp_path / "windows")
