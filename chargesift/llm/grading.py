@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from chargesift.llm.corpus import labelled_sample, with_fields
 from chargesift.llm.fitting import minimize, sigmoid
-from chargesift.llm.ragged import WHITESPACE, Ragged, Words, byte_folding, mix, run_offsets, struct_of
+from chargesift.llm.ragged import BYTE_MASKS, WHITESPACE, Ragged, Words, byte_folding, mix, run_offsets, struct_of
 from chargesift.llm.workers import column_function
 
 FEATURE_BITS = 17
 
 _FOLDING = byte_folding(WHITESPACE, lower_case=False)
-_BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -81,8 +80,8 @@ def hashed_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """
     split = Words.split(Ragged.of_bytes(texts).translate(_FOLDING))
     words, rows = split.words, np.arange(len(texts), dtype=np.uint64)
-    heads = words.octets_at(words.offsets[:-1]) & _BYTE_MASKS[np.minimum(words.lengths, 8)]
-    endings = words.octets_at(np.maximum(words.offsets[1:] - 3, words.offsets[:-1])) & _BYTE_MASKS[2]
+    heads = words.heads()
+    endings = words.octets_at(np.maximum(words.offsets[1:] - 3, words.offsets[:-1])) & BYTE_MASKS[2]
     owners = np.repeat(rows, split.counts)
     repeats = np.zeros(len(words), np.uint64)
     repeats[1:] = (heads[1:] == heads[:-1]) & (owners[1:] == owners[:-1])

@@ -11,6 +11,8 @@ import pyarrow as pa
 SPACE = 32
 WHITESPACE = b" \t\n\v\f\r"
 ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# By their number, masks of the first bytes of a little-endian number.
+BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
 def byte_folding(separators: bytes, lower_case: bool) -> bytes:
@@ -135,6 +137,10 @@ class Ragged:
         padded = np.concatenate([self.values, np.zeros(8, np.uint8)])
         return np.ndarray(len(self.values) + 1, "<u8", padded, strides=(1,))[places]
 
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each row, or all of a shorter one, as one little-endian number."""
+        return self.octets_at(self.offsets[:-1]) & BYTE_MASKS[np.minimum(self.lengths, 8)]
+
     def framed(self, before: Sequence[int] = (), after: Sequence[int] = ()) -> "Ragged":
         """The rows with the same values put before and after each."""
         head, tail = (np.array(part, self.values.dtype).tobytes() for part in (before, after))

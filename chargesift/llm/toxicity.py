@@ -7,7 +7,8 @@ That threshold, and the curve from hits to a probability, are calibrated on all
 A toxic document is mostly ordinary prose, and on raw text an insult saves a byte or two, which is lost
 among chance matches. Two things bring the signal out. Text is compressed as a stream of *openings*,
 the first four to eight bytes of each word, each spelt as eight bytes that match whole or not at all.
-And each dictionary is trained on the excerpts that set its class apart.
+And each dictionary is trained on the excerpts that set its class apart. For ordinary text those include
+its look-alikes: harmless words that begin like toxic ones, and whose savings so cancel out.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from chargesift.llm.corpus import labelled_sample, whole_text, with_fields
 from chargesift.llm.fitting import minimize, sigmoid
 from chargesift.llm.ragged import (
     ASCII_SEPARATORS,
+    BYTE_MASKS,
     Ragged,
     Words,
     byte_folding,
@@ -38,16 +40,16 @@ from chargesift.llm.workers import column_function
 from chargesift.operators.skew import attach
 from chargesift.scratch import materialize, release
 
-WINDOW_OPENINGS = 48
+# A window is some six words.
+WINDOW_OPENINGS = 16
 # The savings in bytes among which calibration picks the threshold of a hit.
 CANDIDATE_THRESHOLDS = (3, 10, 18, 26)
 DICTIONARY_BYTES = 32_768
 
 _FOLDING = byte_folding(ASCII_SEPARATORS, lower_case=True)
 _SHORTEST_OPENING = 4
-_OPENING_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_SHORTEST_OPENING, 9)], np.uint64)
 # An opening sets a class apart if it is this much more frequent there, with this log-likelihood ratio.
-_MIN_RATIO, _MIN_EVIDENCE = 20, 9
+_MIN_RATIO, _MIN_EVIDENCE = 10, 9
 # So that a word repeated in one text isn't taken for the habit of a class.
 _MAX_USES_PER_TEXT = 3
 # Zstandard stores a block as it is unless it saves a few percent; zeros after each window see to that.
@@ -87,17 +89,17 @@ def classify(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, mi
 
 def train_dictionaries(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Dictionaries:
     """Train the two dictionaries on at most ``max_documents`` labelled documents."""
-    profile = column_function(docs.sparkSession, _profile, "signature bigint, openings array<bigint>")
+    profile = column_function(docs.sparkSession, _profile, "signature bigint, heads array<bigint>")
     sample = materialize(
         with_fields(labelled_sample(docs, labels, max_documents), profile(F.make_valid_utf8("text")))
         .groupBy("signature", "label")
-        .agg(F.min("openings").alias("openings"))
+        .agg(F.min("heads").alias("heads"))
     )
     telling = _telling_openings(sample)
     excerpt = column_function(docs.sparkSession, partial(_excerpts, telling=telling), "binary")
     excerpts = (
-        with_fields(sample, F.struct(excerpt("openings", "label").alias("excerpt")))
-        .drop("openings")
+        with_fields(sample, F.struct(excerpt("heads", "label").alias("excerpt")))
+        .drop("heads")
         .orderBy("signature", "label")
         .take(max_documents)
     )
@@ -142,19 +144,11 @@ def score(measured: DataFrame, calibration: Calibration, min_score: float = 0.7)
     )
 
 
-def openings(texts: pa.Array) -> Ragged:
-    """The openings of each text's lower-cased words, in order. The space after a word can be part of one."""
-    split = Words.split(Ragged.of_bytes(pc.utf8_lower(texts)).translate(_FOLDING))
-    counts = np.clip(split.words.lengths - _SHORTEST_OPENING + 1, 0, len(_OPENING_MASKS))
-    heads = np.repeat(split.words.octets_at(split.words.offsets[:-1]), counts)
-    return Ragged(mix(heads & _OPENING_MASKS[ranges(0, counts)]), offsets_of(counts)[split.first_word])
-
-
 def window_savings(texts: pa.Array, dictionaries: Dictionaries) -> Ragged:
     """For each window of each text, how many bytes shorter it is with the toxic than the ordinary dictionary."""
-    stream = openings(texts)
+    stream = _openings(_word_heads(texts))
     first_window = offsets_of(-(-stream.lengths // WINDOW_OPENINGS))
-    grid = np.zeros(first_window[-1] * WINDOW_OPENINGS, np.uint64)
+    grid = np.zeros(first_window[-1] * WINDOW_OPENINGS, np.int64)
     grid[ranges(first_window[:-1] * WINDOW_OPENINGS, stream.lengths)] = stream.values
     windows = np.pad(grid.reshape(-1, WINDOW_OPENINGS), [(0, 0), (0, _PADDING_OPENINGS)])
     blocks = Ragged(windows.ravel(), np.arange(len(windows) + 1) * windows.shape[1]).to_bytes()
@@ -180,20 +174,36 @@ def _count_hits(texts: pa.Array, dictionaries: Dictionaries) -> pa.Array:
     return struct_of(n_windows=savings.lengths, hits=hits.tolist())
 
 
+def _word_heads(texts: pa.Array) -> Ragged:
+    """The first eight bytes of each lower-cased word that has an opening, the space after it included."""
+    split = Words.split(Ragged.of_bytes(pc.utf8_lower(texts)).translate(_FOLDING))
+    long_enough = np.flatnonzero(split.words.lengths >= _SHORTEST_OPENING)
+    return Ragged(split.words.heads()[long_enough].view(np.int64), np.searchsorted(long_enough, split.first_word))
+
+
+def _openings(heads: Ragged) -> Ragged:
+    """The openings of each row's words, in order and the shortest of a word first."""
+    values, masks = heads.values.view(np.uint64), BYTE_MASKS[_SHORTEST_OPENING:]
+    counts = 1 + sum(values > mask for mask in masks[:-1])
+    spelt = mix(np.repeat(values, counts) & masks[ranges(0, counts)])
+    return Ragged(spelt.view(np.int64), offsets_of(counts)[heads.offsets])
+
+
 def _profile(texts: pa.Array) -> pa.Array:
-    """Each text's openings, and a min-hash that its near copies mostly share, so that they count once."""
-    stream, signatures, kept = openings(texts), [], []
-    for row in np.split(stream.values, stream.offsets[1:-1]):
+    """Each text's word heads, and a min-hash that its near copies mostly share, so that they count once."""
+    heads, signatures, kept = _word_heads(texts), [], []
+    for row in np.split(heads.values, heads.offsets[1:-1]):
         distinct, uses = np.unique(row, return_counts=True)
-        kept.append(np.repeat(distinct, np.minimum(uses, _MAX_USES_PER_TEXT)).view(np.int64))
-        phrases = mix(mix(mix(row) + np.roll(row, 7)) + np.roll(row, 14))
+        kept.append(np.repeat(distinct, np.minimum(uses, _MAX_USES_PER_TEXT)))
+        words = row.view(np.uint64)
+        phrases = mix(mix(mix(words) + np.roll(words, 1)) + np.roll(words, 2))
         signatures.append(phrases.view(np.int64).min() if len(row) else 0)
-    return struct_of(signature=pa.array(signatures, pa.int64()), openings=pa.array(kept, pa.list_(pa.int64())))
+    return struct_of(signature=pa.array(signatures, pa.int64()), heads=pa.array(kept, pa.list_(pa.int64())))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        stream = Ragged.of_lists(batch["openings"])
+        stream = _openings(Ragged.of_lists(batch["heads"]))
         numbers, distinct = identify(stream.values)
         labels = np.repeat(batch["label"].to_numpy(), stream.lengths)
         ordinary, toxic = (np.bincount(numbers[labels == label], minlength=len(distinct)) for label in (0, 1))
@@ -202,7 +212,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling_openings(sample: DataFrame) -> list[np.ndarray]:
     """For each label, the openings that set it apart: the clearest, as many as a dictionary can hold."""
-    totals = dict(sample.groupBy("label").agg(F.sum(F.size("openings"))).collect())
+    totals = dict(sample.groupBy("label").agg(F.sum(F.size("heads"))).collect())
     toxic_share = (totals.get(1, 0) + 1) / (sum(totals.values()) + 2)
     own, other, share = F.col("own"), F.col("other"), F.col("share")
     evidence = own * F.log(own / (own + other) / share) + other * F.log((other + 1e-9) / (own + other) / (1 - share))
@@ -221,9 +231,15 @@ def _telling_openings(sample: DataFrame) -> list[np.ndarray]:
 
 
 def _excerpts(lists: pa.Array, labels: pa.Array, telling: list[np.ndarray]) -> pa.Array:
-    stream = Ragged.of_lists(lists)
-    is_toxic = np.repeat(labels.to_numpy() == 1, stream.lengths)
-    kept = np.where(is_toxic, np.isin(stream.values, telling[1]), np.isin(stream.values, telling[0]))
+    heads = Ragged.of_lists(lists)
+    by_word = _openings(Ragged(heads.values, np.arange(len(heads.values) + 1)))
+    stream = Ragged(by_word.values, by_word.offsets[heads.offsets])
+    ordinary, toxic = (np.isin(stream.values, openings) for openings in telling)
+    # What follows the last toxic opening of a word is what tells a look-alike from the real thing.
+    toxic_before = offsets_of(toxic)
+    is_past = np.repeat(toxic_before[by_word.offsets[1:]], by_word.lengths) == toxic_before[:-1]
+    look_alike = np.repeat(by_word.count(toxic) > 0, by_word.lengths) & is_past
+    kept = np.where(np.repeat(labels.to_numpy() == 1, stream.lengths), toxic, ordinary | look_alike)
     return pa.array(Ragged(stream.values[kept], offsets_of(stream.count(kept))).to_bytes(), pa.binary())
 
 
