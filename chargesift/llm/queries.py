@@ -145,11 +145,12 @@ FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document as ``kind:start:end``, with counts and a digest of the base kinds.
 
-    The ledger is a new one, so every distinct text is scanned.
+    ``spans`` covers whole matches, and ``value_spans`` only what redaction would replace. The ledger is a new
+    one, so every distinct text is scanned.
     """
 
-    def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
+    def listed(findings: Column, start: str = "start") -> Column:
+        return F.array_join(F.transform(findings, lambda each: F.concat_ws(":", each.kind, each[start], each.end)), ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda each: each.kind.isin(*kinds))
@@ -161,6 +162,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
+        listed(F.col("findings"), "secret_start").alias("value_spans"),
     )
 
 
