@@ -20,7 +20,8 @@ def shared_prefixes(suffixes: DataFrame) -> list[DataFrame]:
 
     ``suffixes`` has a ``position`` that counts up along each text, the ``rank`` of the symbol there, and a
     ``threshold`` that stays within the text and falls by at most one from each position to the next.
-    ``known_shared`` marks symbols that the caller has seen twice. Other columns are carried along.
+    ``uses`` counts the symbol beforehand: of any suffixes with one symbol that the caller has seen together,
+    one has their number and the others 0. Other columns are carried along.
 
     In the tables, the rows that are ``settled`` are the result. Equal prefixes have an equal ``rank``, the
     lowest position at which they start, and ``copies`` counts those starts. The caller releases the tables.
@@ -38,13 +39,13 @@ def shared_prefixes(suffixes: DataFrame) -> list[DataFrame]:
 
 
 def _discard_unique_symbols(suffixes: DataFrame) -> DataFrame:
-    """Most suffixes go here, after a single shuffle. A frequent symbol needs no counting, so it is salted."""
+    """Most suffixes go here, after a single shuffle. Those that another has counted along are salted."""
     peers = Window.partitionBy("rank", "salt")
     return (
-        suffixes.withColumn("salt", F.when(F.col("known_shared"), F.col("position")))
-        .withColumn("copies", F.count("*").over(peers))
-        .where("salt IS NOT NULL OR copies > 1")
-        .drop("known_shared", "salt", "copies")
+        suffixes.withColumn("salt", F.when(F.col("uses") == 0, F.col("position")))
+        .withColumn("uses", F.sum("uses").over(peers))
+        .where("uses <> 1")
+        .drop("uses", "salt")
         .withColumn("settled", F.lit(False))
     )
 

@@ -59,7 +59,7 @@ def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
 
 
 def identify(values: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """A number from 0 for each value, shared by equal values only, and the distinct values by number."""
+    """For each value its number among the distinct values in order of first appearance, and those values."""
     encoded = (values if isinstance(values, pa.Array) else pa.array(values)).dictionary_encode()
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 

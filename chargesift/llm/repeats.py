@@ -29,7 +29,7 @@ from chargesift.llm.workers import chunks, column_function, prepare_workers
 from chargesift.scratch import materialize, release
 
 # An anchor answers for ``windows`` consecutive windows from byte ``start``, and lies ``lead`` bytes after that.
-_ANCHORS = "text_id bigint, start int, windows int, lead int, threshold int, rank bigint, known_shared boolean"
+_ANCHORS = "text_id bigint, start int, windows int, lead int, threshold int, rank bigint, uses bigint"
 _PIECES = "text_id bigint, start int, lead int, rank bigint, content binary"
 # Consecutive windows that are repeated (sign 1), or that are excepted from such a run (sign -1).
 _RUNS = "text_id bigint, start int, windows int, sign int"
@@ -160,7 +160,8 @@ def _sample_suffixes(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> I
             parts.append(pa.record_batch({"text_id": text_ids, **narrow, "rank": ranks}))
         suffixes = pa.concat_batches(parts)
         numbers, _ = identify(suffixes["rank"])
-        yield suffixes.append_column("known_shared", pa.array(np.bincount(numbers)[numbers] > 1))
+        is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+        yield suffixes.append_column("uses", pa.array(np.bincount(numbers)[numbers] * is_first))
 
 
 def _pieces(candidates: DataFrame, texts: DataFrame, length: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fixtures: folders of corpus tables."""
+"""Fixtures: folders of corpus tables, and batches so small that little lies within one."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,6 +6,7 @@ import pytest
 from hypothesis import settings
 
 from chargesift.llm.corpus import TABLES
+from chargesift.session import session_settings
 from tests.llm.texts import ODD_TEXTS
 
 settings.register_profile("repeatable", derandomize=True, database=None, deadline=None)
@@ -39,3 +40,11 @@ def corpus_dir(sample_dir, tmp_path_factory):
 def corpus_texts(corpus_dir):
     """The texts of that corpus by id, with the empty text for null."""
     return {row["doc_id"]: row["text"] or "" for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()}
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    """Hand Python workers five rows at a time, and keep partitions apart, as if the tables were large."""
+    sizes = {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    with session_settings(spark, sizes | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

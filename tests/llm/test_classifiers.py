@@ -31,6 +31,7 @@ def test_toxic_documents_of_a_whole_corpus_are_caught(spark, corpus_dir, corpus_
     assert caught >= 0.8 * sum(row["toxic"] for row in rows) and caught >= 0.9 * sum(row["predicted"] for row in rows)
 
 
+@pytest.mark.usefixtures("tiny_batches")
 def test_toxicity_carries_over_to_new_forms_and_odd_rows(spark):
     insults = ["blockwit", "blockwits", "snarfhead"]
     labelled = [sprinkled(seed, insults, 0.05 * (seed % 4 == 0)) for seed in range(80)]

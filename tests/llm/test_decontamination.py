@@ -53,6 +53,7 @@ def test_the_filter_loses_no_occurrence_and_the_alignment_invents_none(matching,
     assert 10 < matched < 80
 
 
+@pytest.mark.usefixtures("tiny_batches")
 @pytest.mark.parametrize("block_probes", [50_000, 12])
 def test_whole_partial_and_reworded_leaks_are_found_in_odd_rows(spark, block_probes):
     item, other = prose(45, "item", "south"), prose(8, "other")

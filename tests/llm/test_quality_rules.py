@@ -49,6 +49,7 @@ def textbook_model(texts, order):
     return probability
 
 
+@pytest.mark.usefixtures("tiny_batches")
 @pytest.mark.parametrize(("order", "max_broadcast_entries"), [(4, 10**6), (3, 150)])
 def test_scores_equal_the_recursion_however_much_is_broadcast(spark, order, max_broadcast_entries):
     corpus = {"north": [*(prose(60, seed) for seed in range(5)), *ODD_TEXTS], None: [prose(80, 1, "south")] * 2}

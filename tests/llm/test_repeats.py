@@ -42,6 +42,7 @@ def patchwork(length, seed):
     return ["".join(piece() for _ in range(chance.randint(1, 5))) for _ in range(40)]
 
 
+@pytest.mark.usefixtures("tiny_batches")
 @pytest.mark.parametrize(("length", "max_compared"), [(200, 20_000), (12, 3)])
 def test_exactly_the_covered_bytes_go(spark, length, max_compared):
     edge = prose(200, "edge")
@@ -72,8 +73,8 @@ def test_the_digests_of_a_whole_corpus(spark, corpus_dir, corpus_texts):
 
 def test_doubling_ranks_equal_prefixes_alike_in_logarithmic_steps(spark):
     symbols = b"abcabXabcabYabcaZ"
-    rows = [(at, symbol, min(5, len(symbols) - at), False) for at, symbol in enumerate(symbols)]
-    steps = shared_prefixes(frame(spark, rows, "position bigint, rank bigint, threshold int, known_shared boolean"))
+    rows = [(at, symbol, min(5, len(symbols) - at), 1) for at, symbol in enumerate(symbols)]
+    steps = shared_prefixes(frame(spark, rows, "position bigint, rank bigint, threshold int, uses bigint"))
     settled = [row for step in steps for row in tuples(step.where("settled").select("position", "rank", "copies"))]
     assert (len(steps), sorted(settled)) == (3, [(0, 0, 2), (6, 0, 2)])
 

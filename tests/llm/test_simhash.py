@@ -70,6 +70,7 @@ def test_the_groups_of_a_whole_corpus(spark, corpus_dir, corpus_texts):
     assert sorted(tuples(queries.near_duplicate_groups(spark, corpus_dir))) == sorted(expected)
 
 
+@pytest.mark.usefixtures("tiny_batches")
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     long, other, nameless, twice = (prose(3000, seed) for seed in range(4))
     rows = [(5, long), (3, long.upper() + " more"), (None, long), (3, other), (None, nameless), (None, nameless)]
