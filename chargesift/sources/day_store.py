@@ -121,12 +121,7 @@ class DayStore:
         if at_risk:
             staged = f"{self.path}/{_SWAP_PREFIX}{uuid4().hex}"
             self._write(counted, staged, "append", max_rows_per_file)
-            for day in at_risk & set(days or ()) - self._days_under(staged):
-                files.make_folder(self.spark, self._folder(staged, day))
-            files.write_bytes(self.spark, staged + _OPEN, b"")
-            self.complete_swap()
-            files.discard(self.spark, staged)
-            files.discard(self.spark, staged + _CLOSED)
+            self._swap_in(staged, emptied=at_risk & set(days or ()) - self._days_under(staged))
         else:
             self._write(counted, self.path, "overwrite", max_rows_per_file)
         return written.get["rows"]
@@ -177,6 +172,18 @@ class DayStore:
         arranged = rows.to(self.schema).hint("rebalance", self.day_column).withColumn("portion", F.lit(portion_id))
         self._write(arranged, self.path, "overwrite", levels=["portion"])
 
+    def _swap_in(self, staged: str, emptied: Iterable[Day]) -> None:
+        """Open and complete the swap of a folder that this run has staged. An emptied day is an empty folder in it."""
+        for day in emptied:
+            files.make_folder(self.spark, self._folder(staged, day))
+        files.write_bytes(self.spark, staged + _OPEN, b"")
+        # New days have nothing to overwrite, so they needn't be written a second time.
+        for day in self._days_under(staged) - self._days_under(self.path):
+            files.move(self.spark, self._folder(staged, day), self._folder(self.path, day))
+        self.complete_swap()
+        files.discard(self.spark, staged)
+        files.discard(self.spark, staged + _CLOSED)
+
     def _write(
         self, rows: DataFrame, root: str, mode: str, max_rows_per_file: int = MAX_ROWS_PER_FILE, levels: Sequence = ()
     ) -> None:
