@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -76,11 +76,14 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def releasing(spark: SparkSession) -> Iterator[None]:
-    """Free, when the block ends, all that this thread has materialized within it. An endless job needs that."""
+def releasing(spark: SparkSession) -> Iterator[Callable[[DataFrame], None]]:
+    """Free, when the block ends, all that this thread has materialized within it. An endless job needs that.
+
+    The block gets a function by which to keep a table.
+    """
     token = _made_in_block.set(folders := [])
     try:
-        yield
+        yield lambda table: folders.remove(_folder_of_table[table])
     finally:
         _made_in_block.reset(token)
         for folder in folders:
