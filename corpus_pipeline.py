@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chargesift.llm import bpe, decontamination, quality_rules, secret_scan, simhash
 from chargesift.llm.corpus import read_table
-from chargesift.scratch import materialize, release, scratch_folder
+from chargesift.scratch import materialize, release, releasing, scratch_folder
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,6 +51,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is written to the shared folder and read again."""
     docs = read_table(spark, data_dir, "documents")
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, data_dir))
+        with releasing(spark) as keep:
+            before, docs = docs, materialize(stage(spark, docs, data_dir))
+            keep(docs)
         release(before)
     return docs
