@@ -4,8 +4,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from chargesift.llm import bpe
-from chargesift.llm.corpus import TABLES
+from chargesift.llm import bpe, queries
+from chargesift.llm.corpus import TABLES, read_table
 from chargesift.llm.ragged import Ragged
 from chargesift.scratch import materialize
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -39,6 +39,19 @@ def test_every_stage_does_its_part_on_odd_rows(spark, tmp_path):
     assert all(row["round_trips"] and row["n_chars"] == len(text) for row, text in zip(rows, decoded))
 
 
+def test_a_whole_corpus_keeps_its_good_originals_and_no_copy_or_leak(spark, corpus_dir, corpus_texts):
+    def ids(rows):
+        return {doc_id for [doc_id] in tuples(rows.select("doc_id"))}
+
+    kept = ids(corpus_pipeline.run(spark, corpus_dir).where("round_trips"))
+    leaks = ids(queries.benchmark_leaks(spark, corpus_dir))
+    originals = ids(queries.near_duplicate_groups(spark, corpus_dir).where("doc_id = component_id"))
+    beyond_base_limits = ids(queries.quality_verdicts(spark, corpus_dir).where("base_failed"))
+    wanted = ids(read_table(spark, corpus_dir, "labels").where("quality = 1")) & originals - leaks - beyond_base_limits
+    assert len({corpus_texts[doc_id] for doc_id in kept}) == len(kept) and not kept & leaks
+    assert len(wanted & kept) >= 0.99 * len(wanted)
+
+
 def test_no_documents(spark, tmp_path):
     for name in ("documents", "benchmark"):
         frame(spark, [], TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
