@@ -4,12 +4,16 @@ Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage bef
 last return the columns they were given, whatever their names. No documents give no documents.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargesift.llm import bpe, decontamination, quality_rules, secret_scan, simhash
 from chargesift.llm.corpus import read_table
 from chargesift.scratch import materialize, release, releasing, scratch_folder
+from chargesift.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,3 +60,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             keep(docs)
         release(before)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
