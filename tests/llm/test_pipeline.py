@@ -55,4 +55,6 @@ def test_a_whole_corpus_keeps_its_good_originals_and_no_copy_or_leak(spark, corp
 def test_no_documents(spark, tmp_path):
     for name in ("documents", "benchmark"):
         frame(spark, [], TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "tokens")])
+    tokens = spark.read.parquet(str(tmp_path / "tokens"))
+    assert tokens.isEmpty() and "token_ids" in tokens.columns

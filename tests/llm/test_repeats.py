@@ -6,6 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from chargesift.llm import queries
@@ -79,5 +80,22 @@ def test_doubling_ranks_equal_prefixes_alike_in_logarithmic_steps(spark):
     assert (len(steps), sorted(settled)) == (3, [(0, 0, 2), (6, 0, 2)])
 
 
+def test_tasks_that_fail_midway_neither_add_nor_lose_a_repeat(spark, monkeypatch):
+    map_in_arrow = type(spark.range(0)).mapInArrow
+
+    def with_failures(rows, kernel, schema):
+        def fail_once(batches):
+            yield from kernel(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+        return map_in_arrow(rows, fail_once, schema)
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", with_failures)
+    texts = [prose(80, seed) + prose(40, seed % 7 - 9) for seed in range(10)]
+    kept = dict(tuples(remove_repeats(documents(spark, texts)).select("text", "kept")))
+    assert kept == {text: remaining for text, (_, remaining) in brute_force(texts, 200).items()}
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
