@@ -21,7 +21,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    # A store can have thousands of folders, so their paths come from the JVM as one text, not one by one.
+    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(children).mkString("\0")
+    return [child.rpartition("/")[2] for child in listing.split("\0") if child]
 
 
 def count_data_files(spark: SparkSession, folder: str) -> int:
