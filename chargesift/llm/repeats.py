@@ -26,7 +26,7 @@ from chargesift.llm.corpus import shielded, text_digest, whole_text, with_fields
 from chargesift.llm.prefix_doubling import shared_prefixes
 from chargesift.llm.ragged import Ragged, gram_hashes, identify, lists_of, offsets_of, ranges, run_offsets, struct_of
 from chargesift.llm.workers import chunks, column_function, prepare_workers
-from chargesift.scratch import materialize, release
+from chargesift.scratch import materialize, materialize_counting, release
 
 # An anchor answers for ``windows`` consecutive windows from byte ``start``, and lies ``lead`` bytes after that.
 _ANCHORS = "text_id bigint, start int, windows int, lead int, threshold int, rank bigint, uses bigint"
@@ -127,17 +127,23 @@ def _repeated_windows(docs: DataFrame, sampling: Sampling, max_compared: int) ->
     suffixes = texts.select("text_id", "text").mapInArrow(partial(_sample_suffixes, sampling=sampling), _ANCHORS)
     # A task that is run again reads the same files in the same order, and so numbers its rows alike.
     steps = shared_prefixes(suffixes.withColumn("position", F.monotonically_increasing_id()))
-    candidates = reduce(DataFrame.unionByName, steps).where("settled AND windows > 0")
+    candidates, any_crowded = materialize_counting(
+        reduce(DataFrame.unionByName, steps)
+        .where("settled AND windows > 0")
+        .groupBy("text_id", (F.col("copies") > max_compared).alias("crowded"))
+        .agg(F.collect_list(F.struct("start", "windows", "lead", "rank")).alias("wanted")),
+        "crowded",
+    )
+    release(*steps)
 
-    crowded = F.col("copies") > max_compared
     runs = (
-        _pieces(candidates.where(~crowded), texts, sampling.length)
+        _pieces(candidates.where("NOT crowded"), texts, sampling.length)
         .repartition("rank")
         .sortWithinPartitions("rank")
         .mapInArrow(partial(_compare_ranks, length=sampling.length), _RUNS)
     )
-    if not candidates.where(crowded).isEmpty():
-        runs = runs.unionByName(_compare_crowded(candidates.where(crowded), texts, sampling.length))
+    if any_crowded:
+        runs = runs.unionByName(_compare_crowded(candidates.where("crowded"), texts, sampling.length))
     whole = F.expr(f"array(named_struct('start', 0, 'windows', size - {sampling.length - 1}, 'sign', 1))")
     repeated = materialize(
         runs.groupBy("text_id")
@@ -146,7 +152,7 @@ def _repeated_windows(docs: DataFrame, sampling: Sampling, max_compared: int) ->
         .select("digest", F.when(F.col("text_copies") > 1, whole).otherwise(F.col("runs")).alias("runs"))
         .where("runs IS NOT NULL")
     )
-    release(texts, *steps)
+    release(texts, candidates)
     return repeated
 
 
@@ -165,9 +171,8 @@ def _sample_suffixes(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> I
 
 
 def _pieces(candidates: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """The bytes under the windows of each candidate."""
-    wanted = F.collect_list(F.struct("start", "windows", "lead", "rank")).alias("wanted")
-    marked = candidates.groupBy("text_id").agg(wanted).join(texts.select("text_id", "text"), "text_id")
+    """The bytes under the windows of each anchor that is ``wanted`` of a text."""
+    marked = candidates.join(texts.select("text_id", "text"), "text_id")
     return marked.mapInArrow(partial(_slice_pieces, length=length), _PIECES)
 
 
@@ -244,7 +249,8 @@ def _compare_crowded(candidates: DataFrame, texts: DataFrame, length: int) -> Da
         .where("uses = 1")
         .selectExpr("text_id", "start", "1 AS windows", "-1 AS sign")
     )
-    return candidates.selectExpr("text_id", "start", "windows", "1 AS sign").unionByName(unique)
+    every = candidates.select("text_id", F.inline("wanted")).selectExpr("text_id", "start", "windows", "1 AS sign")
+    return every.unionByName(unique)
 
 
 def _covered_spans(rows: np.ndarray, runs: pa.StructArray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
