@@ -3,10 +3,12 @@
 import re
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargesift.llm.corpus import whole_text
+from chargesift.operators.ordered import running_totals
+from chargesift.operators.skew import route_by_size
 
 
 @dataclass(frozen=True)
@@ -47,18 +49,23 @@ def format_conversations(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` make ``conv_id``, ``part``, ``text``, ``loss_spans``.
 
     ``loss_spans`` holds the ``start`` and exclusive ``end``, in code points, of each text of ``trained_role``.
-    Each ``part_turns`` turn numbers make one ``part``, so that an endless conversation is spread over many
-    rows and tasks. Its parts in order, with the null part last, are its whole transcript.
+    Every ``part_turns`` turns make one ``part``, numbered from 0, so that an endless conversation is spread
+    over many rows and tasks. Its parts in order are its whole transcript.
 
     A null role or text is empty. Rows with a null ``conv_id`` are one conversation, and those with a null
     ``turn`` come last. Equal turns are ordered by role and text, and repeated rows are all kept. Other
     columns are ignored, and no turns give no rows.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    numbered = route_by_size(
+        turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text")),
+        ["conv_id"],
+        lambda rows: rows.withColumn("place", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))),
+        lambda rows: running_totals(rows, ["conv_id"], order, {"place": F.lit(1)}),
+    )
     return (
-        turns.select("conv_id", F.expr(f"turn DIV {part_turns}").alias("part"), turn.alias("entry"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+        numbered.groupBy("conv_id", F.expr(f"(place - 1) DIV {part_turns}").alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
         .select("conv_id", "part", _blocks(F.col("turns"), template).alias("blocks"))
         .select(
             "conv_id",

@@ -22,6 +22,7 @@ def test_turns_are_sorted_merged_escaped_and_masked(spark):
     assert "Python" not in final_plan(formatted) and final_plan(formatted).count("Exchange") == 1
 
 
+@pytest.mark.usefixtures("either_group_size")
 @pytest.mark.parametrize("template", [STANDARD_TEMPLATE, Template("<|start|>", "<|sep|>", "<|+|>", "<|end|>")])
 def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
     chance, markers = random.Random(1), [template.begin, template.body, template.more, template.end]
@@ -45,7 +46,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
     for conv_id in (1, 2, None):
         own = [(turn is None, turn or 0, role or "", text or "") for key, turn, role, text in turns if key == conv_id]
         expected, rows = [turn[2:] for turn in sorted(own)], [row for row in parts if row["conv_id"] == conv_id]
-        assert len(rows) > 2
+        assert {len(row["turns"]) for row in rows[:-1]} == {16}
         assert [(turn["role"], turn["text"]) for row in rows for turn in row["turns"]] == expected
         assert [text for row in rows for text in row["masked"]] == [text for by, text in expected if by == "assistant"]
 
