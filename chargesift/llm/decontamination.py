@@ -221,21 +221,18 @@ def _folding() -> np.ndarray:
     return table
 
 
-def _normalize(texts: pa.Array) -> pa.Array:
-    return pa.array([row.decode("utf-32-le")[:-1] for row in Words.split(fold(texts)).texts.to_bytes()], pa.string())
+def _cut_probes(texts: pa.Array, matching: Matching) -> pa.Array:
+    def probes_of(item: str) -> list[str]:
+        last = max(len(item) - matching.probe_chars, 0)
+        starts = [*range(0, last, matching.stride), last] if len(item) >= matching.min_chars else []
+        return [item[start : start + matching.probe_chars] for start in starts]
+
+    return pa.array([probes_of(row.decode("utf-32-le")[:-1]) for row in Words.split(fold(texts)).texts.to_bytes()])
 
 
 def _probes(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    normalize = column_function(benchmark.sparkSession, _normalize, "string")
-    last = F.greatest(F.length("text") - matching.probe_chars + 1, F.lit(1))
-    starts = F.array_append(F.sequence(F.lit(1), last, F.lit(matching.stride)), last)
-    probes = F.transform(starts, lambda start: F.substring("text", start, matching.probe_chars))
-    return materialize(
-        with_fields(benchmark.select("item_id", "text"), F.struct(normalize("text").alias("text")))
-        .where(F.length("text") >= matching.min_chars)
-        .select("item_id", F.explode(probes).alias("probe"))
-        .distinct()
-    )
+    cut = column_function(benchmark.sparkSession, partial(_cut_probes, matching=matching), "array<string>")
+    return materialize(benchmark.select("item_id", F.explode(cut("text")).alias("probe")).distinct())
 
 
 def _match(texts: pa.Array, shared: Broadcast) -> pa.Array:
