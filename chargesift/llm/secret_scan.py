@@ -10,7 +10,7 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargesift.llm.corpus import shielded, text_digest, whole_text
@@ -84,14 +84,20 @@ class Ledger:
         blobs = versions.select(text_digest().alias("blob_id"), whole_text().alias("text"))
         done = self.read().groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("done"))
         missing = F.array_except(_versions(rules), F.coalesce("done", F.array())).alias("rule_versions")
-        unseen = blobs.select("blob_id").distinct().join(done, "blob_id", "left").select("blob_id", missing)
-        unseen, size = materialize_counting(unseen.where("size(rule_versions) > 0"))
+        census, is_repeat = Observation(), F.expr("count > 1 OR done IS NOT NULL")
+        unseen, size = materialize_counting(
+            blobs.groupBy("blob_id")
+            .count()
+            .join(done, "blob_id", "left")
+            .observe(census, F.count_if(is_repeat).alias("repeats"))
+            .select("blob_id", missing)
+            .where("size(rule_versions) > 0")
+        )
         if size:
-            if size <= MAX_BROADCAST_BLOBS and self.read().inputFiles():
-                keys = F.broadcast(unseen.select(F.xxhash64("blob_id").alias("key")))
-                blobs = blobs.join(keys, F.xxhash64("blob_id") == F.col("key"), "left_semi")
-            one_copy = blobs.groupBy("blob_id").agg(F.first("text").alias("text"))
-            scanned = materialize(_scan(one_copy.join(unseen, "blob_id"), rules))
+            # Where every row is a blob never met before, as after de-duplication, no text needs to move.
+            all_new = blobs.withColumn("rule_versions", _versions(rules))
+            due = self._one_copy_each(blobs, unseen, size) if census.get["repeats"] else all_new
+            scanned = materialize(_scan(due, rules))
             scanned.write.mode("append").parquet(self.path)
             release(scanned)
         release(unseen)
@@ -110,6 +116,12 @@ class Ledger:
             .agg(ordered["finding"].alias("findings"))
         )
 
+    def _one_copy_each(self, blobs: DataFrame, unseen: DataFrame, size: int) -> DataFrame:
+        if size <= MAX_BROADCAST_BLOBS and self.read().inputFiles():
+            keys = F.broadcast(unseen.select(F.xxhash64("blob_id").alias("key")))
+            blobs = blobs.join(keys, F.xxhash64("blob_id") == F.col("key"), "left_semi")
+        return blobs.groupBy("blob_id").agg(F.first("text").alias("text")).join(unseen, "blob_id")
+
 
 def scan(versions: DataFrame, ledger: Ledger, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Bring the ledger up to date, and add ``blob_id`` and ``findings`` to every row of ``versions``.
