@@ -43,17 +43,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     The row with the smallest ``doc_id`` stays, and null ids come last. Rows that tie are told apart by
     a hash of their text, then of their other columns, so repeated rows leave one.
     """
-    identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-    signed = with_fingerprint(docs, shingle_words).select(identity.alias("identity"), "fingerprint")
+    identity = {"no_id": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "text_hash": F.xxhash64(whole_text())}
+    key = [column.alias(name) for name, column in identity.items()]
+    signed = with_fingerprint(docs, shingle_words).select(F.struct(*key).alias("identity"), "fingerprint")
     signed, size = materialize_counting(signed)
-    keepers = _first_of_component(signed, size, "identity", max_distance, PAGE_SIZE).where("own <=> first")
+    keepers = _first_of_component(signed, size, "identity", max_distance, PAGE_SIZE).where("own = first")
     release(signed)
-    distinct = (
-        docs.select(identity.alias("first"), F.struct("*").alias("row"))
-        .groupBy("first")
+    # Reducing repeated rows and picking the keepers share one shuffle.
+    return (
+        docs.select(*key, F.struct("*").alias("row"))
+        .groupBy(*identity)
         .agg(F.min_by("row", F.xxhash64(F.to_json(F.col("row").dropFields("text")))).alias("row"))
+        .join(keepers.select("first.*"), list(identity), "left_semi")
+        .select("row.*")
     )
-    return distinct.join(keepers, "first", "left_semi").select("row.*")
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = 4) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from chargesift.llm import gray_index, queries, simhash
+from chargesift.session import session_settings
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tests.support import frame, records, tuples
+from tests.support import final_plan, frame, records, tuples
 
 
 def plain_fingerprint(text):
@@ -82,5 +83,11 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert {(row["doc_id"], row["text"]) for row in kept} == {rows[place] for place in (1, 3, 4, 6, 9)}
 
 
+def test_dropping_shuffles_the_rows_once(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(simhash.drop_near_duplicates(documents(spark, ["one", "two", "one"])))
+    assert plan.count("Exchange") == 2
+
+
 def test_no_documents(spark):
     assert simhash.group_near_duplicates(documents(spark, [])).collect() == []
