@@ -6,6 +6,7 @@ ledger lacks, then joins the findings back to all paths and versions. So copies,
 files cost nothing, and a changed rule runs again alone. All of it is Spark expressions.
 """
 
+import codecs
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -201,9 +202,12 @@ def _without_secrets(text: Column, findings: Column) -> Column:
         lambda gap, number: (gap.start < gap.end) | (number == 0) | (number == F.size(findings)),
     )
 
-    # Slices of an array of characters take linear time, where each substring would count from the start.
-    def joined(characters: Column) -> Column:
-        kept = F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), ""))
-        return F.array_join(kept, PLACEHOLDER)
+    # Characters of a fixed width can be sliced at once, where each substring of UTF-8 would count from the start.
+    def joined(wide: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            characters = F.substring(wide, 4 * gap.start + 1, 4 * (gap.end - gap.start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), characters), "UTF-32")
 
-    return F.transform(F.array(F.split(text, "")), joined)[0]
+        return F.array_join(F.transform(gaps, piece), PLACEHOLDER)
+
+    return F.transform(F.array(F.encode(text, "UTF-32")), joined)[0]

@@ -87,6 +87,7 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, ledger):
 def test_redaction_replaces_overlapping_secrets_once_and_nothing_else(spark, ledger):
     cases = [(text, text) for text in ODD_TEXTS] + [(HEX, "[REDACTED]")] * 2
     cases += [(f'😀 token = "X{HEX}Y{HEX}" é {HEX}!', '😀 token = "[REDACTED]" é [REDACTED]!')]
+    cases += [(f"\ufeff{HEX}\ufeff", "\ufeff[REDACTED]\ufeff")]
     cases += [(f"{HEX}{SAMPLES['access']} z", "[REDACTED] z"), (f"é {HEX} " * 20_000, "é [REDACTED] " * 20_000)]
     docs = documents(spark, [before for before, _ in cases], [None, *range(1, 99)]).withColumn("blob_id", F.lit(1))
     redacted = redact(docs, ledger)
