@@ -1,4 +1,4 @@
-"""A byte n-gram language model per language, with interpolated modified Kneser-Ney smoothing.
+"""A byte n-gram model of each language, or of all together, with interpolated modified Kneser-Ney smoothing.
 
 Spark counts the n-grams of all documents and derives the continuation counts, the three discounts per
 order of Chen and Goodman, and the back-off masses. The model is kept in additive form: every n-gram and
@@ -84,9 +84,9 @@ class Model:
         return completed
 
 
-def language_seed() -> Column:
-    """The hash of ``lang`` that is mixed into every key. A null language is a language like any other."""
-    return F.xxhash64("lang", F.isnull("lang"))
+def language_seed(language: Column | str = "lang") -> Column:
+    """The hash of the language that is mixed into every key. A null language is a language like any other."""
+    return F.xxhash64(language, F.isnull(language))
 
 
 def fit(docs: DataFrame, order: int = 4, max_broadcast_entries: int = 4_000_000) -> Model:

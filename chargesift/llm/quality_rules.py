@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ class QualityRules:
     A band lies around the median log-perplexity per word, ``band_ranges`` interquartile ranges to either
     side but at least the share ``min_margin`` of the median. So a clean corpus loses next to nothing,
     where a cut at fixed percentiles would always take its toll.
+
+    One model is counted over all languages, so a text loses nothing by quoting another language. With
+    ``model_per_language`` each has its own, which also rejects texts that aren't in the language they claim.
     """
 
     min_words: int = 50
@@ -39,6 +43,7 @@ class QualityRules:
     order: int = 4
     band_ranges: float = 3.0
     min_margin: float = 0.2
+    model_per_language: bool = False
     max_broadcast_entries: int = 4_000_000
 
 
@@ -50,8 +55,13 @@ def assess(docs: DataFrame, rules: QualityRules = STANDARD_RULES, keep_text: boo
 
     The model is counted on all of ``docs``. A language's band comes from all its distinct texts that pass
     the base limits, so copies don't narrow it; without such texts the band is null. Null is a language
-    of its own. A text without words fails the base limits. ``keep_text=False`` leaves out ``text``, which
-    saves writing it to the scratch folder.
+    of its own. A text without words, a null one too, fails the base limits. Repeated rows fare alike.
+
+    Perplexity is per word that has a letter or digit. Bars and bullets are easy to predict, and if they
+    counted as words they would make a list of keywords look like prose.
+
+    Columns of the added names are replaced. ``keep_text=False`` leaves out ``text``, which saves writing it
+    to the scratch folder.
     """
     return shielded(docs, ["text", "lang"], partial(_assess, rules=rules, keep_text=keep_text))
 
@@ -65,32 +75,36 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     """Count, with words split at ASCII white space:
 
     ``n_words``; ``word_chars``, the code points in them; ``n_symbols``, the characters of
-    :data:`SYMBOLS`; ``n_dup_lines``, the lines with a word that equal an earlier line; and
-    ``n_repeat_words``, the words in any run of three that the text has more than once.
+    :data:`SYMBOLS`; ``n_dup_lines``, the lines with a word that equal an earlier line;
+    ``n_repeat_words``, the words in any run of three that the text has more than once; and
+    ``n_spelt_words``, the words with a letter or digit of any script.
     """
     data = Ragged.of_bytes(texts)
     split = Words.split(data.translate(_FOLDING))
+    words, distinct = identify(split.words.to_binary_array())
+    numbered = Ragged(words, split.first_word)
+    is_spelt = pc.match_substring_regex(distinct.view(pa.large_string()), r"[\pL\pN]").to_numpy(zero_copy_only=False)
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in data.to_bytes()]
     return {
         "n_words": split.counts,
         "word_chars": split.texts.lengths - split.counts - data.count(data.values >> 6 == 2),
         "n_symbols": data.count(data.translate(_IS_SYMBOL).values.view(bool)),
         "n_dup_lines": np.array([len(own) - len(set(own)) for own in lines], np.int64),
-        "n_repeat_words": _repeated_words(split),
+        "n_repeat_words": _repeated_words(numbered, len(distinct)),
+        "n_spelt_words": numbered.count(is_spelt[words]),
     }
 
 
-def _repeated_words(split: Words) -> np.ndarray:
-    words, distinct = identify(split.words.to_binary_array())
-    windows = np.maximum(split.counts - _REPEAT_WINDOW + 1, 0)
-    starts, classes = ranges(split.first_word[:-1], windows), np.repeat(np.arange(len(windows)), windows)
+def _repeated_words(words: Ragged, vocabulary_size: int) -> np.ndarray:
+    windows = np.maximum(words.lengths - _REPEAT_WINDOW + 1, 0)
+    starts, classes = ranges(words.offsets[:-1], windows), np.repeat(np.arange(len(windows)), windows)
     for step in range(_REPEAT_WINDOW):
-        classes, _ = identify(classes * len(distinct) + words[starts + step])
+        classes, _ = identify(classes * vocabulary_size + words.values[starts + step])
         repeated = np.bincount(classes)[classes] > 1
         starts, classes = starts[repeated], classes[repeated]
-    covered = np.zeros(len(words), bool)
+    covered = np.zeros(len(words.values), bool)
     covered[starts[:, None] + np.arange(_REPEAT_WINDOW)] = True
-    return Ragged(words, split.first_word).count(covered)
+    return words.count(covered)
 
 
 def _measure(texts: pa.Array, languages: pa.Array, head: Broadcast) -> pa.Array:
@@ -98,19 +112,21 @@ def _measure(texts: pa.Array, languages: pa.Array, head: Broadcast) -> pa.Array:
 
 
 def _assess(docs: DataFrame, rules: QualityRules, keep_text: bool = True) -> DataFrame:
-    model = kneser_ney.fit(docs, rules.order, rules.max_broadcast_entries)
-    fields = ", ".join([*(f"{name} bigint" for name in COUNTS), kneser_ney.SCORE_FIELDS])
+    language = F.col("lang") if rules.model_per_language else F.lit("all")
+    model = kneser_ney.fit(docs.select("text", language.alias("lang")), rules.order, rules.max_broadcast_entries)
+    counts = [*COUNTS, "n_spelt_words"]
+    fields = ", ".join([*(f"{name} bigint" for name in counts), kneser_ney.SCORE_FIELDS])
     measure = column_function(docs.sparkSession, partial(_measure, head=model.head), fields, kneser_ney.CHUNK_BYTES)
     carried = [name for name in docs.columns if keep_text or name != "text"]
-    scored = with_fields(docs, measure("text", kneser_ney.language_seed()))
-    scored = scored.select(*carried, *COUNTS, "log_probability", "missed", F.xxhash64(whole_text()).alias("text_hash"))
+    scored = with_fields(docs, measure("text", kneser_ney.language_seed(language)))
+    scored = scored.select(*carried, *counts, "log_probability", "missed", F.xxhash64(whole_text()).alias("text_hash"))
 
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = model.complete(scored).withColumns(
         {
             "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
             # The end of the text counts as a word. Rounding bounds the histogram behind the quartiles.
-            "entropy": F.round(-F.col("log_probability") / (F.col("n_words") + 1), 3),
+            "entropy": F.round(-F.col("log_probability") / (F.col("n_spelt_words") + 1), 3),
         }
     )
     release(model.entries)

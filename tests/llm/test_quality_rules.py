@@ -3,12 +3,13 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chargesift.llm import kneser_ney, queries
 from chargesift.llm.corpus import read_table, with_fields
-from chargesift.llm.quality_rules import assess, drop_rejected
+from chargesift.llm.quality_rules import QualityRules, assess, drop_rejected, text_counts
 from chargesift.llm.ragged import struct_of
 from chargesift.llm.workers import column_function
 from tests.llm.texts import ODD_TEXTS, assert_matches_sql, documents, prose
@@ -83,13 +84,39 @@ def test_each_language_has_its_own_band_with_a_lower_and_an_upper_end(spark):
     assert Counter(tuples(kept.select("text", "lang", "kept", "entropy"))) == Counter((*row, 7, 8) for row in clean)
 
 
+@pytest.mark.parametrize("model_per_language", [False, True])
+def test_quoting_another_language_costs_only_with_a_model_per_language(spark, model_per_language):
+    # The second language is the first read backwards. In a small corpus the model would learn the quotation.
+    plain = [(prose(9000, seed)[::way], lang) for seed in range(20) for lang, way in [("north", 1), ("mirror", -1)]]
+    quoting = f"{prose(30, 'own')} {prose(30, 'quoted')[::-1]}", "north"
+    texts, langs = zip(*plain, quoting)
+    verdicts = assess(documents(spark, texts, langs=langs), QualityRules(model_per_language=model_per_language))
+    assert tuples(verdicts.where("NOT kept").select("text", "lang")) == [quoting] * model_per_language
+
+
+def test_only_words_with_a_letter_or_digit_are_spelt():
+    texts = ["a | b • c — …", "漢字 ж 42 (x) 😀 --", "| | |", "", None]
+    assert text_counts(pa.array(texts))["n_spelt_words"].tolist() == [3, 4, 0, 0, 0]
+    # Broken UTF-8, made up for the test.
+    assert text_counts(pa.array([b"\xff\xfe a\xff"]))["n_spelt_words"].tolist() == [1]
+    assert text_counts(pa.array([None], pa.string()))["n_spelt_words"].tolist() == [0]
+
+
+def test_separators_do_not_make_a_list_of_rare_words_pass(spark):
+    clean = [prose(300, seed) for seed in range(40)]
+    long_words = [[word for word in prose(600, -seed).split() if len(word) > 7] for seed in range(1, 7)]
+    lists = [separator.join(words) for words, separator in zip(long_words, [" | ", " • "] * 3)]
+    kept = drop_rejected(documents(spark, clean + lists))
+    assert {text for [text] in tuples(kept.select("text"))} == set(clean)
+
+
 def test_the_verdicts_on_a_whole_corpus(spark, corpus_dir):
     verdicts = queries.quality_verdicts(spark, corpus_dir)
     assert_matches_sql(verdicts, corpus_dir, queries.TEXT_COUNTS_SQL)
     assert verdicts.where("kept IS NULL OR kept AND base_failed").isEmpty()
     judged = records(verdicts.where("NOT base_failed").join(read_table(spark, corpus_dir, "labels"), "doc_id"))
     good, poor = ([row["kept"] for row in judged if row["quality"] == quality] for quality in (1, 0))
-    assert sum(good) >= 0.99 * len(good) and sum(poor) <= 0.6 * len(poor)
+    assert sum(good) >= 0.99 * len(good) and sum(poor) <= 0.05 * len(poor)
 
 
 def test_no_documents(spark):
