@@ -7,11 +7,19 @@ from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from chargesift.operators.cleaning import HOUR_COLUMN, ONCE_OVERALL, add_hour, clean_and_tally, is_dated, merge
+from chargesift.operators.cleaning import (
+    HOUR_COLUMN,
+    ONCE_OVERALL,
+    add_hour,
+    clean_and_tally,
+    is_dated,
+    merge,
+    valid_rows,
+)
 from chargesift.operators.scoring import score
 from chargesift.operators.shards import DayShards
 from chargesift.rule_set import STANDARD_RULES, RuleSet
@@ -97,6 +105,8 @@ def clean_into_store(
     ``date_range`` keeps only survivors from its first through its last day. It applies after
     de-duplication, so a copy that was superseded outside the range doesn't come back.
     """
+    if not (date_range or store.days() or valid_rows(raw).isEmpty()):
+        return _first_load(store, clean_and_tally(raw, key))
     wanted = F.col("rows_valid") > 0
     if date_range:
         wanted &= F.col("date_partition").between(*date_range)
@@ -110,6 +120,25 @@ def clean_into_store(
     return replace(merged, rows_read=rows_read, rows_invalid=rows_read - sum(row.valid for row in per_day))
 
 
+def _first_load(store: DayStore, tallies: DataFrame) -> Cleaning:
+    """Fill an empty store. With nothing to merge, the days needn't be known first, which saves a scratch copy."""
+    totals = Observation()
+    # Counted after the last shuffle, since a stage before it may run twice when an executor is lost.
+    counted = tallies.hint("rebalance", "date_partition").observe(
+        totals, F.sum("rows_read").alias("read"), F.sum("rows_valid").alias("valid")
+    )
+    loaded = store.replace_days_as_arranged(as_kept_in(store, counted.where("rows_valid > 0").to(CLEANED)))
+    sizes = rows_by_day(store.read())
+    return Cleaning(
+        days=frozenset(sizes),
+        rows_read=totals.get["read"],
+        rows_invalid=totals.get["read"] - totals.get["valid"],
+        rows_loaded=loaded,
+        rows_merged=loaded,
+        day_sizes=sizes,
+    )
+
+
 def _merge_into(store: DayStore, batch: DataFrame, batch_sizes: Counter[Day]) -> Cleaning:
     if store.days() & set(batch_sizes):
         existing = store.read(batch_sizes).select(CLEANED.names)

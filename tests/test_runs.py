@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chargesift import RuleSet
 from chargesift.plans import audit, runs
-from chargesift.plans.stages import Stores
+from chargesift.plans.stages import Stores, clean_into_store
 from chargesift.schemas import RAW
 from tests.support import by_id, cleaned_frame, data_files, files_of_day, frame, run_reports, tuples, upload
 
@@ -43,6 +43,15 @@ def test_late_rows_join_their_days_and_no_other_day_changes(spark, filled):
     ]
 
 
+def test_a_first_load_writes_its_rows_once(spark, stores, written_plans):
+    raw = [upload("a", SATURDAY), upload("a", SUNDAY), upload("b", SUNDAY), upload("n", None), upload(None)]
+    cleaning = clean_into_store(frame(spark, [*raw, upload("invalid", MONDAY, amount=None)]), stores.cleaned)
+
+    assert len(written_plans) == 1 and len(data_files(stores.cleaned)) == 2
+    assert (cleaning.rows_read, cleaning.rows_invalid, cleaning.rows_loaded, cleaning.rows_merged) == (6, 2, 3, 3)
+    assert cleaning.day_sizes == {SUNDAY: 2, None: 1}
+
+
 @pytest.mark.parametrize("rows", [[], [upload(None)]], ids=["no rows", "only invalid rows"])
 def test_nothing_to_load_is_a_success_without_writes(spark, stores, rows):
     runs.clean_and_score(frame(spark, rows), stores)
