@@ -6,6 +6,7 @@ last return the columns they were given, whatever their names. No documents give
 
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from chargesift.llm import bpe, decontamination, quality_rules, secret_scan, sim
 from chargesift.llm.corpus import read_table
 from chargesift.scratch import materialize, release, releasing, scratch_folder
 from chargesift.session import build_session
+from chargesift.sources import files
+
+# Session setting: a ledger of secret scans that outlives the run, so that the next scans only new texts.
+LEDGER_SETTING = "spark.chargesift.secretLedger"
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +38,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials by a placeholder and recount ``n_chars``. Every row stays, and a null text stays null."""
-    redacted = secret_scan.redact(docs, secret_scan.Ledger(spark, scratch_folder(spark, "ledger")))
+    ledger = secret_scan.Ledger(spark, spark.conf.get(LEDGER_SETTING, None) or scratch_folder(spark, "ledger"))
+    redacted = secret_scan.redact(docs, ledger)
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
@@ -62,13 +68,34 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result in ``work_dir`` and skip the stages that are finished there.
+
+    So an application that is lost costs one stage at most. Each attempt writes a folder of its own, and
+    one that Spark hasn't marked as a success is never read. A ``work_dir`` serves one state of one corpus.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        folder = f"{work_dir}/{name}"
+        attempts = (f"{folder}/{attempt}" for attempt in sorted(files.child_names(spark, folder)))
+        result = next((path for path in attempts if "_SUCCESS" in files.child_names(spark, path)), None)
+        if not result:
+            result = f"{folder}/{uuid4().hex}"
+            with releasing(spark):
+                stage(spark, docs, data_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
+    return docs
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="new folder for the token ids")
-    options = parser.parse_args(arguments)
-    run(build_session(), options.data).write.parquet(options.output)
+    parser.add_argument("--work", help="folder that keeps each stage's result, from which a stopped run goes on")
+    options, spark = parser.parse_args(arguments), build_session()
+    tokens = resume(spark, options.data, options.work) if options.work else run(spark, options.data)
+    tokens.write.parquet(options.output)
 
 
 if __name__ == "__main__":
