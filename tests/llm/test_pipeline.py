@@ -1,13 +1,15 @@
 """The corpus pipeline: each stage takes effect on what the one before it kept."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from chargesift.llm import bpe, queries
+from chargesift.llm import bpe, queries, secret_scan
 from chargesift.llm.corpus import TABLES, read_table
 from chargesift.llm.ragged import Ragged
 from chargesift.scratch import materialize
+from chargesift.session import session_settings
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import frame, records, tuples
 
@@ -52,6 +54,35 @@ def test_a_whole_corpus_keeps_its_good_originals_and_no_copy_or_leak(spark, corp
     assert len(wanted & kept) >= 0.99 * len(wanted)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    item, texts = prose(40, "item"), [prose(500, seed) for seed in range(6)]
+    frame(spark, [(1, item)], TABLES["benchmark"]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    unwanted = [texts[0], f"{prose(500, 'leak')} {item}", "too short"]
+    documents(spark, texts + unwanted).write.parquet(str(tmp_path / "documents.parquet"))
+    working, folders = corpus_pipeline.STAGES, (str(tmp_path), str(tmp_path / "work"))
+
+    def fail_while_writing(spark, docs, data_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    failing = [(name, fail_while_writing) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + failing[2:])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.resume(spark, *folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + working[2:])
+    tokens = corpus_pipeline.resume(spark, *folders)
+    assert sorted(tuples(tokens.select("doc_id", "round_trips"))) == [(number, True) for number in range(6)]
+
+
+def test_a_kept_ledger_spares_the_next_run_the_texts_it_knows(spark, tmp_path):
+    # The password is made up for the test.
+    known, path = ["password=kalomirento", "plain"], str(tmp_path / "ledger")
+    with session_settings(spark, {corpus_pipeline.LEDGER_SETTING: path}):
+        corpus_pipeline.redact_secrets(spark, documents(spark, known), str(tmp_path))
+        redacted = corpus_pipeline.redact_secrets(spark, documents(spark, [*known, "new"]), str(tmp_path))
+    assert sorted(tuples(redacted.select("doc_id", "text"))) == [(0, "password=[REDACTED]"), (1, "plain"), (2, "new")]
+    assert secret_scan.Ledger(spark, path).read().count() == 3
+
+
 def test_no_documents(spark, tmp_path):
     for name in ("documents", "benchmark"):
         frame(spark, [], TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
