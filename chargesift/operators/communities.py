@@ -8,7 +8,7 @@ and every community is connected.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargesift.operators.graph import components, shared_links
@@ -20,6 +20,8 @@ from chargesift.scratch import materialize, materialize_counting, release
 UNITS = 10**9
 # The most users that join or leave one community in a step; any others do so in the next.
 _MOVES_AT_ONCE = 1000
+# With fewer pairs than this for each wish, their surroundings are most of the graph, and not worth singling out.
+_PAIRS_NEAR_A_WISH = 500
 
 
 def communities(shared: DataFrame, min_density: float) -> DataFrame:
@@ -28,16 +30,12 @@ def communities(shared: DataFrame, min_density: float) -> DataFrame:
     ``shared`` also has each link's ``affinity``, the tie that it makes between any two of its users.
     """
     price = round(min_density * UNITS)
-    degrees = shared.groupBy("user_id").agg(F.count("*").alias("degree"))
-    # All weak links of a user together can't pay for one fellow, so they suggest no community to join.
-    members = materialize(
-        attach(shared, degrees, ["user_id"])
-        .withColumn("units", F.round(F.col("affinity") * UNITS).cast("long"))
-        .withColumn("is_weak", F.col("units") * F.col("degree") <= price)
-        .selectExpr("user_id", "link", "units", "is_weak", "concat('0:', user_id) AS community")
-    )
+    links = shared.select("user_id", "link", F.round(F.col("affinity") * UNITS).cast("long").alias("units"))
+    alone = _mark_weak(links, price).withColumn("community", F.concat(F.lit("0:"), "user_id"))
+    members, pairs = materialize_counting(alone)
+    unsettled = members
     for step in count(1):
-        wishes, restless = materialize_counting(_best_moves(members, price, step))
+        wishes, restless = materialize_counting(_best_moves(unsettled, price, step))
         moves = _compatible(wishes, price)
         if not restless:
             moves, detached = materialize_counting(_detached_parts(members, step))
@@ -45,29 +43,77 @@ def communities(shared: DataFrame, min_density: float) -> DataFrame:
                 return members.select("user_id", "community").distinct()
         moved = attach(members, moves, ["user_id"], "left").withColumn("community", F.coalesce("target", "community"))
         before, members = members, materialize(moved.drop("target"))
-        release(before, wishes, moves)
+        release(before, unsettled, moves)
+        is_local = 0 < restless * _PAIRS_NEAR_A_WISH < pairs
+        unsettled = materialize(_near(wishes, members)) if is_local else members
+        release(wishes)
 
 
-def _best_moves(members: DataFrame, price: int, step: int) -> DataFrame:
-    """For each user who could gain, the best ``target``, which may be a new community, and the ``gain``."""
+def _near(wishes: DataFrame, members: DataFrame) -> DataFrame:
+    """The whole communities among which any wish can lie, now that some of ``wishes`` have come true.
+
+    A community is worth joining only if a link that is strong for both ties the user to one of its members.
+    So the communities at either end of a wish, and those tied to them in that way, are all that matter.
+    """
+    ends = wishes.select(F.explode(F.array("community", "target")).alias("community"))
+    strong = members.where("NOT is_weak")
+    links = attach(strong, ends, ["community"], "left_semi").select("link")
+    tied = attach(strong, links, ["link"], "left_semi").select("community")
+    return attach(members, tied, ["community"], "left_semi")
+
+
+def _mark_weak(links: DataFrame, price: int) -> DataFrame:
+    """Mark as ``is_weak`` a user's weakest links, whose ``weak_units`` add up to half the price at most.
+
+    Together they can't pay for one fellow, so they suggest no community to join.
+    """
+    so_far = F.sum("total").over(Window.partitionBy("user_id").orderBy("units"))
+    levels = links.groupBy("user_id", "units").agg(F.sum("units").alias("total")).withColumn("total", so_far)
+    limits = levels.where(F.col("total") <= price // 2).groupBy("user_id")
+    limits = limits.agg(F.max("units").alias("weak_up_to"), F.max("total").alias("total"))
+    marks = "(units <= weak_up_to) <=> true AS is_weak", "zeroifnull(total) AS weak_units"
+    return attach(links, limits, ["user_id"], "left").selectExpr(*links.columns, *marks)
+
+
+def _worths(members: DataFrame, price: int) -> DataFrame:
+    """The ``worth`` to each user of their own community, and of every other ``option`` that may be their best.
+
+    Weak links add at most ``weak_units`` a member. They are looked up only for the few options that this could
+    put ahead, since a busy user's weak links times all their options would grow faster than the graph.
+    """
     tallies = members.groupBy("link", F.col("community").alias("option")).agg(F.count("*").alias("votes"))
     sizes = members.groupBy(F.col("community").alias("option")).agg(F.count_distinct("user_id").alias("size"))
-    by_strong = attach(members.where("NOT is_weak"), tallies, ["link"])
-    options = by_strong.select("user_id", "option").union(members.select("user_id", "community")).distinct()
-    by_weak = attach(attach(members.where("is_weak"), options, ["user_id"]), tallies, ["link", "option"])
-    pull = F.expr("sum(units * (votes - int(option = community))) AS pull")
-    pulls = by_strong.unionByName(by_weak).groupBy("user_id", "community", "option").agg(pull)
-    best = "max(struct(worth, xxhash64(option), option)) FILTER (WHERE option <> community AND worth > 0) AS best"
+    choice = ["user_id", "option", "is_own"]
+    pull = ["user_id", "option", "option = community AS is_own", "units * (votes - int(option = community)) AS worth"]
+    hopeful = (
+        attach(members.where("NOT is_weak"), attach(tallies, sizes, ["option"]), ["link"])
+        .selectExpr(*pull, "weak_units", "size")
+        .groupBy(*choice, "weak_units", "size")
+        .agg(F.expr(f"sum(worth) - {price}L * (size - int(is_own)) AS worth"))
+        .where("is_own OR worth + weak_units * size > 0")
+    )
+    options = (
+        attach(hopeful, hopeful.groupBy("user_id").agg(F.max("worth").alias("assured")), ["user_id"])
+        .where("is_own OR worth + weak_units * size >= assured")
+        .select(*choice, "worth")
+    )
+    weak = attach(members.where("is_weak"), options.select("user_id", "option"), ["user_id"])
+    by_weak = attach(weak, tallies, ["link", "option"]).selectExpr(*pull)
+    return options.unionByName(by_weak).groupBy(choice).agg(F.sum("worth").alias("worth"))
+
+
+def _best_moves(members: DataFrame, price: int, step: int) -> DataFrame:
+    """For each user who could gain, the best ``target``, which may be a new community, and the ``gain``."""
+    best = "max(struct(worth, xxhash64(option), option)) FILTER (WHERE NOT is_own AND worth > 0) AS best"
     return (
-        attach(pulls, sizes, ["option"])
-        .withColumn("worth", F.expr(f"pull - {price}L * (size - int(option = community))"))
-        .groupBy("user_id", "community")
-        .agg(F.expr(best), F.expr("max(worth) FILTER (WHERE option = community) AS staying"))
+        _worths(members, price)
+        .groupBy("user_id")
+        .agg(F.expr(best), F.expr("max(struct(worth, option)) FILTER (WHERE is_own) AS own"))
         .selectExpr(
             "user_id",
-            "community",
+            "own.option AS community",
             f"coalesce(best.option, concat('{step}:', user_id)) AS target",
-            "zeroifnull(best.worth) - staying AS gain",
+            "zeroifnull(best.worth) - own.worth AS gain",
         )
         .where("gain > 0")
     )

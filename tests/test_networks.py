@@ -5,8 +5,9 @@ from itertools import pairwise, permutations
 from random import Random
 
 from chargesift.analytics import networks
+from chargesift.operators import communities as potts
 from chargesift.queries.common import stored
-from tests.support import cleaned_frame, records, tuples, upload
+from tests.support import cleaned_frame, frame, records, tuples, upload
 
 
 def sharing(users, **link):
@@ -89,6 +90,34 @@ def test_communities_are_connected_and_no_user_can_gain_by_a_move(spark, sample_
         assert worth[own] >= max(0, *worth.values()) - 1e-6
 
 
+def test_crowded_addresses_are_not_looked_up_for_every_neighbour(spark, monkeypatch):
+    users = [f"u{number:03}" for number in range(200)]
+    rows = [row for carrier in range(4) for row in sharing(users, ip_address=f"192.0.2.{carrier}")]
+    rows += [row for office in range(8) for row in sharing(users[office::8], ip_address=f"198.51.100.{office}")]
+    lookups, attach = [], potts.attach
+
+    def counting(left, right, keys, *how):
+        if keys == ["link", "option"]:
+            lookups.append(left.count())
+        return attach(left, right, keys, *how)
+
+    monkeypatch.setattr(potts, "attach", counting)
+    result = records(networks.ring_communities(cleaned_frame(spark, rows)))
+    assert groups(result, "community_id") == {user: {user} for user in users}
+    assert 0 < max(lookups) <= len(rows)
+
+
+def test_steps_near_the_last_wishes_find_what_whole_passes_find(spark, monkeypatch):
+    random, users = Random(0), [f"u{number:02}" for number in range(60)]
+    crowds = [users, *(random.sample(users, size) for size in [2] * 24 + [3, 3, 4, 6])]
+    pairs = [(user, str(link), 0.5 / (len(crowd) - 1)) for link, crowd in enumerate(crowds) for user in crowd]
+    shared, results = frame(spark, pairs, "user_id string, link string, affinity double"), []
+    for reach in (0, len(pairs)):
+        monkeypatch.setattr(potts, "_PAIRS_NEAR_A_WISH", reach)
+        results.append(sorted(tuples(potts.communities(shared, 0.04))))
+    assert results[0] == results[1] and len(results[0]) == len(users)
+
+
 def test_the_merchant_that_all_victims_visited_ranks_first(spark):
     rows = []
     for number in range(60):
