@@ -66,6 +66,11 @@ def is_small(table: DataFrame) -> bool:
     return table.count() <= MAX_BROADCAST_ROWS
 
 
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether ``rows`` may be so many that it pays to look at their keys before shuffling them whole."""
+    return _estimated_bytes(rows) > hot_group_rows(rows.sparkSession) // _STRAGGLER_DISCOUNT * _BYTES_PER_ROW
+
+
 def _find_hot_groups(rows: DataFrame, group: Column) -> list[int]:
     """The hot values of ``group``; just one too many of them where there are too many to list."""
     limit = hot_group_rows(rows.sparkSession)

@@ -14,19 +14,25 @@ from pyspark.sql.types import IntegerType
 from chargesift.operators.cleaning import (
     HOUR_COLUMN,
     ONCE_OVERALL,
+    ONCE_PER_DAY,
     add_hour,
     clean_and_tally,
+    deduplicate,
     is_dated,
+    is_valid,
     merge,
+    type_fields,
     valid_rows,
 )
 from chargesift.operators.scoring import score
 from chargesift.operators.shards import DayShards
+from chargesift.operators.sieve import Sieve
+from chargesift.operators.skew import is_bulky
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import CLEANED, SCORED, STORE_KEY, struct_of
-from chargesift.scratch import materialize, release
+from chargesift.scratch import materialize, release, releasing
 from chargesift.sources.catalog import NamedTable, register_store
-from chargesift.sources.day_store import Day, DayStore, day_text, on_days, rows_by_day
+from chargesift.sources.day_store import COMPRESSION, Day, DayStore, day_text, on_days, rows_by_day
 
 
 @dataclass(frozen=True)
@@ -105,6 +111,8 @@ def clean_into_store(
     ``date_range`` keeps only survivors from its first through its last day. It applies after
     de-duplication, so a copy that was superseded outside the range doesn't come back.
     """
+    if is_bulky(raw):
+        return _load_in_bulk(raw, store, key, date_range)
     if not (date_range or store.days() or valid_rows(raw).isEmpty()):
         return _first_load(store, clean_and_tally(raw, key))
     wanted = F.col("rows_valid") > 0
@@ -120,6 +128,21 @@ def clean_into_store(
     return replace(merged, rows_read=rows_read, rows_invalid=rows_read - sum(row.valid for row in per_day))
 
 
+def _load_in_bulk(raw: DataFrame, store: DayStore, key: Sequence[str], date_range: tuple[str, str] | None) -> Cleaning:
+    """Clean a large batch. Most transactions have a single copy, which survives without being shuffled."""
+    with releasing(store.spark):
+        typed = materialize(type_fields(raw).to(CLEANED), COMPRESSION)
+        rows_read, rows_invalid = typed.agg(F.count("*"), F.count_if(~is_valid())).first()
+        valid = typed.where(is_valid())
+        copies, single = Sieve.of_repeated_keys(valid, key).split(valid)
+        batch = single.unionByName(materialize(deduplicate(copies, key), COMPRESSION))
+        if date_range:
+            batch = batch.where(F.col("date_partition").between(*date_range))
+        loaded = rows_by_day(batch)
+        merged = _merge_into(store, batch, loaded) if loaded else Cleaning()
+    return replace(merged, rows_read=rows_read, rows_invalid=rows_invalid)
+
+
 def _first_load(store: DayStore, tallies: DataFrame) -> Cleaning:
     """Fill an empty store. With nothing to merge, the days needn't be known first, which saves a scratch copy."""
     totals = Observation()
@@ -143,20 +166,33 @@ def _merge_into(store: DayStore, batch: DataFrame, batch_sizes: Counter[Day]) ->
     if store.days() & set(batch_sizes):
         existing = store.read(batch_sizes).select(CLEANED.names)
         existing_sizes, earlier_ids = _census(existing)
-        merged = merge(existing, batch, DayShards.for_session(store.spark, existing_sizes + batch_sizes))
+        rows_merged = _write_merged(store, existing, batch, existing_sizes + batch_sizes)
     else:
         existing_sizes, earlier_ids = Counter(), {}
-        merged = DayShards.for_session(store.spark, batch_sizes).arrange(batch, F.hash("transaction_id"))
+        rows_merged = store.replace_days_from_scans([as_kept_in(store, batch)], days=batch_sizes)
     return Cleaning(
         days=frozenset(batch_sizes),
         rows_loaded=batch_sizes.total(),
         rows_existing=existing_sizes.total(),
-        rows_merged=store.replace_days_as_arranged(as_kept_in(store, merged), batch_sizes),
+        rows_merged=rows_merged,
         day_sizes=existing_sizes + batch_sizes,
         earlier_ids=earlier_ids,
     )
 
 
+def _write_merged(store: DayStore, existing: DataFrame, batch: DataFrame, sizes: Mapping[Day, int]) -> int:
+    """Replace the batch's days. Of large sides, only the rows that may meet another of their key are shuffled."""
+    if not is_bulky(existing.unionByName(batch)):
+        merged = merge(existing, batch, DayShards.for_session(store.spark, sizes))
+        return store.replace_days_as_arranged(as_kept_in(store, merged), sizes)
+    with releasing(store.spark):
+        on_stored_days = batch.where(on_days(store.days() & set(sizes)))
+        sieve = Sieve.of_repeated_keys(existing.unionByName(on_stored_days), ONCE_PER_DAY)
+        contested, settled = zip(sieve.split(existing), sieve.split(batch))
+        scans = [as_kept_in(store, rows) for rows in settled]
+        return store.replace_days_from_scans(scans, as_kept_in(store, merge(*contested)), sizes)
+
+
 def score_into_store(stores: Stores, days: Iterable[Day] | None = None, rules: RuleSet = STANDARD_RULES) -> Scoring:
     """Score the given cleaned days, or all, and upsert them. Days without rows are passed over."""
     present = stores.cleaned.days() if days is None else stores.cleaned.days() & set(days)

@@ -36,7 +36,7 @@ def empty_stores(spark: SparkSession, with_hour: bool = False) -> Stores:
 def stores_with_history(spark: SparkSession, data_dir: str, with_scores: bool = True) -> Stores:
     """New stores that hold the stored transactions and, if wanted, their scores."""
     stores = empty_stores(spark)
-    stores.cleaned.replace_days(stored(spark, data_dir))
+    stores.cleaned.replace_days_from_scans([stored(spark, data_dir)])
     if with_scores:
         score_into_store(stores)
     return stores

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from chargesift.operators.skew import attach
+from chargesift.operators.skew import attach, is_bulky
 from chargesift.schemas import struct_of
 from chargesift.scratch import cached
 from chargesift.session import session_settings
@@ -29,10 +29,15 @@ from chargesift.sources.tables import no_rows
 Day = str | None
 
 MAX_ROWS_PER_FILE = 500_000
+# Transactions are mostly random ids in text, which Snappy leaves at their full length.
+COMPRESSION = "zstd"
 
 _NULL_DAY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _SWAP_PREFIX, _OPEN, _CLOSED = "_swap-", ".open", ".closed"
 _MAX_LOOSE_FILES = 8
+_MIN_ROWS_PER_FILE = 10_000
+# A task that writes what it scans sorts it by day first, and this much it can sort in memory.
+_SHORT_SCANS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "1m"}
 # Copying staged days with these keeps their files as they were arranged.
 _ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
@@ -60,6 +65,13 @@ def on_days(days: Collection[Day]) -> Column:
     return F.expr(f"{on_a_date} OR date_partition IS NULL" if None in days else on_a_date)
 
 
+def _days_in_large_pieces(rows: DataFrame) -> set[Day]:
+    """The days whose rows lie in so few tasks, for their number, that each of those may write a file."""
+    pieces = rows.select("date_partition", F.spark_partition_id().alias("task")).groupBy("date_partition", "task")
+    days = pieces.count().groupBy(day_text()).agg(F.sum("count"), F.count("*")).collect()
+    return {day for day, size, tasks in days if size >= _MIN_ROWS_PER_FILE * max(tasks - _MAX_LOOSE_FILES, 1)}
+
+
 @dataclass(frozen=True)
 class DayStore:
     """Rows in one folder per value of ``day_column``. A store has one writer at a time."""
@@ -110,6 +122,24 @@ class DayStore:
         """
         return self.replace_days_as_arranged(rows.to(self.schema).hint("rebalance", self.day_column), days)
 
+    def replace_days_from_scans(
+        self, scans: Sequence[DataFrame], computed: DataFrame | None = None, days: Collection[Day] | None = None
+    ) -> int:
+        """Like :meth:`replace_days` for transactions that mostly come straight from files, as ``scans``.
+
+        The task that scans a row writes it, except on days that would end up in many small files. Only those
+        are shuffled, along with the ``computed`` rows. Files are in order of user, which makes them smaller.
+        """
+        with session_settings(self.spark, _SHORT_SCANS):
+            staying, moving = [], [] if computed is None else [computed.to(self.schema)]
+            for scan in (scan.to(self.schema) for scan in scans):
+                compact_days = _days_in_large_pieces(scan) if is_bulky(scan) else set()
+                staying += [scan.where(on_days(compact_days))] if compact_days else []
+                moving.append(scan.where(~on_days(compact_days)))
+            gathered = reduce(DataFrame.unionByName, moving).hint("rebalance", "date_partition")
+            rows = reduce(DataFrame.unionByName, staying, gathered)
+            return self.replace_days_as_arranged(rows.sortWithinPartitions("date_partition", "user_id"), days)
+
     def replace_days_as_arranged(
         self, rows: DataFrame, days: Collection[Day] | None = None, max_rows_per_file: int = MAX_ROWS_PER_FILE
     ) -> int:
@@ -188,7 +218,7 @@ class DayStore:
         self, rows: DataFrame, root: str, mode: str, max_rows_per_file: int = MAX_ROWS_PER_FILE, levels: Sequence = ()
     ) -> None:
         writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file)
-        writer.mode(mode).partitionBy(self.day_column, *levels).parquet(root)
+        writer.mode(mode).partitionBy(self.day_column, *levels).parquet(root, compression=COMPRESSION)
 
     def _roots(self) -> dict[Day, str]:
         """For each day, the folder under which its rows are: the store's own, or that of the open swap."""
