@@ -64,7 +64,8 @@ def read_uploads(
     ``bucket_name``, by which a run reports the files it has read.
     """
     path = F.col("_metadata.file_path")
-    has_format = path.endswith(f".{file_format}") | path.contains(f".{file_format}/part-")
+    is_gzipped_part = path.contains("/part-") & path.endswith(f".{file_format}.gz")
+    has_format = path.endswith(f".{file_format}") | path.contains(f".{file_format}/part-") | is_gzipped_part
     lines = (
         reader.format(file_format)
         .schema(_PARSED)

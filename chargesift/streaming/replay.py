@@ -11,6 +11,7 @@ from chargesift.streaming.runner import catch_up
 
 _QUANTILE_ERROR = 0.01
 _ROWS_PER_FILE = 50_000
+_COMPRESSION = {"parquet": "zstd", "json": "gzip", "csv": "gzip"}
 
 
 def delayed(timestamp: Column | str, row_id: str, up_to_seconds: int = DAY) -> Column:
@@ -51,7 +52,10 @@ class Replay:
         cuts = range(portions - 1) if numbered else timed.approxQuantile("arrival", shares, _QUANTILE_ERROR)
         cuts_passed = F.expr(" + ".join(f"int(arrival > {cut}D)" for cut in cuts) or "0")
         divided = timed.withColumn("portion", cuts_passed).drop("arrival")
-        divided.write.save(self._outbox, file_format, partitionBy="portion", maxRecordsPerFile=_ROWS_PER_FILE)
+        writer = divided.write.options(maxRecordsPerFile=_ROWS_PER_FILE)
+        if file_format in _COMPRESSION:
+            writer = writer.option("compression", _COMPRESSION[file_format])
+        writer.save(self._outbox, file_format, partitionBy="portion")
         files.make_folder(self.spark, self._target)
 
     @property

@@ -93,3 +93,12 @@ def test_a_merge_is_exact_with_a_sieve_that_catches_everything(spark, stores, mo
     for rows in (history, batch.union(batch)):
         runs.clean_only(rows, stores)
     assert_same(stores.cleaned.read(), merge(clean(history), clean(batch)))
+
+
+def test_replayed_json_files_are_compressed_and_read_whole(spark):
+    rows = uploads(spark)
+    replay = Replay(rows, F.lit(0), 1, "json", TRANSACTION_FOLDER, numbered=True)
+    replay.deliver()
+    contents = [path.read_bytes() for path in Path(replay.inbox.removeprefix("file:")).rglob("part-*")]
+    assert 3 * sum(map(len, contents)) < sum(len(gzip.decompress(content)) for content in contents)
+    assert_same(read_uploads(spark.read, replay.inbox, "json").drop("bad_line"), rows)
