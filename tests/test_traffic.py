@@ -102,3 +102,11 @@ def test_replayed_json_files_are_compressed_and_read_whole(spark):
     contents = [path.read_bytes() for path in Path(replay.inbox.removeprefix("file:")).rglob("part-*")]
     assert 3 * sum(map(len, contents)) < sum(len(gzip.decompress(content)) for content in contents)
     assert_same(read_uploads(spark.read, replay.inbox, "json").drop("bad_line"), rows)
+
+
+def test_a_published_portion_is_shuffled_only_for_scoring_and_keeps_its_hours(spark, tmp_path, shuffled):
+    stores = Stores.under(spark, str(tmp_path), with_hour=True).published_as("bulk_cleaned", "bulk_scored")
+    process_portion(uploads(spark), 0, stores)
+    assert sum(shuffled) == ROWS
+    for name in ("bulk_cleaned", "bulk_scored"):
+        assert tuples(spark.table(name).groupBy("hour_partition").count()) == [(10, ROWS)]
