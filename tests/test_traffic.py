@@ -110,3 +110,12 @@ def test_a_published_portion_is_shuffled_only_for_scoring_and_keeps_its_hours(sp
     assert sum(shuffled) == ROWS
     for name in ("bulk_cleaned", "bulk_scored"):
         assert tuples(spark.table(name).groupBy("hour_partition").count()) == [(10, ROWS)]
+
+
+def test_the_stores_behind_a_streamed_report_are_written_with_zstandard(spark, stores, tmp_path):
+    replay = Replay(uploads(spark, count=10), F.lit(0), 1, numbered=True)
+    report = DayStore(spark, str(tmp_path / "report"), DAILY_REPORT)
+    run_replayed(spark, score_arrivals(replay.stream(), stores, daily_report=report), replay)
+    paths = [Path(store.path, name) for store in (stores.cleaned, stores.scored) for name in data_files(store)]
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in paths} == {"ZSTD"}
+    assert tuples(report.read().select("date_partition", "total_txns", "total_amount")) == [(SUNDAY, 10, 100.0)]
