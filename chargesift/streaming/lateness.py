@@ -26,7 +26,7 @@ from chargesift.plans.stages import Stores
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import RAW, struct_of
 from chargesift.scratch import materialize
-from chargesift.sources.day_store import Day, DayStore, day_text, days_of
+from chargesift.sources.day_store import COMPRESSION, Day, DayStore, day_text, days_of
 from chargesift.sources.tables import append_to_table, read_growing_table
 from chargesift.streaming.arrivals import process_portion
 from chargesift.streaming.runner import for_each_portion
@@ -85,16 +85,20 @@ def score_open_days(
     def process(portion: DataFrame, portion_id: int) -> None:
         progress = closing.progress.in_session(portion.sparkSession)
         dates = {"date_partition": utc_date(parse_timestamp(F.col("timestamp"))), "uploaded_on": parse_upload_date()}
-        rows = materialize(portion.withColumns(dates))
+        rows = materialize(portion.withColumns(dates), COMPRESSION)
         is_recent = F.datediff("uploaded_on", "date_partition") <= max_age_days
-        horizons = _horizons(progress, days_of(rows.where(is_recent)), portion_id)
+        horizons = materialize(_horizons(progress, days_of(rows.where(is_recent)), portion_id))
         is_passed = (F.datediff("reached", "date_partition") > allowed_delay_days).eqNullSafe(True)
         is_open = is_recent.eqNullSafe(True) & ~is_passed
-        routed = materialize(attach(rows, horizons, ["user_id"], "left").withColumn("is_open", is_open))
+        # Only a row that the foremost user has passed can have been passed by its own, so no other is joined.
+        foremost = F.lit(horizons.agg(F.max("reached").cast("string")).first()[0]).cast("date")
+        is_behind = (F.datediff(foremost, "date_partition") > allowed_delay_days).eqNullSafe(True)
+        behind = materialize(attach(rows.where(is_behind), horizons, ["user_id"], "left"), COMPRESSION)
+        routed = behind.unionByName(rows.where(~is_behind), allowMissingColumns=True).withColumn("is_open", is_open)
 
         closing.diverted.add_portion(routed.where("NOT is_open"), portion_id)
         process_portion(routed.where("is_open"), portion_id, stores, rules)
-        _advance(progress, valid_rows(routed.where("is_open")), portion_id)
+        _advance(progress, valid_rows(routed.where("is_open")), horizons, portion_id)
 
     return for_each_portion(uploads, process)
 
@@ -118,9 +122,9 @@ def _horizons(progress: DayStore, days: set[Day], portion_id: int) -> DataFrame:
     return later.where(F.col("portion") < portion_id).groupBy("user_id").agg(F.max("reached").alias("reached"))
 
 
-def _advance(progress: DayStore, scored: DataFrame, portion_id: int) -> None:
+def _advance(progress: DayStore, scored: DataFrame, horizons: DataFrame, portion_id: int) -> None:
     """Record the users who have moved on. Earlier records stay, so that a second try finds what the first did."""
     now = F.max(F.least("date_partition", "uploaded_on"))
-    moved = scored.groupBy("user_id").agg(now.alias("now"), F.max("reached").alias("before"))
-    moved = moved.where("before IS NULL OR now > before")
+    moved = attach(scored.groupBy("user_id").agg(now.alias("now")), horizons, ["user_id"], "left")
+    moved = moved.where("reached IS NULL OR now > reached")
     progress.add_to_set(materialize(moved.selectExpr("user_id", f"{portion_id}L AS portion", "now AS reached")))

@@ -119,3 +119,11 @@ def test_the_stores_behind_a_streamed_report_are_written_with_zstandard(spark, s
     paths = [Path(store.path, name) for store in (stores.cleaned, stores.scored) for name in data_files(store)]
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in paths} == {"ZSTD"}
     assert tuples(report.read().select("date_partition", "total_txns", "total_amount")) == [(SUNDAY, 10, 100.0)]
+
+
+def test_rows_that_no_user_has_passed_are_routed_without_a_join(spark, stores, tmp_path, shuffled):
+    rows = uploads(spark, count=100, day=MONDAY).union(uploads(spark, 100))
+    replay = Replay(rows, (F.col("day") == "15").cast("int"), 2, numbered=True)
+    run_replayed(spark, score_open_days(replay.stream(), stores, Closing.under(spark, str(tmp_path))), replay)
+    assert sum(shuffled) < ROWS + FEW
+    assert_same(stores.scored.read(), score(clean(rows)))
