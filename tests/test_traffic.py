@@ -127,3 +127,12 @@ def test_rows_that_no_user_has_passed_are_routed_without_a_join(spark, stores, t
     run_replayed(spark, score_open_days(replay.stream(), stores, Closing.under(spark, str(tmp_path))), replay)
     assert sum(shuffled) < ROWS + FEW
     assert_same(stores.scored.read(), score(clean(rows)))
+
+
+def test_merging_and_scoring_a_day_shuffle_its_rows_once(spark, stores, shuffled):
+    history, late = uploads(spark), uploads(spark, ROWS - 50, 100, amount=4000)
+    runs.clean_and_score(history, stores)
+    shuffled.clear()
+    runs.clean_and_score(late, stores)
+    assert ROWS < sum(shuffled) < ROWS + FEW
+    assert_same(stores.scored.read(), score(clean(history.union(late))))
