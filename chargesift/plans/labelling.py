@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
 from chargesift.functions.clock import utc_date
+from chargesift.operators.sieve import Sieve
 from chargesift.operators.skew import attach
 from chargesift.operators.verdicts import final_verdicts, with_final_labels
 from chargesift.plans.runs import reporting
@@ -47,10 +48,12 @@ def apply_reports(reports: DataFrame, stores: Stores) -> Labelling:
         ids = current.select(_ID).distinct()
         verdicts = materialize(ids.join(final_verdicts(current.unionByName(earlier)), _ID, "left"))
 
-        located = materialize(_locate(stores.cleaned, verdicts))
-        changed = _relabel(stores.cleaned, located, verdicts)
+        sieve = Sieve.of_keys(verdicts, _ID)
+        located = materialize(_locate(stores.cleaned, verdicts, sieve))
+        changed = _relabel(stores.cleaned, located, verdicts, sieve)
         run.cleaning = Cleaning(frozenset(changed))
-        run.scoring = Scoring(frozenset(_relabel(stores.scored, _locate(stores.scored, verdicts), verdicts)))
+        located_scores = _locate(stores.scored, verdicts, sieve)
+        run.scoring = Scoring(frozenset(_relabel(stores.scored, located_scores, verdicts, sieve)))
 
         found = located.select(_ID).distinct().withColumn("is_waiting", F.lit(False))
         marked = attach(current, found, _ID, "left").fillna({"is_waiting": True})
@@ -64,16 +67,20 @@ def apply_reports(reports: DataFrame, stores: Stores) -> Labelling:
 
 def labelled_rows(stores: Stores) -> DataFrame:
     """The cleaned store with ``label_known_at``: when each row's verdict was reported, if it has one."""
-    return attach(stores.cleaned.read(), final_verdicts(report_log(stores).read()).drop("verdict"), _ID, "left")
+    reports = report_log(stores).read()
+    reported, others = Sieve.of_keys(reports, _ID).split(stores.cleaned.read())
+    dated = attach(reported, final_verdicts(reports).drop("verdict"), _ID, "left")
+    return dated.unionByName(others, allowMissingColumns=True)
 
 
-def _locate(store: DayStore, verdicts: DataFrame) -> DataFrame:
+def _locate(store: DayStore, verdicts: DataFrame, sieve: Sieve) -> DataFrame:
     """A report doesn't tell its transaction's day, so three columns of the whole store are searched."""
-    return attach(store.read().select(*_ID, "date_partition", "is_fraud_label"), verdicts, _ID)
+    return attach(sieve.caught(store.read().select(*_ID, "date_partition", "is_fraud_label")), verdicts, _ID)
 
 
-def _relabel(store: DayStore, located: DataFrame, verdicts: DataFrame) -> dict[Day, int]:
+def _relabel(store: DayStore, located: DataFrame, verdicts: DataFrame, sieve: Sieve) -> dict[Day, int]:
     changed = rows_by_day(located.where("verdict IS NOT NULL AND NOT verdict <=> is_fraud_label"))
     if changed:
-        store.replace_days(with_final_labels(store.read(changed), verdicts), changed)
+        reported, others = sieve.split(store.read(changed))
+        store.replace_days_from_scans([others], with_final_labels(reported, verdicts), changed)
     return changed

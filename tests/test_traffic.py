@@ -136,3 +136,16 @@ def test_merging_and_scoring_a_day_shuffle_its_rows_once(spark, stores, shuffled
     runs.clean_and_score(late, stores)
     assert ROWS < sum(shuffled) < ROWS + FEW
     assert_same(stores.scored.read(), score(clean(history.union(late))))
+
+
+def test_labelling_shuffles_only_reported_rows(spark, stores, shuffled):
+    runs.clean_and_score(uploads(spark), stores)
+    row = stores.cleaned.read().first()
+    reports = frame(spark, [(1, row.transaction_id, row.timestamp, True)], INPUT_TABLES["fraud_reports"])
+    shuffled.clear()
+    assert labelling.apply_reports(reports, stores).labels_changed == 1
+    labelled = materialize(labelling.labelled_rows(stores))
+    assert 0 < sum(shuffled) < FEW
+    for rows in (labelled, stores.scored.read()):
+        assert rows.count() == ROWS
+        assert by_id(rows.where("is_fraud_label IS NOT NULL"), "is_fraud_label") == {row.transaction_id: True}
