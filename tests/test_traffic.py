@@ -138,6 +138,14 @@ def test_merging_and_scoring_a_day_shuffle_its_rows_once(spark, stores, shuffled
     assert_same(stores.scored.read(), score(clean(history.union(late))))
 
 
+def test_the_stores_of_an_audit_are_set_up_with_one_shuffle(spark, tmp_path, shuffled):
+    clean(uploads(spark)).write.parquet(str(tmp_path / "stored_transactions.parquet"))
+    uploads(spark, ROWS - 50, 100, amount=20).write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    shuffled.clear()
+    assert tuples(scored_store_audit(spark, str(tmp_path))) == [(SUNDAY, ROWS - 50, 50, 50, 0, True)]
+    assert sum(shuffled) < ROWS + FEW
+
+
 def test_labelling_shuffles_only_reported_rows(spark, stores, shuffled):
     runs.clean_and_score(uploads(spark), stores)
     row = stores.cleaned.read().first()
