@@ -146,6 +146,16 @@ def test_the_stores_of_an_audit_are_set_up_with_one_shuffle(spark, tmp_path, shu
     assert sum(shuffled) < ROWS + FEW
 
 
+def test_cleaning_shuffles_only_copies_and_small_days(spark, stores, shuffled):
+    moved, invalid = uploads(spark, count=100, day=MONDAY), uploads(spark, 100, 10, amount=None)
+    rows = uploads(spark).union(moved).union(invalid)
+    done = runs.clean_only(rows, stores).cleaning
+    assert 0 < sum(shuffled) < FEW
+    assert (done.rows_read, done.rows_invalid, done.rows_loaded, done.rows_merged) == (ROWS + 110, 10, ROWS, ROWS)
+    assert stores.cleaned.file_counts([str(MONDAY)]) == {str(MONDAY): 1}
+    assert_same(stores.cleaned.read(), clean(rows))
+
+
 def test_labelling_shuffles_only_reported_rows(spark, stores, shuffled):
     runs.clean_and_score(uploads(spark), stores)
     row = stores.cleaned.read().first()
