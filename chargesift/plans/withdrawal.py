@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from chargesift.operators.cleaning import ONCE_OVERALL, clean, is_dated, valid_rows
 from chargesift.operators.scoring import score
+from chargesift.operators.shards import DayShards
+from chargesift.operators.sieve import Sieve
 from chargesift.operators.skew import attach
 from chargesift.plans.runs import reporting
 from chargesift.plans.stages import Cleaning, Scoring, Stores, as_kept_in
@@ -48,27 +50,36 @@ def withdraw(
             named = raw.sparkSession.range(1, numPartitions=1).select(listed)
             withdrawn = append_to_table(named, f"{stores.records}/withdrawn_uploads")
             ids = materialize(valid_rows(raw.where(F.col("batch_id").isin(*batch_ids))).select(_ID).distinct())
-            other_copies = attach(raw, ids, _ID, "left_semi").join(withdrawn, "batch_id", "left_anti")
+            sieve = Sieve.of_keys(ids, _ID)
+            other_copies = attach(sieve.caught(raw), ids, _ID, "left_semi").join(withdrawn, "batch_id", "left_anti")
             survivors = materialize(clean(other_copies, key))
-            removed, restored = _differences(stores.cleaned, ids, survivors)
+            removed, restored = _differences(stores.cleaned, ids, sieve, survivors)
             if days := set(removed + restored):
-                untouched = attach(stores.cleaned.read(days), ids, _ID, "left_anti")
+                suspects, others = sieve.split(stores.cleaned.read(days))
+                untouched = attach(suspects, ids, _ID, "left_anti")
                 corrected = untouched.unionByName(as_kept_in(stores.cleaned, survivors.where(on_days(days))))
-                stores.cleaned.replace_days(corrected, days)
+                stores.cleaned.replace_days_from_scans([others], corrected, days)
             run.cleaning = Cleaning(frozenset(days))
         with run.stage("score"):
-            if days := set().union(*_differences(stores.scored, ids, survivors.where(is_dated()))):
-                rescored = stores.scored.replace_days(score(stores.cleaned.read(days), rules), days)
-                run.scoring = Scoring(frozenset(days), rescored)
+            if days := set().union(*_differences(stores.scored, ids, sieve, survivors.where(is_dated()))):
+                run.scoring = Scoring(frozenset(days), _score_again(stores, days, rules))
         release(ids, survivors)
         outcome = Withdrawal(removed.total(), restored.total())
         run.note(**asdict(outcome))
     return outcome
 
 
-def _differences(store: DayStore, ids: DataFrame, wanted: DataFrame) -> tuple[Counter[Day], Counter[Day]]:
+def _score_again(stores: Stores, days: Collection[Day], rules: RuleSet) -> int:
+    """Replace the scored days with the scores of what is left of them, in the one shuffle that scoring needs."""
+    cleaned = stores.cleaned.read(days)
+    sizes = rows_by_day(cleaned)
+    shards = DayShards.for_session(cleaned.sparkSession, sizes) if sizes else None
+    return stores.scored.replace_days_as_arranged(score(cleaned, rules, shards=shards), days)
+
+
+def _differences(store: DayStore, ids: DataFrame, sieve: Sieve, wanted: DataFrame) -> tuple[Counter[Day], Counter[Day]]:
     """By day, the stored rows of these ids that aren't wanted, and the wanted rows that aren't stored."""
-    stored = attach(store.read().select(CLEANED.names), ids, _ID, "left_semi")
+    stored = attach(sieve.caught(store.read().select(CLEANED.names)), ids, _ID, "left_semi")
     sides = stored.withColumn("side", F.lit(-1)).unionByName(wanted.withColumn("side", F.lit(1)))
     balances = sides.groupBy(CLEANED.names).agg(F.sum("side").alias("side"))
     unmatched = materialize(balances.select("date_partition", "side").where("side <> 0"))

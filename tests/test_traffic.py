@@ -167,3 +167,13 @@ def test_labelling_shuffles_only_reported_rows(spark, stores, shuffled):
     for rows in (labelled, stores.scored.read()):
         assert rows.count() == ROWS
         assert by_id(rows.where("is_fraud_label IS NOT NULL"), "is_fraud_label") == {row.transaction_id: True}
+
+
+def test_a_withdrawal_shuffles_the_remaining_rows_only_to_score_them(spark, stores, shuffled):
+    good = uploads(spark)
+    rows = good.union(uploads(spark, ROWS - 50, 100, amount=20, batch="bad"))
+    runs.clean_and_score(rows, stores)
+    shuffled.clear()
+    assert withdrawal.withdraw(rows, stores, ["bad"]) == withdrawal.Withdrawal(100, 50)
+    assert sum(shuffled) < ROWS + FEW
+    assert_same(stores.scored.read(), score(clean(good)))
