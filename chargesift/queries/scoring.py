@@ -83,7 +83,7 @@ MERGED_SCORED_SQL = scores_sql(MERGED_SQL)
 def batch_clean_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads as files and reload both stores from them."""
     zone, stores = scratch_folder(spark, "zone"), empty_stores(spark)
-    raw_zone.land(raw(spark, data_dir), zone)
+    raw_zone.land(raw(spark, data_dir), zone, compressed=True)
     runs.reload(zone, stores, formats=["json"])
     return stores.scored.read()
 

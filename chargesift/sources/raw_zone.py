@@ -27,6 +27,8 @@ _FORMAT_OPTIONS = {
     # Quotes are escaped by doubling. Pruning is off since it hides records of the wrong length.
     "csv": {"header": "true", "escape": '"', "columnPruning": "false"},
 }
+# A gzipped file is read by a single task, so it has to stay short.
+_GZIPPED = {"compression": "gzip", "maxRecordsPerFile": "100000"}
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
@@ -42,10 +44,13 @@ def upload_key() -> Column:
     return F.format_string(layout, *UPLOAD_FOLDERS, "batch_id")
 
 
-def land(uploads: DataFrame, zone: str) -> None:
-    """Add raw rows to the zone as JSON, in folders by upload date. Earlier files stay as they are."""
+def land(uploads: DataFrame, zone: str, compressed: bool = False) -> None:
+    """Add raw rows to the zone as JSON, in folders by upload date. Earlier files stay as they are.
+
+    ``compressed`` files are gzipped, which the readers of this module undo.
+    """
     writer = uploads.select(LANDED.names).write.mode("append").partitionBy(*UPLOAD_FOLDERS)
-    writer.json(f"{zone}/{TRANSACTION_FOLDER}", ignoreNullFields=False)
+    writer.options(**_GZIPPED if compressed else {}).json(f"{zone}/{TRANSACTION_FOLDER}", ignoreNullFields=False)
 
 
 def read_landed(reader: DataFrameReader, zone: str) -> DataFrame:

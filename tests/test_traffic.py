@@ -177,3 +177,11 @@ def test_a_withdrawal_shuffles_the_remaining_rows_only_to_score_them(spark, stor
     assert withdrawal.withdraw(rows, stores, ["bad"]) == withdrawal.Withdrawal(100, 50)
     assert sum(shuffled) < ROWS + FEW
     assert_same(stores.scored.read(), score(clean(good)))
+
+
+def test_compressed_uploads_are_reloaded_whole(spark, stores, tmp_path):
+    rows, zone = uploads(spark, count=100), tmp_path / "zone"
+    land(rows, str(zone), compressed=True)
+    assert {path.suffix for path in zone.rglob("part-*")} == {".gz"}
+    runs.reload(str(zone), stores)
+    assert_same(stores.scored.read(), score(clean(rows)))
