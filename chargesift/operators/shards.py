@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 SHARD = "_shard"
 
 _MIN_ROWS_PER_SHARD = 100_000
-_MAX_ROWS_PER_SHARD = 5_000_000
+# Scoring sorts a shard three times over, and this many whole rows a task can sort without spilling them.
+_MAX_ROWS_PER_SHARD = 500_000
 # Stands in for the null day as a map key; no date lies that far from the epoch.
 _NULL_DAY_NUMBER = -(2**31)
 

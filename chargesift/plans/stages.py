@@ -31,8 +31,9 @@ from chargesift.operators.skew import is_bulky
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import CLEANED, SCORED, STORE_KEY, struct_of
 from chargesift.scratch import materialize, release, releasing
+from chargesift.session import session_settings
 from chargesift.sources.catalog import NamedTable, register_store
-from chargesift.sources.day_store import COMPRESSION, Day, DayStore, day_text, on_days, rows_by_day
+from chargesift.sources.day_store import COMPRESSION, SHORT_SCANS, Day, DayStore, day_text, on_days, rows_by_day
 
 
 @dataclass(frozen=True)
@@ -245,7 +246,8 @@ def _write_scores(
         if rows_kept := left_over.count():
             kept = stored.join(left_over, STORE_KEY, "left_semi")
             scored = scored.select(store.schema.names).unionByName(kept.hint("rebalance", "date_partition"))
-    return store.replace_days_as_arranged(scored, sizes) - rows_kept
+    with session_settings(store.spark, SHORT_SCANS):
+        return store.replace_days_as_arranged(scored, sizes) - rows_kept
 
 
 def _census(rows: DataFrame) -> tuple[Counter[Day], dict[Day, int]]:

@@ -31,13 +31,13 @@ Day = str | None
 MAX_ROWS_PER_FILE = 500_000
 # Transactions are mostly random ids in text, which Snappy leaves at their full length.
 COMPRESSION = "zstd"
+# A task sorts what it scans, by day to write it or by target to shuffle it, and this much it can sort in memory.
+SHORT_SCANS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "1m"}
 
 _NULL_DAY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _SWAP_PREFIX, _OPEN, _CLOSED = "_swap-", ".open", ".closed"
 _MAX_LOOSE_FILES = 8
 _MIN_ROWS_PER_FILE = 10_000
-# A task that writes what it scans sorts it by day first, and this much it can sort in memory.
-_SHORT_SCANS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "1m"}
 # Copying staged days with these keeps their files as they were arranged.
 _ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
@@ -130,7 +130,7 @@ class DayStore:
         The task that scans a row writes it, except on days that would end up in many small files. Only those
         are shuffled, along with the ``computed`` rows. Files are in order of user, which makes them smaller.
         """
-        with session_settings(self.spark, _SHORT_SCANS):
+        with session_settings(self.spark, SHORT_SCANS):
             staying, moving = [], [] if computed is None else [computed.to(self.schema)]
             for scan in (scan.to(self.schema) for scan in scans):
                 compact_days = _days_in_large_pieces(scan) if is_bulky(scan) else set()
