@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chargesift.functions.clock import DAY
 from chargesift.scratch import scratch_folder
+from chargesift.session import session_settings
 from chargesift.sources import files
 from chargesift.streaming.runner import catch_up
 
@@ -55,7 +56,9 @@ class Replay:
         writer = divided.write.options(maxRecordsPerFile=_ROWS_PER_FILE)
         if file_format in _COMPRESSION:
             writer = writer.option("compression", _COMPRESSION[file_format])
-        writer.save(self._outbox, file_format, partitionBy="portion")
+        # A task that may keep more files open than there are portions needn't sort, and so spill, all that it scans.
+        with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(portions + 1)}):
+            writer.save(self._outbox, file_format, partitionBy="portion")
         files.make_folder(self.spark, self._target)
 
     @property
