@@ -9,7 +9,7 @@ from chargesift.functions.rules import rule_flags, weighted_score
 from chargesift.operators.cleaning import is_dated
 from chargesift.operators.ordered import first_rows
 from chargesift.operators.shards import SHARD, DayShards
-from chargesift.operators.skew import attach, route_by_size
+from chargesift.operators.skew import attach, is_small, route_by_size
 from chargesift.operators.trailing import period_by_period, trailing_sum, with_second
 from chargesift.rule_set import STANDARD_RULES, RuleSet
 from chargesift.schemas import CLEANED, SCORED, STORE_KEY
@@ -73,8 +73,11 @@ def with_rule_counts(
         # Both summaries come from one narrow table. The rows themselves stay a scan, so unused columns are pruned.
         visits = materialize(rows.select("user_id", "merchant", *_VISIT_ORDER))
         early_visits = first_rows(visits, [*keys, "merchant"], _VISIT_ORDER, repeat_cap - 1, "visit_no")
-        numbered = rows.join(early_visits.select(*STORE_KEY, "visit_no"), STORE_KEY, "left")
-        counted = attach(numbered, _counts_per_second(visits, keys, look_backs), [*keys, "second"])
+        numbers, counts = early_visits.select(*STORE_KEY, "visit_no"), _counts_per_second(visits, keys, look_backs)
+        if shards:
+            # Rows that are to be written have all their columns, so each join that shuffles them is costly.
+            numbers, counts = _broadcast_if_small(numbers), _broadcast_if_small(counts)
+        counted = attach(rows.join(numbers, STORE_KEY, "left"), counts, [*keys, "second"])
         return shards.arrange(counted, F.hash("transaction_id")) if shards else counted
 
     counted = route_by_size(with_second(cleaned.where(is_dated())), keys, by_windows, by_summaries)
@@ -94,6 +97,12 @@ def with_velocity(dated: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFram
     ).drop("second")
 
 
+def _broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Size a summary before it is joined. Adaptive execution would learn its size only after shuffling both sides."""
+    table = materialize(summary)
+    return F.broadcast(table) if is_small(table) else table
+
+
 def _count_by_window(
     rows: DataFrame, keys: Sequence[str], look_backs: Mapping[str, int], weight: Column
 ) -> DataFrame:

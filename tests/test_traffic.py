@@ -138,6 +138,16 @@ def test_merging_and_scoring_a_day_shuffle_its_rows_once(spark, stores, shuffled
     assert_same(stores.scored.read(), score(clean(history.union(late))))
 
 
+def test_the_rows_of_a_hot_user_are_shuffled_once_too(spark, stores, shuffled):
+    rows = uploads(spark).withColumn("user_id", F.expr("if(user_id < '8', 'hot', user_id)"))
+    runs.clean_only(rows, stores)
+    shuffled.clear()
+    runs.score_day(stores, SUNDAY)
+    assert sum(shuffled) == ROWS
+    with session_settings(spark, {HOT_GROUP_SETTING: "1000000"}):
+        assert_same(stores.scored.read(), score(clean(rows)))
+
+
 def test_the_stores_of_an_audit_are_set_up_with_one_shuffle(spark, tmp_path, shuffled):
     clean(uploads(spark)).write.parquet(str(tmp_path / "stored_transactions.parquet"))
     uploads(spark, ROWS - 50, 100, amount=20).write.parquet(str(tmp_path / "raw_transactions.parquet"))
