@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chargesift.operators.cleaning import is_dated
 from chargesift.plans.stages import Stores
 from chargesift.schemas import STORE_KEY, TRANSACTION_FIELDS
-from chargesift.sources.day_store import Day, days_of
+from chargesift.sources.day_store import Day, days_of, on_days
 
 # A hash skips nulls, so it is also told which fields have one.
 _FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in TRANSACTION_FIELDS)})"
@@ -15,12 +15,17 @@ _FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in TRANS
 def compare_stores(stores: Stores) -> DataFrame:
     """Per day, the rows whose score is current, missing, for an older version, or without a cleaned row.
 
-    Rows are compared by a 64-bit fingerprint, so only that and the key are shuffled.
+    Rows are compared by a 64-bit fingerprint, so only that and the key are shuffled. On a day that just
+    one store has there is nothing to compare, and its rows are counted where they are scanned.
     """
     cleaned = stores.cleaned.read().where(is_dated()).selectExpr(*STORE_KEY, f"{_FINGERPRINT} AS cleaned")
     scored = stores.scored.read().selectExpr(*STORE_KEY, f"{_FINGERPRINT} AS scored")
+    in_both = on_days(stores.cleaned.days() & stores.scored.days())
     return (
-        cleaned.join(scored, STORE_KEY, "full")
+        cleaned.where(in_both)
+        .join(scored.where(in_both), STORE_KEY, "full")
+        .unionByName(cleaned.where(~in_both), allowMissingColumns=True)
+        .unionByName(scored.where(~in_both), allowMissingColumns=True)
         .groupBy("date_partition")
         .agg(
             F.expr("count_if(cleaned = scored) AS current_rows"),
